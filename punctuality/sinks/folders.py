@@ -1,0 +1,44 @@
+"""Small text files in a folder on any file system that Spark can reach."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder that need not exist yet. PySpark has no file API, so this goes through Hadoop's."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._hadoop = spark.sparkContext._jvm.org.apache.hadoop
+        self._path = self._hadoop.fs.Path(path)
+        self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def names(self) -> list[str]:
+        """The sorted names in the folder, without those that Spark hides."""
+        if not self._files.exists(self._path):
+            return []
+        paths = self._hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        names = (path.getName() for path in paths)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def read_lines(self, name: str) -> list[str]:
+        """The lines of a file."""
+        stream = self._files.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode().splitlines()
+        finally:
+            stream.close()
+
+    def write_lines(self, name: str, lines: Iterable[str]) -> None:
+        """Create a file that readers see either whole or not at all."""
+        draft = self._child(f"_{name}")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write("".join(f"{line}\n" for line in lines).encode())
+        finally:
+            stream.close()
+        if not self._files.rename(draft, self._child(name)):
+            raise OSError(f"could not create {name} in {self._path.toString()}")
+
+    def _child(self, name: str):
+        return self._path.suffix(f"/{name}")
