@@ -1,30 +1,12 @@
 """The key under which a line is published."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def line_key(line: Column | str) -> Column:
-    """Java's ``String.hashCode`` of the line, as signed decimal text.
+    """Java's ``String.hashCode`` of the line as signed decimal text, so keys agree with those of JVM producers.
 
-    That is ``h = 31 * h + unit`` over the UTF-16 code units, wrapping at 32 bits. Spark has no such function, and
-    a fold with ``aggregate`` is interpreted character by character, several times slower than this.
+    That is ``h = 31 * h + unit`` over the UTF-16 code units, wrapping at 32 bits. Spark's ``hash`` is another function.
     """
-
-    # Nested so that it travels to the executors by value; they need not have this package installed.
-    @F.arrow_udf("int")
-    def hash_codes(lines: pa.Array) -> pa.Array:
-        encoded = [(text or "").encode("utf-16-le") for text in lines.to_pylist()]
-        units = np.frombuffer(b"".join(encoded), "<u2")
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 2
-        ends = lengths.cumsum()
-        powers = np.uint32(31) ** np.arange(lengths.max(initial=0), dtype=np.uint32)
-        units_after = np.repeat(ends, lengths) - np.arange(1, len(units) + 1)
-        totals = np.zeros(len(units) + 1, np.uint32)
-        np.cumsum(units * powers[units_after], dtype=np.uint32, out=totals[1:])
-        codes = (totals[ends] - totals[ends - lengths]).view(np.int32)
-        return pa.array(codes, mask=np.asarray(lines.is_null()))
-
-    return hash_codes(line).cast("string")
+    return F.reflect(F.lit("java.util.Objects"), F.lit("hashCode"), line)

@@ -1,18 +1,24 @@
-"""Lenient reading of text fields: bad text gives null and never an error, whether ANSI mode is on or off."""
+"""Lenient reading of text fields: bad text gives null and never an error, whether ANSI mode is on or off.
+
+Matching a pattern costs more than the cast behind it, so the usual forms are recognised without one.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMBER = r"^\s*[+-]?\d+(?:\.\d*)?\s*$"
+_DECIMAL = r"^\s*[+-]?\d+\.\d*\s*$"
 _BARE_FRACTION = r"^\s*[+-]?\.\d+\s*$"
 _ISO_TIME = r"^\s*\d{4}(?:-\d\d(?:-\d\d(?:[T ]\d\d(?::\d\d(?::\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?)?)?)?)?\s*$"
-_PLAIN_TIME = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
 def parse_int(text: Column) -> Column:
     """A decimal number with its fraction cut off: ``12.7`` is 12 and ``.5`` is 0. Null outside 32 bits."""
-    whole_part = F.substring_index(text, ".", 1)
-    return F.when(text.rlike(_NUMBER), whole_part.try_cast("int")).when(text.rlike(_BARE_FRACTION), 0)
+    return (
+        F.when(text == "", None)
+        .when(~text.contains("."), text.try_cast("int"))
+        .when(text.rlike(_DECIMAL), F.substring_index(text, ".", 1).try_cast("int"))
+        .when(text.rlike(_BARE_FRACTION), 0)
+    )
 
 
 def parse_time(text: Column) -> Column:
@@ -20,7 +26,7 @@ def parse_time(text: Column) -> Column:
 
     The pattern keeps out what a cast alone would accept, such as ``12:30``, which would fall on the day of the run.
     """
-    return F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp"))
+    return F.when((text != "") & (_is_plain_time(text) | text.rlike(_ISO_TIME)), F.try_to_timestamp(text))
 
 
 def parse_flag(text: Column) -> Column:
@@ -31,7 +37,7 @@ def parse_flag(text: Column) -> Column:
 
 def day_label(text: Column) -> Column:
     """The ``yyyy-MM-dd`` part of a real time written exactly as ``yyyy-MM-dd HH:mm:ss``."""
-    is_real = text.rlike(_PLAIN_TIME) & text.try_cast("timestamp").isNotNull()
+    is_real = _is_plain_time(text) & F.try_to_timestamp(text).isNotNull()
     return F.when(is_real, F.substring_index(text, " ", 1))
 
 
@@ -40,3 +46,8 @@ def parse_as(text: Column, kind: str) -> Column:
     if kind == "string":
         return text
     return {"int": parse_int, "timestamp": parse_time, "boolean": parse_flag}[kind](text)
+
+
+def _is_plain_time(text: Column) -> Column:
+    """``mask`` turns every digit into ``n`` and every letter into ``x`` or ``X``, which leaves the text's shape."""
+    return F.mask(text) == "nnnn-nn-nn nn:nn:nn"

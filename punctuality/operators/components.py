@@ -1,28 +1,38 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
+"""Connected components by repeated contraction.
 
-In each pass every node joins the neighbour, or itself, with the lowest hash. That shrinks the graph by a constant
-factor on average, so the passes grow with the logarithm of a component's size and not with its diameter, and each
-pass has less data than the one before.
+Each pass cuts the sorted edges into slices of bounded size and merges the nodes that a slice connects. Only the edges
+between the merged groups go on to the next pass. Where neighbours sort near each other, as nodes that begin with a time
+do, one pass leaves little more than the slices' borders. On any other graph every node still merges with a neighbour
+of lower hash, which shrinks the graph by a constant factor on average (Bögeholz, Brand and Todor, 2020). So the passes
+grow with the logarithm of a component's size and not with its diameter.
 """
 
 import itertools
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from punctuality.session import overridden, slice_rows
 from punctuality.workspace import materialize
 
+_BATCH_ROWS_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for undirected edges ``(a, b)`` between non-null nodes of any one comparable type.
+    """``(node, component)`` for undirected edges ``(a, b)`` between non-null nodes that are all numbers or all text.
 
     A component is named by one of its nodes, which one is open.
     """
+    spark = edges.sparkSession
     merges = []
-    edges = materialize(_undirected(edges), "edges")
+    edges = _store(edges)
     for seed in itertools.count():
-        merges.append(materialize(_choose_groups(edges, seed), "merges"))
-        edges = materialize(_contract(edges, merges[-1]), "edges")
+        with overridden(spark, {_BATCH_ROWS_SETTING: str(slice_rows(spark))}):
+            merges.append(materialize(_merge_within_slices(edges, seed), "merges"))
+        edges = _store(_between_groups(edges, merges[-1]))
         if edges.isEmpty():
             break
     components = merges.pop()
@@ -32,16 +42,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _choose_groups(edges: DataFrame, seed: int) -> DataFrame:
-    lower = F.when(F.xxhash64(F.lit(seed), "a") <= F.xxhash64(F.lit(seed), "b"), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("offer"))
-    return offers.groupBy("node").agg(F.min_by("offer", F.xxhash64(F.lit(seed), "offer")).alias("component"))
+def _merge_within_slices(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with its ``component``: the node of lowest hash that any one slice connects it to."""
+
+    # Nested so that it travels to the executors by value; they need not have this package installed.
+    def label(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in slices:
+            ends = pa.concat_arrays([piece["a"], piece["b"]])
+            by_hash = np.concatenate([piece["hash_a"], piece["hash_b"]]).argsort()
+            numbered = ends.take(by_hash).dictionary_encode()
+            a, b = np.split(numbered.indices.to_numpy()[by_hash.argsort()], 2)
+            root = np.arange(len(numbered.dictionary))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root != root[root]).any():
+                    root = root[root]
+            yield pa.record_batch({"node": numbered.dictionary, "root": numbered.dictionary.take(root)})
+
+    kind = edges.schema["a"].dataType.simpleString()
+    hashed = edges.withColumns({f"hash_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
+    roots = hashed.mapInArrow(label, f"node {kind}, root {kind}")
+    return roots.groupBy("node").agg(F.min_by("root", F.xxhash64(F.lit(seed), "root")).alias("component"))
 
 
-def _contract(edges: DataFrame, groups: DataFrame) -> DataFrame:
+def _between_groups(edges: DataFrame, groups: DataFrame) -> DataFrame:
     moved = edges.join(groups.toDF("a", "new_a"), "a").join(groups.toDF("b", "new_b"), "b")
-    return _undirected(moved.where(F.col("new_a") != F.col("new_b")).select("new_a", "new_b").toDF("a", "b"))
+    return moved.where(F.col("new_a") != F.col("new_b")).select("new_a", "new_b").toDF("a", "b")
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    return edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+def _store(edges: DataFrame) -> DataFrame:
+    """Each edge once, in order."""
+    distinct = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return materialize(distinct.orderBy("a", "b"), "edges")

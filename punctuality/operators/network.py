@@ -1,10 +1,10 @@
 """The flights as a network: which airports matter, how soon they can be reached, and how disruption spreads."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from punctuality.functions.events import LATE_AFTER, arrival_delay, has, is_kind
-from punctuality.functions.times import HOUR, MINUTE, floor_time, shift_time, utc_time
+from punctuality.functions.times import HOUR, MINUTE, shift_time, utc_time
 from punctuality.operators.components import connected_components
 from punctuality.operators.pagerank import pagerank
 from punctuality.schemas import ARRIVAL, DEPARTURE, ROUTE
@@ -12,6 +12,10 @@ from punctuality.workspace import materialize
 
 MIN_CONNECTION = 30 * MINUTE
 
+# With this added, the number of any hour that a timestamp can hold is positive and has the same number of digits.
+_HOUR_OFFSET = 5 * 10**9
+_HOUR_DIGITS = 10
+
 
 def rank_airports(events: DataFrame) -> DataFrame:
     """The PageRank ``score`` of every ``airport``, with routes weighted by their departure events."""
@@ -46,16 +50,26 @@ def earliest_arrivals(events: DataFrame, origin: str, start: str, connection: in
 def disruption_clusters(events: DataFrame) -> DataFrame:
     """Each (airport, hour) that a late flight left or reached, with the earliest node and size of its cluster."""
     late = events.where(is_kind(ARRIVAL) & has(*ROUTE, "departure_time") & (arrival_delay() > LATE_AFTER))
-    ends = (
-        F.struct(floor_time(time, HOUR).alias("hour"), F.col(code).alias("airport"))
-        for code, time in zip(ROUTE, ("departure_time", "arrival_time"), strict=True)
-    )
-    nodes = materialize(connected_components(late.select(*ends).toDF("a", "b")), "components")
+    links = late.select(_node("departure_time", "start_airport"), _node("arrival_time", "dest_airport"))
+    nodes = connected_components(links.toDF("a", "b"))
     clusters = nodes.groupBy("component").agg(F.min("node").alias("root"), F.count("*").alias("cluster_size"))
     return nodes.join(clusters, "component").select(
-        "node.airport",
-        F.col("node.hour").alias("hour_start"),
-        F.col("root.airport").alias("root_airport"),
-        F.col("root.hour").alias("root_hour"),
+        _airport_of("node").alias("airport"),
+        _hour_of("node").alias("hour_start"),
+        _airport_of("root").alias("root_airport"),
+        _hour_of("root").alias("root_hour"),
         "cluster_size",
     )
+
+
+def _node(time: str, code: str) -> Column:
+    """An hour and an airport as one text that sorts by hour, then by code."""
+    return F.concat((F.floor(F.unix_seconds(time) / HOUR) + _HOUR_OFFSET).cast("string"), code)
+
+
+def _hour_of(node: str) -> Column:
+    return F.timestamp_seconds((F.substring(node, 1, _HOUR_DIGITS).cast("bigint") - _HOUR_OFFSET) * HOUR)
+
+
+def _airport_of(node: str) -> Column:
+    return F.substr(node, F.lit(_HOUR_DIGITS + 1))

@@ -12,11 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
+from punctuality.session import slice_rows
 from punctuality.workspace import materialize
 
-SLICE_ROWS_SETTING = "spark.punctuality.sliceRows"
-DEFAULT_SLICE_ROWS = 100_000
-
 _POSITION = "_position"
 _SLICE = "_slice"
 
@@ -35,10 +33,9 @@ class OrderedGroups:
         ``order`` must be unique within a group. The result is stored, because the ranges of a distributed sort are
         sampled and every later pass has to see the same ones.
         """
-        slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         numbered = rows.orderBy(*keys, *order).withColumn(_POSITION, F.monotonically_increasing_id())
-        sliced = materialize(numbered, "ordered").withColumn(_SLICE, F.expr(f"{_POSITION} DIV {slice_rows}"))
-        return cls(sliced, tuple(keys))
+        slice_number = F.expr(f"{_POSITION} DIV {slice_rows(rows.sparkSession)}")
+        return cls(materialize(numbered, "ordered").withColumn(_SLICE, slice_number), tuple(keys))
 
     def with_previous(self, name: str, value: Column) -> "OrderedGroups":
         """Add the nearest non-null ``value`` among the earlier rows of the group."""

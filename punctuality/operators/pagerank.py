@@ -1,80 +1,71 @@
-"""Weighted PageRank by joins and aggregates.
+"""Weighted PageRank by block iteration.
 
 Teleporting and dead ends both feed all nodes evenly, so the scores are proportional to the solution of
-``x = 1 + M x``, where ``M`` passes the damped share of a score along the edges. Plain iteration gains only the damping
-factor per step on a network with remote shuttle routes, which makes for well over a hundred shuffles. Instead, each
-pass pushes the remaining error ``r = 1 + M x - x`` a dozen steps along the edges and corrects ``x`` by the mix of
-those steps that leaves the least error (restarted GMRES; Saad and Schultz, 1986). That takes about a third as many.
+``rank = 1 + M rank``, where ``M`` passes the damped share of a rank along the edges. The nodes are hashed into as many
+blocks as it takes to bound their size. In each pass a join totals what flows into every node from other blocks, and
+each block then settles its own edges, which saves a shuffle for every step taken within it.
 """
 
+import math
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from punctuality.session import slice_rows
 from punctuality.workspace import materialize
 
-_STEPS_PER_PASS = 12
-
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
-    """``(node, score)`` for edges ``(source, target, weight)`` with positive weights.
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+    """``(node, score)`` for edges ``(source, target, weight)`` between text nodes, with positive weights.
 
-    Scores add up to 1, and each is within a factor of about ``1 + tolerance`` of its limit.
+    Scores add up to 1, and together they are about ``tolerance`` away from their limit.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be at least 0 and below 1, and the tolerance above 0")
     links = materialize(_links(edges, damping), "links")
-    state = links.where("stays").select(F.col("source").alias("node"), F.lit(0.0).alias("x"), F.lit(1.0).alias("r"))
+    blocks = max(1, math.ceil(links.count() / slice_rows(edges.sparkSession)))
+    is_inner = _block("source", blocks) == _block("target", blocks)
+    nodes = links.select(F.explode(F.array("source", "target")).alias("target")).distinct()
+    teleport = nodes.withColumn("share", F.lit(1.0))
+    least_gain = tolerance * (1 - damping)
+
+    # Ranks only grow from pass to pass, so the gain of their total is all that has changed.
+    inflow, total = teleport, 0.0
     while True:
-        steps = materialize(_push(state, links), "rank-steps")
-        state, worst_error, total = _correct(steps)
-        if worst_error <= tolerance / 2:
-            return state.select("node", (F.col("x") / total).alias("score"))
+        ranks = materialize(_settle_blocks(links.where(is_inner), inflow, blocks, least_gain), "ranks")
+        before, total = total, ranks.agg(F.zeroifnull(F.sum("rank"))).first()[0]
+        if blocks == 1 or total - before <= least_gain * total:
+            return ranks.select("node", (F.col("rank") / total).alias("score"))
+        crossing = links.where(~is_inner).join(ranks, F.col("source") == F.col("node"))
+        flows = teleport.union(crossing.select("target", F.col("share") * F.col("rank")))
+        inflow = flows.groupBy("target").agg(F.sum("share").alias("share"))
 
 
 def _links(edges: DataFrame, damping: float) -> DataFrame:
-    """Each edge's damped ``share``, plus an empty link by which every node ``stays`` in the result of a step."""
+    """Each edge with the ``share`` of its source's rank that it passes on."""
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
     share = damping * F.col("weight") / F.col("outflow")
-    moves = edges.join(outflow, "source").select("source", "target", share.alias("share"), F.lit(False).alias("stays"))
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    return moves.union(nodes.select("node", "node", F.lit(0.0), F.lit(True)))
+    return edges.join(outflow, "source").select("source", "target", share.alias("share"))
 
 
-def _push(state: DataFrame, links: DataFrame) -> DataFrame:
-    """Per node, ``x`` and the array ``steps`` of ``r``, ``M r``, ``M M r`` and so on."""
-    state = state.withColumnRenamed("r", "step_0")
-    for step in range(1, _STEPS_PER_PASS + 1):
-        kept = (F.expr(f"max(IF(stays, {column}, NULL)) AS {column}") for column in state.columns[1:])
-        arriving = links.join(state.withColumnRenamed("node", "source"), "source").groupBy(F.col("target").alias("node"))
-        state = arriving.agg(*kept, F.expr(f"sum(share * step_{step - 1}) AS step_{step}"))
-    return state.select("node", "x", F.array(state.columns[2:]).alias("steps"))
+def _settle_blocks(inner_links: DataFrame, inflow: DataFrame, blocks: int, least_gain: float) -> DataFrame:
+    """The ``(node, rank)`` that follow from a fixed inflow, which a block receives as one sourceless row per node."""
 
+    # Nested so that it travels to the executors by value; they need not have this package installed.
+    def settle(block: pd.DataFrame) -> pd.DataFrame:
+        nodes, links = block[block["source"].isna()], block[block["source"].notna()]
+        source, target = (pd.Index(nodes["target"]).get_indexer(links[end]) for end in ("source", "target"))
+        received, share = nodes["share"].to_numpy(), links["share"].to_numpy()
+        before, rank = 0.0, received
+        while rank.sum() - before > least_gain * rank.sum():
+            before, rank = rank.sum(), received + np.bincount(target, share * rank[source], len(nodes))
+        return pd.DataFrame({"node": nodes["target"], "rank": rank})
 
-def _correct(steps: DataFrame) -> tuple[DataFrame, float, float]:
-    """The next ``(node, x, r)``, its largest error and its sum of ``x``.
+    rows = inner_links.unionByName(inflow, allowMissingColumns=True)
+    return rows.groupBy(_block("target", blocks)).applyInPandas(settle, "node string, rank double")
 
-    Adding all steps unweighted is plain iteration. It is taken whenever it does better, so every pass makes progress.
-    """
-    cancelled = np.eye(_STEPS_PER_PASS + 1, _STEPS_PER_PASS) - np.eye(_STEPS_PER_PASS + 1, _STEPS_PER_PASS, -1)
-    candidates = [
-        (F.col("x") + _mix(weights), F.get("steps", 0) - _mix(cancelled @ weights))
-        for weights in (_best_weights(steps, cancelled), np.ones(_STEPS_PER_PASS))
-    ]
-    measures = (F.array(*map(F.zeroifnull, (F.sum(F.abs(r)), F.max(F.abs(r)), F.sum(x)))) for x, r in candidates)
-    outcomes = steps.agg(*measures).first()
-    (_, worst_error, total), (x, r) = min(zip(outcomes, candidates, strict=True), key=lambda pair: pair[0])
-    return steps.select("node", x.alias("x"), r.alias("r")), worst_error, total
-
-
-def _best_weights(steps: DataFrame, cancelled: np.ndarray) -> np.ndarray:
-    """Least-squares weights, from the inner products of the steps. Column i of ``cancelled`` is what step i removes."""
-    products = F.expr("flatten(transform(steps, a -> transform(steps, b -> a * b)))")
-    inner = np.zeros((_STEPS_PER_PASS + 1, _STEPS_PER_PASS + 1))
-    for cell, value in steps.select(F.posexplode(products)).groupBy("pos").sum("col").collect():
-        inner.flat[cell] = value
-    return np.linalg.lstsq(cancelled.T @ inner @ cancelled, cancelled.T @ inner[0], rcond=1e-15)[0]
-
-
-def _mix(weights: np.ndarray) -> Column:
-    return F.expr(" + ".join(f"steps[{index}] * {weight:.17e}" for index, weight in enumerate(weights)))
+
+def _block(node: str, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(node), F.lit(blocks))

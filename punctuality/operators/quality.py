@@ -48,7 +48,7 @@ def late_events(events: DataFrame, alert_wait: int, stats_wait: int) -> DataFram
 
 
 def audit_airport_codes(events: DataFrame, airports: DataFrame) -> DataFrame:
-    """The codes in events that are ``unknown``, a ``duplicate`` or listed with ``no_state``, and how much they occur."""
+    """The codes in events that are ``unknown``, a ``duplicate`` or listed with ``no_state``, and their use."""
     ends = events.select(F.posexplode(F.array(*ROUTE)).alias("end", "code")).where(has("code"))
     usage = ends.groupBy("code").agg(
         F.count_if(F.col("end") == 0).alias("origin_events"), F.count_if(F.col("end") == 1).alias("destination_events")

@@ -66,7 +66,8 @@ ALERT_EPISODES_SQL = f"""
         SELECT *, (lag(window_end) OVER (PARTITION BY dest_airport ORDER BY window_start) >= window_start) IS NOT TRUE
                   AS starts
         FROM {_WINDOW_COUNTS} WHERE filtered_incoming_flights_count >= 2),
-    numbered AS (SELECT *, count_if(starts) OVER (PARTITION BY dest_airport ORDER BY window_start) AS episode FROM marked)
+    numbered AS (
+        SELECT *, count_if(starts) OVER (PARTITION BY dest_airport ORDER BY window_start) AS episode FROM marked)
     SELECT dest_airport, min(window_start) AS episode_start, max(window_end) AS episode_end, count(*) AS window_count,
            max(filtered_incoming_flights_count) AS peak_count
     FROM numbered GROUP BY dest_airport, episode

@@ -1,7 +1,6 @@
 """Flights and aircraft: current records, airline comparisons, rotations, and following them live."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from punctuality.jobs.incremental import add_to_flights, flight_table
 from punctuality.operators import flights, rotations
@@ -9,6 +8,8 @@ from punctuality.plans import shared_sql as sql
 from punctuality.plans.replay import Replay
 from punctuality.sources.archive import Archive
 from punctuality.streaming import flights as live_flights
+from punctuality.streaming.lanes import crowded_flights
+from punctuality.workspace import materialize
 
 _FLIGHTS = f"""
     {sql.current_events("A")} a FULL JOIN {sql.current_events("D")} d USING ({sql.FLIGHT})
@@ -26,14 +27,12 @@ _BELONG_TOGETHER = """
     AND a.order_column BETWEEN d.order_column AND d.order_column + INTERVAL 12 HOUR"""
 
 
-def merge_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current record per flight, from a stored table that took in the archive's older half and then its newer."""
+def merge_flight_records(spark: SparkSession, data_dir: str, increment_from: str = "2025-03-10 18:00") -> DataFrame:
+    """One current record per flight, from a table that took in the events received before a UTC time, then the rest."""
     replay = Replay(spark, data_dir)
-    events, table = replay.events(), flight_table(spark, replay.path("flights"))
-    first, last = events.agg(F.zeroifnull(F.min("event_id")), F.zeroifnull(F.max("event_id"))).first()
-    is_older = F.col("event_id") <= (first + last) // 2
-    add_to_flights(table, events.where(is_older), "older-events")
-    add_to_flights(table, events.where(~is_older), "newer-events")
+    table = flight_table(spark, replay.path("flights"))
+    for load, events in replay.loads_around(increment_from).items():
+        add_to_flights(table, events, load)
     return flights.flight_records(table.read())
 
 
@@ -115,17 +114,24 @@ KNOCK_ON_DELAY_CHAINS_SQL = f"""
         SELECT event_id AS root_event_id, start_airport AS root_airport, tail_number, event_id, delay
         FROM late WHERE event_id NOT IN (SELECT later FROM links)
         UNION ALL
-        SELECT root_event_id, root_airport, tail_number, later, links.delay FROM chains JOIN links ON earlier = event_id)
+        SELECT root_event_id, root_airport, tail_number, later, links.delay
+        FROM chains JOIN links ON earlier = event_id)
     SELECT root_event_id, root_airport, tail_number, count(*) AS flights, sum(delay)::BIGINT AS total_delay
     FROM chains GROUP BY ALL HAVING count(*) >= 2
 """
 
 
+def _crowded(archive: Archive) -> DataFrame | None:
+    """The archive's flights that a streaming join has to spread out, if it has any."""
+    crowded = materialize(crowded_flights(archive.events()), "crowded-flights")
+    return None if crowded.isEmpty() else crowded
+
+
 def stream_flight_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures matched with their arrivals in the stream, with the time gained or lost on the way."""
     replay = Replay(spark, data_dir)
     pairs = live_flights.pair_table(spark, replay.path("pairs"))
-    replay.run(live_flights.start_flight_pairing, replay.stream("flight_events"), pairs)
+    replay.run(live_flights.start_flight_pairing, replay.stream("flight_events"), pairs, _crowded(replay))
     return pairs.read()
 
 
@@ -141,7 +147,7 @@ def stream_overdue_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notices that the stream raises for departures that no arrival follows within twelve hours."""
     replay = Replay(spark, data_dir)
     notices = live_flights.overdue_table(spark, replay.path("notices"))
-    replay.run(live_flights.start_overdue_notices, replay.stream("flight_events"), notices)
+    replay.run(live_flights.start_overdue_notices, replay.stream("flight_events"), notices, _crowded(replay))
     return notices.read()
 
 

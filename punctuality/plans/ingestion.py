@@ -16,7 +16,7 @@ def publish_flight_files(spark: SparkSession, data_dir: str, header_length: int
     """The ``(key, value)`` messages that bulk-loading the flight files puts on a topic."""
     replay = Replay(spark, data_dir)
     topic = FolderTopic(replay.path("topic"))
-    publish_files(replay.restore_flight_files(header_length), topic, "bulk-load")
+    publish_files(replay.restore_flight_files(header_length), topic)
     return topic.published(spark)
 
 
@@ -81,10 +81,9 @@ STREAM_JSON_EVENTS_SQL = f"SELECT * EXCLUDE (msg_time) FROM {sql.JSON_EVENTS}"
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the CSV topic into usable and unusable messages, and return the latter with their ``reason``."""
     replay = Replay(spark, data_dir)
-    usable = ingestion.message_table(spark, replay.path("usable"))
-    quarantined = ingestion.message_table(spark, replay.path("quarantine"), "reason")
-    replay.run(ingestion.start_quarantine, replay.stream("flight_messages"), usable, quarantined)
-    return quarantined.read().select("msg_offset", "reason", "payload")
+    outputs = ingestion.quarantine_table(spark, replay.path("messages"))
+    replay.run(ingestion.start_quarantine, replay.stream("flight_messages"), outputs)
+    return ingestion.read_output(outputs, ingestion.QUARANTINED).select("msg_offset", "reason", "payload")
 
 
 QUARANTINE_BAD_MESSAGES_SQL = f"""
@@ -103,11 +102,10 @@ QUARANTINE_BAD_MESSAGES_SQL = f"""
 def unify_event_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table, divided by date, in which the timed events of the CSV and JSON topics land with the same types."""
     replay = Replay(spark, data_dir)
-    events = ingestion.unified_event_table(spark, replay.path("events"))
-    undated = ingestion.message_table(spark, replay.path("undated"), "feed")
+    outputs = ingestion.unified_table(spark, replay.path("unified"))
     feeds = replay.stream("flight_messages"), replay.stream("flight_json_messages")
-    replay.run(ingestion.start_unified_feed, *feeds, events, undated)
-    return events.read()
+    replay.run(ingestion.start_unified_feed, *feeds, outputs)
+    return ingestion.read_output(outputs, ingestion.EVENTS).select(*ingestion.UNIFIED_EVENT)
 
 
 UNIFY_EVENT_FEEDS_SQL = f"""

@@ -19,7 +19,8 @@ LATE_EVENT_AUDIT_SQL = f"""
     SELECT *, {sql.seconds("front_time", "order_column")} AS lag_seconds,
            {sql.EVENT_DAY} + INTERVAL 48 HOUR <= front_time AS day_closed
     FROM (SELECT event_id, order_column,
-                 max(order_column) OVER (ORDER BY event_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS front_time
+                 max(order_column) OVER (ORDER BY event_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                 AS front_time
           FROM flight_events)
     WHERE lag_seconds > 300
 """
@@ -37,7 +38,8 @@ AIRPORT_CODE_AUDIT_SQL = """
         SELECT code, count(iata) AS airport_rows, count(state) AS states
         FROM codes LEFT JOIN airports ON iata = code WHERE code IS NOT NULL GROUP BY code)
     SELECT code,
-           CASE WHEN airport_rows = 0 THEN 'unknown' WHEN airport_rows > 1 THEN 'duplicate' ELSE 'no_state' END AS problem,
+           CASE WHEN airport_rows = 0 THEN 'unknown' WHEN airport_rows > 1 THEN 'duplicate'
+                ELSE 'no_state' END AS problem,
            airport_rows,
            (SELECT count(*) FROM flight_events WHERE start_airport = code) AS origin_events,
            (SELECT count(*) FROM flight_events WHERE dest_airport = code) AS destination_events

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from punctuality.functions.times import utc_time
+from punctuality.session import runs_in_one_process
 from punctuality.settings import WriteMode
 from punctuality.sinks.database import Database, embedded_database
 from punctuality.sinks.serving import ServingTable
@@ -26,6 +27,15 @@ from punctuality.workspace import scratch_folder
 # Serving tables are created in the database that these settings name: ``.url``, ``.user`` and ``.password``.
 DATABASE_SETTINGS = "spark.punctuality.database"
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
+# On a local disk, Spark's usual way of renaming a checkpoint file starts several helper processes; this one does not.
+_LOCAL_DISK = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 class Replay(Archive):
     """An archive together with a fresh place for what a job writes."""
@@ -34,8 +44,9 @@ class Replay(Archive):
         super().__init__(spark, folder)
         self.root = scratch_folder(spark, "replay")
         # Streams cannot coalesce their partitions, so unless the session says otherwise there is one per core.
-        partitions = spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism
-        self.runner = Runner(self.path("checkpoints"), backlog_only=True, state_partitions=int(partitions))
+        self._partitions = int(spark.conf.get(_PARTITIONS_SETTING, None) or spark.sparkContext.defaultParallelism)
+        settings = {_PARTITIONS_SETTING: str(self._partitions), **(_LOCAL_DISK if runs_in_one_process(spark) else {})}
+        self.runner = Runner(spark, self.path("checkpoints"), backlog_only=True, settings=settings)
 
     def path(self, name: str) -> str:
         """A place for one of the job's outputs."""
@@ -66,6 +77,11 @@ class Replay(Archive):
             self.table(name).where(arrived).write.mode("append").parquet(path)
             yield parquet_stream(self.spark, path, TABLES[name])
 
+    def loads_around(self, increment_from: str) -> dict[str, DataFrame]:
+        """All events as two named loads: those received before a UTC time, and the others."""
+        is_new = F.col("received_at") >= utc_time(increment_from)
+        return {"first-load": self.events().where(~is_new), "increment": self.events().where(is_new)}
+
     def restore_airport_file(self) -> str:
         """Write the archived airport lines out as CSV again and return the path."""
         path = self.path("airport-file")
@@ -86,7 +102,7 @@ class Replay(Archive):
         files = self.table("flight_files").where(F.col("file_text") != "")
         nested = F.col("file_path").contains("/")
         for path, rows in ((folder, files.where(~nested)), (f"{folder}/nested", files.where(nested))):
-            texts = rows.repartition(self.runner.state_partitions, "file_path")
+            texts = rows.repartition(self._partitions, "file_path")
             texts.select(F.regexp_replace("file_text", r"\n\z", "")).write.option("maxRecordsPerFile", 1).text(path)
         return FlightFiles(self.spark, folder, header_length)
 

@@ -54,7 +54,8 @@ def unusual_airport_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 UNUSUAL_AIRPORT_DAYS_SQL = f"""
-    WITH days AS (SELECT dest_airport, day, sum(delay)::DOUBLE / count(*) AS mean_delay FROM {_TIMED_ARRIVALS} GROUP BY ALL),
+    WITH days AS (
+        SELECT dest_airport, day, sum(delay)::DOUBLE / count(*) AS mean_delay FROM {_TIMED_ARRIVALS} GROUP BY ALL),
     usual AS (
         SELECT dest_airport, median(mean_delay) AS median_delay, mad(mean_delay) AS spread FROM days
         GROUP BY ALL HAVING count(*) >= 7 AND spread > 0)
@@ -72,7 +73,8 @@ def worst_airports_per_state(spark: SparkSession, data_dir: str, top: int = 3) -
 WORST_AIRPORTS_PER_STATE_SQL = f"""
     WITH totals AS (
         SELECT day, state, dest_airport, sum(delay)::BIGINT AS late_seconds
-        FROM {_TIMED_ARRIVALS} JOIN {sql.STATES} ON iata = dest_airport WHERE delay > 0 AND state IS NOT NULL GROUP BY ALL)
+        FROM {_TIMED_ARRIVALS} JOIN {sql.STATES} ON iata = dest_airport
+        WHERE delay > 0 AND state IS NOT NULL GROUP BY ALL)
     SELECT day, state,
            (row_number() OVER (PARTITION BY day, state ORDER BY late_seconds DESC, dest_airport))::INTEGER AS rank_no,
            dest_airport, late_seconds, late_seconds / sum(late_seconds) OVER (PARTITION BY day, state) AS state_share

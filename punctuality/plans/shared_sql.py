@@ -41,7 +41,8 @@ def _time(text: str) -> str:
     zone = rf"regexp_extract({text}, ':\d\d(?:\.\d+)?([+-]\d\d:\d\d)\s*$', 1)"
     return rf"""CASE WHEN regexp_full_match({completed}, '\d{{4}}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?')
                       AND length({bare}) NOT IN (0, 1, 2, 3, 5, 6, 8, 9, 11, 12, 14, 15, 17, 18)
-        THEN TRY_CAST({completed} AS TIMESTAMP) - coalesce(TRY_CAST(ltrim({zone}, '+') || ':00' AS INTERVAL), INTERVAL 0 HOUR) END"""
+        THEN TRY_CAST({completed} AS TIMESTAMP)
+             - coalesce(TRY_CAST(ltrim({zone}, '+') || ':00' AS INTERVAL), INTERVAL 0 HOUR) END"""
 
 
 def _from_text(text: str, kind: str) -> str:
@@ -115,13 +116,14 @@ def daily_stats(events: str = "flight_events", airports: str = "airports") -> st
 def servable(stats: str) -> str:
     """A relation: the statistics that the serving table accepts, in its types."""
     narrowed = ", ".join(f"TRY_CAST({measure} AS INTEGER) AS {measure}" for measure in MEASURES.split(", "))
-    return f"(SELECT * FROM (SELECT day, state, {narrowed} FROM {stats}) WHERE length(state) <= 200 AND {filled(MEASURES)})"
+    return f"(FROM (SELECT day, state, {narrowed} FROM {stats}) WHERE length(state) <= 200 AND {filled(MEASURES)})"
 
 
 def upserted(stats: str) -> str:
     """A relation: the serving table after the acceptable statistics have replaced or joined its rows."""
     return f"""(
-        SELECT * EXCLUDE (age) FROM (SELECT *, 0 AS age FROM {servable(stats)} UNION ALL BY NAME SELECT *, 1 AS age FROM delays)
+        SELECT * EXCLUDE (age)
+        FROM (SELECT *, 0 AS age FROM {servable(stats)} UNION ALL BY NAME SELECT *, 1 AS age FROM delays)
         QUALIFY row_number() OVER (PARTITION BY day, state ORDER BY age) = 1)"""
 
 

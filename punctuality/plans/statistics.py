@@ -1,9 +1,7 @@
 """The daily statistics, the steps that lead to them, and their variants."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from punctuality.functions.times import utc_time
 from punctuality.jobs.incremental import add_to_daily_stats, daily_stats_table
 from punctuality.operators import daily_stats
 from punctuality.operators.decoding import decode_json_events
@@ -68,9 +66,8 @@ def restate_daily_stats(spark: SparkSession, data_dir: str, increment_from: str
     """Store the statistics of the events received before a UTC time, add the others as an increment, and read them."""
     replay = Replay(spark, data_dir)
     table = daily_stats_table(spark, replay.path("stats"))
-    is_new = F.col("received_at") >= utc_time(increment_from)
-    add_to_daily_stats(table, replay.events().where(~is_new), replay.airports(), "first-load")
-    add_to_daily_stats(table, replay.events().where(is_new), replay.airports(), "increment")
+    for load, events in replay.loads_around(increment_from).items():
+        add_to_daily_stats(table, events, replay.airports(), load)
     return table.read()
 
 

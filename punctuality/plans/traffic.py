@@ -33,8 +33,8 @@ PEAK_INBOUND_TRAFFIC_SQL = f"""
     WITH flown AS (FROM {sql.current_events("A")} WHERE arrival_time > departure_time),
     take_offs AS (
         SELECT f.event_id, f.dest_airport, f.departure_time, count(*) AS under_way
-        FROM flown f JOIN flown o
-          ON o.dest_airport = f.dest_airport AND o.departure_time <= f.departure_time AND f.departure_time < o.arrival_time
+        FROM flown f JOIN flown o ON o.dest_airport = f.dest_airport
+         AND o.departure_time <= f.departure_time AND f.departure_time < o.arrival_time
         GROUP BY ALL)
     SELECT dest_airport, count(*) AS flights, max(under_way) AS peak_flights,
            first(departure_time ORDER BY under_way DESC, departure_time) AS peak_time

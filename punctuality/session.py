@@ -5,6 +5,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
+SLICE_ROWS_SETTING = "spark.punctuality.sliceRows"
+
+_DEFAULT_SLICE_ROWS = 100_000
+
 
 def build_session(app_name: str) -> SparkSession:
     """The session of a command-line job. Master, memory and shuffle partitions are left to ``spark-submit``."""
@@ -24,6 +29,11 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def slice_rows(spark: SparkSession) -> int:
+    """The most rows of an ordered group or a graph that are ever worked on in one piece."""
+    return int(spark.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a ``with`` block."""

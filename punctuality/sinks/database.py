@@ -11,7 +11,7 @@ from punctuality.session import runs_in_one_process
 
 _DERBY_URL = "jdbc:derby:"
 
-# The JDBC driver class for each kind of URL. For any other, Java looks it up.
+# The JDBC class that serves each kind of URL. For any other, Java looks it up.
 _JDBC_CLASSES = {"jdbc:postgresql:": "org.postgresql.Driver"}
 
 

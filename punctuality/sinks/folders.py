@@ -1,25 +1,29 @@
 """Small text files in a folder on any file system that Spark can reach."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Spark hides the names that start with one of these characters.
+_VISIBLE = "[^_.]"
+
 
 class Folder:
     """A folder that need not exist yet. PySpark has no file API, so this goes through Hadoop's."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._hadoop = spark.sparkContext._jvm.org.apache.hadoop
-        self._path = self._hadoop.fs.Path(path)
+        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def names(self) -> list[str]:
-        """The sorted names in the folder, without those that Spark hides."""
-        if not self._files.exists(self._path):
-            return []
-        paths = self._hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
-        names = (path.getName() for path in paths)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+    def names(self, ending: str = "") -> list[str]:
+        """The sorted names in the folder that have this ending, without those that Spark hides."""
+        return [entry.getPath().getName() for entry in self._entries(ending)]
+
+    def last_name(self) -> str | None:
+        """The last of ``names()``, without fetching the others from the JVM."""
+        entries = self._entries("")
+        return entries[-1].getPath().getName() if entries else None
 
     def read_lines(self, name: str) -> list[str]:
         """The lines of a file."""
@@ -40,5 +44,9 @@ class Folder:
         if not self._files.rename(draft, self._child(name)):
             raise OSError(f"could not create {name} in {self._path.toString()}")
 
-    def _child(self, name: str):
+    def _entries(self, ending: str) -> Sequence[JavaObject]:
+        """Hadoop returns the matches of a pattern sorted by name."""
+        return self._files.globStatus(self._child(f"{_VISIBLE}*{ending}"))
+
+    def _child(self, name: str) -> JavaObject:
         return self._path.suffix(f"/{name}")

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from punctuality.schemas import MAX_STATE_LENGTH, MEASURES, SERVING_ROW, STATS_KEY
 from punctuality.settings import WriteMode
 from punctuality.sinks.database import Database
+from punctuality.sinks.tables import conform
 
 DEFAULT_TABLE = "delays"
 
 _COLUMNS = ", ".join(f'"{column}"' for column in SERVING_ROW)
+_ALWAYS = "1 = 1"
 
 
 class ServingTable:
@@ -38,7 +40,7 @@ class ServingTable:
         Spark's JDBC writer has no upsert, so the executors fill a staging table and one transaction applies it.
         Readers see all of a write or none, the primary key stays, and repeating an upsert changes nothing.
         """
-        staged = rows.select(*(F.col(column).cast(kind) for column, kind in SERVING_ROW.items()))
+        staged = conform(rows, SERVING_ROW)
         if withdraw is not None:
             staged = staged.unionByName(withdraw.select(*STATS_KEY), allowMissingColumns=True)
         staging = f"staging_{uuid.uuid4().hex}"
@@ -58,7 +60,8 @@ class ServingTable:
             return self._select(self.name)
         step = (last - first) / self.database.connections
         cuts = [f"'{(first + step * index).date()} 00:00:00'" for index in range(1, self.database.connections)]
-        starts, ends = ["1 = 1", *(f'"day" >= {cut}' for cut in cuts)], [*(f'"day" < {cut}' for cut in cuts), "1 = 1"]
+        starts = [_ALWAYS, *(f'"day" >= {cut}' for cut in cuts)]
+        ends = [*(f'"day" < {cut}' for cut in cuts), _ALWAYS]
         return self._select(self.name, [f"{start} AND {end}" for start, end in zip(starts, ends, strict=True)])
 
     def read_latest_days(self, rows: int) -> DataFrame:
@@ -71,8 +74,7 @@ class ServingTable:
         return self._select(f'(SELECT {_COLUMNS} FROM {self.name} WHERE "day" >= ({oldest_needed})) latest')
 
     def _select(self, relation: str, ranges: list[str] | None = None) -> DataFrame:
-        rows = self.database.read(self.spark, relation, ranges)
-        return rows.select(*(F.col(column).cast(kind) for column, kind in SERVING_ROW.items()))
+        return conform(self.database.read(self.spark, relation, ranges), SERVING_ROW)
 
     def _key(self) -> dict[str, str]:
         """The key columns and their definitions."""
@@ -89,15 +91,20 @@ class ServingTable:
     def _apply_statements(self, staging: str, mode: WriteMode) -> list[str]:
         """Staged rows without measures are withdrawals. DISTINCT drops the rows that a retried task staged twice."""
         same_key = " AND ".join(f"staged.{column} = {self.name}.{column}" for column in self._key())
-        withdrawn = f'staged."{MEASURES[0]}" IS NULL'
-        is_staged = f'"day" >= (SELECT MIN("day") FROM {staging}) AND EXISTS (SELECT 1 FROM {staging} staged'
+        is_withdrawal = f'staged."{MEASURES[0]}" IS NULL'
+
+        def is_staged(condition: str) -> str:
+            is_recent = f'"day" >= (SELECT MIN("day") FROM {staging})'
+            return f"{is_recent} AND EXISTS (SELECT 1 FROM {staging} staged WHERE {same_key} AND {condition})"
+
         replaced = {
-            WriteMode.UPSERT: f"{is_staged} WHERE {same_key})",
-            WriteMode.APPEND: f"{is_staged} WHERE {same_key} AND {withdrawn})",
-            WriteMode.OVERWRITE: "1 = 1",
-        }[mode]
+            WriteMode.UPSERT: is_staged(_ALWAYS),
+            WriteMode.APPEND: is_staged(is_withdrawal),
+            WriteMode.OVERWRITE: _ALWAYS,
+        }
+        new_rows = f"SELECT DISTINCT {_COLUMNS} FROM {staging} staged WHERE NOT ({is_withdrawal})"
         return [
             f'CREATE INDEX {staging}_key ON {staging} ("day", "state")',
-            f"DELETE FROM {self.name} WHERE {replaced}",
-            f"INSERT INTO {self.name} ({_COLUMNS}) SELECT DISTINCT {_COLUMNS} FROM {staging} staged WHERE NOT ({withdrawn})",
+            f"DELETE FROM {self.name} WHERE {replaced[mode]}",
+            f"INSERT INTO {self.name} ({_COLUMNS}) {new_rows}",
         ]

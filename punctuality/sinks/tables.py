@@ -1,8 +1,9 @@
-"""Parquet tables that change by named loads. A load shows all at once and is applied once, however often it is sent.
+"""The Parquet tables that jobs write.
 
-Each load writes a folder of its own and then a small receipt, and readers only follow receipts. Nothing is ever
-overwritten, so a crash leaves the table as it was, and one job can read it while another writes. A table has one
-writer at a time.
+A stream that only adds rows uses Spark's own file sink, as a ``StreamTable``. Plain Parquet offers nothing like it to
+batch jobs and upserts, so ``AppendTable`` and ``KeyedTable`` change by named loads: a load writes a folder of its own
+and then a small receipt, and readers follow only receipts. A load thus shows all at once, is applied once however
+often it is sent, and overwrites nothing. A table has one writer at a time.
 """
 
 import functools
@@ -12,16 +13,41 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from punctuality.schemas import Layout, ddl
 from punctuality.sinks.folders import Folder
-from punctuality.workspace import cached
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+def conform(rows: DataFrame, layout: Layout) -> DataFrame:
+    """The layout's columns, in its order and types."""
+    return rows.selectExpr(*(f"CAST(`{column}` AS {kind})" for column, kind in layout.items()))
+
+
+class StreamTable:
+    """A table to which one stream adds each row exactly once, with a subfolder per value of ``divided_by``."""
+
+    def __init__(self, spark: SparkSession, path: str, layout: Layout, divided_by: Sequence[str] = ()) -> None:
+        self.spark = spark
+        self.path = path
+        self.layout = layout
+        self.divided_by = divided_by
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """The writer that delivers a stream to this table."""
+        writer = conform(stream, self.layout).writeStream.format("parquet").option("path", self.path)
+        return writer.partitionBy(*self.divided_by)
+
+    def read(self) -> DataFrame:
+        """The rows of all committed batches."""
+        return self.spark.read.schema(ddl(self.layout)).parquet(self.path).select(*self.layout)
+
+
 class _LoadedTable:
+    """Receipts and load folders are named ``<sequence>-<attempt>@<load>``, so they sort in the order applied."""
+
     def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
@@ -30,58 +56,49 @@ class _LoadedTable:
 
     def has_load(self, load: str) -> bool:
         """Whether a load of this name has been applied."""
-        return any(version.split("-", 2)[2] == load for version in self._versions())
-
-    def _versions(self) -> list[str]:
-        """The applied loads as ``<sequence>-<attempt>-<load>``, oldest first."""
-        return self._receipts.names()
-
-    def _next_version(self, load: str) -> str:
         if not re.fullmatch(r"[\w.-]+", load, re.ASCII):
             raise ValueError(f"a load name may hold letters, digits, '_', '.' and '-', got {load!r}")
-        return f"{len(self._versions()):010d}-{uuid.uuid4().hex[:8]}-{load}"
+        return bool(self._receipts.names(ending=f"@{load}"))
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*(f"CAST(`{column}` AS {kind})" for column, kind in self.layout.items()))
+    def _next_version(self, load: str) -> str:
+        last = self._receipts.last_name()
+        sequence = int(last.partition("-")[0]) + 1 if last else 0
+        return f"{sequence:010d}-{uuid.uuid4().hex[:8]}@{load}"
 
-    def _scan(self, folders: Iterable[str], **options: str) -> DataFrame:
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]
-        if not paths:
-            return self.spark.createDataFrame([], ddl(self.layout)).limit(0)
-        return self.spark.read.schema(ddl(self.layout)).options(**options).parquet(*paths).select(*self.layout)
+        return self.spark.read.schema(ddl(self.layout)).parquet(*paths)
 
 
 class AppendTable(_LoadedTable):
-    """A table to which loads only add rows, optionally divided by one of its columns."""
-
-    def __init__(self, spark: SparkSession, path: str, layout: Layout, divided_by: str | None = None) -> None:
-        super().__init__(spark, path, layout)
-        self.divided_by = divided_by
+    """A table to which loads only add rows."""
 
     def read(self) -> DataFrame:
         """The rows of all applied loads."""
-        return self._scan((f"load={version}" for version in self._versions()), basePath=self.path)
+        return self._scan(self._receipts.names())
 
     def append(self, rows: DataFrame, load: str) -> bool:
         """Add the rows. Returns False, without computing them, if the load was applied before."""
         if self.has_load(load):
             return False
         version = self._next_version(load)
-        _write(self._conform(rows), f"{self.path}/load={version}", self.divided_by)
+        conform(rows, self.layout).write.parquet(f"{self.path}/{version}")
         self._receipts.write_lines(version, [])
         return True
 
 
 class KeyedTable(_LoadedTable):
-    """A table with one row per key, divided into parts. A load rewrites only the parts that it touches.
+    """A table with one row per key. A load rewrites only the stored parts that it touches.
 
-    ``part`` derives a row's part from its key: a date or a small number that is never null.
+    ``part`` derives a row's part from its key, such as its date. Without it the table is a single part.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout, key: Sequence[str], part: Column) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, layout: Layout, key: Sequence[str], part: Column | None = None
+    ) -> None:
         super().__init__(spark, path, layout)
         self.key = key
-        self._part = part.cast("string").alias("part")
+        self._part = part
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -92,68 +109,40 @@ class KeyedTable(_LoadedTable):
         return self.merge(changes, load, self._replace_by_key)
 
     def merge(self, changes: DataFrame, load: str, combine: Combine) -> bool:
-        """Replace the touched parts by ``combine(their stored rows, changes)``; the first load is stored as it is.
+        """Store the changes, which hold one row per key. Parts that exist become ``combine(stored rows, changes)``.
 
-        ``changes`` holds one row per key. Returns False, without computing the changes, if the load was applied before.
+        Returns False, without computing the changes, if the load was applied before.
         """
         if self.has_load(load):
             return False
         version = self._next_version(load)
-        parts = self.current_parts()
-        if parts:
-            with cached(self._conform(changes)) as changes:
-                stored = self._scan(parts[part] for part in self._parts_of(changes) if part in parts)
-                self._write_parts(combine(stored, changes), version)
-        else:
-            self._write_parts(changes, version)
-        parts |= _by_part(self._folders_of(version))
-        self._receipts.write_lines(version, sorted(parts.values()))
+        stored = self.current_parts()
+        new = self._write_parts(changes, f"{version}/changes")
+        if shared := stored.keys() & new.keys():
+            merged = combine(self._scan(stored[part] for part in shared), self._scan(new[part] for part in shared))
+            new |= self._write_parts(merged, f"{version}/merged")
+        self._receipts.write_lines(version, sorted((stored | new).values()))
         return True
 
     def current_parts(self) -> dict[str, str]:
-        """The folder, relative to the table, that now holds each part."""
-        versions = self._versions()
-        return _by_part(self._receipts.read_lines(versions[-1])) if versions else {}
-
-    def superseded_folders(self) -> list[str]:
-        """The paths of parts that later loads have replaced, for a retention policy to expire."""
-        current = set(self.current_parts().values())
-        written = (folder for version in self._versions() for folder in self._folders_of(version))
-        return [f"{self.path}/{folder}" for folder in written if folder not in current]
-
-    def _write_parts(self, rows: DataFrame, version: str) -> None:
-        _write(self._conform(rows).select("*", self._part), f"{self.path}/load={version}", "part")
-
-    def _parts_of(self, rows: DataFrame) -> list[str]:
-        return [row.part for row in rows.select(self._part).distinct().collect()]
-
-    def _folders_of(self, version: str) -> list[str]:
-        return [f"load={version}/{name}" for name in Folder(self.spark, f"{self.path}/load={version}").names()]
+        """The folder, relative to the table, that now holds each part. A retention policy may expire all others."""
+        last = self._receipts.last_name()
+        return _by_part(self._receipts.read_lines(last)) if last else {}
+
+    def _write_parts(self, rows: DataFrame, folder: str) -> dict[str, str]:
+        rows = conform(rows, self.layout)
+        if self._part is None:
+            divided = rows.selectExpr("*", "'all' AS part")
+        else:
+            # Rebalancing gives a small part one file, and spreads a large one over many tasks.
+            divided = rows.withColumn("part", self._part).hint("rebalance", "part")
+        divided.write.partitionBy("part").parquet(f"{self.path}/{folder}")
+        return _by_part(f"{folder}/{name}" for name in Folder(self.spark, f"{self.path}/{folder}").names())
 
     def _replace_by_key(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         same_key = functools.reduce(operator.and_, (stored[name].eqNullSafe(changes[name]) for name in self.key))
         return stored.join(changes, same_key, "left_anti").unionByName(changes)
 
 
-def append_split(rows: DataFrame, is_kept: Column, kept: AppendTable, others: AppendTable, load: str) -> bool:
-    """Add each row to exactly one of two tables, computing the rows once. Returns False if both had the load."""
-    with cached(rows) as rows:
-        wrote_kept = kept.append(rows.where(is_kept), load)
-        wrote_others = others.append(rows.where(~is_kept.eqNullSafe(True)), load)
-    return wrote_kept or wrote_others
-
-
-def hash_part(column: str, parts: int) -> Column:
-    """A part number for a key without a natural date. ``parts`` is fixed for the life of a table."""
-    return F.pmod(F.xxhash64(column), F.lit(parts))
-
-
 def _by_part(folders: Iterable[str]) -> dict[str, str]:
     return {folder.rpartition("=")[2]: folder for folder in folders}
-
-
-def _write(rows: DataFrame, folder: str, divided_by: str | None) -> None:
-    """Rebalancing gives a small division one file, and spreads a large one over many tasks."""
-    if divided_by:
-        rows = rows.hint("rebalance", divided_by)
-    rows.write.parquet(folder, partitionBy=divided_by)

@@ -17,6 +17,11 @@ TABLES: dict[str, Layout] = {
 }
 
 
+def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Parquet files in the layout of an archive table. Declaring it saves a scan and reads zoneless times as UTC."""
+    return spark.read.schema(ddl(TABLES[name])).parquet(path)
+
+
 class Archive:
     """Reads the archive in ``folder``. Opening one switches the session to UTC."""
 
@@ -30,8 +35,8 @@ class Archive:
         return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        """A table. The declared layout saves a schema scan and reads times stored without a zone as UTC."""
-        return self.spark.read.schema(ddl(TABLES[name])).parquet(self.location(name))
+        """One of the ``TABLES``."""
+        return read_table(self.spark, self.location(name), name)
 
     def events(self) -> DataFrame:
         """The typed flight events."""

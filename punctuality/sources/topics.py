@@ -1,6 +1,6 @@
 """Topics: streams of messages on Kafka, or in a folder where there is no broker.
 
-Both kinds deliver ``(msg_offset, msg_time, payload)`` and publish ``(key, value)``.
+Both kinds deliver ``(msg_offset, msg_time, payload)`` and take ``(key, value)``.
 """
 
 from dataclasses import dataclass
@@ -8,9 +8,9 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from punctuality.schemas import MESSAGE, Layout, ddl
-from punctuality.sinks.tables import AppendTable
 
 # The usual names of the input topics.
 FLIGHTS_TOPIC = "flights-input"
@@ -23,8 +23,11 @@ class Topic(Protocol):
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages, as they come."""
 
-    def publish(self, messages: DataFrame, load: str) -> bool:
-        """Send messages at least once. Returns False if the topic knew the load's name and skipped it."""
+    def publish(self, messages: DataFrame) -> None:
+        """Send a table of messages, each at least once."""
+
+    def writer(self, messages: DataFrame) -> DataStreamWriter:
+        """The writer that sends a stream of messages, each at least once."""
 
 
 @dataclass(frozen=True)
@@ -64,15 +67,21 @@ class KafkaTopic:
         """The messages, as they come."""
         return from_kafka_records(spark.readStream.format("kafka").options(**self.read_options()).load())
 
-    def publish(self, messages: DataFrame, load: str) -> bool:
-        """Send the messages. Kafka keeps no load names, so a repeated load is sent again."""
+    def publish(self, messages: DataFrame) -> None:
+        """Send a table of messages."""
         messages.select("key", "value").write.format("kafka").options(**self.write_options()).save()
-        return True
+
+    def writer(self, messages: DataFrame) -> DataStreamWriter:
+        """The writer that sends a stream of messages."""
+        return messages.select("key", "value").writeStream.format("kafka").options(**self.write_options())
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files, such as an archived dump. Messages published to it get no offset."""
+    """A topic kept as Parquet files, such as an archived dump.
+
+    It is fed either by one stream or by any number of bulk loads. Messages sent to it get a time but no offset.
+    """
 
     path: str
     max_files_per_trigger: int | None = None
@@ -81,18 +90,17 @@ class FolderTopic:
         """The messages, from the oldest file on."""
         return parquet_stream(spark, self.path, MESSAGE, self.max_files_per_trigger)
 
-    def publish(self, messages: DataFrame, load: str) -> bool:
-        """Add the messages, unless a load of this name was published before."""
-        position = {"msg_offset": F.lit(None), "msg_time": F.current_timestamp()}
-        stored = messages.withColumnRenamed("value", "payload").withColumns(position)
-        return self._table(messages.sparkSession).append(stored, load)
+    def publish(self, messages: DataFrame) -> None:
+        """Add a table of messages."""
+        _as_received(messages).write.mode("append").parquet(self.path)
 
-    def published(self, spark: SparkSession) -> DataFrame:
-        """The ``(key, value)`` of every message published so far."""
-        return self._table(spark).read().select("key", F.col("payload").alias("value"))
+    def writer(self, messages: DataFrame) -> DataStreamWriter:
+        """The writer that adds a stream of messages."""
+        return _as_received(messages).writeStream.format("parquet").option("path", self.path)
 
-    def _table(self, spark: SparkSession) -> AppendTable:
-        return AppendTable(spark, self.path, {**MESSAGE, "key": "string"})
+    def published(self, spark: SparkSession) -> DataFrame:
+        """The ``(key, value)`` of every message sent so far."""
+        return spark.read.schema("key string, payload string").parquet(self.path).toDF("key", "value")
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -110,3 +118,7 @@ def parquet_stream(spark: SparkSession, path: str, layout: Layout, files_per_bat
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
+
+
+def _as_received(messages: DataFrame) -> DataFrame:
+    return messages.select("key", F.current_timestamp().alias("msg_time"), F.col("value").alias("payload"))

@@ -15,7 +15,7 @@ from punctuality.operators.alerts import (
 )
 from punctuality.schemas import ARRIVAL, EVENT_TIME
 from punctuality.settings import AlertRule
-from punctuality.sinks.tables import AppendTable, KeyedTable
+from punctuality.sinks.tables import KeyedTable, StreamTable
 from punctuality.sources.topics import Topic
 from punctuality.streaming.runner import Runner
 from punctuality.streaming.waits import ALERT_WAIT, wait_for_late
@@ -31,58 +31,62 @@ def start_alerts(
 ) -> StreamingQuery:
     """Publish a keyed JSON message for each alert, at least once."""
     anomalies = airport_anomalies(_arrivals(events, wait), airports, rule)
-    return runner.start("alerts", encode_alerts(anomalies), topic.publish)
+    return runner.start("alerts", topic.writer(encode_alerts(anomalies)))
 
 
-def alert_window_table(spark: SparkSession, path: str) -> AppendTable:
+def alert_window_table(spark: SparkSession, path: str) -> StreamTable:
     """The windows that raised an alert, with their two counts."""
     window = {"window_start": "timestamp", "window_end": "timestamp", "dest_airport": "string"}
-    return AppendTable(spark, path, {**window, IN_BAND_COUNT: "bigint", TOTAL_COUNT: "bigint"})
+    return StreamTable(spark, path, {**window, IN_BAND_COUNT: "bigint", TOTAL_COUNT: "bigint"})
 
 
 def start_alert_log(
-    runner: Runner, events: DataFrame, airports: DataFrame, rule: AlertRule, table: AppendTable
+    runner: Runner, events: DataFrame, airports: DataFrame, rule: AlertRule, table: StreamTable
 ) -> StreamingQuery:
     """Record each alert in a table, exactly once."""
-    return runner.start("alert-log", alerting_windows(_arrivals(events, ALERT_WAIT), airports, rule), table.append)
+    return runner.start("alert-log", table.writer(alerting_windows(_arrivals(events, ALERT_WAIT), airports, rule)))
 
 
 def threshold_table(spark: SparkSession, path: str) -> KeyedTable:
     """Each airport's own alert threshold."""
-    return KeyedTable(spark, path, {"dest_airport": "string", "threshold": "bigint"}, ["dest_airport"], F.lit(0))
+    return KeyedTable(spark, path, {"dest_airport": "string", "threshold": "bigint"}, ["dest_airport"])
 
 
-def adaptive_alert_table(spark: SparkSession, path: str) -> AppendTable:
+def adaptive_alert_table(spark: SparkSession, path: str) -> StreamTable:
     """The windows that reached their airport's threshold."""
     layout = {"window_start": "timestamp", "dest_airport": "string", "in_band_count": "bigint", "threshold": "bigint"}
-    return AppendTable(spark, path, layout)
+    return StreamTable(spark, path, layout)
 
 
 def start_adaptive_alerts(
-    runner: Runner, events: DataFrame, thresholds: KeyedTable, rule: AlertRule, table: AppendTable
+    runner: Runner, events: DataFrame, thresholds: KeyedTable, rule: AlertRule, table: StreamTable
 ) -> StreamingQuery:
     """Record the windows that reach the thresholds stored when the stream starts."""
     alerts = adaptive_alerts(_arrivals(events, ALERT_WAIT), thresholds.read(), rule)
-    return runner.start("adaptive-alerts", alerts, table.append)
+    return runner.start("adaptive-alerts", table.writer(alerts))
 
 
-def session_table(spark: SparkSession, path: str) -> AppendTable:
+def session_table(spark: SparkSession, path: str) -> StreamTable:
     """Closed spells of disruption."""
     spell = {"dest_airport": "string", "session_start": "timestamp", "session_end": "timestamp"}
     figures = dict.fromkeys(("late_arrivals", "total_delay", "max_delay"), "bigint")
-    return AppendTable(spark, path, {**spell, **figures})
+    return StreamTable(spark, path, {**spell, **figures})
 
 
-def start_disruption_sessions(runner: Runner, events: DataFrame, table: AppendTable) -> StreamingQuery:
+def start_disruption_sessions(runner: Runner, events: DataFrame, table: StreamTable) -> StreamingQuery:
     """Record each airport's spells of late arrivals, as half an hour of calm closes them."""
     late = events.where(is_kind(ARRIVAL) & has("dest_airport", EVENT_TIME) & (arrival_delay() > LATE_AFTER))
     spells = (
         wait_for_late(late.select("dest_airport", EVENT_TIME, arrival_delay().alias("delay")), ALERT_WAIT)
         .groupBy("dest_airport", F.session_window(EVENT_TIME, CALM_ENDS_SESSION))
-        .agg(F.count("*").alias("late_arrivals"), F.sum("delay").alias("total_delay"), F.max("delay").alias("max_delay"))
+        .agg(
+            F.count("*").alias("late_arrivals"),
+            F.sum("delay").alias("total_delay"),
+            F.max("delay").alias("max_delay"),
+        )
         .withColumns({"session_start": F.col("session_window.start"), "session_end": F.col("session_window.end")})
     )
-    return runner.start("disruption-sessions", spells, table.append, settings=_MERGE_BEFORE_SHUFFLE)
+    return runner.start("disruption-sessions", table.writer(spells), settings=_MERGE_BEFORE_SHUFFLE)
 
 
 def _arrivals(events: DataFrame, wait: int) -> DataFrame:

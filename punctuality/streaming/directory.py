@@ -9,15 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from punctuality.operators.decoding import decode_json_airports, decode_json_events
 from punctuality.operators.directory import DIRECTORY_ENTRY, latest_airports, with_origin
 from punctuality.schemas import AIRPORT, EVENT
-from punctuality.sinks.tables import AppendTable, KeyedTable, hash_part
+from punctuality.sinks.tables import AppendTable, KeyedTable
 from punctuality.streaming.runner import Runner
 
-_DIRECTORY_PARTS = 4
-
 
 def directory_table(spark: SparkSession, path: str) -> KeyedTable:
     """The latest record of each airport code, with the position of its message."""
-    return KeyedTable(spark, path, DIRECTORY_ENTRY, ["iata"], hash_part("iata", _DIRECTORY_PARTS))
+    return KeyedTable(spark, path, DIRECTORY_ENTRY, ["iata"])
 
 
 def start_directory(runner: Runner, messages: DataFrame, directory: KeyedTable) -> StreamingQuery:
@@ -26,7 +24,7 @@ def start_directory(runner: Runner, messages: DataFrame, directory: KeyedTable)
     def upsert(records: DataFrame, load: str) -> bool:
         return directory.merge(latest_airports(records), load, _keep_latest)
 
-    return runner.start("airport-directory", decode_json_airports(messages).select(*DIRECTORY_ENTRY), upsert)
+    return runner.start_loads("airport-directory", decode_json_airports(messages).select(*DIRECTORY_ENTRY), upsert)
 
 
 def enriched_event_table(spark: SparkSession, path: str) -> AppendTable:
@@ -42,7 +40,7 @@ def start_origin_lookup(
     def enrich(events: DataFrame, load: str) -> bool:
         return table.append(with_origin(events, directory.read()), load)
 
-    return runner.start("origin-lookup", decode_json_events(messages).select("msg_offset", *EVENT), enrich)
+    return runner.start_loads("origin-lookup", decode_json_events(messages).select("msg_offset", *EVENT), enrich)
 
 
 def _keep_latest(stored: DataFrame, new: DataFrame) -> DataFrame:

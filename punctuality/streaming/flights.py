@@ -1,38 +1,42 @@
-"""Following flights and aircraft live, from a stream of typed events with an ``event_id``."""
+"""Following flights and aircraft live, from a stream of typed events with an ``event_id``.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+The two joins take ``crowded``, a stored result of ``crowded_flights``, and spread those flights over many tasks. It
+changes no result, but has to stay the same for the life of a checkpoint.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from punctuality.functions.events import has, is_kind, names_aircraft
-from punctuality.functions.times import HOUR, MINUTE, seconds_after, shift_time
+from punctuality.functions.times import MINUTE, seconds_after, shift_time
 from punctuality.schemas import ARRIVAL, DEPARTURE, EVENT_TIME, FLIGHT_KEY, ROUTE
-from punctuality.sinks.tables import AppendTable, KeyedTable, hash_part
+from punctuality.sinks.tables import KeyedTable, StreamTable
+from punctuality.streaming.lanes import LANE_KEY, LONGEST_FLIGHT, in_own_lane, to_arrival_lanes, to_departure_lanes
 from punctuality.streaming.runner import LARGE_STATE, Runner
 from punctuality.streaming.waits import STATS_WAIT, wait_for_late
 
-# An arrival belongs to a departure of its flight if it follows within this many seconds.
-LONGEST_FLIGHT = 12 * HOUR
-
-_AIRCRAFT_PARTS = 8
-
 
-def pair_table(spark: SparkSession, path: str) -> AppendTable:
+def pair_table(spark: SparkSession, path: str) -> StreamTable:
     """Departures matched with their arrivals."""
     ids = {"departure_event_id": "bigint", "arrival_event_id": "bigint"}
     durations = {"elapsed_seconds": "bigint", "lost_seconds": "bigint"}
-    return AppendTable(spark, path, {**ids, **dict.fromkeys(ROUTE, "string"), **durations})
+    return StreamTable(spark, path, {**ids, **dict.fromkeys(ROUTE, "string"), **durations})
 
 
-def start_flight_pairing(runner: Runner, events: DataFrame, table: AppendTable) -> StreamingQuery:
+def start_flight_pairing(
+    runner: Runner, events: DataFrame, table: StreamTable, crowded: DataFrame | None = None
+) -> StreamingQuery:
     """Record each departure and arrival that belong together, whichever comes first, with the time lost on the way.
 
     An event is released once the other side's events are a day past the last moment at which it could pair.
     """
-    departures = _side(events, DEPARTURE, "event_id", "scheduled_flight_time").alias("departure")
-    arrivals = _side(events, ARRIVAL, "event_id", "dest_airport").alias("arrival")
+    departures, arrivals = _side(events, DEPARTURE, "scheduled_flight_time"), _side(events, ARRIVAL, "dest_airport")
+    if crowded is not None:
+        departures = to_arrival_lanes(in_own_lane(departures, DEPARTURE, crowded))
+        arrivals = to_departure_lanes(in_own_lane(arrivals, ARRIVAL, crowded))
     elapsed = seconds_after(f"arrival.{EVENT_TIME}", f"departure.{EVENT_TIME}")
-    pairs = departures.join(arrivals, _belong_together()).select(
+    pairs = _match(departures, arrivals, "inner").select(
         F.col("departure.event_id").alias("departure_event_id"),
         F.col("arrival.event_id").alias("arrival_event_id"),
         "arrival.start_airport",
@@ -40,24 +44,28 @@ def start_flight_pairing(runner: Runner, events: DataFrame, table: AppendTable)
         elapsed.alias("elapsed_seconds"),
         (elapsed - MINUTE * F.col("scheduled_flight_time").cast("bigint")).alias("lost_seconds"),
     )
-    return runner.start("flight-pairing", pairs, table.append, settings=LARGE_STATE)
+    return runner.start("flight-pairing", table.writer(pairs), settings=LARGE_STATE)
 
 
-def overdue_table(spark: SparkSession, path: str) -> AppendTable:
+def overdue_table(spark: SparkSession, path: str) -> StreamTable:
     """Departures that no arrival followed."""
     flight = dict.fromkeys(("airline", "flight_number", *ROUTE), "string")
-    return AppendTable(spark, path, {"event_id": "bigint", **flight, "deadline": "timestamp"})
+    return StreamTable(spark, path, {"event_id": "bigint", **flight, "deadline": "timestamp"})
 
 
-def start_overdue_notices(runner: Runner, events: DataFrame, table: AppendTable) -> StreamingQuery:
+def start_overdue_notices(
+    runner: Runner, events: DataFrame, table: StreamTable, crowded: DataFrame | None = None
+) -> StreamingQuery:
     """Record each departure without an arrival, once, when both kinds of events are a day past its deadline."""
-    departures = _side(events, DEPARTURE, "event_id", "dest_airport").alias("departure")
-    # One copy of an arrival clears a departure; more would only multiply the matches that are thrown away.
-    arrivals = _side(events, ARRIVAL).dropDuplicates().alias("arrival")
-    unmatched = departures.join(arrivals, _belong_together(), "left").where(~has(f"arrival.{EVENT_TIME}"))
-    deadline = shift_time(f"departure.{EVENT_TIME}", LONGEST_FLIGHT).alias("deadline")
-    notices = unmatched.select("departure.*", deadline)
-    return runner.start("overdue-flights", notices, table.append, settings=LARGE_STATE)
+    departures, arrivals = _side(events, DEPARTURE, "dest_airport"), _side(events, ARRIVAL)
+    if crowded is not None:
+        # A departure must see all arrivals to know that none follows, so they share a lane once copies are dropped.
+        distinct = in_own_lane(arrivals, ARRIVAL, crowded).drop("event_id").dropDuplicates()
+        arrivals = to_departure_lanes(distinct).withColumn("arrival_lane", F.lit(0))
+        departures = in_own_lane(departures, DEPARTURE, crowded).withColumn("arrival_lane", F.lit(0))
+    unmatched = _match(departures, arrivals, "left").where(~has(f"arrival.{EVENT_TIME}"))
+    notices = unmatched.select("departure.*", shift_time(f"departure.{EVENT_TIME}", LONGEST_FLIGHT).alias("deadline"))
+    return runner.start("overdue-flights", table.writer(notices), settings=LARGE_STATE)
 
 
 def aircraft_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -68,7 +76,7 @@ def aircraft_table(spark: SparkSession, path: str) -> KeyedTable:
         "last_event_id": "bigint",
         "event_count": "bigint",
     }
-    return KeyedTable(spark, path, layout, ["tail_number"], hash_part("tail_number", _AIRCRAFT_PARTS))
+    return KeyedTable(spark, path, layout, ["tail_number"])
 
 
 def start_aircraft_status(runner: Runner, events: DataFrame, table: KeyedTable) -> StreamingQuery:
@@ -83,15 +91,18 @@ def start_aircraft_status(runner: Runner, events: DataFrame, table: KeyedTable)
     movements = events.where(is_kind(DEPARTURE, ARRIVAL) & has(EVENT_TIME) & names_aircraft())
     aircraft = movements.groupBy("tail_number").agg(F.max(sighting).alias("last"), F.count("*").alias("event_count"))
     statuses = aircraft.select("tail_number", "last.*", "event_count")
-    return runner.start("aircraft-status", statuses, table.upsert, "update", settings=LARGE_STATE)
+    return runner.start_loads("aircraft-status", statuses, table.upsert, "update", settings=LARGE_STATE)
 
 
 def _side(events: DataFrame, kind: str, *columns: str) -> DataFrame:
     usable = events.where(is_kind(kind) & has(*FLIGHT_KEY, EVENT_TIME))
-    return wait_for_late(usable.select(*FLIGHT_KEY, EVENT_TIME, *columns), STATS_WAIT)
+    return wait_for_late(usable.select("event_id", *FLIGHT_KEY, EVENT_TIME, *columns), STATS_WAIT)
 
 
-def _belong_together() -> list[Column]:
+def _match(departures: DataFrame, arrivals: DataFrame, how: str) -> DataFrame:
+    """Join the two sides, under the aliases ``departure`` and ``arrival``, by flight, lane if any, and time."""
+    key = [*FLIGHT_KEY, *(column for column in LANE_KEY if column in departures.columns)]
+    same_key = [F.col(f"departure.{column}") == F.col(f"arrival.{column}") for column in key]
     left, landed = F.col(f"departure.{EVENT_TIME}"), F.col(f"arrival.{EVENT_TIME}")
-    same_flight = [F.col(f"departure.{column}") == F.col(f"arrival.{column}") for column in FLIGHT_KEY]
-    return [*same_flight, landed >= left, landed <= left + F.expr(f"INTERVAL {LONGEST_FLIGHT} SECONDS")]
+    in_time = landed.between(left, left + F.expr(f"INTERVAL {LONGEST_FLIGHT} SECONDS"))
+    return departures.alias("departure").join(arrivals.alias("arrival"), [*same_key, in_time], how)

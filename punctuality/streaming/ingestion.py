@@ -1,4 +1,8 @@
-"""Streams that clean and land the input topics. Each message reaches its output exactly once, across restarts too."""
+"""Streams that clean and land the input topics. Each message reaches its output exactly once, across restarts too.
+
+A stream that sorts messages writes its outputs as the subfolders ``output=<name>`` of one table. They are thus
+filled in one pass over the topic and committed together, and no crash can leave a message in both or in neither.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,62 +11,78 @@ from pyspark.sql.streaming import StreamingQuery
 from punctuality.functions.events import has
 from punctuality.operators.decoding import decode_json_events, unify_feeds
 from punctuality.operators.quality import with_quarantine_reason
-from punctuality.schemas import EVENT, EVENT_TIME, MESSAGE
+from punctuality.schemas import EVENT, EVENT_TIME, MESSAGE, Layout
 from punctuality.sinks.console import show
-from punctuality.sinks.tables import AppendTable, append_split
+from punctuality.sinks.tables import AppendTable, StreamTable
 from punctuality.streaming.runner import LARGE_STATE, Runner
 
+# The outputs of the quarantine stream and of the unified feed.
+USABLE, QUARANTINED = "usable", "quarantined"
+EVENTS, UNDATED = "events", "undated"
+
+UNIFIED_EVENT: Layout = {"feed": "string", "msg_offset": "bigint", "event_date": "date", **EVENT}
+
 _EVENTS_SHOWN = 20
 
 
-def message_table(spark: SparkSession, path: str, *notes: str) -> AppendTable:
-    """Raw messages, with a text column for each of ``notes``. Other jobs can follow it as a ``FolderTopic``."""
-    return AppendTable(spark, path, {**MESSAGE, **dict.fromkeys(notes, "string")})
+def read_output(table: StreamTable, output: str) -> DataFrame:
+    """One output of a stream that sorts messages. Only its subfolder is scanned."""
+    return table.read().where(F.col("output") == output).drop("output")
 
 
-def json_event_table(spark: SparkSession, path: str) -> AppendTable:
+def json_event_table(spark: SparkSession, path: str) -> StreamTable:
     """Decoded events with the offset of their message."""
-    return AppendTable(spark, path, {"msg_offset": "bigint", **EVENT})
+    return StreamTable(spark, path, {"msg_offset": "bigint", **EVENT})
 
 
-def start_json_events(runner: Runner, messages: DataFrame, table: AppendTable) -> StreamingQuery:
+def start_json_events(runner: Runner, messages: DataFrame, table: StreamTable) -> StreamingQuery:
     """Store every message of the JSON flight topic as a flat, typed event."""
-    return runner.start("json-events", decode_json_events(messages).select(*table.layout), table.append)
+    return runner.start("json-events", table.writer(decode_json_events(messages)))
 
 
 def start_json_console(runner: Runner, messages: DataFrame) -> StreamingQuery:
-    """Print the first decoded events of each batch of the JSON flight topic."""
-    events = decode_json_events(messages).select(*EVENT)
-    return runner.start("json-console", events, lambda batch, load: show(batch, f"Events, batch {load}", _EVENTS_SHOWN))
+    """Print the first decoded events of each batch of the JSON flight topic, to see that the feed is sound."""
 
+    def print_events(events: DataFrame, load: str) -> None:
+        show(events, f"Events, batch {load}", _EVENTS_SHOWN)
+
+    return runner.start_loads("json-console", decode_json_events(messages).select(*EVENT), print_events)
 
-def start_quarantine(
-    runner: Runner, messages: DataFrame, usable: AppendTable, quarantined: AppendTable
-) -> StreamingQuery:
-    """Split CSV messages into the usable ones and the others, whose table has a ``reason``."""
 
-    def sort_messages(batch: DataFrame, load: str) -> bool:
-        return append_split(batch, ~has("reason"), usable, quarantined, load)
+def quarantine_table(spark: SparkSession, path: str) -> StreamTable:
+    """Raw messages in two outputs: ``USABLE``, and ``QUARANTINED`` with a ``reason``."""
+    return StreamTable(spark, path, {**MESSAGE, "reason": "string", "output": "string"}, divided_by=["output"])
 
-    return runner.start("quarantine", with_quarantine_reason(messages), sort_messages)
 
+def start_quarantine(runner: Runner, messages: DataFrame, table: StreamTable) -> StreamingQuery:
+    """Split the CSV flight topic into usable messages and a quarantine that says what is wrong with the others."""
+    output = F.when(has("reason"), QUARANTINED).otherwise(USABLE)
+    return runner.start("quarantine", table.writer(with_quarantine_reason(messages).withColumn("output", output)))
 
-def unified_event_table(spark: SparkSession, path: str) -> AppendTable:
-    """The events of both feeds, divided by ``event_date``."""
-    layout = {"feed": "string", "msg_offset": "bigint", "event_date": "date", **EVENT}
-    return AppendTable(spark, path, layout, divided_by="event_date")
+
+def unified_table(spark: SparkSession, path: str) -> StreamTable:
+    """Two outputs: the ``EVENTS`` of both feeds, divided by date, and the ``UNDATED`` messages with their payload."""
+    layout = {**UNIFIED_EVENT, **MESSAGE, "output": "string"}
+    return StreamTable(spark, path, layout, divided_by=["output", "event_date"])
 
 
 def start_unified_feed(
-    runner: Runner, csv_messages: DataFrame, json_messages: DataFrame, events: AppendTable, undated: AppendTable
+    runner: Runner, csv_messages: DataFrame, json_messages: DataFrame, table: StreamTable
 ) -> StreamingQuery:
-    """Land both flight topics in one table. Messages without an event time go to ``undated``, with their ``feed``."""
+    """Land the CSV and JSON flight topics in one typed table, and set aside the messages without an event time.
+
+    Topics run roughly in time order, so a task writes to few dates and nothing is shuffled.
+    """
+    is_dated = has(EVENT_TIME)
+    sorted_out = unify_feeds(csv_messages, json_messages).withColumns(
+        {"output": F.when(is_dated, EVENTS).otherwise(UNDATED), "payload": F.when(~is_dated, F.col("payload"))}
+    )
+    return runner.start("unified-feed", table.writer(sorted_out))
 
-    def land(batch: DataFrame, load: str) -> bool:
-        return append_split(batch, has(EVENT_TIME), events, undated, load)
 
-    unified = unify_feeds(csv_messages, json_messages)
-    return runner.start("unified-feed", unified.withColumn("payload", F.when(~has(EVENT_TIME), F.col("payload"))), land)
+def message_table(spark: SparkSession, path: str) -> AppendTable:
+    """Raw messages."""
+    return AppendTable(spark, path, MESSAGE)
 
 
 def start_replay_filter(runner: Runner, messages: DataFrame, table: AppendTable) -> StreamingQuery:
@@ -77,4 +97,4 @@ def start_replay_filter(runner: Runner, messages: DataFrame, table: AppendTable)
         F.min_by("msg_time", F.zeroifnull("msg_offset")).alias("msg_time"),
         (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
     )
-    return runner.start("replay-filter", sightings.where("is_new"), table.append, "update", settings=LARGE_STATE)
+    return runner.start_loads("replay-filter", sightings.where("is_new"), table.append, "update", settings=LARGE_STATE)

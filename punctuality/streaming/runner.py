@@ -3,84 +3,89 @@
 import hashlib
 from collections.abc import Callable, Mapping
 from concurrent.futures import Future
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from punctuality.session import overridden
+from punctuality.session import ADAPTIVE_SETTING, overridden
 
 # Takes a batch and a load name that a replay of the batch repeats. Returns False if it skipped the batch unread.
 Deliver = Callable[[DataFrame, str], bool | None]
+Settings = Mapping[str, str]
 
 EMIT_EVERY = "30 seconds"
 
-_ADAPTIVE = "spark.sql.adaptive.enabled"
-
-# For state that grows with the number of events: keep it on disk, and upload only its changes.
-LARGE_STATE = {
+# For state that grows with the number of events: keep it on disk, upload only its changes, and save the read before
+# each write that an exact row count would need.
+LARGE_STATE: Settings = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_POLL_SECONDS = 0.2
+
 
 @dataclass(frozen=True)
 class Runner:
     """Where streams keep their checkpoints, and whether they stop after the backlog that they find or run on.
 
-    ``state_partitions`` replaces the session's shuffle partitions. A checkpoint keeps the number it was created with.
+    ``settings`` replace those of the session for the streams alone.
     """
 
+    spark: SparkSession
     checkpoint_root: str
     backlog_only: bool = False
-    state_partitions: int | None = None
+    settings: Settings = field(default_factory=dict)
 
     def start(
+        self, name: str, writer: DataStreamWriter, every: str = EMIT_EVERY, settings: Settings | None = None
+    ) -> StreamingQuery:
+        """Start or resume the stream that has this name under the root."""
+        checkpoint = f"{self.checkpoint_root}/{name}"
+        trigger = {"availableNow": True} if self.backlog_only else {"processingTime": every}
+        named = writer.queryName(f"{name}-{hashlib.sha256(checkpoint.encode()).hexdigest()[:8]}")
+        with overridden(self.spark, {**self.settings, **(settings or {})}):
+            return named.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+    def start_loads(
         self,
         name: str,
         stream: DataFrame,
         deliver: Deliver,
         output_mode: str = "append",
         every: str = EMIT_EVERY,
-        settings: Mapping[str, str] | None = None,
+        settings: Settings | None = None,
     ) -> StreamingQuery:
-        """Start or resume the stream that has this name under the root. ``settings`` apply to this stream only."""
-        checkpoint = f"{self.checkpoint_root}/{name}"
-        identity: Future[str] = Future()
+        """Like ``start``, for outputs that Spark has no sink for: each batch is handed to ``deliver`` as a load."""
+        # A query's id lives in its checkpoint, so batch 0 of a new checkpoint is not taken for a replay.
+        query_id: Future[str] = Future()
         # Spark plans stateful streams without adaptive execution; what is then done with a batch may use it again.
-        adaptive = {_ADAPTIVE: stream.sparkSession.conf.get(_ADAPTIVE)}
+        adaptive = {ADAPTIVE_SETTING: self.spark.conf.get(ADAPTIVE_SETTING)}
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             with overridden(batch.sparkSession, adaptive):
-                # A query's id lives in its checkpoint, so batch 0 of a new checkpoint is not taken for a replay.
-                if deliver(batch, f"{identity.result()}-{batch_id}") is False:
+                if deliver(batch, f"{query_id.result()}-{batch_id}") is False:
                     # Spark saves the state of a batch only while computing it.
                     batch.write.format("noop").mode("append").save()
 
-        writer = (
-            stream.writeStream.queryName(f"{name}-{hashlib.sha256(checkpoint.encode()).hexdigest()[:8]}")
-            .outputMode(output_mode)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**({"availableNow": True} if self.backlog_only else {"processingTime": every}))
-            .foreachBatch(handle)
-        )
-        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
-        with overridden(stream.sparkSession, {**partitions, **(settings or {})}):
-            query = writer.start()
-        identity.set_result(query.id)
+        query = self.start(name, stream.writeStream.outputMode(output_mode).foreachBatch(handle), every, settings)
+        query_id.set_result(query.id)
         return query
 
     def wait(self, *queries: StreamingQuery) -> None:
         """Block until the job is over, stop what still runs, and raise the first failure.
 
-        A job that runs on is over when any of its queries ends; one that works off a backlog, when all have or one fails.
+        A job that runs on is over when any of its queries ends; one that works off a backlog, when all have or when
+        one fails.
         """
         try:
             running = list(queries)
             while running:
-                running = [query for query in running if not query.awaitTermination(timeout=0.2)]
+                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
                 if len(running) < len(queries) and not self.backlog_only:
                     return
         finally:

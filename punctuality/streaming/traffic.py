@@ -25,4 +25,4 @@ def start_destination_traffic(
 ) -> StreamingQuery:
     """Keep the minute counts current, the newest minutes included."""
     minutes = traffic_per_minute(wait_for_late(events, wait), airports)
-    return runner.start("destination-traffic", minutes, table.upsert, "update", settings=LARGE_STATE)
+    return runner.start_loads("destination-traffic", minutes, table.upsert, "update", settings=LARGE_STATE)
