@@ -11,6 +11,13 @@ _BARE_FRACTION = r"^\s*[+-]?\.\d+\s*$"
 _ISO_TIME = r"^\s*\d{4}(?:-\d\d(?:-\d\d(?:[T ]\d\d(?::\d\d(?::\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?)?)?)?)?\s*$"
 
 
+def split_lines(text: Column | str) -> Column:
+    """The lines of a text, which end at LF, CRLF or CR. Blank lines stay, but a final line end adds none."""
+    pieces = F.split(text, r"\r\n|\n|\r")
+    ends_with_line_end = (F.element_at(pieces, -1) == "").cast("int")
+    return F.slice(pieces, 1, F.size(pieces) - ends_with_line_end)
+
+
 def parse_int(text: Column) -> Column:
     """A decimal number with its fraction cut off: ``12.7`` is 12 and ``.5`` is 0. Null outside 32 bits."""
     return (

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punctuality.functions.events import has, in_band, is_kind, off_schedule
-from punctuality.operators.alerts import IN_BAND_COUNT, alert_window, alerting_windows, unweighted_band_counts
+from punctuality.operators.alerts import (
+    ALERT_WINDOW,
+    IN_BAND_COUNT,
+    alert_window,
+    alerting_windows,
+    unweighted_band_counts,
+)
 from punctuality.operators.endpoints import with_pair_count
 from punctuality.operators.percentiles import exact_percentiles
 from punctuality.schemas import ARRIVAL
@@ -47,7 +53,7 @@ def episodes(events: DataFrame, airports: DataFrame, rule: AlertRule) -> DataFra
     """
     relevant = _in_band_arrivals(events, rule.band_minutes) if rule.threshold > 0 else events
     alerts = alerting_windows(relevant, airports, rule)
-    chains = alerts.groupBy("dest_airport", F.session_window("window_start", "10 minutes")).agg(
+    chains = alerts.groupBy("dest_airport", F.session_window("window_start", f"{ALERT_WINDOW} seconds")).agg(
         F.count("*").alias("window_count"), F.max(IN_BAND_COUNT).alias("peak_count")
     )
     return chains.select(

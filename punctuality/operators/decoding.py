@@ -18,16 +18,24 @@ CSV_EVENT: Layout = {
     "cancelled": "string",
 }
 
+# All 25 fields of the CSV feed, with the flags read as booleans.
+CSV_EVENT_IN_FULL: Layout = {**EVENT, "flight_number": "int"}
+
 _POSITIONS = {column: position for position, column in enumerate(EVENT)}
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def split_fields(messages: DataFrame, name: str) -> DataFrame:
+    """Add the array of a line's fields as text. A line is split at every comma, quoted or not."""
+    return messages.select("*", _once(F.split(_payload_text(), ",")).alias(name))
+
+
 def decode_csv_events(messages: DataFrame, layout: Layout = CSV_EVENT) -> DataFrame:
     """Add the event fields named in ``layout``, as the types given there, and the line's ``field_count``.
 
-    A line is split at every comma, quoted or not. Missing and unreadable fields are null; extra ones are ignored.
+    Missing and unreadable fields are null; extra ones are ignored.
     """
-    split = messages.select("*", _once(F.split(_payload_text(), ",")).alias("_fields"))
+    split = split_fields(messages, "_fields")
     fields = (parse_as(F.get("_fields", _POSITIONS[column]), kind).alias(column) for column, kind in layout.items())
     return split.select(*messages.columns, *fields, F.array_size("_fields").alias("field_count"))
 
@@ -44,7 +52,7 @@ def decode_json_airports(messages: DataFrame) -> DataFrame:
 
 def unify_feeds(csv_messages: DataFrame, json_messages: DataFrame) -> DataFrame:
     """Both feeds as events of the JSON feed's types, with the ``feed`` they came from and their ``event_date``."""
-    from_csv = decode_csv_events(csv_messages, {**EVENT, "flight_number": "int"}).drop("field_count")
+    from_csv = decode_csv_events(csv_messages, CSV_EVENT_IN_FULL).drop("field_count")
     from_csv = from_csv.withColumns({"flight_number": F.col("flight_number").cast("string"), "feed": F.lit("csv")})
     from_json = decode_json_events(json_messages).withColumn("feed", F.lit("json"))
     return from_csv.unionByName(from_json).withColumn("event_date", F.col(EVENT_TIME).cast("date"))

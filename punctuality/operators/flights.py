@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from punctuality.functions.events import ON_TIME_BELOW, arrival_delay, has, is_kind
+from punctuality.functions.events import LATE_AFTER, ON_TIME_BELOW, arrival_delay, has, is_kind
 from punctuality.functions.times import seconds_after
 from punctuality.schemas import ARRIVAL, CANCELLATION, DEPARTURE, EVENT, FLIGHT_KEY, Layout
 
@@ -34,6 +34,14 @@ def current_events(events: DataFrame, kind: str, columns: Sequence[str]) -> Data
     return _by_flight(events.where(is_kind(kind))).agg(F.max("event_id").alias("event_id"), *latest)
 
 
+def without_replays(events: DataFrame) -> DataFrame:
+    """The events that no later one of the same flight and kind replaces. Those that name no flight all stay."""
+    key = [*reversed(FLIGHT_KEY), "info_type"]
+    on_its_own = F.when(~has(*key), F.col("event_id"))
+    latest = (F.max_by(column, "event_id").alias(column) for column in events.columns if column not in key)
+    return events.groupBy(*key, on_its_own).agg(*latest).select(*events.columns)
+
+
 def fold_flights(events: DataFrame, fields: Fields) -> DataFrame:
     """Per flight, the id and the given fields of its last event of each kind, side by side, in one shuffle.
 
@@ -93,6 +101,20 @@ def airline_scorecard(events: DataFrame) -> DataFrame:
     )
 
 
+def chronically_late(events: DataFrame, min_flights: int) -> DataFrame:
+    """The months in which over half of a daily flight's runs arrived over 30 minutes late, or were cancelled."""
+    timed = events.withColumn("delay", arrival_delay())
+    flights = fold_flights(timed, {ARRIVAL: ("delay",), DEPARTURE: (), CANCELLATION: ()})
+    month = F.trunc("scheduled_departure_time", "month").alias("month_start")
+    months = flights.groupBy("airline", "flight_number", "start_airport", month).agg(
+        F.count("*").alias("flights"),
+        F.count_if(F.col("arrived_delay") > LATE_AFTER).alias("late_flights"),
+        F.count_if(has("cancelled_event_id") & ~has("arrived_event_id")).alias("cancelled_flights"),
+    )
+    troubled = F.col("late_flights") + F.col("cancelled_flights")
+    return months.where((F.col("flights") >= min_flights) & (2 * troubled > F.col("flights")))
+
+
 def cancellation_summary(events: DataFrame) -> DataFrame:
     """Cancelled flights per airline and reason, with the notice given. Free text is ``other``, none ``unknown``."""
     stated = F.col("cancellation_reason")

@@ -1,11 +1,14 @@
 """Checks on the input: unusable messages, late events, doubtful airport codes and wrong distances."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from punctuality.functions.events import event_day, has, is_kind
+from punctuality.functions.events import has, is_kind
 from punctuality.functions.geography import great_circle_miles
-from punctuality.functions.times import DAY, seconds_after, shift_time
+from punctuality.functions.times import DAY, floor_time, seconds_after, shift_time
+from punctuality.operators.alerts import ALERT_STEP
 from punctuality.operators.decoding import decode_csv_events
 from punctuality.operators.endpoints import look_up
 from punctuality.operators.ordered import OrderedGroups
@@ -35,18 +38,30 @@ def late_events(events: DataFrame, alert_wait: int, stats_wait: int) -> DataFram
 
     ``day_closed`` says whether their day had ended at least ``stats_wait`` seconds before the front.
     """
-    timed = events.where(has(EVENT_TIME)).select("event_id", EVENT_TIME)
-    in_arrival_order = OrderedGroups.of(timed, [], ["event_id"])
-    audited = in_arrival_order.with_earlier_max("front_time", F.col(EVENT_TIME)).rows.select(
-        "event_id",
-        EVENT_TIME,
-        "front_time",
-        seconds_after("front_time", EVENT_TIME).alias("lag_seconds"),
-        (shift_time(event_day(), DAY + stats_wait) <= F.col("front_time")).alias("day_closed"),
+    audited = _with_front(events).select(
+        "event_id", EVENT_TIME, "front_time", "lag_seconds", _was_closed(DAY, stats_wait).alias("day_closed")
     )
     return audited.where(F.col("lag_seconds") > alert_wait)
 
 
+def wait_sweep(events: DataFrame, waits: Sequence[int]) -> DataFrame:
+    """For each wait in seconds, the events that came later than it, and what a stream with it could have lost.
+
+    ``lost_arrivals`` came after the first of their two alert windows had closed, ``lost_day_events`` after their day
+    had. These are the worst case, in which every event is a batch of its own.
+    """
+    outcomes = (
+        F.struct(
+            F.lit(wait).alias("wait_seconds"),
+            F.count_if(F.col("lag_seconds") > wait).alias("late_events"),
+            F.count_if(is_kind(ARRIVAL) & _was_closed(ALERT_STEP, wait)).alias("lost_arrivals"),
+            F.count_if(_was_closed(DAY, wait)).alias("lost_day_events"),
+        )
+        for wait in sorted(set(waits))
+    )
+    return _with_front(events, "info_type").agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+
+
 def audit_airport_codes(events: DataFrame, airports: DataFrame) -> DataFrame:
     """The codes in events that are ``unknown``, a ``duplicate`` or listed with ``no_state``, and their use."""
     ends = events.select(F.posexplode(F.array(*ROUTE)).alias("end", "code")).where(has("code"))
@@ -82,3 +97,17 @@ def check_route_distances(events: DataFrame, airports: DataFrame) -> DataFrame:
             F.sum(F.when(is_off, F.col("count")).otherwise(0)).alias("mismatch_count"),
         )
     )
+
+
+def _with_front(events: DataFrame, *columns: str) -> DataFrame:
+    """The timed events with the latest event time received before each, and the seconds by which they trail it."""
+    in_arrival_order = OrderedGroups.of(
+        events.where(has(EVENT_TIME)).select("event_id", EVENT_TIME, *columns), keys=[], order=["event_id"]
+    )
+    rows = in_arrival_order.with_earlier_max("front_time", F.col(EVENT_TIME)).rows
+    return rows.withColumn("lag_seconds", seconds_after("front_time", EVENT_TIME))
+
+
+def _was_closed(period: int, wait: int) -> Column:
+    """Whether the event's period of this length had ended at least ``wait`` seconds before the front."""
+    return shift_time(floor_time(EVENT_TIME, period), period + wait) <= F.col("front_time")

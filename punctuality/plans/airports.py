@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from punctuality.operators import directory
-from punctuality.operators.decoding import decode_json_airports
+from punctuality.operators import decoding, directory
 from punctuality.plans import shared_sql as sql
 from punctuality.plans.replay import Replay
 from punctuality.schemas import AIRPORT, EVENT_TIME
@@ -11,6 +10,15 @@ from punctuality.sources.archive import Archive
 from punctuality.streaming.directory import directory_table, enriched_event_table, start_directory, start_origin_lookup
 
 
+def decode_json_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message of the airport topic as a typed record of 14 fields, broken ones as nulls."""
+    records = decoding.decode_json_airports(Archive(spark, data_dir).table("airport_messages"))
+    return records.select("msg_offset", *AIRPORT)
+
+
+DECODE_JSON_AIRPORTS_SQL = f"SELECT * EXCLUDE (msg_time) FROM {sql.AIRPORT_RECORDS}"
+
+
 def stream_airport_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table in which the stream keeps the latest record of each airport code."""
     replay = Replay(spark, data_dir)
@@ -44,7 +52,7 @@ STREAM_ORIGIN_LOOKUP_SQL = f"""
 
 def airport_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of each airport's name, city and state, with their validity periods."""
-    return directory.airport_history(decode_json_airports(Archive(spark, data_dir).table("airport_messages")))
+    return directory.airport_history(decoding.decode_json_airports(Archive(spark, data_dir).table("airport_messages")))
 
 
 AIRPORT_HISTORY_SQL = f"""
@@ -64,7 +72,7 @@ AIRPORT_HISTORY_SQL = f"""
 def origin_airport_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived departure with its origin as it was described at the time."""
     archive = Archive(spark, data_dir)
-    records = decode_json_airports(archive.table("airport_messages"))
+    records = decoding.decode_json_airports(archive.table("airport_messages"))
     return directory.departures_with_origin_as_of(archive.events(), records)
 
 

@@ -11,6 +11,7 @@ from punctuality.plans import shared_sql as sql
 from punctuality.plans.replay import Replay
 from punctuality.settings import STANDARD_RULE, AlertRule
 from punctuality.sources.archive import Archive
+from punctuality.sources.topics import FolderTopic
 from punctuality.streaming import alerts as live_alerts
 
 # One arrival between two known airports counts twice, so an alert worth drilling into needs a count of four.
@@ -20,6 +21,15 @@ _WINDOWED_EVENTS = sql.in_windows("flight_events")
 _WINDOW_COUNTS = sql.window_counts(_WINDOWED_EVENTS)
 
 
+def arrival_window_counts(spark: SparkSession, data_dir: str, rule: AlertRule = STANDARD_RULE) -> DataFrame:
+    """The two counts behind the alerts, for every window and destination with an arrival, the quiet ones too."""
+    archive = Archive(spark, data_dir)
+    return alerts.arrival_window_counts(archive.events(), archive.airports(), rule.band_minutes)
+
+
+ARRIVAL_WINDOW_COUNTS_SQL = f"SELECT * FROM {_WINDOW_COUNTS}"
+
+
 def airport_anomalies(spark: SparkSession, data_dir: str, rule: AlertRule = STANDARD_RULE) -> DataFrame:
     """Every ten-minute window in which off-schedule arrivals cluster at an airport, with the airport named."""
     archive = Archive(spark, data_dir)
@@ -32,6 +42,16 @@ AIRPORT_ANOMALIES_SQL = f"""
 """
 
 
+def backfill_alert_topic(spark: SparkSession, data_dir: str, rule: AlertRule = STANDARD_RULE) -> DataFrame:
+    """Publish the archive's alerts as the stream would have, so that a new consumer has their history."""
+    topic = FolderTopic(Replay(spark, data_dir).path("alerts"))
+    topic.publish(alerts.encode_alerts(airport_anomalies(spark, data_dir, rule)))
+    return topic.published(spark)
+
+
+BACKFILL_ALERT_TOPIC_SQL = f"SELECT {sql.ALERT_MESSAGE} FROM ({AIRPORT_ANOMALIES_SQL})"
+
+
 def alert_threshold_sweep(
     spark: SparkSession,
     data_dir: str,

@@ -10,6 +10,7 @@ from punctuality.plans import (
     alerts,
     application,
     estimates,
+    feed_health,
     flights,
     ingestion,
     network,
@@ -31,6 +32,7 @@ _MODULES = (
     alerts,
     airports,
     quality,
+    feed_health,
     reports,
     flights,
     traffic,

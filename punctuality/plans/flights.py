@@ -11,10 +11,6 @@ from punctuality.streaming import flights as live_flights
 from punctuality.streaming.lanes import crowded_flights
 from punctuality.workspace import materialize
 
-_FLIGHTS = f"""
-    {sql.current_events("A")} a FULL JOIN {sql.current_events("D")} d USING ({sql.FLIGHT})
-    FULL JOIN {sql.current_events("C")} c USING ({sql.FLIGHT})"""
-
 _LEGS = f"""(
     SELECT *, {sql.ARRIVAL_DELAY} AS delay,
            row_number() OVER (PARTITION BY tail_number ORDER BY departure_time, event_id) AS leg_no
@@ -46,7 +42,7 @@ MERGE_FLIGHT_RECORDS_SQL = f"""
                 ELSE c.tail_number END AS tail_number,
            d.departure_time, a.arrival_time, c.cancelation_time,
            greatest(a.event_id, d.event_id, c.event_id) AS last_event_id
-    FROM {_FLIGHTS}
+    FROM {sql.FLIGHTS}
 """
 
 
@@ -59,7 +55,7 @@ AIRLINE_SCORECARD_SQL = f"""
     WITH flights AS (
         SELECT airline, c.event_id AS cancellation, a.diverted,
                {sql.seconds("a.arrival_time", "a.scheduled_arrival_time")} AS delay
-        FROM {_FLIGHTS})
+        FROM {sql.FLIGHTS})
     SELECT airline, count(*) AS flights, count(cancellation) AS cancelled_flights,
            count(*) FILTER (diverted) AS diverted_flights, count(delay) AS timed_flights,
            avg((delay < 900)::INTEGER) AS on_time_share, avg(delay) AS mean_delay
@@ -67,6 +63,20 @@ AIRLINE_SCORECARD_SQL = f"""
 """
 
 
+def chronically_late_flights(spark: SparkSession, data_dir: str, min_flights: int = 10) -> DataFrame:
+    """The daily flights that were late or cancelled more often than not in a month, whose schedule needs a look."""
+    return flights.chronically_late(Archive(spark, data_dir).events(), min_flights)
+
+
+CHRONICALLY_LATE_FLIGHTS_SQL = f"""
+    SELECT airline, flight_number, start_airport, date_trunc('month', scheduled_departure_time)::DATE AS month_start,
+           count(*) AS flights,
+           count(*) FILTER ({sql.seconds("a.arrival_time", "a.scheduled_arrival_time")} > 1800) AS late_flights,
+           count(c.event_id) FILTER (a.event_id IS NULL) AS cancelled_flights
+    FROM {sql.FLIGHTS} GROUP BY ALL HAVING flights >= 10 AND 2 * (late_flights + cancelled_flights) > flights
+"""
+
+
 def cancellation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancelled flights per airline and reason, and how much notice was given."""
     return flights.cancellation_summary(Archive(spark, data_dir).events())

@@ -1,12 +1,22 @@
 """Audits of the archived events."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from punctuality.functions.times import DAY, HOUR, MINUTE
 from punctuality.operators import quality
 from punctuality.plans import shared_sql as sql
 from punctuality.sources.archive import Archive
 from punctuality.streaming.waits import ALERT_WAIT, STATS_WAIT
 
+_USUAL_WAITS = (0, MINUTE, 5 * MINUTE, 15 * MINUTE, HOUR, 6 * HOUR, DAY, 2 * DAY, 4 * DAY)
+
+_WITH_FRONT = f"""(
+    SELECT *, {sql.seconds("front_time", "order_column")} AS lag_seconds
+    FROM (SELECT event_id, order_column, info_type, max(order_column) OVER earlier AS front_time FROM flight_events
+          WINDOW earlier AS (ORDER BY event_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)))"""
+
 
 def late_event_audit(
     spark: SparkSession, data_dir: str, alert_wait: int = ALERT_WAIT, stats_wait: int = STATS_WAIT
@@ -16,13 +26,24 @@ def late_event_audit(
 
 
 LATE_EVENT_AUDIT_SQL = f"""
-    SELECT *, {sql.seconds("front_time", "order_column")} AS lag_seconds,
+    SELECT event_id, order_column, front_time, lag_seconds,
            {sql.EVENT_DAY} + INTERVAL 48 HOUR <= front_time AS day_closed
-    FROM (SELECT event_id, order_column,
-                 max(order_column) OVER (ORDER BY event_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-                 AS front_time
-          FROM flight_events)
-    WHERE lag_seconds > 300
+    FROM {_WITH_FRONT} WHERE lag_seconds > 300
+"""
+
+
+def late_wait_sweep(spark: SparkSession, data_dir: str, waits: Sequence[int] = _USUAL_WAITS) -> DataFrame:
+    """How many events the alerts and the daily statistics could lose at each choice of wait for late events."""
+    return quality.wait_sweep(Archive(spark, data_dir).events(), waits)
+
+
+LATE_WAIT_SWEEP_SQL = f"""
+    SELECT wait_seconds, count(*) FILTER (lag_seconds > wait_seconds) AS late_events,
+           count(*) FILTER (info_type = 'A' AND time_bucket(INTERVAL 5 MINUTE, order_column)
+                            + to_seconds(300 + wait_seconds) <= front_time) AS lost_arrivals,
+           count(*) FILTER ({sql.EVENT_DAY} + to_seconds(86400 + wait_seconds) <= front_time) AS lost_day_events
+    FROM (SELECT unnest({list(_USUAL_WAITS)}) AS wait_seconds) LEFT JOIN {_WITH_FRONT} ON lag_seconds >= wait_seconds
+    GROUP BY wait_seconds
 """
 
 

@@ -90,9 +90,20 @@ LIVE_AIRPORTS = f"""(
     FROM (SELECT regexp_extract_all(line_text || ',', '("[^"]*"|[^,]*),', 1) AS cells
           FROM airport_lines WHERE trim(line_text) <> ''))"""
 
-FILE_LINES = r"""(
-    SELECT unnest(regexp_split_to_array(regexp_replace(file_text, '(\r\n|\n|\r)$', ''), '\r\n|\n|\r')[2:]) AS payload
-    FROM flight_files WHERE NOT contains(file_path, '/'))"""
+LINES_OF_FILE = r"regexp_split_to_array(regexp_replace(file_text, '(\r\n|\n|\r)$', ''), '\r\n|\n|\r')"
+FILE_LINES = f"(SELECT unnest({LINES_OF_FILE}[2:]) AS payload FROM flight_files WHERE NOT contains(file_path, '/'))"
+
+# The columns ``key`` and ``value`` of an alert message, from a row of window counts joined with its airport.
+ALERT_MESSAGE = """
+    iata AS key,
+    '{"window":' || concat_ws(',',
+        json_object('start', strftime(window_start, '%Y-%m-%dT%H:%M:%S.000Z'),
+                    'end', strftime(window_end, '%Y-%m-%dT%H:%M:%S.000Z')),
+        '"destAirport":' || to_json(dest_airport),
+        '"filteredIncomingFlightsCount":' || filtered_incoming_flights_count,
+        '"totalIncomingFlightsCount":' || total_incoming_flights_count,
+        '"name":' || to_json(name), '"IATA":' || to_json(iata),
+        '"city":' || to_json(city), '"state":' || to_json(state)) || '}' AS value"""
 
 STATES = "(SELECT iata, min(state) AS state FROM airports GROUP BY iata)"
 
@@ -155,3 +166,9 @@ def current_events(kind: str) -> str:
     return f"""(
         SELECT * FROM flight_events WHERE info_type = '{kind}' AND {filled(FLIGHT)}
         QUALIFY row_number() OVER (PARTITION BY {FLIGHT} ORDER BY event_id DESC) = 1)"""
+
+
+# A FROM clause: each flight with its last arrival ``a``, departure ``d`` and cancellation ``c``.
+FLIGHTS = f"""
+    {current_events("A")} a FULL JOIN {current_events("D")} d USING ({FLIGHT})
+    FULL JOIN {current_events("C")} c USING ({FLIGHT})"""

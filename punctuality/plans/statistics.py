@@ -6,6 +6,7 @@ from punctuality.jobs.incremental import add_to_daily_stats, daily_stats_table
 from punctuality.operators import daily_stats
 from punctuality.operators.decoding import decode_json_events
 from punctuality.operators.endpoints import pair_with_endpoints
+from punctuality.operators.flights import without_replays
 from punctuality.plans import shared_sql as sql
 from punctuality.plans.replay import Replay
 from punctuality.schemas import EVENT_TIME, ROUTE
@@ -95,6 +96,20 @@ DAILY_STATE_STATS_BY_ROLE_SQL = f"""
 """
 
 
+def daily_state_stats_without_replays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily statistics with each resent or corrected event counted once, in its last version."""
+    archive = Archive(spark, data_dir)
+    return daily_stats.daily_state_stats(without_replays(archive.events()), archive.airports())
+
+
+DAILY_STATE_STATS_WITHOUT_REPLAYS_SQL = f"""
+    WITH kept AS (
+        FROM flight_events QUALIFY NOT ({sql.filled(sql.FLIGHT)} AND info_type IS NOT NULL)
+          OR event_id = max(event_id) OVER (PARTITION BY {sql.FLIGHT}, info_type))
+    SELECT state, {sql.MEASURES}, day FROM {sql.daily_stats("kept")}
+"""
+
+
 def state_stats_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily statistics summed per state and week, per state, per week and overall."""
     return daily_stats.roll_up(daily_state_stats(spark, data_dir))

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-_LINE_END = r"\r\n|\n|\r"
+from punctuality.functions.parsing import split_lines
 
 
 @dataclass(frozen=True)
@@ -44,10 +44,9 @@ class FlightFiles:
         return files.agg(problem.alias("problem")).where(F.col("problem").isNotNull())
 
     def _lines_of_small_files(self) -> DataFrame:
-        pieces = self._small_files().select("file_path", F.split("value", _LINE_END).alias("pieces"))
-        ends_with_line_end = (F.element_at("pieces", -1) == "").cast("int")
-        length = F.greatest(F.size("pieces") - ends_with_line_end - self.header_length, F.lit(0))
-        return pieces.select("file_path", F.explode(F.slice("pieces", self.header_length + 1, length)).alias("line"))
+        files = self._small_files().select("file_path", split_lines("value").alias("lines"))
+        lines = files.select("file_path", F.posexplode_outer("lines").alias("position", "line"))
+        return lines.where(F.col("position") >= self.header_length).drop("position")
 
     def _lines_of_large_files(self) -> DataFrame:
         lines = self._large_files().withColumnRenamed("value", "line")
