@@ -1,9 +1,9 @@
 """Weighted PageRank by block iteration.
 
-Teleporting and dead ends both feed all nodes evenly, so the scores are proportional to the solution of
-``rank = 1 + M rank``, where ``M`` passes the damped share of a rank along the edges. The nodes are hashed into as many
-blocks as it takes to bound their size. In each pass a join totals what flows into every node from other blocks, and
-each block then settles its own edges, which saves a shuffle for every step taken within it.
+The nodes are hashed into as many blocks as it takes to bound their size. In each pass a join totals what flows into
+every node from other blocks, all nodes get an even share of the rank that took no edge, and each block then settles
+its own edges, which saves a shuffle for every step taken within it. The error shrinks by at least the damping factor
+per pass, and much faster on a well-connected graph.
 """
 
 import math
@@ -26,45 +26,45 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
         raise ValueError("damping must be at least 0 and below 1, and the tolerance above 0")
     links = materialize(_links(edges, damping), "links")
     blocks = max(1, math.ceil(links.count() / slice_rows(edges.sparkSession)))
-    is_inner = _block("source", blocks) == _block("target", blocks)
-    nodes = links.select(F.explode(F.array("source", "target")).alias("target")).distinct()
-    teleport = nodes.withColumn("share", F.lit(1.0))
-    least_gain = tolerance * (1 - damping)
+    is_inner = _block("source", blocks) == _block("node", blocks)
+    precision = tolerance * (1 - damping)
 
-    # Ranks only grow from pass to pass, so the gain of their total is all that has changed.
-    inflow, total = teleport, 0.0
+    # ``spread`` is the part of a node's rank that takes no edge: all of it at a dead end.
+    ends = links.select("source", F.lit(1 - damping)).union(links.select("node", F.lit(1.0))).toDF("node", "spread")
+    nodes = ends.groupBy("node").agg(F.min("spread").alias("spread"), F.lit(0.0).alias("rank"))
+    nodes = nodes.withColumn("inflow", F.lit(1.0))
     while True:
-        ranks = materialize(_settle_blocks(links.where(is_inner), inflow, blocks, least_gain), "ranks")
-        before, total = total, ranks.agg(F.zeroifnull(F.sum("rank"))).first()[0]
-        if blocks == 1 or total - before <= least_gain * total:
+        ranks = materialize(_settle_blocks(nodes, links.where(is_inner), blocks, precision), "ranks")
+        even_share = F.avg(F.col("rank") * F.col("spread"))
+        total, change, teleport = ranks.agg(F.sum("rank"), F.sum("change"), even_share).first()
+        if blocks == 1 or change <= precision * total:
             return ranks.select("node", (F.col("rank") / total).alias("score"))
-        crossing = links.where(~is_inner).join(ranks, F.col("source") == F.col("node"))
-        flows = teleport.union(crossing.select("target", F.col("share") * F.col("rank")))
-        inflow = flows.groupBy("target").agg(F.sum("share").alias("share"))
+        crossing = links.where(~is_inner).join(ranks.select(F.col("node").alias("source"), "rank"), "source")
+        flows = crossing.groupBy("node").agg(F.sum(F.col("share") * F.col("rank")).alias("inflow"))
+        nodes = ranks.drop("change").join(flows, "node", "left").withColumn("inflow", F.zeroifnull("inflow") + teleport)
 
 
 def _links(edges: DataFrame, damping: float) -> DataFrame:
-    """Each edge with the ``share`` of its source's rank that it passes on."""
+    """Each edge from a ``source`` to a ``node``, with the ``share`` of the source's rank that it passes on."""
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
     share = damping * F.col("weight") / F.col("outflow")
-    return edges.join(outflow, "source").select("source", "target", share.alias("share"))
+    return edges.join(outflow, "source").select("source", F.col("target").alias("node"), share.alias("share"))
 
 
-def _settle_blocks(inner_links: DataFrame, inflow: DataFrame, blocks: int, least_gain: float) -> DataFrame:
-    """The ``(node, rank)`` that follow from a fixed inflow, which a block receives as one sourceless row per node."""
+def _settle_blocks(nodes: DataFrame, inner_links: DataFrame, blocks: int, precision: float) -> DataFrame:
+    """The nodes with the ``rank`` that follows from their fixed ``inflow``, and its ``change`` since the last pass."""
 
     # Nested so that it travels to the executors by value; they need not have this package installed.
-    def settle(block: pd.DataFrame) -> pd.DataFrame:
-        nodes, links = block[block["source"].isna()], block[block["source"].notna()]
-        source, target = (pd.Index(nodes["target"]).get_indexer(links[end]) for end in ("source", "target"))
-        received, share = nodes["share"].to_numpy(), links["share"].to_numpy()
-        before, rank = 0.0, received
-        while rank.sum() - before > least_gain * rank.sum():
-            before, rank = rank.sum(), received + np.bincount(target, share * rank[source], len(nodes))
-        return pd.DataFrame({"node": nodes["target"], "rank": rank})
-
-    rows = inner_links.unionByName(inflow, allowMissingColumns=True)
-    return rows.groupBy(_block("target", blocks)).applyInPandas(settle, "node string, rank double")
+    def settle(block: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
+        source, target = (pd.Index(block["node"]).get_indexer(links[end]) for end in ("source", "node"))
+        inflow, share = block["inflow"].to_numpy(), links["share"].to_numpy(float)
+        before, rank = 0.0, inflow
+        while rank.sum() - before > precision * rank.sum():
+            before, rank = rank.sum(), inflow + np.bincount(target, share * rank[source], len(block))
+        return block[["node", "spread"]].assign(rank=rank, change=np.abs(rank - block["rank"]))
+
+    by_block = nodes.groupBy(_block("node", blocks)).cogroup(inner_links.groupBy(_block("node", blocks)))
+    return by_block.applyInPandas(settle, "node string, spread double, rank double, change double")
 
 
 def _block(node: str, blocks: int) -> Column:

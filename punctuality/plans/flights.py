@@ -131,6 +131,22 @@ KNOCK_ON_DELAY_CHAINS_SQL = f"""
 """
 
 
+def crowded_flight_audit(spark: SparkSession, data_dir: str, more_than: int = 2) -> DataFrame:
+    """The flights with more than their two events, and the lanes over which a streaming join should spread them."""
+    return crowded_flights(Archive(spark, data_dir).events(), more_than)
+
+
+CROWDED_FLIGHT_AUDIT_SQL = f"""
+    WITH periods AS (
+        SELECT {sql.FLIGHT}, time_bucket(INTERVAL 12 HOUR, order_column) AS period,
+               count(*) FILTER (info_type = 'D') AS departures, count(*) FILTER (info_type = 'A') AS arrivals
+        FROM {_KEYED_EVENTS} GROUP BY ALL)
+    SELECT {sql.FLIGHT}, max(departures) // 10000 + 1 AS departure_lanes, max(arrivals) // 10000 + 1 AS arrival_lanes,
+           sum(departures + arrivals)::BIGINT AS events
+    FROM periods GROUP BY ALL HAVING events > 2
+"""
+
+
 def _crowded(archive: Archive) -> DataFrame | None:
     """The archive's flights that a streaming join has to spread out, if it has any."""
     crowded = materialize(crowded_flights(archive.events()), "crowded-flights")

@@ -89,7 +89,7 @@ class ServingTable:
         return ", ".join(f"{column} {definition}" for column, definition in self._key().items())
 
     def _apply_statements(self, staging: str, mode: WriteMode) -> list[str]:
-        """Staged rows without measures are withdrawals. DISTINCT drops the rows that a retried task staged twice."""
+        """Staged rows without measures are withdrawals. Grouping drops the rows that a retried task staged twice."""
         same_key = " AND ".join(f"staged.{column} = {self.name}.{column}" for column in self._key())
         is_withdrawal = f'staged."{MEASURES[0]}" IS NULL'
 
@@ -102,7 +102,8 @@ class ServingTable:
             WriteMode.APPEND: is_staged(is_withdrawal),
             WriteMode.OVERWRITE: _ALWAYS,
         }
-        new_rows = f"SELECT DISTINCT {_COLUMNS} FROM {staging} staged WHERE NOT ({is_withdrawal})"
+        whole_row = ", ".join([*self._key(), *(f'"{measure}"' for measure in MEASURES)])
+        new_rows = f"SELECT {_COLUMNS} FROM {staging} staged WHERE NOT ({is_withdrawal}) GROUP BY {whole_row}"
         return [
             f'CREATE INDEX {staging}_key ON {staging} ("day", "state")',
             f"DELETE FROM {self.name} WHERE {replaced[mode]}",

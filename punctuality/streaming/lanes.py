@@ -22,7 +22,7 @@ _SIDES = {DEPARTURE: "departure", ARRIVAL: "arrival"}
 
 
 def crowded_flights(events: DataFrame, more_than: int = 100, events_per_lane: int = 10_000) -> DataFrame:
-    """The flights with very many events in a table, with enough ``departure_lanes`` and ``arrival_lanes`` for them."""
+    """The flights with very many ``events``, with enough ``departure_lanes`` and ``arrival_lanes`` for them."""
     counts = [F.count_if(is_kind(kind)).alias(side) for kind, side in _SIDES.items()]
     lanes = [(F.floor(F.max(side) / events_per_lane) + 1).alias(f"{side}_lanes") for side in _SIDES.values()]
     return (
@@ -32,7 +32,6 @@ def crowded_flights(events: DataFrame, more_than: int = 100, events_per_lane: in
         .groupBy(*FLIGHT_KEY)
         .agg(*lanes, F.sum(F.col("departure") + F.col("arrival")).alias("events"))
         .where(F.col("events") > more_than)
-        .drop("events")
     )
 
 
@@ -44,7 +43,7 @@ def in_own_lane(events: DataFrame, kind: str, crowded: DataFrame) -> DataFrame:
         "period": F.when(lanes.isNotNull(), _period()).otherwise(0),
         f"{side}_lane": F.zeroifnull(F.pmod(F.xxhash64("event_id"), lanes)),
     }
-    return events.join(crowded, list(FLIGHT_KEY), "left").withColumns(place)
+    return events.join(crowded.drop("events"), list(FLIGHT_KEY), "left").withColumns(place)
 
 
 def to_arrival_lanes(departures: DataFrame) -> DataFrame:
