@@ -56,7 +56,10 @@ def overdue_table(spark: SparkSession, path: str) -> StreamTable:
 def start_overdue_notices(
     runner: Runner, events: DataFrame, table: StreamTable, crowded: DataFrame | None = None
 ) -> StreamingQuery:
-    """Record each departure without an arrival, once, when both kinds of events are a day past its deadline."""
+    """Record each departure without an arrival, once, when both kinds of events are a day past its deadline.
+
+    Spark stores only the earlier of the two clocks, so after a restart it moves on once both kinds have come again.
+    """
     departures, arrivals = _side(events, DEPARTURE, "dest_airport"), _side(events, ARRIVAL)
     if crowded is not None:
         # A departure must see all arrivals to know that none follows, so they share a lane once copies are dropped.

@@ -1,16 +1,21 @@
 """The Spark session and the sample archives that the tests share."""
 
 import os
+import uuid
 from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from punctuality.jobs.serve import StatsOutput, verdict_table
+from punctuality.schemas import MESSAGE
 from punctuality.session import SLICE_ROWS_SETTING, overridden
+from punctuality.sinks.database import embedded_database
+from punctuality.sinks.serving import ServingTable
 from punctuality.streaming.runner import Runner
 from punctuality.workspace import SHARED_FOLDER_SETTING
-from tests.support.inputs import write_archive
+from tests.support.inputs import Feed, write_archive
 from tests.support.odd_archive import odd_tables
 
 
@@ -46,11 +51,6 @@ def odd_archive(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_archive(tmp_path_factory.mktemp("odd"), odd_tables())
 
 
-@pytest.fixture(scope="session")
-def empty_archive(tmp_path_factory: pytest.TempPathFactory) -> str:
-    return write_archive(tmp_path_factory.mktemp("empty"), {})
-
-
 @pytest.fixture(params=["sample_archive", "odd_archive"])
 def archive(request: pytest.FixtureRequest) -> str:
     """Realistic tables, and awkward ones whose groups all count as too large for one task."""
@@ -65,6 +65,30 @@ def runner(spark: SparkSession, tmp_path: Path) -> Runner:
     return Runner(spark, str(tmp_path / "checkpoints"), backlog_only=True)
 
 
+@pytest.fixture
+def feed(spark: SparkSession, tmp_path: Path) -> Feed:
+    """A stream of typed events."""
+    return Feed(spark, tmp_path / "feed")
+
+
+@pytest.fixture
+def topic(spark: SparkSession, tmp_path: Path) -> Feed:
+    """A stream of raw messages."""
+    return Feed(spark, tmp_path / "topic", MESSAGE)
+
+
+@pytest.fixture
+def serving(spark: SparkSession) -> ServingTable:
+    table = ServingTable(spark, embedded_database(spark), f"delays_{uuid.uuid4().hex}")
+    table.create()
+    return table
+
+
+@pytest.fixture
+def output(spark: SparkSession, tmp_path: Path, serving: ServingTable) -> StatsOutput:
+    return StatsOutput(serving, verdict_table(spark, str(tmp_path / "rejects")))
+
+
 @pytest.fixture
 def tiny_slices(spark: SparkSession) -> Iterator[None]:
     """Make a few dozen rows behave like a group that is too large for one task."""
