@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from punctuality.cli import arguments as shared
 from punctuality.cli.arguments import Command, Job, database_of, option, required, topic_at
-from punctuality.operators.decoding import decode_csv_events, decode_json_events
+from punctuality.operators.decoding import decode_csv_events
 from punctuality.settings import AlertRule, DeliveryMode, WriteMode
 from punctuality.sources.airport_file import read_airport_file
 from punctuality.sources.archive import TABLES
@@ -70,12 +70,7 @@ def json_events(given: Namespace) -> Job:
 def event_counts(given: Namespace) -> Job:
     """Count the departures and arrivals of the JSON flight topic per day."""
     topic = _source(given, given.json_topic)
-
-    def start(spark: SparkSession, runner: Runner) -> StreamingQuery:
-        table = daily_stats.event_count_table(spark, given.output)
-        return daily_stats.start_event_counts(runner, decode_json_events(topic.stream(spark)), table)
-
-    return _stream_job(given, start)
+    return _table_job(given, topic.stream, daily_stats.start_event_counts, daily_stats.event_count_table)
 
 
 def airport_directory(given: Namespace) -> Job:

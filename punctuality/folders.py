@@ -1,9 +1,11 @@
-"""Small text files in a folder on any file system that Spark can reach."""
+"""Text files in a folder on any file system that Spark can reach."""
 
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 # Spark hides the names that start with one of these characters.
 _VISIBLE = "[^_.]"
@@ -16,6 +18,18 @@ class Folder:
         self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def create(self) -> None:
+        """Make the folder unless it exists."""
+        self._files.mkdirs(self._path)
+
+    def url_path(self) -> str:
+        """The path part of the folder's URL, escaped as in the ``_metadata`` of the files that Spark reads."""
+        return self._url().getRawPath()
+
+    def mount_point(self) -> str | None:
+        """The folder's path for the operating system, or None if it is on a file system like HDFS or S3."""
+        return self._url().getPath() if self._url().getScheme() == "file" else None
+
     def names(self, ending: str = "") -> list[str]:
         """The sorted names in the folder that have this ending, without those that Spark hides."""
         return [entry.getPath().getName() for entry in self._entries(ending)]
@@ -48,5 +62,30 @@ class Folder:
         """Hadoop returns the matches of a pattern sorted by name."""
         return self._files.globStatus(self._child(f"{_VISIBLE}*{ending}"))
 
+    def _url(self) -> JavaObject:
+        return self._files.makeQualified(self._path).toUri()
+
     def _child(self, name: str) -> JavaObject:
         return self._path.suffix(f"/{name}")
+
+
+def write_as_files(files: DataFrame, path: str) -> None:
+    """Write each ``file_text`` as a file with the same lines, in a new folder that all executors can reach.
+
+    No file is named by its ``file_path``, which could lead outside the folder. On a mounted file system the tasks
+    write the files themselves, since Hadoop would start two helper processes for each.
+    """
+    folder = Folder(files.sparkSession, path)
+    mounted = folder.mount_point()
+    if mounted is None:
+        texts = files.where(F.col("file_text") != "").select(F.regexp_replace("file_text", r"\n\z", ""))
+        texts.write.option("maxRecordsPerFile", 1).text(path)
+        return
+
+    # Nested so that it travels to the executors by value; they need not have this package installed.
+    def write(rows: Iterable[Row]) -> None:
+        for name, content in rows:
+            Path(mounted, name).write_bytes(content)
+
+    folder.create()
+    files.select(F.sha2("file_path", 256), F.col("file_text").cast("binary")).foreachPartition(write)

@@ -1,6 +1,6 @@
 """Lenient reading of text fields: bad text gives null and never an error, whether ANSI mode is on or off.
 
-Matching a pattern costs more than the cast behind it, so the usual forms are recognised without one.
+A pattern with many options costs more than the cast behind it, so the usual forms are recognised first.
 """
 
 from pyspark.sql import Column
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 _DECIMAL = r"^\s*[+-]?\d+\.\d*\s*$"
 _BARE_FRACTION = r"^\s*[+-]?\.\d+\s*$"
+_PLAIN_TIME = r"^\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _ISO_TIME = r"^\s*\d{4}(?:-\d\d(?:-\d\d(?:[T ]\d\d(?::\d\d(?::\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?)?)?)?)?\s*$"
 
 
@@ -33,7 +34,7 @@ def parse_time(text: Column) -> Column:
 
     The pattern keeps out what a cast alone would accept, such as ``12:30``, which would fall on the day of the run.
     """
-    return F.when((text != "") & (_is_plain_time(text) | text.rlike(_ISO_TIME)), F.try_to_timestamp(text))
+    return F.when((text != "") & (text.rlike(_PLAIN_TIME) | text.rlike(_ISO_TIME)), F.try_to_timestamp(text))
 
 
 def parse_flag(text: Column) -> Column:
@@ -44,7 +45,7 @@ def parse_flag(text: Column) -> Column:
 
 def day_label(text: Column) -> Column:
     """The ``yyyy-MM-dd`` part of a real time written exactly as ``yyyy-MM-dd HH:mm:ss``."""
-    is_real = _is_plain_time(text) & F.try_to_timestamp(text).isNotNull()
+    is_real = text.rlike(_PLAIN_TIME) & F.try_to_timestamp(text).isNotNull()
     return F.when(is_real, F.substring_index(text, " ", 1))
 
 
@@ -53,8 +54,3 @@ def parse_as(text: Column, kind: str) -> Column:
     if kind == "string":
         return text
     return {"int": parse_int, "timestamp": parse_time, "boolean": parse_flag}[kind](text)
-
-
-def _is_plain_time(text: Column) -> Column:
-    """``mask`` turns every digit into ``n`` and every letter into ``x`` or ``X``, which leaves the text's shape."""
-    return F.mask(text) == "nnnn-nn-nn nn:nn:nn"

@@ -3,6 +3,8 @@
 Each decoder reads the column ``payload``, as text or UTF-8 bytes, and adds its fields after the existing columns.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,9 +42,12 @@ def decode_csv_events(messages: DataFrame, layout: Layout = CSV_EVENT) -> DataFr
     return split.select(*messages.columns, *fields, F.array_size("_fields").alias("field_count"))
 
 
-def decode_json_events(messages: DataFrame) -> DataFrame:
-    """Add the 25 event fields. A missing key or wrong type nulls that field, and broken JSON nulls them all."""
-    return _decode_json(messages, EVENT)
+def decode_json_events(messages: DataFrame, fields: Iterable[str] = EVENT) -> DataFrame:
+    """Add the 25 event fields. A missing key or wrong type nulls that field, and broken JSON nulls them all.
+
+    Spark does not prune the fields of this parser, so a job that needs only a few should name them.
+    """
+    return _decode_json(messages, {field: EVENT[field] for field in fields})
 
 
 def decode_json_airports(messages: DataFrame) -> DataFrame:

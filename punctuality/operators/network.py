@@ -53,7 +53,8 @@ def disruption_clusters(events: DataFrame) -> DataFrame:
     links = late.select(_node("departure_time", "start_airport"), _node("arrival_time", "dest_airport"))
     nodes = connected_components(links.toDF("a", "b"))
     clusters = nodes.groupBy("component").agg(F.min("node").alias("root"), F.count("*").alias("cluster_size"))
-    return nodes.join(clusters, "component").select(
+    # One cluster may hold most nodes. Spark can split it among tasks only if the other side is not a fresh aggregate.
+    return nodes.join(materialize(clusters, "clusters"), "component").select(
         _airport_of("node").alias("airport"),
         _hour_of("node").alias("hour_start"),
         _airport_of("root").alias("root_airport"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from punctuality.folders import write_as_files
 from punctuality.functions.times import utc_time
 from punctuality.session import runs_in_one_process
 from punctuality.settings import WriteMode
@@ -44,8 +45,8 @@ class Replay(Archive):
         super().__init__(spark, folder)
         self.root = scratch_folder(spark, "replay")
         # Streams cannot coalesce their partitions, so unless the session says otherwise there is one per core.
-        self._partitions = int(spark.conf.get(_PARTITIONS_SETTING, None) or spark.sparkContext.defaultParallelism)
-        settings = {_PARTITIONS_SETTING: str(self._partitions), **(_LOCAL_DISK if runs_in_one_process(spark) else {})}
+        partitions = spark.conf.get(_PARTITIONS_SETTING, None) or spark.sparkContext.defaultParallelism
+        settings = {_PARTITIONS_SETTING: str(partitions), **(_LOCAL_DISK if runs_in_one_process(spark) else {})}
         self.runner = Runner(spark, self.path("checkpoints"), backlog_only=True, settings=settings)
 
     def path(self, name: str) -> str:
@@ -93,17 +94,11 @@ class Replay(Archive):
         return read_airport_file(self.spark, self.restore_airport_file())
 
     def restore_flight_files(self, header_length: int) -> FlightFiles:
-        """Write the archived flight files out again, one file each.
-
-        Spark names the files, so an archived path can never lead outside the folder; those that lay in subfolders
-        go to one subfolder. Every file keeps its lines, and ends with a line end.
-        """
-        folder = self.path("flight-files")
-        files = self.table("flight_files").where(F.col("file_text") != "")
+        """Write the archived flight files out again. Those that lay in subfolders go to one subfolder."""
+        folder, files = self.path("flight-files"), self.table("flight_files")
         nested = F.col("file_path").contains("/")
-        for path, rows in ((folder, files.where(~nested)), (f"{folder}/nested", files.where(nested))):
-            texts = rows.repartition(self._partitions, "file_path")
-            texts.select(F.regexp_replace("file_text", r"\n\z", "")).write.option("maxRecordsPerFile", 1).text(path)
+        write_as_files(files.where(~nested), folder)
+        write_as_files(files.where(nested), f"{folder}/nested")
         return FlightFiles(self.spark, folder, header_length)
 
     def empty_serving_table(self) -> ServingTable:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from punctuality.jobs.incremental import add_to_daily_stats, daily_stats_table
 from punctuality.operators import daily_stats
-from punctuality.operators.decoding import decode_json_events
 from punctuality.operators.endpoints import pair_with_endpoints
 from punctuality.operators.flights import without_replays
 from punctuality.plans import shared_sql as sql
@@ -53,7 +52,7 @@ def stream_daily_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures and arrivals per day, as the stream over the JSON flight topic last counted them."""
     replay = Replay(spark, data_dir)
     counts = event_count_table(spark, replay.path("counts"))
-    replay.run(start_event_counts, decode_json_events(replay.stream("flight_json_messages")), counts)
+    replay.run(start_event_counts, replay.stream("flight_json_messages"), counts)
     return counts.read()
 
 

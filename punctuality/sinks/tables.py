@@ -15,8 +15,8 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from punctuality.folders import Folder
 from punctuality.schemas import Layout, ddl
-from punctuality.sinks.folders import Folder
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 

@@ -5,19 +5,26 @@ LF, CRLF or CR; blank lines are kept, and a final line end adds no line.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from punctuality.folders import Folder
 from punctuality.functions.parsing import split_lines
 
+# The endings by which Spark's text source knows a compressed file.
+_PACKED_NAME = r"\.(?:gz|bz2|deflate|lz4|snappy|zst)$"
+_PARENT_OF_URL = r"^[^/]*(?://[^/]*)?(.*)/"
+
 
 @dataclass(frozen=True)
 class FlightFiles:
     """The files directly in ``folder``, each starting with ``header_length`` lines that hold no event.
 
-    A file of up to ``whole_file_bytes`` is read in one piece, which finds its header without a shuffle. A larger one
-    is split among tasks, and only its first split is ranked.
+    A plain file of up to ``whole_file_bytes`` is read in one piece, which finds its header without a shuffle. Others
+    are read by line, split among tasks where their format allows, and only their first split is ranked. The folder is
+    listed at first use, so files that come later are neither checked nor read.
     """
 
     spark: SparkSession
@@ -31,43 +38,56 @@ class FlightFiles:
 
     def lines(self) -> DataFrame:
         """``(file_path, line)`` for every line after the headers."""
-        return self._lines_of_small_files().unionByName(self._lines_of_large_files())
+        return self._lines_of_whole_files().unionByName(self._lines_of_other_files())
 
     def unreadable(self) -> DataFrame:
         """``(file_path, problem)`` for the files that cannot be opened or unpacked, or that are not UTF-8."""
-        listed = self._scan("binaryFile").where(F.col("length") > 0).select("file_path")
-        pieces = self._small_files().unionByName(self._large_files())
+        listed = self._files.where(F.col("file_size") > 0).select("file_path")
+        pieces = self._whole_files().unionByName(self._other_files.select("file_path", "value"))
         checked = pieces.select("file_path", F.is_valid_utf8("value").alias("is_text"))
         files = checked.unionByName(listed, allowMissingColumns=True).groupBy("file_path")
         is_text = F.bool_and("is_text")
         problem = F.when(is_text.isNull(), "cannot_open").when(~is_text, "not_utf8")
         return files.agg(problem.alias("problem")).where(F.col("problem").isNotNull())
 
-    def _lines_of_small_files(self) -> DataFrame:
-        files = self._small_files().select("file_path", split_lines("value").alias("lines"))
+    def _lines_of_whole_files(self) -> DataFrame:
+        files = self._whole_files().select("file_path", split_lines("value").alias("lines"))
         lines = files.select("file_path", F.posexplode_outer("lines").alias("position", "line"))
         return lines.where(F.col("position") >= self.header_length).drop("position")
 
-    def _lines_of_large_files(self) -> DataFrame:
-        lines = self._large_files().withColumnRenamed("value", "line")
+    def _lines_of_other_files(self) -> DataFrame:
+        lines = self._other_files.withColumnRenamed("value", "line")
         first_split = lines.where(F.col("split_start") == 0).withColumn("position", F.monotonically_increasing_id())
         line_number = F.row_number().over(Window.partitionBy("file_path").orderBy("position"))
         after_header = first_split.withColumn("number", line_number).where(F.col("number") > self.header_length)
         other_splits = lines.where(F.col("split_start") > 0)
         return after_header.select("file_path", "line").unionByName(other_splits.select("file_path", "line"))
 
-    def _small_files(self) -> DataFrame:
-        return self._scan("text", wholetext=True).where(self._is_small())
-
-    def _large_files(self) -> DataFrame:
-        return self._scan("text").where(~self._is_small())
-
-    def _is_small(self) -> Column:
-        return F.col("file_size") <= self.whole_file_bytes
-
-    def _scan(self, source: str, **options: bool) -> DataFrame:
-        reader = self.spark.read.format(source).options(ignoreCorruptFiles=True, ignoreMissingFiles=True, **options)
-        about = F.col("_metadata")
-        return reader.load(self.folder).withColumns(
-            {"file_path": about["file_path"], "file_size": about["file_size"], "split_start": about["file_block_start"]}
-        )
+    def _whole_files(self) -> DataFrame:
+        """The binary source opens a file for much less than the text source, which counts when they are small."""
+        whole = self._files.where(self._is_read_whole())
+        return whole.select("file_path", F.col("content").cast("string").alias("value"))
+
+    @cached_property
+    def _files(self) -> DataFrame:
+        return self._scan("binaryFile")
+
+    @cached_property
+    def _other_files(self) -> DataFrame:
+        return self._scan("text").where(~self._is_read_whole())
+
+    def _is_read_whole(self) -> Column:
+        return (F.col("file_size") <= self.whole_file_bytes) & ~F.col("file_name").rlike(_PACKED_NAME)
+
+    def _scan(self, source: str) -> DataFrame:
+        """Conditions on a file's path and size are applied to the listing, so other files are not opened.
+
+        Subfolders are left out by such a condition. Left to itself, Spark would take one named like ``day=1`` for a
+        partition, and read it instead of the files beside it.
+        """
+        options = dict.fromkeys(("recursiveFileLookup", "ignoreCorruptFiles", "ignoreMissingFiles"), True)
+        about = {name: F.col("_metadata")[name] for name in ("file_path", "file_name", "file_size")}
+        files = self.spark.read.format(source).options(**options).load(self.folder)
+        files = files.withColumns({**about, "split_start": F.col("_metadata.file_block_start")})
+        parent = F.regexp_extract("file_path", _PARENT_OF_URL, 1)
+        return files.where(parent == Folder(self.spark, self.folder).url_path().rstrip("/"))

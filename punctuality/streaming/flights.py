@@ -1,7 +1,7 @@
 """Following flights and aircraft live, from a stream of typed events with an ``event_id``.
 
 The two joins take ``crowded``, a stored result of ``crowded_flights``, and spread those flights over many tasks. It
-changes no result, but has to stay the same for the life of a checkpoint.
+changes no result unless events come over a day late, but has to stay the same for the life of a checkpoint.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,14 @@ from punctuality.functions.events import has, is_kind, names_aircraft
 from punctuality.functions.times import MINUTE, seconds_after, shift_time
 from punctuality.schemas import ARRIVAL, DEPARTURE, EVENT_TIME, FLIGHT_KEY, ROUTE
 from punctuality.sinks.tables import KeyedTable, StreamTable
-from punctuality.streaming.lanes import LANE_KEY, LONGEST_FLIGHT, in_own_lane, to_arrival_lanes, to_departure_lanes
+from punctuality.streaming.lanes import (
+    LANE_KEY,
+    LONGEST_FLIGHT,
+    in_own_lane,
+    outermost_arrivals,
+    to_arrival_lanes,
+    to_departure_lanes,
+)
 from punctuality.streaming.runner import LARGE_STATE, Runner
 from punctuality.streaming.waits import STATS_WAIT, wait_for_late
 
@@ -62,10 +69,10 @@ def start_overdue_notices(
     """
     departures, arrivals = _side(events, DEPARTURE, "dest_airport"), _side(events, ARRIVAL)
     if crowded is not None:
-        # A departure must see all arrivals to know that none follows, so they share a lane once copies are dropped.
-        distinct = in_own_lane(arrivals, ARRIVAL, crowded).drop("event_id").dropDuplicates()
-        arrivals = to_departure_lanes(distinct).withColumn("arrival_lane", F.lit(0))
-        departures = in_own_lane(departures, DEPARTURE, crowded).withColumn("arrival_lane", F.lit(0))
+        # A departure must see all arrivals to know that none follows, so the few that matter share one lane.
+        placed = in_own_lane(arrivals, ARRIVAL, crowded).drop("event_id", "arrival_lane")
+        arrivals = to_departure_lanes(outermost_arrivals(placed))
+        departures = in_own_lane(departures, DEPARTURE, crowded)
     unmatched = _match(departures, arrivals, "left").where(~has(f"arrival.{EVENT_TIME}"))
     notices = unmatched.select("departure.*", shift_time(f"departure.{EVENT_TIME}", LONGEST_FLIGHT).alias("deadline"))
     return runner.start("overdue-flights", table.writer(notices), settings=LARGE_STATE)
@@ -99,7 +106,7 @@ def start_aircraft_status(runner: Runner, events: DataFrame, table: KeyedTable)
 
 def _side(events: DataFrame, kind: str, *columns: str) -> DataFrame:
     usable = events.where(is_kind(kind) & has(*FLIGHT_KEY, EVENT_TIME))
-    return wait_for_late(usable.select("event_id", *FLIGHT_KEY, EVENT_TIME, *columns), STATS_WAIT)
+    return usable.select("event_id", *FLIGHT_KEY, EVENT_TIME, *columns)
 
 
 def _match(departures: DataFrame, arrivals: DataFrame, how: str) -> DataFrame:
@@ -108,4 +115,5 @@ def _match(departures: DataFrame, arrivals: DataFrame, how: str) -> DataFrame:
     same_key = [F.col(f"departure.{column}") == F.col(f"arrival.{column}") for column in key]
     left, landed = F.col(f"departure.{EVENT_TIME}"), F.col(f"arrival.{EVENT_TIME}")
     in_time = landed.between(left, left + F.expr(f"INTERVAL {LONGEST_FLIGHT} SECONDS"))
-    return departures.alias("departure").join(arrivals.alias("arrival"), [*same_key, in_time], how)
+    waiting = wait_for_late(departures, STATS_WAIT).alias("departure")
+    return waiting.join(wait_for_late(arrivals, STATS_WAIT).alias("arrival"), [*same_key, in_time], how)

@@ -6,6 +6,9 @@ key of a crowded flight is extended by a period of time and a lane for each side
 side and is copied to all lanes of the other, so that each departure meets each arrival exactly once.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,6 +61,29 @@ def to_departure_lanes(arrivals: DataFrame) -> DataFrame:
     return arrivals.withColumn("departure_lane", _each_of("departure_lanes")).withColumn("period", F.explode(periods))
 
 
+def outermost_arrivals(arrivals: DataFrame) -> DataFrame:
+    """Of a crowded flight's arrivals in one period and one batch, only the first and the last.
+
+    A departure that any arrival follows in time is followed by the last of its own period or the first of the next,
+    so these two answer for all. A streaming aggregate would hold them back until the period has closed.
+    """
+    group = [column for column in arrivals.columns if column != EVENT_TIME]
+
+    # Nested so that they travel to the executors by value; they need not have this package installed.
+    def ends(rows: pa.Table) -> pa.Table:
+        spans = rows.group_by(group).aggregate([(EVENT_TIME, "min"), (EVENT_TIME, "max")])
+        sides = (spans.select([*group, f"{EVENT_TIME}_{end}"]) for end in ("min", "max"))
+        return pa.concat_tables(side.rename_columns([*group, EVENT_TIME]).cast(rows.schema) for side in sides)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if thinned := [ends(pa.table(batch)) for batch in batches]:
+            yield from ends(pa.concat_tables(thinned)).to_batches()
+
+    crowd = arrivals.where(has("arrival_lanes")).select(*group, EVENT_TIME)
+    outermost = crowd.mapInArrow(thin_out, crowd.schema).repartition(*group).mapInArrow(thin_out, crowd.schema)
+    return arrivals.where(~has("arrival_lanes")).unionByName(outermost)
+
+
 def _each_of(lanes: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.coalesce(lanes, F.lit(1)) - 1))
 

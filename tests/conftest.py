@@ -23,7 +23,7 @@ from tests.support.odd_archive import odd_tables
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[4]")
-        .config("spark.driver.memory", "4g")
+        .config("spark.buffer.pageSize", "1m")
         .config("spark.sql.shuffle.partitions", "2")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")

@@ -19,7 +19,8 @@ def whole_seconds(time: datetime, origin: datetime) -> int:
 
 
 def late_arrivals(archive: str, *filled: str) -> list[dict]:
-    timed = archived_events(archive, "A", "start_airport", "dest_airport", "arrival_time", "scheduled_arrival_time", *filled)
+    needed = ("start_airport", "dest_airport", "arrival_time", "scheduled_arrival_time", *filled)
+    timed = archived_events(archive, "A", *needed)
     return [event for event in timed if whole_seconds(event["arrival_time"], event["scheduled_arrival_time"]) > 1800]
 
 

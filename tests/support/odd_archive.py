@@ -15,7 +15,9 @@ HUB = "QXH"
 _CODES = ["AAA", "BBB", "CCC", "DDD", "EEE", "FFF", "GGG", "ZZZ", "aaa", "AAA ", "", HUB]
 _DELAYS = [-95, -90, -35, -30, -5, 0, 0, 5, 10, 15, 15, 30, 35, 45, 60, 90, 95, 150, 660, 665]
 _BROKEN_LINES = [None, "", " ", "# comment", ",".join(EVENT), "XA,1,N1", 'XA,"1,2",N1' + "," * 24, "é𝄞,12.7,,,"]
-_BROKEN_JSON = [None, "", "{}", '{"airline": "XA", "taxi', "XA,1,N1", '{"Airline": "XA", "taxiOut": "7", "diverted": 1}']
+_MISTYPED_JSON = '{"Airline": "XA", "taxiOut": "7", "diverted": 1}'
+_BROKEN_JSON = [None, "", "{}", '{"airline": "XA", "taxi', "XA,1,N1", _MISTYPED_JSON]
+_PLACEHOLDER_DATES = [datetime(1901, 3, 1), datetime(1970, 3, 1)]
 
 
 def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
@@ -64,11 +66,10 @@ def _airport_line(airport: dict) -> str:
 
 
 def _airport_messages(chance: random.Random, airports: list[dict]) -> list[dict]:
-    changed = [
-        {**chance.choice([airports[0], *airports]), "city": chance.choice(["Old", "Old", "New", None])} for _ in range(150)
-    ]
+    cities = ["Old", "Old", "New", None]
+    changed = [{**chance.choice([airports[0], *airports]), "city": chance.choice(cities)} for _ in range(150)]
     messages = messages_of([*map(json_payload, changed), *_BROKEN_JSON])
-    return [{**message, "msg_time": at(chance.randint(2, 12), f"{chance.randint(6, 8):02d}:00")} for message in messages]
+    return [{**message, "msg_time": at(chance.randint(2, 12), f"0{chance.randint(6, 8)}:00")} for message in messages]
 
 
 def _events(chance: random.Random, first_day: datetime, days: int) -> list[dict]:
@@ -97,7 +98,7 @@ def _flight(chance: random.Random, number: str, scheduled: datetime) -> list[dic
         "dest_airport": HUB if is_busy else chance.choice(_CODES),
         "scheduled_departure_time": scheduled,
         "scheduled_flight_time": 60,
-        "scheduled_arrival_time": chance.choice([scheduled + minutes(60)] * 30 + [at(1).replace(1901), at(1).replace(1970)]),
+        "scheduled_arrival_time": chance.choice([scheduled + minutes(60)] * 30 + _PLACEHOLDER_DATES),
         "departure_time": left,
         "taxi_out": chance.randrange(30),
         "distance": chance.choice([0, 1, 1400, 2400]),
@@ -105,10 +106,11 @@ def _flight(chance: random.Random, number: str, scheduled: datetime) -> list[dic
     }
     causes = {f"{cause}_delay": chance.choice([-1, 0, 5, 20]) for cause in DELAY_CAUSES}
     called_off = scheduled + minutes(chance.choice([-60, 0, 5]))
+    reason = chance.choice(["A", "", "fog"])
     kinds = [
         (0.9, "D", left, {}),
         (0.9, "A", landed, {"arrival_time": landed, **causes}),
-        (0.15, "C", called_off, {"cancelation_time": called_off, "cancellation_reason": chance.choice(["A", "", "fog"])}),
+        (0.15, "C", called_off, {"cancelation_time": called_off, "cancellation_reason": reason}),
         (0.05, chance.choice(["a", " D", ""]), left, {}),
     ]
     events = []

@@ -37,6 +37,7 @@ APPLICATION = {
     "--alert-topic": "alerts",
     "--airports": "airports.csv",
 }
+WRONG_VALUES = [{"--mode": "B"}, {"-D": "-1"}, {"-N": "two"}, {"--database": "host/name"}]
 
 
 def words(options: dict[str, str | None]) -> list[str]:
@@ -51,8 +52,9 @@ def command(spark, tmp_path):
     lines = (",".join(f'"{airport.get(column, "")}"' for column in AIRPORT) for airport in AIRPORTS)
     (tmp_path / "airports.csv").write_text("\n".join(lines))
     Feed(spark, tmp_path / "events").add(*EVENTS)
-    for name, encode, records in (("csv", csv_line, EVENTS), ("json", json_payload, EVENTS), ("ports", json_payload, AIRPORTS)):
-        Feed(spark, tmp_path / "topics" / name, MESSAGE).send(*map(encode, records))
+    topics = {"csv": map(csv_line, EVENTS), "json": map(json_payload, EVENTS), "ports": map(json_payload, AIRPORTS)}
+    for name, payloads in topics.items():
+        Feed(spark, tmp_path / "topics" / name, MESSAGE).send(*payloads)
 
     def run(line: str) -> None:
         _, job = cli.prepare([word.replace("~", str(tmp_path)) for word in line.split()])
@@ -66,11 +68,7 @@ def login(serving) -> str:
     return f"--database {serving.database.url} --user app --password made-up --table {serving.name}"
 
 
-@pytest.mark.parametrize(
-    "mistake",
-    [*({name: None} for name in APPLICATION), {"--mode": "B"}, {"-D": "-1"}, {"-N": "two"}, {"--database": "host/name"}],
-    ids=str,
-)
+@pytest.mark.parametrize("mistake", [*({name: None} for name in APPLICATION), *WRONG_VALUES], ids=str)
 def test_the_application_refuses_wrong_arguments_before_anything_starts(mistake, monkeypatch, capsys):
     monkeypatch.delenv(PASSWORD_VARIABLE, raising=False)
     monkeypatch.setattr(cli, "build_session", lambda name: pytest.fail("Spark was started"))

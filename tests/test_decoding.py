@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from punctuality.functions.keys import line_key
 from punctuality.functions.parsing import day_label, parse_flag, parse_int, parse_time, split_lines
 from punctuality.operators.decoding import CSV_EVENT, decode_csv_events, decode_json_airports, decode_json_events
-from punctuality.schemas import EVENT
+from punctuality.schemas import AIRPORT, EVENT
 from punctuality.session import overridden
 from tests.support.brute_force import java_string_hash
 from tests.support.inputs import arrival, at, csv_line, frame_of_rows, json_payload, messages_frame
@@ -74,7 +74,8 @@ def test_fields_are_read_leniently(spark, function, expected):
 def test_csv_lines_of_any_length(spark):
     event = arrival(at(19, "08:15"), late=40, diverted=0)
     payloads = [csv_line(event), csv_line(event) + ",extra", 'XA,"1,2",N1', "", None]
-    whole, long, quoted, blank, missing = records_of(decode_csv_events(messages_frame(spark, payloads)).select(*CSV_EVENT))
+    decoded = decode_csv_events(messages_frame(spark, payloads))
+    whole, long, quoted, blank, missing = records_of(decoded.select(*CSV_EVENT))
 
     assert (whole["flight_number"], whole["diverted"], whole["cancelled"]) == (1, "0", "")
     assert (whole["scheduled_arrival_time"], whole["taxi_in"], whole["info_type"]) == (at(19, "07:35"), None, "A")
@@ -105,7 +106,7 @@ def test_a_wrong_json_type_spoils_only_its_field(spark):
 
 @pytest.mark.usefixtures("either_mode")
 def test_what_is_no_json_object_gives_nulls(spark):
-    cut_off = ['{"airline": "XA", "taxiOut": 7', '{"airline": "XA", "taxiOut": "7", "tailNum', '{"airline": "XA", "x": {']
+    cut_off = ['{"airline": "XA", ' + rest for rest in ('"taxiOut": 7', '"taxiOut": "7", "tailNum', '"x": {')]
     payloads = [*cut_off, '[{"airline": "XA"}]', "{'airline': 'XA'}", "XA,1,N1", "7", "null", "", None]
     events = records_of(decode_json_events(messages_frame(spark, payloads)).select(*EVENT))
     assert events == [dict.fromkeys(EVENT)] * len(payloads)
@@ -113,7 +114,7 @@ def test_what_is_no_json_object_gives_nulls(spark):
 
 def test_airport_keys_are_case_sensitive(spark):
     payloads = ['{"airportID": 5, "IATA": "AAA", "icao": "KAAA", "latitude": 40, "timezone": -3.5, "altitude": "12"}']
-    (airport,) = records_of(decode_json_airports(messages_frame(spark, payloads)).drop("msg_offset", "msg_time", "payload"))
+    (airport,) = records_of(decode_json_airports(messages_frame(spark, payloads)).select(*AIRPORT))
     assert {name: value for name, value in airport.items() if value} == {"airport_id": 5, "iata": "AAA", "latitude": 40}
 
 

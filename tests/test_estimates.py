@@ -55,8 +55,8 @@ def test_stored_summaries_stay_small_and_combine_across_loads(spark, tmp_path):
 
     ((sketch,),) = rows_of(table.read(), "sketch")
     assert len(sketch) < 9000
-    about = pytest.approx(30_000, rel=0.05)
-    assert rows_of(sketches.distinct_aircraft(table.read())) == [("CA", None, 40_000, about), ("CA", at(2), 40_000, about)]
+    expected = [("CA", day, 40_000, pytest.approx(30_000, rel=0.05)) for day in (None, at(2))]
+    assert rows_of(sketches.distinct_aircraft(table.read())) == expected
 
 
 def assert_heavy_routes(found: list[tuple], exact: Counter, share: float) -> None:

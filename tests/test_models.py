@@ -45,8 +45,8 @@ def area_under_roc(risk: pd.Series, happened: pd.Series) -> float:
 def test_predicted_delays_beat_the_departure_delay(spark, archive):
     scored = beside_the_truth(predictions.predict_arrival_delay(spark, archive), archive)
     assert scored["actual_delay"].equals(scored["delay"])
-    error, naive_error = ((scored[guess] - scored["delay"]).abs().mean() for guess in ("predicted_delay", "departure_delay"))
-    assert error <= 0.85 * naive_error
+    errors = scored[["predicted_delay", "departure_delay"]].sub(scored["delay"], axis=0).abs().mean()
+    assert errors["predicted_delay"] <= 0.85 * errors["departure_delay"]
 
 
 def test_late_risk_ranks_flights_and_is_calibrated(spark, archive):
@@ -66,7 +66,7 @@ def test_forecasts_beat_repeating_last_week(spark, archive):
 
     found = rows_of(predictions.forecast_airport_departures(spark, archive))
     assert [(airport, day, actual) for airport, day, _, actual in found] == [
-        (*key, counts.get(key, 0)) for key in sorted(expected, key=lambda key: (key[0], key[1]))
+        (*key, counts.get(key, 0)) for key in sorted(expected)
     ]
     assert all(forecast >= 0 for _, _, forecast, _ in found)
     error = sum(abs(forecast - actual) for _, _, forecast, actual in found)

@@ -86,7 +86,8 @@ def test_disruption_clusters_equal_a_breadth_first_search(spark, archive):
 @pytest.mark.usefixtures("tiny_slices")
 def test_components_of_a_long_shuffled_path_a_star_and_loops(spark):
     path = random.Random(9).sample(range(1000, 1600), 600)
-    edges = [*itertools.pairwise(path), *((0, leaf) for leaf in range(1, 300)), (2000, 2000), (2001, 2002), (2002, 2001)]
+    star, loops = [(0, leaf) for leaf in range(1, 300)], [(2000, 2000), (2001, 2002), (2002, 2001)]
+    edges = [*itertools.pairwise(path), *star, *loops]
     members = defaultdict(list)
     for node, component in rows_of(connected_components(frame_of_rows(spark, {"a": "bigint", "b": "bigint"}, edges))):
         members[component].append(node)

@@ -6,10 +6,12 @@ import logging
 import pytest
 from pyspark.sql import functions as F
 
+from punctuality.folders import Folder, write_as_files
 from punctuality.jobs.publish import publish_files
 from punctuality.schemas import AIRPORT
 from punctuality.session import overridden
 from punctuality.sources.airport_file import preview_airports, read_airport_file
+from punctuality.sources.archive import TABLES
 from punctuality.sources.flight_files import FlightFiles
 from punctuality.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
 from tests.support.brute_force import java_string_hash
@@ -24,7 +26,7 @@ AIRPORT_FILE = (
 )
 
 FILES = {
-    "lf.csv": b"head\na1\n\na1\n",
+    "lf 100% é.csv": b"head\na1\n\na1\n",
     "crlf.csv": "head\r\nb1\r\né𝄞".encode(),
     "cr.csv": b"head\rc1\r",
     "header-only.csv": b"head\n",
@@ -32,6 +34,7 @@ FILES = {
     "packed.csv.gz": gzip.compress(b"head\nd1\nd2\n"),
     "long.csv": "\n".join(["head", *(f"e{number}" for number in range(500))]).encode(),
     "old/nested.csv": b"head\nnested\n",
+    "day=1/looks partitioned.csv": b"head\nnested\n",
 }
 LINES = [["a1", "", "a1"], ["b1", "é𝄞"], ["c1"], [], ["d1", "d2"], [f"e{number}" for number in range(500)]]
 
@@ -63,7 +66,7 @@ def test_the_preview_shows_ten_airports(spark, capsys):
 @pytest.mark.parametrize("whole_file_bytes", [1 << 20, 10], ids=["whole", "split"])
 @pytest.mark.parametrize("header_length", [0, 1, 3])
 def test_each_file_loses_its_header(spark, tmp_path, header_length, whole_file_bytes):
-    files = FlightFiles(spark, write_files(tmp_path, FILES), header_length, whole_file_bytes)
+    files = FlightFiles(spark, write_files(tmp_path / "März 100%", FILES), header_length, whole_file_bytes)
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         found = [line for (line,) in rows_of(files.lines(), "line")]
     assert found == sorted(line for lines in LINES for line in ["head", *lines][header_length:])
@@ -83,6 +86,17 @@ def test_unreadable_files_are_skipped_and_reported(spark, tmp_path, caplog, whol
     assert "latin.csv" in caplog.text
 
 
+@pytest.mark.parametrize("is_mounted", [True, False], ids=["mounted", "hadoop"])
+def test_texts_written_as_files_keep_their_lines_and_stay_in_the_folder(spark, tmp_path, monkeypatch, is_mounted):
+    if not is_mounted:
+        monkeypatch.setattr(Folder, "mount_point", lambda folder: None)
+    texts = {"../outside": "head\na\n\n", "_hidden": "head\r\né\r\n", "cr": "head\rc\r", "blank": "\n", "empty": ""}
+    folder = str(tmp_path / "files")
+    write_as_files(frame_of_rows(spark, TABLES["flight_files"], texts.items()), folder)
+    assert rows_of(FlightFiles(spark, folder).lines(), "line") == [("",), ("a",), ("c",), ("é",)]
+    assert [entry.name for entry in tmp_path.iterdir()] == ["files"]
+
+
 def test_a_negative_header_length_is_refused(spark):
     with pytest.raises(ValueError, match="header length"):
         FlightFiles(spark, "anywhere", header_length=-1)

@@ -62,7 +62,8 @@ def crowd() -> list[dict]:
 
 def belong_together(left: dict, landed: dict) -> bool:
     in_time = left["order_column"] <= landed["order_column"] <= left["order_column"] + TWELVE_HOURS
-    return in_time and (left["info_type"], landed["info_type"], left["flight_number"]) == ("D", "A", landed["flight_number"])
+    same_flight = left["flight_number"] == landed["flight_number"]
+    return in_time and same_flight and (left["info_type"], landed["info_type"]) == ("D", "A")
 
 
 def test_spreading_a_crowded_flight_changes_no_pair_and_no_notice(spark, tmp_path, runner, feed, crowd):
@@ -82,6 +83,17 @@ def test_spreading_a_crowded_flight_changes_no_pair_and_no_notice(spark, tmp_pat
     assert rows_of(notices.read(), "event_id") == [(event_id,) for event_id in sorted(unpaired)]
 
 
+def test_the_work_for_a_notice_does_not_grow_with_the_pairs_of_a_crowded_flight(spark, tmp_path, runner, feed):
+    crowd = [event("1", at(1) + SECOND * step) for step in range(20_000) for event in (leaves, lands)]
+    crowd += [leaves("1", at(1, "11:00")), leaves("3", at(9)), lands("4", at(9))]
+    notices = flights.overdue_table(spark, str(tmp_path / "notices"))
+    feed.add(*crowd)
+    crowded = crowded_flights(events_frame(spark, crowd))
+    query = run(runner, flights.start_overdue_notices, feed.stream(), notices, crowded)
+    assert rows_of(notices.read(), "deadline") == [(at(1, "23:00"),)]
+    assert query.recentProgress[0]["stateOperators"][0]["numRowsUpdated"] < 20_100
+
+
 def test_a_late_event_is_counted_but_does_not_move_the_aircraft(spark, tmp_path, runner, feed):
     aircraft = flights.aircraft_table(spark, str(tmp_path / "aircraft"))
     feed.add(arrival(at(5)), arrival(at(5), tail_number="N2"), arrival(at(5), tail_number="N3"))

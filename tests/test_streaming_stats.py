@@ -2,7 +2,7 @@
 
 from punctuality.settings import DeliveryMode
 from punctuality.streaming import daily_stats, traffic
-from tests.support.inputs import airports_frame, arrival, at, departure
+from tests.support.inputs import airports_frame, arrival, at, departure, json_payload
 from tests.support.results import rows_of
 from tests.support.streams import crash_before_last_commit, run, state_rows
 
@@ -14,7 +14,8 @@ def departures_per_day(stats) -> dict[int, int]:
 def test_changes_wait_a_day_for_late_events_and_then_release_it(spark, runner, feed, output):
     def deliver(*events: dict):
         feed.add(*events)
-        return run(runner, daily_stats.start_serving, feed.stream(), airports_frame(spark), output, DeliveryMode.CHANGES)
+        airports = airports_frame(spark)
+        return run(runner, daily_stats.start_serving, feed.stream(), airports, output, DeliveryMode.CHANGES)
 
     deliver(departure(at(1, "10:00")), departure(at(2, "23:59:59")))
     deliver(departure(at(1, "01:00")), departure(at(3)))
@@ -67,11 +68,13 @@ def test_the_console_prints_only_what_changed_and_cuts_nothing_short(spark, runn
     assert (printed.count(long_state), printed.count("Quiet")) == (2, 1)
 
 
-def test_event_counts_carry_on_from_batch_to_batch(spark, tmp_path, runner, feed):
+def test_event_counts_carry_on_from_batch_to_batch(spark, tmp_path, runner, topic):
     counts = daily_stats.event_count_table(spark, str(tmp_path / "counts"))
-    feed.add(departure(at(1, "23:59:59")), departure(at(1), info_type="d"), departure(at(1), order_column=None))
-    feed.add(arrival(at(1)), arrival(at(2)), departure(at(2), info_type="C"))
-    run(runner, daily_stats.start_event_counts, feed.stream(files_per_batch=1), counts)
+    first = [departure(at(1, "23:59:59")), departure(at(1), info_type="d"), departure(at(1), order_column=None)]
+    second = [arrival(at(1)), arrival(at(2)), departure(at(2), info_type="C")]
+    topic.send(*map(json_payload, first))
+    topic.send(*map(json_payload, second))
+    run(runner, daily_stats.start_event_counts, topic.stream(files_per_batch=1), counts)
     assert rows_of(counts.read()) == [(at(1), 2), (at(2), 1)]
 
 
