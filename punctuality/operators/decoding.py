@@ -71,15 +71,31 @@ def label_event_days(messages: DataFrame) -> DataFrame:
 
 
 def _decode_json(messages: DataFrame, layout: Layout) -> DataFrame:
-    """Times are taken as text first, so that both feeds read them by one rule."""
-    times = {column for column, kind in layout.items() if kind == "timestamp"}
-    wire = {json_key(column): "string" if column in times else kind for column, kind in layout.items()}
-    parsed = messages.select("*", _once(F.from_json(_payload_text(), ddl(wire), _STRICT_JSON)).alias("_record"))
-    values = {column: F.col("_record")[json_key(column)] for column in layout}
-    fields = ((parse_time(value) if column in times else value).alias(column) for column, value in values.items())
+    """Spark stops reading after a first value, so the payload is parsed as a list, which must hold just one."""
+    wire = {json_key(column): "string" if kind == "timestamp" else kind for column, kind in layout.items()}
+    as_list = F.concat(F.lit("["), _payload_text(), F.lit("]"))
+    records = F.from_json(as_list, f"array<struct<{ddl(wire)}>>", _STRICT_JSON)
+    listed = messages.select("*", _once(records).alias("_all"))
+    parsed = listed.select(*messages.columns, F.when(F.size("_all") == 1, F.get("_all", 0)).alias("_record"))
+    fields = (_json_field(json_key(column), kind).alias(column) for column, kind in layout.items())
     return parsed.select(*messages.columns, *fields)
 
 
+def _json_field(key: str, kind: str) -> Column:
+    """Times come as text, so that both feeds read them by one rule.
+
+    Spark turns any value into text. Only where the text could stem from a wrong type is the payload looked at again.
+    """
+    value = F.col("_record")[key]
+    if kind == "timestamp":
+        return parse_time(value)
+    if kind != "string":
+        return value
+    is_doubtful = value.isin("true", "false") | value.startswith("{") | value.startswith("[")
+    sent_as = F.schema_of_variant(F.variant_get(F.try_parse_json(_payload_text()), f"$.{key}", "variant"))
+    return F.when(is_doubtful & (sent_as != "STRING"), None).otherwise(value)
+
+
 def _payload_text() -> Column:
     return F.col("payload").cast("string")
 

@@ -22,7 +22,7 @@ from punctuality.sources.airport_file import read_airport_file
 from punctuality.sources.archive import TABLES, Archive
 from punctuality.sources.flight_files import FlightFiles
 from punctuality.sources.topics import parquet_stream
-from punctuality.streaming.runner import Runner
+from punctuality.streaming.runner import LOCAL_DISK, Runner
 from punctuality.workspace import scratch_folder
 
 # Serving tables are created in the database that these settings name: ``.url``, ``.user`` and ``.password``.
@@ -30,13 +30,6 @@ DATABASE_SETTINGS = "spark.punctuality.database"
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
-# On a local disk, Spark's usual way of renaming a checkpoint file starts several helper processes; this one does not.
-_LOCAL_DISK = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    )
-}
-
 
 class Replay(Archive):
     """An archive together with a fresh place for what a job writes."""
@@ -46,7 +39,7 @@ class Replay(Archive):
         self.root = scratch_folder(spark, "replay")
         # Streams cannot coalesce their partitions, so unless the session says otherwise there is one per core.
         partitions = spark.conf.get(_PARTITIONS_SETTING, None) or spark.sparkContext.defaultParallelism
-        settings = {_PARTITIONS_SETTING: str(partitions), **(_LOCAL_DISK if runs_in_one_process(spark) else {})}
+        settings = {_PARTITIONS_SETTING: str(partitions), **(LOCAL_DISK if runs_in_one_process(spark) else {})}
         self.runner = Runner(spark, self.path("checkpoints"), backlog_only=True, settings=settings)
 
     def path(self, name: str) -> str:

@@ -26,6 +26,15 @@ LARGE_STATE: Settings = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# For checkpoints on a local disk, where Spark's usual way of renaming a file starts several helper processes, and
+# where Hadoop already keeps a checksum of each.
+LOCAL_DISK: Settings = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 _POLL_SECONDS = 0.2
 
 

@@ -13,7 +13,7 @@ from punctuality.schemas import MESSAGE
 from punctuality.session import SLICE_ROWS_SETTING, overridden
 from punctuality.sinks.database import embedded_database
 from punctuality.sinks.serving import ServingTable
-from punctuality.streaming.runner import Runner
+from punctuality.streaming.runner import LOCAL_DISK, Runner
 from punctuality.workspace import SHARED_FOLDER_SETTING
 from tests.support.inputs import Feed, write_archive
 from tests.support.odd_archive import odd_tables
@@ -62,7 +62,7 @@ def archive(request: pytest.FixtureRequest) -> str:
 @pytest.fixture
 def runner(spark: SparkSession, tmp_path: Path) -> Runner:
     """Runs streams until their backlog is worked off; starting one again resumes it."""
-    return Runner(spark, str(tmp_path / "checkpoints"), backlog_only=True)
+    return Runner(spark, str(tmp_path / "checkpoints"), backlog_only=True, settings=LOCAL_DISK)
 
 
 @pytest.fixture

@@ -5,10 +5,12 @@ import inspect
 import pytest
 
 from punctuality.plans.catalogue import ready_made_queries
+from tests.support.inputs import write_archive
 from tests.support.results import assert_same_result, run_sql
 
 QUERIES = ready_made_queries()
 STATEMENTS = {name: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None) for name, query in QUERIES.items()}
+WITHOUT_SQL = [name for name, statement in STATEMENTS.items() if not statement]
 
 
 @pytest.mark.parametrize("name", [name for name, statement in STATEMENTS.items() if statement])
@@ -16,7 +18,13 @@ def test_query_agrees_with_its_sql(spark, archive, name):
     assert_same_result(QUERIES[name](spark, archive), run_sql(archive, STATEMENTS[name]))
 
 
+@pytest.mark.parametrize("name", [*WITHOUT_SQL, "publish_flight_files", "files_to_report", "late_event_audit"])
+def test_an_empty_archive_gives_no_rows(spark, tmp_path, name):
+    """These queries loop, learn or write before they return, so they could trip over having nothing to work on."""
+    assert QUERIES[name](spark, write_archive(tmp_path, {})).isEmpty()
+
+
 def test_only_estimates_models_graphs_and_open_choices_lack_sql():
     """These are held to brute-force results and held-out accuracy in the other test modules."""
-    modules = {QUERIES[name].__module__.rpartition(".")[2] for name, statement in STATEMENTS.items() if not statement}
+    modules = {QUERIES[name].__module__.rpartition(".")[2] for name in WITHOUT_SQL}
     assert modules == {"estimates", "predictions", "network", "ingestion"}
