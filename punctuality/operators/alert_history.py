@@ -26,24 +26,21 @@ def threshold_sweep(
     if not bands or not thresholds or min(thresholds) < 1:
         raise ValueError("a sweep needs at least one band and one threshold, and thresholds start at 1")
     bands, thresholds = sorted(set(bands)), sorted(set(thresholds))
-    settings = [(band, threshold) for band in bands for threshold in thresholds]
+    each_threshold = F.explode(F.lit(thresholds)).alias("threshold")
 
     arrivals = with_pair_count(_in_band_arrivals(events, bands[-1]), airports)
-    windows = arrivals.groupBy(alert_window(), "dest_airport").agg(
-        *(F.sum(F.when(in_band(band), F.col("pairs"))).alias(f"within_{band}") for band in bands)
+    per_band = F.array(*(F.sum(F.when(in_band(band), F.col("pairs"))) for band in bands))
+    counts = F.map_from_arrays(F.lit(bands), per_band).alias("counts")
+    windows = arrivals.groupBy(alert_window(), "dest_airport").agg(counts)
+    raised = (
+        windows.select("dest_airport", F.explode("counts").alias("band_minutes", "in_band_count"))
+        .select("*", each_threshold)
+        .where(F.col("in_band_count") >= F.col("threshold"))
+        .groupBy("band_minutes", "threshold")
+        .agg(F.count("*").alias("alert_count"), F.count_distinct("dest_airport").alias("airport_count"))
     )
-    raised = F.array(*(F.count_if(F.col(f"within_{band}") >= threshold) for band, threshold in settings))
-    per_airport = windows.groupBy("dest_airport").agg(raised.alias("raised"))
-    outcomes = (
-        F.struct(
-            F.lit(band).alias("band_minutes"),
-            F.lit(threshold).alias("threshold"),
-            F.zeroifnull(F.sum(F.get("raised", index))).alias("alert_count"),
-            F.count_if(has("dest_airport") & (F.get("raised", index) > 0)).alias("airport_count"),
-        )
-        for index, (band, threshold) in enumerate(settings)
-    )
-    return per_airport.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    settings = events.sparkSession.range(1).select(F.explode(F.lit(bands)).alias("band_minutes"), each_threshold)
+    return settings.join(raised, settings.columns, "left").fillna(0)
 
 
 def episodes(events: DataFrame, airports: DataFrame, rule: AlertRule) -> DataFrame:

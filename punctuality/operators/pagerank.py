@@ -6,6 +6,7 @@ its own edges, which saves a shuffle for every step taken within it. The error s
 per pass, and much faster on a well-connected graph.
 """
 
+import itertools
 import math
 
 import numpy as np
@@ -27,17 +28,16 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     links = materialize(_links(edges, damping), "links")
     blocks = max(1, math.ceil(links.count() / slice_rows(edges.sparkSession)))
     is_inner = _block("source", blocks) == _block("node", blocks)
-    precision = tolerance * (1 - damping)
 
     # ``spread`` is the part of a node's rank that takes no edge: all of it at a dead end.
     ends = links.select("source", F.lit(1 - damping)).union(links.select("node", F.lit(1.0))).toDF("node", "spread")
     nodes = ends.groupBy("node").agg(F.min("spread").alias("spread"), F.lit(0.0).alias("rank"))
     nodes = nodes.withColumn("inflow", F.lit(1.0))
-    while True:
-        ranks = materialize(_settle_blocks(nodes, links.where(is_inner), blocks, precision), "ranks")
+    for passes in itertools.count():
+        ranks = materialize(_settle_blocks(nodes, links.where(is_inner), blocks), "ranks")
         even_share = F.avg(F.col("rank") * F.col("spread"))
         total, change, teleport = ranks.agg(F.sum("rank"), F.sum("change"), even_share).first()
-        if blocks == 1 or change <= precision * total:
+        if blocks == 1 or min(change / total, damping**passes) <= tolerance * (1 - damping):
             return ranks.select("node", (F.col("rank") / total).alias("score"))
         crossing = links.where(~is_inner).join(ranks.select(F.col("node").alias("source"), "rank"), "source")
         flows = crossing.groupBy("node").agg(F.sum(F.col("share") * F.col("rank")).alias("inflow"))
@@ -51,15 +51,18 @@ def _links(edges: DataFrame, damping: float) -> DataFrame:
     return edges.join(outflow, "source").select("source", F.col("target").alias("node"), share.alias("share"))
 
 
-def _settle_blocks(nodes: DataFrame, inner_links: DataFrame, blocks: int, precision: float) -> DataFrame:
-    """The nodes with the ``rank`` that follows from their fixed ``inflow``, and its ``change`` since the last pass."""
+def _settle_blocks(nodes: DataFrame, inner_links: DataFrame, blocks: int) -> DataFrame:
+    """The nodes with the ``rank`` that follows from their fixed ``inflow``, and its ``change`` since the last pass.
+
+    A block is settled to the last digit: any rank left out would show as a change in every pass.
+    """
 
     # Nested so that it travels to the executors by value; they need not have this package installed.
     def settle(block: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
         source, target = (pd.Index(block["node"]).get_indexer(links[end]) for end in ("source", "node"))
         inflow, share = block["inflow"].to_numpy(), links["share"].to_numpy(float)
         before, rank = 0.0, inflow
-        while rank.sum() - before > precision * rank.sum():
+        while rank.sum() > before:
             before, rank = rank.sum(), inflow + np.bincount(target, share * rank[source], len(block))
         return block[["node", "spread"]].assign(rank=rank, change=np.abs(rank - block["rank"]))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from punctuality.functions.events import has, is_kind
 from punctuality.functions.geography import great_circle_miles
-from punctuality.functions.times import DAY, floor_time, seconds_after, shift_time
+from punctuality.functions.times import DAY, floor_time, seconds_after
 from punctuality.operators.alerts import ALERT_STEP
 from punctuality.operators.decoding import decode_csv_events
 from punctuality.operators.endpoints import look_up
@@ -38,9 +38,8 @@ def late_events(events: DataFrame, alert_wait: int, stats_wait: int) -> DataFram
 
     ``day_closed`` says whether their day had ended at least ``stats_wait`` seconds before the front.
     """
-    audited = _with_front(events).select(
-        "event_id", EVENT_TIME, "front_time", "lag_seconds", _was_closed(DAY, stats_wait).alias("day_closed")
-    )
+    day_closed = (_front_past_end_of(DAY) >= stats_wait).alias("day_closed")
+    audited = _with_front(events).select("event_id", EVENT_TIME, "front_time", "lag_seconds", day_closed)
     return audited.where(F.col("lag_seconds") > alert_wait)
 
 
@@ -50,16 +49,14 @@ def wait_sweep(events: DataFrame, waits: Sequence[int]) -> DataFrame:
     ``lost_arrivals`` came after the first of their two alert windows had closed, ``lost_day_events`` after their day
     had. These are the worst case, in which every event is a batch of its own.
     """
-    outcomes = (
-        F.struct(
-            F.lit(wait).alias("wait_seconds"),
-            F.count_if(F.col("lag_seconds") > wait).alias("late_events"),
-            F.count_if(is_kind(ARRIVAL) & _was_closed(ALERT_STEP, wait)).alias("lost_arrivals"),
-            F.count_if(_was_closed(DAY, wait)).alias("lost_day_events"),
-        )
-        for wait in sorted(set(waits))
+    wait, each_wait = F.col("wait_seconds"), F.explode(F.lit(sorted(set(waits)))).alias("wait_seconds")
+    behind = _with_front(events, "info_type").where(F.col("lag_seconds") > min(waits))
+    losses = behind.select("*", each_wait).groupBy(wait).agg(
+        F.count_if(F.col("lag_seconds") > wait).alias("late_events"),
+        F.count_if(is_kind(ARRIVAL) & (_front_past_end_of(ALERT_STEP) >= wait)).alias("lost_arrivals"),
+        F.count_if(_front_past_end_of(DAY) >= wait).alias("lost_day_events"),
     )
-    return _with_front(events, "info_type").agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    return events.sparkSession.range(1).select(each_wait).join(losses, "wait_seconds", "left").fillna(0)
 
 
 def audit_airport_codes(events: DataFrame, airports: DataFrame) -> DataFrame:
@@ -108,6 +105,6 @@ def _with_front(events: DataFrame, *columns: str) -> DataFrame:
     return rows.withColumn("lag_seconds", seconds_after("front_time", EVENT_TIME))
 
 
-def _was_closed(period: int, wait: int) -> Column:
-    """Whether the event's period of this length had ended at least ``wait`` seconds before the front."""
-    return shift_time(floor_time(EVENT_TIME, period), period + wait) <= F.col("front_time")
+def _front_past_end_of(period: int) -> Column:
+    """The seconds by which the front had passed the end of the event's period of this length."""
+    return seconds_after("front_time", floor_time(EVENT_TIME, period)) - period

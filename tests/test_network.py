@@ -4,6 +4,7 @@ import itertools
 import random
 from collections import Counter, defaultdict
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 
@@ -11,6 +12,8 @@ from punctuality.operators.components import connected_components
 from punctuality.operators.network import earliest_arrivals
 from punctuality.operators.pagerank import pagerank
 from punctuality.plans import network
+from punctuality.session import SLICE_ROWS_SETTING, overridden
+from punctuality.workspace import materialize
 from tests.support import brute_force
 from tests.support.inputs import arrival, at, events_frame, frame_of_rows
 from tests.support.results import in_order, rows_of
@@ -27,14 +30,19 @@ def test_airport_ranks_solve_the_pagerank_equations(spark, request, tables):
     assert dict(rows_of(network.airport_pagerank(spark, archive))) == pytest.approx(expected, abs=1e-9)
 
 
-@pytest.mark.usefixtures("tiny_slices")
-def test_pagerank_over_several_blocks_with_a_hub_and_dead_ends(spark):
+@pytest.mark.parametrize("slice_rows", ["32", "100"], ids=["four_blocks", "two_blocks"])
+def test_pagerank_over_several_blocks_settles_in_few_passes(spark, monkeypatch, slice_rows):
+    stored = Mock(wraps=materialize)
+    monkeypatch.setattr("punctuality.operators.pagerank.materialize", stored)
     chance = random.Random(5)
     nodes = [f"n{number}" for number in range(24)]
     edges = Counter((chance.choice(nodes[:20]), chance.choice([*nodes, *["hub"] * 8])) for _ in range(150))
     edges["never reached", "hub"] = 1
-    scores = pagerank(frame_of_rows(spark, EDGES, ((*edge, weight) for edge, weight in edges.items())), tolerance=1e-5)
-    assert dict(rows_of(scores)) == pytest.approx(brute_force.pagerank(edges), abs=1e-5)
+    weighted = frame_of_rows(spark, EDGES, ((*edge, weight) for edge, weight in edges.items()))
+    with overridden(spark, {SLICE_ROWS_SETTING: slice_rows}):
+        scores = pagerank(weighted, tolerance=1e-7)
+    assert dict(rows_of(scores)) == pytest.approx(brute_force.pagerank(edges), abs=1e-7)
+    assert 3 < stored.call_count < 30
 
 
 @pytest.mark.parametrize("settings", [{"damping": 1}, {"damping": -0.1}, {"tolerance": 0}])
