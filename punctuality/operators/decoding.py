@@ -93,7 +93,8 @@ def _json_field(key: str, kind: str) -> Column:
         return value
     is_doubtful = value.isin("true", "false") | value.startswith("{") | value.startswith("[")
     sent_as = F.schema_of_variant(F.variant_get(F.try_parse_json(_payload_text()), f"$.{key}", "variant"))
-    return F.when(is_doubtful & (sent_as != "STRING"), None).otherwise(value)
+    # As one joint condition, Spark would share the second parse among the fields and run it for every row.
+    return F.when(is_doubtful, F.when(sent_as != "STRING", None).otherwise(value)).otherwise(value)
 
 
 def _payload_text() -> Column:
