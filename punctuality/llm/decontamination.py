@@ -26,9 +26,7 @@ from punctuality.llm.words import LETTERS_AND_DIGITS, Words
 _CLOSING_WORDS = 5
 _SEARCH_BYTES = 1 << 20
 _COSINES_AT_ONCE = 1 << 19
-_MEASURES = pa.schema(
-    {"start": pa.int64(), "cosine": pa.float64(), "overlap": pa.float64(), "answered": pa.bool_()}
-)
+_MEASURES = pa.schema({"start": pa.int64(), "cosine": pa.float64(), "overlap": pa.float64(), "answered": pa.bool_()})
 
 
 @dataclass(frozen=True)
@@ -41,7 +39,7 @@ class LeakRule:
     """
 
     rank: int = 128
-    cosine: float = 0.5
+    cosine: float = 0.6
     overlap: float = 0.7
     answered_overlap: float = 0.5
     least_words: int = 8
@@ -76,7 +74,7 @@ def find_leaks(
             found.append(store(corpus.mapInArrow(functools.partial(_search, space, queries, rule), schema), "leaks"))
 
     leak = F.struct("item_id", *_MEASURES.names)
-    best = F.max_by(leak, F.struct("overlap", "answered", -F.col("start"), "cosine"))
+    best = F.max_by(leak, F.struct("overlap", "answered", "cosine", -F.col("start")))
     per_item = functools.reduce(DataFrame.union, found).groupBy(*KEY, "item_id").agg(best.alias("leak"))
     marked = attach(documents, per_item.groupBy(KEY).agg(F.sort_array(F.collect_list("leak")).alias("leaks")))
     return marked.withColumn("leaks", F.coalesce("leaks", F.array()))
