@@ -58,9 +58,9 @@ def likeness(first: Column | str, second: Column | str) -> Column:
 def link_edited_copies(documents: DataFrame, max_edits: int = 8, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Link the documents whose fingerprints share a band and whose texts are at most ``max_edits`` edits apart.
 
-    Adds the ``fingerprint``, ``n_links`` (the other rows that a row is linked to) and ``class_id`` (the smallest id
-    that a chain of links leads to). Equal texts are always linked and no link is false; the chance to find a link falls
-    as the square of its edits nears the length of its texts.
+    Adds the ``fingerprint``, ``n_links`` (the other rows that a row is linked to), ``class_id`` (the smallest id that
+    a chain of links reaches) and whether the row ``leads`` its class. Equal texts are always linked and no link is
+    false; the chance to find a link falls as the square of its edits nears the length of its texts.
 
     Null and empty texts are equal, and repeated rows are linked to each other. Missing ids, shared ids and other
     columns follow the rules of ``punctuality.llm.documents``.
@@ -76,7 +76,7 @@ def edit_classes(
 ) -> DataFrame:
     """Band and verify a stored table with the ``text_identity`` and the ``fingerprint`` of each row of ``documents``.
 
-    Returns ``class_id`` and ``n_links`` per document key.
+    Returns ``class_id``, ``leads`` and ``n_links`` per document key.
     """
     matcher = Matcher(DIGITS // _DIGITS_PER_BAND, _any_pair, partial(_verify, max_edits))
     return link_texts(documents, fingerprints.withColumn("sketch", F.unhex("fingerprint")), matcher, block_bytes)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punctuality.llm.arrays import as_binaries, bounds_of, mix, owners, ranges, run_starts
-from punctuality.llm.documents import attach, document_id, in_chunks, text_of
+from punctuality.llm.documents import attach, in_chunks, key_columns, text_of
 from punctuality.llm.linking import BLOCK_BYTES, Matcher, link_texts, text_identity
 from punctuality.llm.storage import store
 from punctuality.llm.words import Words, span_hashes
@@ -36,10 +36,10 @@ def jaccard_join(
 ) -> DataFrame:
     """Link the documents whose sets of ``shingle`` consecutive words have a similarity of ``threshold`` or more.
 
-    Adds ``n_links``, the number of other rows that a row is linked to, and ``class_id``, the smallest id that a chain
-    of links leads to. No link is false. Banding and pruning each miss a link that lies right at the threshold with a
-    probability of about ``tolerance``, and stronger links far less often. ``block_bytes`` bounds the texts that are
-    compared in one piece and does not change the result.
+    Adds ``n_links``, the number of other rows that a row is linked to, ``class_id``, the smallest id that a chain of
+    links reaches, and whether the row is that document and so ``leads`` its class. No link is false. Banding and
+    pruning each miss a link right at the threshold with a probability of about ``tolerance``, and stronger ones far
+    less often. ``block_bytes`` bounds the texts that are compared in one piece and does not change the result.
 
     Words are lower-cased and separated by ASCII white space. A text with fewer words than a shingle is one shingle, so
     null, empty and blank texts form one class. Repeated rows are linked to each other. Missing ids, shared ids and
@@ -59,12 +59,11 @@ def jaccard_join(
 
 
 def drop_near_duplicates(documents: DataFrame, shingle: int = 5, threshold: float = 0.8) -> DataFrame:
-    """One row of each class of ``jaccard_join``, unchanged: that of the smallest id, and then of the smallest text."""
+    """One row of each class of ``jaccard_join``, unchanged: that of the document which leads it."""
     joined = jaccard_join(documents.select("doc_id", "text", F.struct("*").alias("row")), shingle, threshold)
-    leaders = joined.where(document_id() == F.col("class_id"))
-    alone = leaders.where(F.col("n_links") == 0).select("row")
-    chosen = leaders.where(F.col("n_links") > 0).groupBy("class_id").agg(F.min_by("row", text_of()).alias("row"))
-    return alone.union(chosen.select("row")).select("row.*")
+    alone = joined.where(F.col("n_links") == 0).select("row")
+    leaders = joined.where(F.col("leads") & (F.col("n_links") > 0)).groupBy(*key_columns())
+    return alone.union(leaders.agg(F.min_by("row", F.to_json("row")).alias("row")).select("row")).select("row.*")
 
 
 def least_matches(compared: int, threshold: float, tolerance: float) -> int:

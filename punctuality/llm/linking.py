@@ -51,7 +51,7 @@ def text_identity() -> list[Column]:
 
 
 def link_texts(documents: DataFrame, sketches: DataFrame, matcher: Matcher, block_bytes: int) -> DataFrame:
-    """Per document key, ``class_id`` (the smallest id that links lead to) and ``n_links`` (its linked other rows).
+    """Per document key: ``class_id``, the smallest id that links lead to, whether it ``leads`` its class, ``n_links``.
 
     ``sketches`` is a stored table with the ``text_identity`` and the binary ``sketch`` of each row of ``documents``.
     """
@@ -66,7 +66,9 @@ def link_texts(documents: DataFrame, sketches: DataFrame, matcher: Matcher, bloc
     members = F.collect_list(F.struct("node", "block", "sketch", "copies", "text"))
     tiles = shortlist.join(texts, "node").repartition(*_TILE).groupBy(_TILE).agg(members.alias("members"))
     links = store(tiles.mapInArrow(partial(_verify_tiles, matcher), "node long, root long, links long"), "links")
-    return sketches.select(*KEY, "digest").distinct().join(_classes(nodes, links), "digest").drop("digest")
+    rows = sketches.select(*KEY, "digest").distinct().join(_classes(nodes, links), "digest")
+    leads = F.struct(*KEY) == F.col("leader")
+    return rows.select(*KEY, F.col("leader.id").alias("class_id"), leads.alias("leads"), "n_links")
 
 
 def _place(nodes: DataFrame, bands: int, block_bytes: int) -> DataFrame:
@@ -110,14 +112,14 @@ def _shortlist(placed: DataFrame, matcher: Matcher) -> DataFrame:
 
 
 def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """``class_id`` and ``n_links`` for each ``digest``."""
+    """For each ``digest``, the key of its class's ``leader`` and its number of linked other rows."""
     components = connected_components(links.where(F.col("node") != F.col("root")).select("node", "root").toDF("a", "b"))
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
-    linked = store(components.join(degrees, "node").join(nodes.select("node", "id"), "node"), "linked")
-    named = linked.join(linked.groupBy("component").agg(F.min("id").alias("class_id")), "component")
-    return nodes.join(named.drop("id"), "node", "left").select(
+    linked = store(components.join(degrees, "node").join(nodes.select("node", *KEY), "node"), "linked")
+    named = linked.join(linked.groupBy("component").agg(F.min(F.struct(*KEY)).alias("leader")), "component")
+    return nodes.join(named.drop(*KEY), "node", "left").select(
         "digest",
-        F.coalesce("class_id", "id").alias("class_id"),
+        F.coalesce("leader", F.struct(*KEY)).alias("leader"),
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
     )
 

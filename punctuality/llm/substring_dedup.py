@@ -14,17 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from punctuality.llm.arrays import (
-    as_binaries,
-    as_structs,
-    bounds_of,
-    from_binaries,
-    mix,
-    owners,
-    ranges,
-    run_bounds,
-    run_starts,
-)
+from punctuality.llm.arrays import as_binaries, as_structs, bounds_of, from_binaries, mix, owners, ranges, run_bounds
 from punctuality.llm.documents import (
     KEY,
     KEY_SCHEMA,
@@ -124,13 +114,16 @@ def _find_repeats(shard: pa.Table) -> pa.Table:
 
 
 def _repeated(hashes: np.ndarray, documents: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Whether an earlier one of these windows has the same hash."""
+    """Whether an earlier one of these windows has the same hash. The same window of a repeated row is not earlier."""
     order = np.argsort(hashes)
     counts = np.diff(run_bounds(hashes[order]))
     rivals = order[np.repeat(counts > 1, counts)]
-    rivals = rivals[np.lexsort((starts[rivals], documents["tag"][rivals], documents["id"][rivals], hashes[rivals]))]
+    places = (starts, documents["tag"], documents["id"])
+    rivals = rivals[np.lexsort([column[rivals] for column in (*places, hashes)])]
+    groups = run_bounds(hashes[rivals])
+    firsts = np.repeat(rivals[groups[:-1]], np.diff(groups))
     repeated = np.zeros(len(hashes), bool)
-    repeated[rivals] = ~run_starts(hashes[rivals])
+    repeated[rivals] = np.any([column[rivals] != column[firsts] for column in places], axis=0)
     return repeated
 
 
