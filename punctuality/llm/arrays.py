@@ -1,8 +1,13 @@
 """NumPy helpers for ragged data: one flat array, cut into segments by ``bounds``, which start at 0."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 
+_STRIP = 1 << 14
+_BYTE_MASKS = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
+
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """The bounds of segments with these sizes."""
@@ -31,7 +36,7 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 
 def run_bounds(values: np.ndarray) -> np.ndarray:
     """The bounds of the runs of equal values."""
-    return np.append(np.flatnonzero(run_starts(values)), len(values))
+    return np.flatnonzero(np.append(run_starts(values), True))
 
 
 def in_step(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -46,6 +51,14 @@ def in_step(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return firsts[ranges(0, still_running)] + owners(steps), steps
 
 
+def in_strips(function: Callable[..., np.ndarray], *arrays: np.ndarray) -> np.ndarray:
+    """Apply a function to short slices and join the results, so that its temporaries stay in the processor's cache."""
+    if len(arrays[0]) <= _STRIP:
+        return function(*arrays)
+    strips = (slice(start, start + _STRIP) for start in range(0, len(arrays[0]), _STRIP))
+    return np.concatenate([function(*(array[strip] for array in arrays)) for strip in strips])
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one, with the finaliser of SplitMix64."""
     mixed = values.astype(np.uint64)
@@ -57,17 +70,35 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def read_integers(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The little-endian integers of 0 to 8 bytes that begin at ``starts``."""
-    masks = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
-    return overlapping_integers(np.append(data, np.zeros(8, np.uint8)))[starts] & masks.take(sizes)
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted 64-bit hashes, and where each stood.
+
+    Sorting them with their places in the low bits is several times faster than ``argsort``, and leaves only those out
+    of order that differ in nothing but these bits.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    marked = hashes & ~low_bits
+    marked |= np.arange(len(hashes), dtype=np.uint64)
+    marked.sort()
+    marked &= low_bits
+    places = marked.view(np.int64)
+    ordered = hashes.take(places)
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        return ordered.take(mended), places.take(mended)
+    return ordered, places
 
 
 def overlapping_integers(data: np.ndarray) -> np.ndarray:
-    """A view of the eight bytes from each offset on as one integer."""
+    """A view of the eight bytes from each offset on as one little-endian integer."""
     return np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
 
 
+def low_bytes(integers: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Only the first so many bytes of each integer; all eight for a larger size."""
+    return integers & _BYTE_MASKS.take(sizes, mode="clip")
+
+
 def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """One Arrow list per segment."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)

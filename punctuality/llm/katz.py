@@ -19,11 +19,21 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from punctuality.llm.arrays import as_binaries, as_lists, as_structs, bounds_of, from_binaries
-from punctuality.llm.documents import KEY, KEY_SCHEMA, attach, chunks, keyed, shard_count, text_of
+from punctuality.llm.arrays import (
+    as_binaries,
+    as_lists,
+    as_structs,
+    bounds_of,
+    from_binaries,
+    in_strips,
+    run_bounds,
+    sort_hashes,
+)
+from punctuality.llm.documents import KEY, KEY_SCHEMA, attach, chunks, key_columns, shard_count, text_of
 from punctuality.llm.ngram_tables import (
     COUNT_PARCEL,
     Entries,
@@ -84,29 +94,7 @@ def train_katz(documents: DataFrame, order: int = 3, keep_singletons: bool = Fal
     several times as large. A context none of whose n-grams is discounted gets one spare count for the unseen ones.
     A null text is empty, and so adds one end token; repeated rows count each time.
     """
-    if order < 1:
-        raise ValueError("the order is at least 1")
-    texts = documents.select(text_of().alias("text"))
-    shards = shard_count(texts)
-
-    def count(length: int, rows: DataFrame, deal_rows: partial) -> DataFrame:
-        least_count = 1 if keep_singletons or length < 3 else 2
-        return count_grams(rows.mapInArrow(deal_rows, COUNT_PARCEL), length, shards, least_count)
-
-    hashed_words = count(1, texts, partial(_deal_grams, np.zeros(0, np.int64), 1, shards))
-    word_spectrum = spectrum(hashed_words)
-    numbered = _commonest(hashed_words, word_spectrum)
-    counts = [count(1, hashed_words, partial(_deal_numbered, numbered, shards))]
-    counts += [count(length, texts, partial(_deal_grams, numbered, length, shards)) for length in range(2, order + 1)]
-
-    discounts = {length: good_turing_discounts(spectrum(counts[length - 1])) for length in range(2, order + 1)}
-    estimates = Estimates(sum(c * words for c, words in word_spectrum.items()), sum(word_spectrum.values()), discounts)
-    counts = [table.drop("spectrum") for table in counts]
-    tables = [table.withColumns({"spares": F.lit(b""), "backoffs": F.lit(b"")}) for table in counts]
-    for length in range(1, order):
-        weights = _backoff_weights(counts, tables, length, shards, estimates)
-        tables[length - 1] = counts[length - 1].join(weights.hint("merge"), "shard")
-    return KatzModel(tables, shards, numbered, estimates)
+    return _train(documents.select(F.lit(0).alias("doc_id"), "text"), F.lit(True), order, keep_singletons)[0]
 
 
 def score_texts(documents: DataFrame, model: KatzModel) -> DataFrame:
@@ -115,15 +103,15 @@ def score_texts(documents: DataFrame, model: KatzModel) -> DataFrame:
     Null and empty texts are one end token. A model that saw nothing gives every text the score 0. Repeated rows get
     the same scores. Missing ids, shared ids and other columns follow the rules of ``punctuality.llm.documents``.
     """
-    schema = "texts array<struct<id: long, tag: int, tokens: long>>, codes binary"
-    encoded = keyed(documents).mapInArrow(partial(_encode_blocks, model.numbered), schema)
-    numbered = encoded.select(F.monotonically_increasing_id().alias("block"), "*")
-    blocks = store_bucketed(numbered, "token-blocks", "block", shard_count(documents))
+    return _score(documents, _encode(documents, F.lit(False), model.numbered, shard_count(documents)), model)
 
-    questions = [Question(table, partial(_block_grams, order)) for order, table in enumerate(model.tables, 1)][::-1]
-    schema = f"{KEY_SCHEMA}, n_tokens long, n_known long, unigram_score double, score double"
-    scores = consult(blocks, questions, model.shards, partial(_score_block, model.estimates), schema)
-    return attach(documents, store(scores.dropDuplicates(KEY), "scores"))
+
+def train_and_score(
+    documents: DataFrame, learn: Column, order: int = 3, keep_singletons: bool = False
+) -> tuple[KatzModel, DataFrame]:
+    """``train_katz`` on the documents for which ``learn`` is true and ``score_texts`` on all, encoding them once."""
+    model, blocks = _train(documents, learn.eqNullSafe(True), order, keep_singletons)
+    return model, _score(documents, blocks, model)
 
 
 def good_turing_discounts(grams_with_count: dict[int, int]) -> np.ndarray:
@@ -141,6 +129,33 @@ def good_turing_discounts(grams_with_count: dict[int, int]) -> np.ndarray:
     return factors
 
 
+def _train(documents: DataFrame, learn: Column, order: int, keep_singletons: bool) -> tuple[KatzModel, DataFrame]:
+    """The model, and the blocks in which all documents were encoded for it."""
+    if order < 1:
+        raise ValueError("the order is at least 1")
+    shards = shard_count(documents)
+
+    def count(length: int, rows: DataFrame, deal_rows: partial) -> DataFrame:
+        least_count = 1 if keep_singletons or length < 3 else 2
+        return count_grams(rows.mapInArrow(deal_rows, COUNT_PARCEL), length, shards, least_count)
+
+    hashed_words = count(1, documents.where(learn).select(text_of().alias("text")), partial(_deal_words, shards))
+    word_spectrum = spectrum(hashed_words)
+    numbered = _commonest(hashed_words, word_spectrum)
+    blocks = _encode(documents, learn, numbered, shards)
+    counts = [count(1, hashed_words, partial(_deal_numbered, numbered, shards))]
+    counts += [count(length, blocks, partial(_deal_grams, length, shards)) for length in range(2, order + 1)]
+
+    discounts = {length: good_turing_discounts(spectrum(counts[length - 1])) for length in range(2, order + 1)}
+    estimates = Estimates(sum(c * words for c, words in word_spectrum.items()), sum(word_spectrum.values()), discounts)
+    counts = [table.drop("spectrum") for table in counts]
+    tables = [table.withColumns({"spares": F.lit(b""), "backoffs": F.lit(b"")}) for table in counts]
+    for length in range(1, order):
+        weights = _backoff_weights(counts, tables, length, shards, estimates)
+        tables[length - 1] = counts[length - 1].join(weights.hint("merge"), "shard")
+    return KatzModel(tables, shards, numbered, estimates), blocks
+
+
 def _commonest(hashed_words: DataFrame, words_with_count: dict[int, int]) -> np.ndarray:
     """The hashes of at most ``_NUMBERED_WORDS`` words, commonest first."""
     counts = sorted(words_with_count, reverse=True)
@@ -152,119 +167,149 @@ def _commonest(hashed_words: DataFrame, words_with_count: dict[int, int]) -> np.
 
 def _pick_words(too_rare: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for shard in chunks(batches):
-        (words,), counts = read_grams(shard, 1), unpack_varints(shard["counts"])
+        words, counts = unpack_varints(shard["grams"]), unpack_varints(shard["counts"])
         yield pa.record_batch({"word": words, "count": counts}).filter((counts > too_rare) & (words != _END))
 
 
+def _hashed_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of the tokens of all texts before any word is numbered, and each text's number of tokens."""
+    words = Words.of(pc.ascii_lower(texts))
+    hashes = in_strips(lambda strip: (strip >> (64 - VARINT_BITS)).view(np.int64) | _HASHED, words.hashes())
+    return np.insert(hashes, words.bounds[1:], _END), np.diff(words.bounds) + 1
+
+
 def _number(hashes: np.ndarray, numbered: pd.Index) -> np.ndarray:
-    ranks = numbered.get_indexer(hashes)
-    return np.where(ranks < 0, hashes, ranks + 1)
+    codes = numbered.get_indexer(hashes) + 1
+    rare = np.flatnonzero(codes == 0)
+    codes[rare] = hashes[rare]
+    return codes
 
 
-def _tokens(texts: pa.Array, numbered: pd.Index) -> tuple[np.ndarray, np.ndarray]:
-    """The codes of the tokens of all texts, and each text's number of tokens."""
-    words = Words.of(pc.ascii_lower(texts))
-    hashes = (words.hashes() >> (64 - VARINT_BITS)).view(np.int64) | _HASHED
-    return np.insert(_number(hashes, numbered), words.bounds[1:], _END), np.diff(words.bounds) + 1
+def _encode(documents: DataFrame, learn: Column, numbered: np.ndarray, shards: int) -> DataFrame:
+    """The documents as a stored table of blocks, each with the ``codes`` of its ``texts``."""
 
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = pd.Index(numbered)
+        for chunk in chunks(batches):
+            hashes, tokens = _hashed_tokens(chunk["text"])
+            texts = as_structs(id=chunk["id"], tag=chunk["tag"], learn=chunk["learn"], tokens=tokens)
+            codes = pack_varints(_number(hashes, index), np.array([0, len(hashes)]))
+            yield pa.record_batch({"texts": as_lists(texts, np.array([0, len(texts)])), "codes": codes})
 
-def _grams(codes: np.ndarray, order: int) -> list[np.ndarray]:
-    """The n-gram that ends at each token. The last text's end token comes round to stand before the first text."""
-    return [np.roll(codes, back) for back in reversed(range(order))]
+    schema = "texts array<struct<id: long, tag: int, learn: boolean, tokens: long>>, codes binary"
+    blocks = documents.select(*key_columns(), learn.alias("learn"), text_of().alias("text")).mapInArrow(encode, schema)
+    return store_bucketed(blocks.select(F.monotonically_increasing_id().alias("block"), "*"), "tokens", "block", shards)
 
 
-def _deal_grams(
-    numbered: np.ndarray, order: int, shards: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Parcels of counts. An n-gram with an end token inside it spans two texts, and is none."""
-    index = pd.Index(numbered)
+def _block_grams(order: int, block: pa.Table) -> np.ndarray:
+    """The n-gram that ends at each token."""
+    return sliding_window_view(np.pad(unpack_varints(block["codes"]), (order - 1, 0), constant_values=_END), order)
+
+
+def _deal_words(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
-        grams = _grams(_tokens(chunk["text"], index)[0], order)
-        for place in range(1, order - 1):
-            within = grams[place] != _END
-            grams = [codes[within] for codes in grams]
-        yield deal(grams, shards, counts=np.ones(len(grams[0]), np.int8))
+        words, counts = np.unique(_hashed_tokens(chunk["text"])[0], return_counts=True)
+        yield deal(words[:, None], shards, counts=counts)
 
 
 def _deal_numbered(numbered: np.ndarray, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     index = pd.Index(numbered)
     for shard in chunks(batches):
-        yield deal([_number(read_grams(shard, 1)[0], index)], shards, counts=unpack_varints(shard["counts"]))
+        words = _number(unpack_varints(shard["grams"]), index)
+        yield deal(words[:, None], shards, counts=unpack_varints(shard["counts"]))
+
+
+def _deal_grams(order: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parcels of counts from the texts to learn from. With an end token inside it, an n-gram would span two texts."""
+    for block in chunks(batches, chunk_bytes=1):
+        texts, grams = block["texts"][0].values, _block_grams(order, block)
+        counted = np.repeat(texts.field("learn").to_numpy(zero_copy_only=False), texts.field("tokens"))
+        for codes in grams.T[1:-1]:
+            counted &= codes != _END
+        yield deal(grams, shards, counts=counted)
 
 
 def _backoff_weights(
     counts: list[DataFrame], tables: list[DataFrame], length: int, shards: int, estimates: Estimates
 ) -> DataFrame:
     """``spares`` and ``backoffs`` for the n-grams of this length as contexts, in the order of their table."""
-    order = length + 1
-    questions = [Question(tables[length - 1], lambda shard: read_grams(shard, order)[1:])]
+    questions = [Question(tables[length - 1], slice(1, None))]
     if length > 1:
-        questions.append(Question(tables[length - 2], lambda shard: read_grams(shard, order)[1:-1]))
-    weigh = partial(_deal_masses, estimates, order, shards)
-    masses = consult(counts[length], questions, shards, weigh, "shard int, grams binary, kept binary, lower binary")
+        questions.append(Question(tables[length - 2], slice(1, -1)))
+    weigh, schema = partial(_deal_masses, estimates, shards), "shard int, grams binary, kept binary, lower binary"
+    masses = consult(counts[length], partial(read_grams, length + 1), questions, shards, weigh, schema)
     met = counts[length - 1].groupBy("shard").cogroup(masses.groupBy("shard"))
-    weights = met.applyInArrow(lambda own, sent: _normalise(length, own, sent), "shard int, spares binary, backoffs binary")
+    schema = "shard int, spares binary, backoffs binary"
+    weights = met.applyInArrow(lambda contexts, sent: _normalise(length, contexts, sent), schema)
     return store_bucketed(weights, f"backoffs-{length}", "shard", shards)
 
 
-def _deal_masses(
-    estimates: Estimates, order: int, shards: int, shard: pa.Table, suffixes: Entries, middles: Entries | None = None
-) -> pa.Table:
+def _deal_masses(estimates: Estimates, shards: int, shard: pa.Table, grams: np.ndarray, *lower: Entries) -> pa.Table:
     """Per context, the discounted counts of its n-grams, and the probability of the same words one order lower."""
+    order, (suffixes, *middles) = grams.shape[1], lower
+    totals = [(middle.counts + middle.spares).take(middle.places) for middle in middles]
+    probabilities = estimates.direct(order - 1, suffixes.counts.take(suffixes.places), *totals)
     kept = estimates.discounted(order, unpack_varints(shard["counts"]))
-    lower = estimates.direct(order - 1, suffixes.counts, middles and middles.counts + middles.spares)
-    return pa.table(deal(read_grams(shard, order)[:-1], shards, kept=kept, lower=lower))
+    return pa.table(deal(grams[:, :-1], shards, kept=kept, lower=probabilities))
 
 
 def _normalise(length: int, contexts: pa.Table, masses: pa.Table) -> pa.Table:
     totals = unpack_varints(contexts["counts"])
-    places = np.searchsorted(keys_of(read_grams(contexts, length)), keys_of(read_grams(masses, length)))
-    kept, lower = (np.bincount(places, from_binaries(masses[name], float)[0], len(totals)) for name in ("kept", "lower"))
-    spares = kept >= totals
-    backoffs = np.log10((1 - kept / (totals + spares)) / (1 - lower)).astype(np.float32)
+    keys, order = sort_hashes(keys_of(read_grams(length, masses)))
+    firsts = run_bounds(keys)[:-1]
+    kept, lower = (np.add.reduceat(from_binaries(masses[name], float)[0][order], firsts) for name in ("kept", "lower"))
+    places = np.searchsorted(keys_of(read_grams(length, contexts)), keys[firsts])
+
+    spares, backoffs = np.zeros(len(totals), np.uint8), np.zeros(len(totals), np.float32)
+    spares[places] = kept >= totals[places]
+    backoffs[places] = np.log10((1 - kept / (totals[places] + spares[places])) / (1 - lower))
     whole = np.array([0, len(totals)])
     return pa.table(
-        {"shard": contexts["shard"], "spares": pack_varints(spares, whole), "backoffs": as_binaries(backoffs, whole)}
+        {"shard": contexts["shard"], "spares": as_binaries(spares, whole), "backoffs": as_binaries(backoffs, whole)}
     )
 
 
-def _encode_blocks(numbered: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    index = pd.Index(numbered)
-    for chunk in chunks(batches):
-        codes, tokens = _tokens(chunk["text"], index)
-        texts = as_lists(as_structs(id=chunk["id"], tag=chunk["tag"], tokens=tokens), np.array([0, len(chunk)]))
-        yield pa.record_batch({"texts": texts, "codes": pack_varints(codes, np.array([0, len(codes)]))})
-
-
-def _block_grams(order: int, block: pa.Table) -> list[np.ndarray]:
-    return _grams(unpack_varints(block["codes"]), order)
+def _score(documents: DataFrame, blocks: DataFrame, model: KatzModel) -> DataFrame:
+    order = len(model.tables)
+    questions = [Question(table, slice(skipped, None)) for skipped, table in enumerate(reversed(model.tables))]
+    schema = f"{KEY_SCHEMA}, n_tokens long, n_known long, unigram_score double, score double"
+    add_up = partial(_score_block, model.estimates)
+    scores = consult(blocks, partial(_block_grams, order), questions, model.shards, add_up, schema)
+    return attach(documents, store(scores.dropDuplicates(KEY), "scores"))
 
 
 def _log_probabilities(estimates: Estimates, entries: Sequence[Entries]) -> np.ndarray:
     """log10 P of each token, from the entries of the n-grams that end at it, longest first.
 
-    A token's context is the n-gram one shorter that ends at the token before it.
+    A token's context is the n-gram one shorter that ends at the token before it. For the first token that is the
+    block's last, which is an end token too.
     """
     grams, *shorter = entries
     if not shorter:
-        return np.log10(estimates.direct(1, grams.counts))
-    contexts = shorter[0]
-    scores = np.roll(contexts.backoffs, 1) + _log_probabilities(estimates, shorter)
-    seen = np.flatnonzero(grams.counts)
-    totals = contexts.counts[seen - 1] + contexts.spares[seen - 1]
-    scores[seen] = np.log10(estimates.direct(len(entries), grams.counts[seen], totals))
-    return scores
+        return np.log10(estimates.direct(1, grams.counts)).take(grams.places)
+    contexts, before = shorter[0], np.roll(shorter[0].places, 1)
+    totals = contexts.counts + contexts.spares
+
+    def back_off(places: np.ndarray, context_places: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        scores += contexts.backoffs.take(context_places)
+        counts = grams.counts.take(places)
+        seen = np.flatnonzero(counts > 0)
+        direct = estimates.direct(len(entries), counts.take(seen), totals.take(context_places.take(seen)))
+        scores[seen] = np.log10(direct)
+        return scores
+
+    return in_strips(back_off, grams.places, before, _log_probabilities(estimates, shorter))
 
 
-def _score_block(estimates: Estimates, block: pa.Table, *entries: Entries) -> pa.Table:
-    texts = block["texts"][0].values
+def _score_block(estimates: Estimates, block: pa.Table, grams: np.ndarray, *entries: Entries) -> pa.Table:
+    texts, words = block["texts"][0].values, entries[-1]
     firsts = bounds_of(texts.field("tokens").to_numpy())[:-1]
     return pa.table(
         {
             **{name: texts.field(name) for name in KEY},
             "n_tokens": texts.field("tokens"),
-            "n_known": np.add.reduceat(entries[-1].counts > 0, firsts, dtype=np.int64),
-            "unigram_score": np.add.reduceat(_log_probabilities(estimates, entries[-1:]), firsts),
+            "n_known": np.add.reduceat((words.counts > 0).take(words.places), firsts, dtype=np.int64),
+            "unigram_score": np.add.reduceat(_log_probabilities(estimates, [words]), firsts),
             "score": np.add.reduceat(_log_probabilities(estimates, entries), firsts),
         }
     )

@@ -15,82 +15,79 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from punctuality.llm.arrays import as_binaries, as_lists, as_structs, from_binaries, mix, run_bounds, run_starts
-from punctuality.llm.parcels import pack_varints, shard_of, unpack_varints
-from punctuality.llm.storage import store, store_bucketed
+from punctuality.llm.arrays import (
+    as_binaries,
+    as_lists,
+    as_structs,
+    bounds_of,
+    from_binaries,
+    in_strips,
+    mix,
+    run_bounds,
+    run_starts,
+    sort_hashes,
+)
+from punctuality.llm.parcels import pack_varints, shard_bounds, unpack_varints
+from punctuality.llm.storage import bucket_count, store, store_bucketed
 
 COUNT_PARCEL = "shard int, grams binary, counts binary"
 
 _ENTRIES = "counts binary, spares binary, backoffs binary"
 
 
-class Distinct(NamedTuple):
-    """Of some n-grams: their different keys in order, one row that has each key, and for each row its key's place."""
-
-    keys: np.ndarray
-    rows: np.ndarray
-    places: np.ndarray
-
-
 class Entries(NamedTuple):
-    """What a table says of some n-grams; all zero for those that it lacks.
+    """What a table says of the different n-grams of a block, all zero for those that it lacks.
 
-    As the context of a longer n-gram, each has the total ``counts + spares`` and a backoff weight, in log10.
+    As the context of a longer n-gram, each has the total ``counts + spares`` and a backoff weight, in log10. The
+    block's n-gram ``i`` has the entry ``places[i]``.
     """
 
     counts: np.ndarray
     spares: np.ndarray
     backoffs: np.ndarray
+    places: np.ndarray
 
 
 class Question(NamedTuple):
-    """A table, and the function that says which n-grams a block wants from it."""
+    """A table, and which ``columns`` of a block's n-grams to look up in it."""
 
     table: DataFrame
-    grams_of: Callable[[pa.Table], Sequence[np.ndarray]]
-
-
-def keys_of(grams: Sequence[np.ndarray]) -> np.ndarray:
-    """The keys of n-grams that are given as one array of codes for each place."""
-    keys = np.ones(len(grams[0]), np.uint64)
-    for codes in grams:
-        keys = mix(keys + codes.view(np.uint64))
-    return keys
-
-
-def distinct(grams: Sequence[np.ndarray]) -> Distinct:
-    """Group equal n-grams."""
-    keys = keys_of(grams)
-    order = np.argsort(keys)
-    keys = keys[order]
-    is_first = run_starts(keys)
-    places = np.empty_like(order)
-    places[order] = np.cumsum(is_first) - 1
-    return Distinct(keys[is_first], order[is_first], places)
-
-
-def read_grams(rows: pa.Table | pa.RecordBatch, order: int) -> np.ndarray:
-    """The n-grams of parcels or of a shard, as one array for each place."""
-    return unpack_varints(rows["grams"]).reshape(-1, order).T
-
-
-def deal(grams: Sequence[np.ndarray], shards: int, **measures: np.ndarray) -> pa.RecordBatch:
-    """One parcel per shard, with its different n-grams and the sum of each measure for each."""
-    found = distinct(grams)
-    shard = shard_of(found.keys, shards)
-    bounds = run_bounds(shard)
-    columns = {"shard": shard[bounds[:-1]], "grams": _pack_grams(grams, found.rows, bounds)}
-    for name, values in measures.items():
-        sums = np.bincount(found.places, values)
-        columns[name] = as_binaries(sums, bounds) if values.dtype.kind == "f" else pack_varints(sums, bounds)
+    columns: slice
+
+
+def keys_of(grams: np.ndarray) -> np.ndarray:
+    """The key of each row of codes."""
+
+    def chain(strip: np.ndarray) -> np.ndarray:
+        return functools.reduce(lambda keys, codes: mix(keys + codes), strip.view(np.uint64).T, 1)
+
+    return in_strips(chain, grams)
+
+
+def read_grams(order: int, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """The n-grams of parcels or of a shard."""
+    return unpack_varints(rows["grams"]).reshape(-1, order)
+
+
+def deal(grams: np.ndarray, shards: int, **measures: np.ndarray) -> pa.RecordBatch:
+    """One parcel per shard, with its different n-grams and the sum of each measure, unless the first sum is zero."""
+    keys, order = sort_hashes(keys_of(grams))
+    groups = run_bounds(keys)
+    sums = {name: _sum_groups(values.take(order), groups) for name, values in measures.items()}
+    kept = np.flatnonzero(next(iter(sums.values())) != 0)
+    firsts = groups.take(kept)
+    shard, bounds = shard_bounds(keys.take(firsts), shards)
+    columns = {"shard": shard, "grams": _pack_grams(grams, order.take(firsts), bounds)}
+    for name, values in sums.items():
+        columns[name] = (as_binaries if values.dtype.kind == "f" else pack_varints)(values.take(kept), bounds)
     return pa.record_batch(columns)
 
 
 def count_grams(parcels: DataFrame, order: int, shards: int, least_count: int) -> DataFrame:
     """Add up parcels of counts, and store the n-grams that reach ``least_count`` with the ``spectrum`` of all."""
     schema = f"{COUNT_PARCEL}, spectrum array<struct<count: long, grams: long>>"
-    add = functools.partial(_add_counts, order, least_count)
-    counted = parcels.repartition(shards, "shard").groupBy("shard").applyInArrow(lambda rows: add(rows), schema)
+    by_shard = parcels.repartition(bucket_count(shards), "shard").groupBy("shard")
+    counted = by_shard.applyInArrow(lambda rows: _add_counts(order, least_count, rows), schema)
     return store_bucketed(counted, f"counts-{order}", "shard", shards)
 
 
@@ -100,90 +97,120 @@ def spectrum(counts: DataFrame) -> dict[int, int]:
 
 
 def consult(
-    blocks: DataFrame, questions: Sequence[Question], shards: int, finish: Callable[..., pa.Table], schema: str
+    blocks: DataFrame,
+    grams_of: Callable[[pa.Table], np.ndarray],
+    questions: Sequence[Question],
+    shards: int,
+    finish: Callable[..., pa.Table],
+    schema: str,
 ) -> DataFrame:
-    """For each row of a bucketed table, ``finish(row, entries, ...)`` with the ``Entries`` for each question.
+    """For each row of a bucketed table, ``finish(row, grams, entries, ...)`` with the ``Entries`` of each question.
 
     The first column numbers the rows. Questions are answered one after the other, so only one's keys are on disk.
     """
     name, kind = blocks.dtypes[0]
     answers = []
-    for number, (table, grams_of) in enumerate(questions):
-        asked = blocks.mapInArrow(functools.partial(_ask, grams_of, shards), f"asker {kind}, shard int, keys binary")
+    for number, (table, columns) in enumerate(questions):
+        ask = functools.partial(_ask, grams_of, columns, shards)
+        asked = blocks.mapInArrow(ask, f"asker {kind}, shard int, keys binary")
         met = table.groupBy("shard").cogroup(asked.groupBy("shard"))
         answered = store(met.applyInArrow(_answer, f"asker {kind}, shard int, {_ENTRIES}"), "answers")
         answers.append(answered.withColumn("question", F.lit(number)))
+    asked_columns = [question.columns for question in questions]
+
+    def conclude(block: pa.Table, replies: pa.Table) -> pa.Table:
+        grams = grams_of(block)
+        own = (replies.filter(pc.equal(replies["question"], number)) for number in range(len(asked_columns)))
+        return finish(block, grams, *(_entries(grams[:, part], reply) for part, reply in zip(asked_columns, own)))
+
+    replies = functools.reduce(DataFrame.union, answers)
+    return blocks.groupBy(name).cogroup(replies.groupBy("asker")).applyInArrow(conclude, schema)
 
-    askers = [question.grams_of for question in questions]
-    met = blocks.groupBy(name).cogroup(functools.reduce(DataFrame.union, answers).groupBy("asker"))
-    return met.applyInArrow(lambda block, replies: finish(block, *_sort_out(askers, block, replies)), schema)
 
+def _sum_groups(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(values, bounds[:-1]) if values.dtype.kind == "f" else np.diff(bounds_of(values).take(bounds))
 
-def _pack_grams(grams: Sequence[np.ndarray], rows: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return pack_varints(np.column_stack([codes[rows] for codes in grams]).ravel(), bounds * len(grams))
+
+def _pack_grams(grams: np.ndarray, rows: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    picked = in_strips(lambda strip: np.column_stack([codes[strip] for codes in grams.T]), rows)
+    return pack_varints(picked.ravel(), bounds * grams.shape[1])
 
 
 def _add_counts(order: int, least_count: int, parcels: pa.Table) -> pa.Table:
-    grams = read_grams(parcels, order)
-    found = distinct(grams)
-    counts = np.bincount(found.places, unpack_varints(parcels["counts"])).astype(np.int64)
+    grams = read_grams(order, parcels)
+    keys, rows = sort_hashes(keys_of(grams))
+    groups = run_bounds(keys)
+    counts = _sum_groups(unpack_varints(parcels["counts"]).take(rows), groups)
     kept = np.flatnonzero(counts >= least_count)
     whole = np.array([0, len(kept)])
     values, frequencies = np.unique(counts, return_counts=True)
     return pa.table(
         {
             "shard": parcels["shard"][:1],
-            "grams": _pack_grams(grams, found.rows[kept], whole),
-            "counts": pack_varints(counts[kept], whole),
+            "grams": _pack_grams(grams, rows.take(groups.take(kept)), whole),
+            "counts": pack_varints(counts.take(kept), whole),
             "spectrum": as_lists(as_structs(count=values, grams=frequencies), np.array([0, len(values)])),
         }
     )
 
 
-def _ask(grams_of: Callable, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+def _ask(grams_of: Callable, columns: slice, shards: int, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in blocks:
         for row in range(len(batch)):
-            keys = np.sort(keys_of(grams_of(batch.slice(row, 1))))
-            keys = keys[run_starts(keys)]
-            shard = shard_of(keys, shards)
-            bounds = run_bounds(shard)
-            asker = pa.repeat(batch[0][row], len(bounds) - 1)
-            yield pa.record_batch({"asker": asker, "shard": shard[bounds[:-1]], "keys": as_binaries(keys, bounds)})
+            keys = keys_of(grams_of(batch.slice(row, 1))[:, columns])
+            keys.sort()
+            keys = keys.take(run_bounds(keys)[:-1])
+            shard, bounds = shard_bounds(keys, shards)
+            asker = pa.repeat(batch[0][row], len(shard))
+            yield pa.record_batch({"asker": asker, "shard": shard, "keys": as_binaries(keys, bounds)})
 
 
 def _answer(shard: pa.Table, asked: pa.Table) -> pa.Table:
-    """The count of every key asked, and the rest of the entry for those that the shard has."""
-    counts = unpack_varints(shard["counts"])
-    known = keys_of(unpack_varints(shard["grams"]).reshape(len(counts), -1).T) if len(counts) else np.zeros(0, np.uint64)
-    spares, backoffs = unpack_varints(shard["spares"]), from_binaries(shard["backoffs"], np.float32)[0]
-    if not len(spares):
-        spares, backoffs = np.zeros_like(counts), np.zeros(len(counts), np.float32)
-
+    """The entry of every key asked. Only tables of contexts have spares and backoff weights."""
+    counts, codes = unpack_varints(shard["counts"]), unpack_varints(shard["grams"])
+    known = keys_of(codes.reshape(len(counts), -1 if len(counts) else 1))
     keys, bounds = from_binaries(asked["keys"], np.uint64)
-    places = np.searchsorted(known, keys)
-    found = np.append(counts, 0)[places] * (np.append(known, np.uint64(0))[places] == keys)
-    hits = np.flatnonzero(found)
-    places, hit_bounds = places[hits], np.searchsorted(hits, bounds)
-    return pa.table(
-        {
-            "asker": asked["asker"],
-            "shard": asked["shard"],
-            "counts": pack_varints(found, bounds),
-            "spares": pack_varints(spares[places], hit_bounds),
-            "backoffs": as_binaries(backoffs[places], hit_bounds),
-        }
-    )
-
-
-def _sort_out(askers: Sequence[Callable], block: pa.Table, replies: pa.Table) -> list[Entries]:
-    """In shard order, the replies to a question line up with the block's sorted keys."""
-    entries = []
-    for number, grams_of in enumerate(askers):
-        reply = replies.filter(pc.equal(replies["question"], number)).sort_by("shard")
-        counts = unpack_varints(reply["counts"])
-        hits = np.flatnonzero(counts)
-        spares, backoffs = np.zeros(len(counts), np.int8), np.zeros(len(counts), np.float32)
-        spares[hits], backoffs[hits] = unpack_varints(reply["spares"]), from_binaries(reply["backoffs"], np.float32)[0]
-        places = distinct(grams_of(block)).places
-        entries.append(Entries(counts[places], spares[places], backoffs[places]))
-    return entries
+    places = _find(known, keys)
+    reply = {
+        "asker": asked["asker"],
+        "shard": asked["shard"],
+        "counts": pack_varints(np.pad(counts, (0, 1)).take(places), bounds),
+    }
+    for name, dtype in (("spares", np.uint8), ("backoffs", np.float32)):
+        values, _ = from_binaries(shard[name], dtype)
+        found = np.pad(values, (0, 1)).take(places) if len(values) else values
+        reply[name] = as_binaries(found, bounds.clip(max=len(found)))
+    return pa.table(reply)
+
+
+def _find(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The place of each key among the sorted ones, or the place after them all.
+
+    Keys are evenly spread, so a table of where each run of leading bits starts leaves a step or two to walk.
+    """
+    if not len(known):
+        return np.zeros(len(keys), np.int64)
+    lowest, span = known[0], known[-1] - known[0]
+    shift = max(int(span).bit_length() - len(known).bit_length(), 0)
+    starts = bounds_of(np.bincount(((known - lowest) >> shift).view(np.int64)))
+
+    def walk(strip: np.ndarray) -> np.ndarray:
+        within = strip.clip(lowest, known[-1])
+        places = starts.take(((within - lowest) >> shift).view(np.int64))
+        behind = np.flatnonzero(known.take(places) < within)
+        while len(behind):
+            places[behind] += 1
+            behind = behind.compress(known.take(places.take(behind)) < within.take(behind))
+        return np.maximum(places, (known.take(places) != strip) * len(known))
+
+    return in_strips(walk, keys)
+
+
+def _entries(grams: np.ndarray, reply: pa.Table) -> Entries:
+    """In shard order, the replies line up with the block's sorted keys."""
+    keys, order = sort_hashes(keys_of(grams))
+    places = np.empty(len(order), np.int32)
+    places[order] = np.cumsum(run_starts(keys), dtype=np.int32) - 1
+    reply = reply.sort_by("shard")
+    spares, backoffs = from_binaries(reply["spares"])[0], from_binaries(reply["backoffs"], np.float32)[0]
+    return Entries(unpack_varints(reply["counts"]), spares, backoffs, places)

@@ -4,50 +4,80 @@ A row for every word of a corpus costs several times the corpus in shuffle bytes
 shard that is to receive them and emits one row per shard, in which each binary column holds one field of all records.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 
-from punctuality.llm.arrays import as_binaries, bounds_of, from_binaries, overlapping_integers, read_integers
+from punctuality.llm.arrays import (
+    as_binaries,
+    bounds_of,
+    from_binaries,
+    in_strips,
+    low_bytes,
+    overlapping_integers,
+    run_bounds,
+)
 
 VARINT_BITS = 56
 
 # Moving the bits of each mask up by the shift beside it spreads 56 bits over the low seven bits of eight bytes.
 _SPREAD = ((0x00FFFFFFF0000000, 4), (0x0FFFC0000FFFC000, 2), (0x3F803F803F803F80, 1))
 _LOW_SEVEN_BITS = 0x7F7F7F7F7F7F7F7F
+_CONTINUATION_BITS = np.array([int.from_bytes(b"\x80" * (size - 1)) for size in range(9)], np.uint64)
 
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     """The shard of each 64-bit hash. Sorted hashes have sorted shards."""
-    return (((hashes >> 32) * shards) >> 32).astype(np.int32)
+    return in_strips(lambda strip: (((strip >> 32) * shards) >> 32).astype(np.int32), hashes)
+
+
+def shard_bounds(sorted_hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shards that get any of these hashes, and the bounds of each one's share."""
+    shard = shard_of(sorted_hashes, shards)
+    bounds = run_bounds(shard)
+    return shard[bounds[:-1]], bounds
 
 
 def pack_varints(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     """Each segment of numbers from 0 up to ``2**VARINT_BITS`` as LEB128, where small numbers take few bytes."""
-    spread = values.astype(np.uint64)
-    sizes = np.ones(len(spread), np.uint8)
-    bits = int(spread.max(initial=0)).bit_length()
-    for used in range(7, bits, 7):
-        sizes += spread >= 1 << used
-    for mask, shift in _SPREAD:
-        if bits > 7 * shift:
-            spread += (spread & mask) * ((1 << shift) - 1)
-    spread |= np.array([int.from_bytes(b"\x80" * (size - 1)) for size in range(9)], np.uint64).take(sizes)
-    starts = bounds_of(sizes)
-    data = np.zeros(starts[-1] + 8, np.uint8)
-    # Each number is written as eight bytes; the next one overwrites those that it does not need.
-    overlapping_integers(data)[starts[:-1]] = spread
-    return as_binaries(data, starts[bounds])
+    values = values.astype(np.int64, copy=False).view(np.uint64)
+    if values.max(initial=0) < 0x80:
+        return as_binaries(values.astype(np.uint8), bounds)
+    sizes = in_strips(_sizes, values)
+    segment_sizes = np.add.reduceat(np.pad(sizes, (0, 1)), bounds, dtype=np.int64)[:-1] * (np.diff(bounds) > 0)
+    return as_binaries(in_strips(_encode, values, sizes), bounds_of(segment_sizes))
 
 
 def unpack_varints(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The numbers of all rows of a column made by ``pack_varints``."""
     data, _ = from_binaries(column)
-    bounds = np.append(0, np.flatnonzero(data < 0x80) + 1)
-    sizes = np.diff(bounds)
-    longest = sizes.max(initial=0)
-    values = read_integers(data, bounds[:-1], sizes)
-    values &= _LOW_SEVEN_BITS
+    if data.max(initial=0) < 0x80:
+        return data.astype(np.int64)
+    padded = np.pad(data, (1, 8))
+    bounds = np.flatnonzero(padded[:-8] < 0x80)
+    return in_strips(partial(_decode, overlapping_integers(padded[1:])), bounds[:-1], bounds[1:]).view(np.int64)
+
+
+def _sizes(values: np.ndarray) -> np.ndarray:
+    sizes = np.ones(len(values), np.uint8)
+    for bits in range(7, int(values.max()).bit_length(), 7):
+        sizes += (values >= 1 << bits).view(np.uint8)
+    return sizes
+
+
+def _encode(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    for mask, shift in _SPREAD:
+        values = values + (values & mask) * ((1 << shift) - 1)
+    starts = bounds_of(sizes)
+    data = np.empty(starts[-1] + 8, np.uint8)
+    # Each number is written as eight bytes; the next one overwrites those that it does not need.
+    overlapping_integers(data)[starts[:-1]] = values | _CONTINUATION_BITS.take(sizes)
+    return data[:-8]
+
+
+def _decode(integers: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    values = low_bytes(integers[starts], ends - starts) & _LOW_SEVEN_BITS
     for mask, shift in reversed(_SPREAD):
-        if longest > shift:
-            values -= ((values >> shift) & mask) * ((1 << shift) - 1)
-    return values.view(np.int64)
+        values -= ((values >> shift) & mask) * ((1 << shift) - 1)
+    return values

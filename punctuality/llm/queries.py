@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from punctuality.llm.decontamination import find_leaks
 from punctuality.llm.documents import text_of
 from punctuality.llm.jaccard_join import jaccard_join
-from punctuality.llm.katz import score_texts, train_katz
+from punctuality.llm.katz import train_and_score
 from punctuality.llm.language_id import identify_languages, learn_languages
 from punctuality.llm.license_templates import BASE_PHRASES
 from punctuality.llm.licenses import scan_licenses
@@ -154,8 +154,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     ``base_score`` is the same under the model's add-one unigrams.
     """
     documents = read_table(spark, folder).withColumn("held_out", _held_out(7))
-    model = train_katz(documents.where(~F.col("held_out")))
-    return score_texts(documents, model).select(
+    model, scored = train_and_score(documents, learn=~F.col("held_out"))
+    return scored.select(
         "doc_id",
         "held_out",
         "n_tokens",

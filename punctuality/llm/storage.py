@@ -1,5 +1,6 @@
 """Intermediate tables in the cluster's shared folder, from which work resumes when an executor is lost."""
 
+import math
 import uuid
 
 from pyspark.sql import DataFrame
@@ -7,11 +8,16 @@ from pyspark.sql import DataFrame
 from punctuality.session import overridden
 from punctuality.workspace import materialize, scratch_folder
 
-# Once a table is written, nothing needs the shuffle files behind it, so Spark is told to release them at once.
+# Once a table is written, nothing needs the shuffle files behind it, so Spark is told to release them at once. The
+# tables hold texts, hashes and packed numbers, on which a dictionary or a harder compression gains next to nothing.
 _WRITE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
 }
+# Starting a task costs as much as working off a small shard, and several shards together even out their sizes.
+_SHARDS_PER_BUCKET = 4
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
@@ -20,12 +26,17 @@ def store(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
-def store_bucketed(rows: DataFrame, label: str, key: str, buckets: int) -> DataFrame:
+def bucket_count(shards: int) -> int:
+    """The buckets of a table with about so many rows, each of which is a task's worth of memory."""
+    return math.ceil(shards / _SHARDS_PER_BUCKET)
+
+
+def store_bucketed(rows: DataFrame, label: str, key: str, shards: int) -> DataFrame:
     """Like ``store``, but later joins and groupings on ``key`` read the table in place instead of shuffling it."""
     spark = rows.sparkSession
     name = f"punctuality_{uuid.uuid4().hex}"
     with overridden(spark, _WRITE_SETTINGS):
-        rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=scratch_folder(spark, label))
+        rows.write.bucketBy(bucket_count(shards), key).saveAsTable(name, "parquet", path=scratch_folder(spark, label))
     table = spark.table(name)
     # The table is external: this forgets its name, and leaves its files to the DataFrame.
     spark.sql(f"DROP TABLE {name}")

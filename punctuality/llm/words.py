@@ -2,12 +2,22 @@
 
 import re
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from punctuality.llm.arrays import as_binaries, bounds_of, from_binaries, mix, ranges, read_integers
+from punctuality.llm.arrays import (
+    as_binaries,
+    bounds_of,
+    from_binaries,
+    in_strips,
+    low_bytes,
+    mix,
+    overlapping_integers,
+    ranges,
+)
 
 # Arbitrary odd 64-bit multipliers.
 _ROLLING_BASE = 0x9E3779B97F4A7C15
@@ -47,15 +57,8 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of all bytes of each word."""
-        sizes = self.ends - self.starts
-        hashes = self._hash_pieces(self.starts, sizes)
-        long = np.flatnonzero(sizes > 8)
-        if len(long):
-            pieces = (sizes[long] - 1) // 8
-            starts = np.repeat(self.starts[long], pieces) + 8 * ranges(1, pieces)
-            tails = self._hash_pieces(starts, np.repeat(self.ends[long], pieces) - starts)
-            hashes[long] = mix(hashes[long] + np.add.reduceat(tails, bounds_of(pieces)[:-1]))
-        return hashes
+        pieces = overlapping_integers(np.pad(self.data, (0, 8)))
+        return in_strips(partial(_hash_bytes, pieces), self.starts, self.ends)
 
     def distinct(self) -> tuple[pa.StringArray, np.ndarray]:
         """The different words, and for each word its place among them."""
@@ -63,9 +66,21 @@ class Words:
         encoded = with_gaps.take(np.arange(1, len(with_gaps), 2)).dictionary_encode()
         return encoded.dictionary.cast(pa.string()), encoded.indices.to_numpy()
 
-    def _hash_pieces(self, starts: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
-        pieces = read_integers(self.data, starts, np.minimum(bytes_left, 8))
-        return mix(pieces + bytes_left.view(np.uint64) * _PLACE_FACTOR)
+
+def _hash_bytes(pieces: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each piece of eight bytes is hashed with its distance from the word's end, and the pieces are added up."""
+
+    def hash_pieces(offsets: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+        return mix(low_bytes(pieces[offsets], bytes_left) + bytes_left.view(np.uint64) * _PLACE_FACTOR)
+
+    sizes = ends - starts
+    hashes = hash_pieces(starts, sizes)
+    long = np.flatnonzero(sizes > 8)
+    more = (sizes[long] - 1) >> 3
+    offsets = np.repeat(starts[long], more) + 8 * ranges(1, more)
+    tails = hash_pieces(offsets, np.repeat(ends[long], more) - offsets)
+    hashes[long] = mix(hashes[long] + np.add.reduceat(tails, bounds_of(more)[:-1]))
+    return hashes
 
 
 def span_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
