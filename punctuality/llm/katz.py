@@ -5,7 +5,7 @@
 
 The discounts d come from the Good-Turing estimate, and each α(h) is the weight that makes P(· | h) sum to exactly one
 (Katz, 1987). The recursion ends in add-one unigram probabilities over the vocabulary and one unknown word. Counts and
-weights stay in partitioned tables; the driver sees only counts of counts and a bounded list of frequent words.
+weights stay in partitioned tables; only counts of counts and a bounded list of frequent words are collected.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and then one end token, which is also the
 context of a text's first word.

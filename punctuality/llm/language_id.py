@@ -72,7 +72,7 @@ class LanguageProfiles:
 def learn_languages(labelled: DataFrame) -> LanguageProfiles:
     """Count the n-grams and scripts of every ``text`` that has a ``lang`` and a letter.
 
-    What reaches the driver is bounded: a fixed number of counts for each of at most ``MAX_LANGUAGES`` languages.
+    What is collected is bounded: a fixed number of counts for each of at most ``MAX_LANGUAGES`` languages.
     """
     examples = labelled.select(F.col("lang").cast("string"), text_of().alias("text")).dropna()
     if examples.select("lang").distinct().count() > MAX_LANGUAGES:

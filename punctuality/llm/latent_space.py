@@ -2,7 +2,7 @@
 
 Texts come as arrays of word hashes and are cut into tiles of ``TILE`` words. The rows of the matrix A are the TF-IDF
 vectors of all tiles over a fixed number of hashed terms, at unit length. Each task multiplies its rows into AᵀAΩ for a
-shared Gaussian Ω, Spark adds the products up, and the driver turns that sketch, whose size is fixed, into the leading
+shared Gaussian Ω, Spark adds the products up, and that sketch, whose size is fixed, is collected to give the leading
 right singular vectors (the Nyström form; Tropp, Yurtsever, Udell and Cevher, 2017).
 """
 

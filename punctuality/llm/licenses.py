@@ -32,7 +32,7 @@ _NO_GRAM = 0
 
 
 def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATES, min_score: float = 0.8) -> DataFrame:
-    """Add ``licenses``: each match with its ``start`` and ``end`` in words (from 0, exclusive), ``label`` and ``score``.
+    """Add ``licenses``: the ``start`` and ``end`` in words (from 0, exclusive), ``label`` and ``score`` of matches.
 
     Words are runs of letters and digits, with A to Z in lower case. The score is the longest common subsequence of span
     and template over the longer of the two, and must reach ``min_score``, or 1 for an exact template. Matches may

@@ -30,9 +30,7 @@ from punctuality.llm.storage import store
 # Each kind has a feature for each vote of each labeler; all other features are hashed into the places after these.
 _VOTE_FEATURES = len(KINDS) * len(LABELERS) * 2
 _HASHED_FEATURES = 1 << 11
-_SPANS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64(), "certain": pa.bool_()})
-)
+_SPAN = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64(), "certain": pa.bool_()}
 
 
 @dataclass(frozen=True)
@@ -73,14 +71,15 @@ def find_personal_data(documents: DataFrame, model: PersonalDataModel, min_score
     """Add ``personal_data`` (``kind``, ``start``, ``end``, ``score``, ``certain``) and ``redacted_text``.
 
     Spans are in code points, the end exclusive, ordered by kind as in ``KINDS`` and then by start. The ``certain`` ones
-    are the valid e-mail addresses, IPv4 addresses, card numbers and international phone numbers, which are kept whatever
-    their score; any other needs ``min_score``. Redaction puts the kind in brackets, once for spans that overlap.
+    are the valid e-mail addresses, IPv4 addresses, card numbers and international phone numbers, which are kept at any
+    score; all others need ``min_score``. Redaction puts the kind in brackets, once for spans that overlap.
 
     A null or empty text has no spans and stays as it is. Each row is judged on its text alone, repeated ones alike.
     Other columns pass through, unless a result has their name.
     """
     spans = "array<struct<kind: string, start: long, end: long, score: double, certain: boolean>>"
-    found = in_chunks(partial(_find, model.weights, min_score), f"personal_data {spans}, redacted_text string", text_of())
+    schema = f"personal_data {spans}, redacted_text string"
+    found = in_chunks(partial(_find, model.weights, min_score), schema, text_of())
     return with_fields(documents, found).withColumn("redacted_text", F.coalesce("redacted_text", "text"))
 
 
@@ -127,4 +126,5 @@ def _find(weights: np.ndarray, min_score: float, texts: pa.Array) -> pa.StructAr
         if spans[row]:
             marks = [(start, end, f"[{kind.upper()}]") for kind, start, end, _, _ in spans[row]]
             redacted[row] = replace_spans(texts[row].as_py(), marks)
-    return as_structs(personal_data=pa.array(spans, _SPANS), redacted_text=pa.array(redacted, pa.string()))
+    listed = pa.array(spans, pa.list_(pa.struct(_SPAN)))
+    return as_structs(personal_data=listed, redacted_text=pa.array(redacted, pa.string()))

@@ -27,7 +27,7 @@ class Shape(NamedTuple):
 
 
 class Candidate(NamedTuple):
-    """A span in code points, its text, whether it has its kind's standard shape, and the lower-cased words around it."""
+    """A span in code points, its text, whether it has its kind's standard shape, and the words around it."""
 
     kind: str
     start: int
@@ -63,12 +63,13 @@ KINDS = tuple(dict.fromkeys(shape.kind for shape in STANDARD_SHAPES + LOOSE_SHAP
 # Gazetteers: common given names, words that end a street or an organisation, mailboxes of no person, mail providers.
 GIVEN_NAMES = frozenset(
     "ahmed alice ana anna antonio barbara bob carlos carmen charles claire daniel david elizabeth emma fatima hans "
-    "james jane jean jennifer john jose joseph juan julia karen laura linda lucia luis maria marie mary michael mohammed "
-    "olga patricia paul peter pierre priya richard robert sarah sophie susan thomas ursula wei william".split()
+    "james jane jean jennifer john jose joseph juan julia karen laura linda lucia luis maria marie mary michael "
+    "mohammed olga patricia paul peter pierre priya richard robert sarah sophie susan thomas ursula wei william".split()
 )
 STREET_WORDS = frozenset("ave avenue blvd boulevard court drive lane place rd road square street way".split())
 ORGANISATION_WORDS = frozenset(
-    "airlines airport bank company foundation general group inc institute license ltd public software university".split()
+    "airlines airport bank company foundation general group inc institute license ltd public software "
+    "university".split()
 )
 ROLE_MAILBOXES = frozenset("abuse admin git info noreply office postmaster sales support webmaster".split())
 MAIL_PROVIDERS = frozenset("gmail gmx hotmail icloud mail outlook proton yahoo".split())
@@ -129,7 +130,7 @@ def validity(candidate: Candidate) -> int:
             parts = [part.lstrip("0").zfill(3) for part in candidate.text.split(".")]
             return _vote(all(len(part) == 3 and part <= "255" for part in parts), True)
         case "card":
-            return _vote(16 <= len(digits) <= 19 and _passes_luhn(digits), len(digits) != 15 or not _passes_luhn(digits))
+            return _vote(16 <= len(digits) <= 19, len(digits) != 15) if _passes_luhn(digits) else NO
         case "phone":
             return _vote(8 <= len(digits) <= 15, True) if candidate.standard else ABSTAIN
         case "ssn":

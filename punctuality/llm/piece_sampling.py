@@ -27,7 +27,8 @@ _SPACE_MARK = "▁"
 _BYTE_LOG_WEIGHT = -1000.0
 # Chances are rounded to whole numbers of this scale, whose sums are exact whatever else is in the chunk.
 _CHANCE_SCALE = 1 << 30
-_CHUNK_BYTES = 2 << 20
+# The lattice of so much text stays in the processor's cache.
+_CHUNK_BYTES = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -41,7 +42,7 @@ class PieceVocabulary:
     spellings: pa.BinaryArray
     log_probabilities: np.ndarray
     is_byte: np.ndarray
-    branches: np.ndarray
+    branches: pd.Index
     piece_at: np.ndarray
     joined: np.ndarray
 
@@ -49,7 +50,7 @@ class PieceVocabulary:
 def load_vocabulary(path: str | None = None) -> PieceVocabulary:
     """Read a SentencePiece model with byte fallback; by default ``DEFAULT_MODEL`` in the folder ``$TOKENIZER_DIR``.
 
-    Only the driver needs the file. The scores of a unigram model are log-probabilities. Those of a BPE model are whole
+    Executors need not see the file. The scores of a unigram model are log-probabilities. Those of a BPE model are whole
     numbers that only give an order, so there a piece's probability follows from its id by Zipf's law.
     """
     model = sentencepiece.SentencePieceProcessor(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
@@ -73,7 +74,7 @@ def load_vocabulary(path: str | None = None) -> PieceVocabulary:
         piece_at += [-1] * (len(nodes) + 1 - len(piece_at))
         piece_at[node] = piece
         joined[list(spellings[piece][:-1]), list(spellings[piece][1:])] = True
-    return PieceVocabulary(pa.array(spellings), scores, is_byte, np.array(list(nodes)), np.array(piece_at), joined)
+    return PieceVocabulary(pa.array(spellings), scores, is_byte, pd.Index(list(nodes)), np.array(piece_at), joined)
 
 
 def sample_pieces(
@@ -159,13 +160,12 @@ class _Lattice:
 
 def _matches(data: np.ndarray, bounds: np.ndarray, vocabulary: PieceVocabulary) -> np.ndarray:
     """The first byte, last byte and id of every piece within a stretch, shortest first, by walking the trie."""
-    branches = pd.Index(vocabulary.branches)
     goes_on = np.ones(len(data), bool)
     goes_on[bounds[1:] - 1] = False
     found = [np.zeros((3, 0), np.int64)]
     lasts, nodes = np.arange(len(data)), np.zeros(len(data), np.int64)
     while len(lasts):
-        nodes = branches.get_indexer(nodes * 256 + data[lasts]) + 1
+        nodes = vocabulary.branches.get_indexer(nodes * 256 + data[lasts]) + 1
         pieces = vocabulary.piece_at[nodes]
         whole = np.flatnonzero(pieces >= 0)
         found.append(np.stack([lasts[whole] - (len(found) - 1), lasts[whole], pieces[whole]]))

@@ -144,7 +144,7 @@ def personal_data_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's class of near duplicates, and its number of links at a similarity of 0.8 on five-word shingles."""
+    """Each document's class of near duplicates, and its links at a similarity of 0.8 on five-word shingles."""
     return jaccard_join(read_table(spark, folder)).select("doc_id", "class_id", "n_links")
 
 

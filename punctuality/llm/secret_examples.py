@@ -1,4 +1,4 @@
-"""Labelled findings to start from, for a corpus in which nobody has reviewed any yet.
+"""Labelled findings to start from, for a corpus in which nobody has judged any yet.
 
 Random strings in the formats of credentials, and look-alikes such as digests, identifiers and placeholders, are set
 into passages of the corpus itself. None of them is a real credential.
@@ -37,7 +37,7 @@ _TOKEN_FORMATS = (
     ("sk_live_", _ALPHANUMERIC, 24),
     ("xoxb-", _ALPHANUMERIC + "-", 50),
 )
-_SECRET_NAMES = "access_key api_key apiKey auth_token client_secret db_password password private_key secret token".split()
+_SECRET_NAMES = "access_key api_key apiKey auth_token client_secret password private_key secret token".split()
 _HARMLESS_NAMES = "build_id checksum commit digest etag hash integrity md5 request_id revision sha256 uuid".split()
 _ASSIGNMENTS = (('{} = "', '"'), ("{}=", ""), ("{}: ", ""), ('"{}": "', '",'), ("{}='", "'"), ("{} ", ""))
 _SECRET_PATHS = (".env", "config/production.yml", "deploy/secrets.properties", "src/settings.py", "docs/setup.md")
@@ -96,12 +96,13 @@ def _look_alike(chance: random.Random, passage: list[str]) -> tuple[str, str, st
     prose = [word for word in passage if word.isascii() and word.isalpha()] or CODE_WORDS
     compound = "".join(chance.choices(prose, k=20))[: chance.randint(20, 40)]
     code = chance.choices(CODE_WORDS, k=chance.randint(2, 6))
+    identifier = "".join(map(str.capitalize, code)) + chance.choice(["", "2", "V1"])
     case = chance.choice([str.lower, str.lower, str.upper, str.capitalize])
     return chance.choice(
         [
             (case(compound), "", ""),
             (case(chance.choice("-_/").join(chance.choices(prose, k=chance.randint(4, 8)))), "", ""),
-            ("".join(map(str.capitalize, code)) + chance.choice(["", "2", "V1"]), *chance.choice([misleading, ("", "")])),
+            (identifier, *chance.choice([misleading, ("", "")])),
             (chance.choice(["{}", "<{}>", "${{{}}}"]).format(case(chance.choice("-_.").join(code))), *misleading),
             (chance.choice(["x", "X", "0", "*", "1234567890", "abcdefgh"]) * chance.randint(8, 12), *misleading),
             (_digest(chance), *chance.choice([harmless, ("", "")])),

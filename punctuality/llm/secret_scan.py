@@ -1,7 +1,7 @@
 """Find and redact credentials.
 
 Loose patterns propose every string that could be one. A random forest, trained from findings that are labelled as true
-or false, then removes the false positives: digests, identifiers, placeholders and long words. The scan shuffles nothing.
+or false, then removes the false positives: digests, identifiers, placeholders and long words. No text is shuffled.
 """
 
 import re

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 
 def replace_spans(text: str, spans: Iterable[tuple[int, int, str]]) -> str:
-    """Put a mark in place of each ``(start, end, mark)``. Spans that overlap go together, under the first one's mark."""
+    """Put a mark in place of each ``(start, end, mark)``. Spans that overlap share the first one's mark."""
     pieces, done = [], 0
     for start, end, mark in sorted(spans):
         if start >= done:

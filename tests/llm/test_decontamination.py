@@ -28,7 +28,8 @@ def test_copies_and_paraphrases_are_found_and_clean_texts_are_not(spark, block_w
     shuffled = [" ".join(chance.sample(item.split(), len(item.split()))) for item in items]
     planted = [*(item.upper() for item in items), *paraphrases, *shuffled, *[""] * 100]
     texts = [f"{prose(chance, chance.randint(0, 300))} {item}. {prose(chance, 40)}" for item in planted]
-    found = leaked_items(find_leaks(documents_frame(spark, texts), benchmark_frame(spark, items), block_words=block_words))
+    documents, benchmark = documents_frame(spark, texts), benchmark_frame(spark, items)
+    found = leaked_items(find_leaks(documents, benchmark, block_words=block_words))
     assert found[:40] == [[item] for item in range(40)]
     assert sum(row == [item] for item, row in enumerate(found[40:80])) >= 38
     assert not any(found[80:])

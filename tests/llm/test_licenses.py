@@ -47,7 +47,8 @@ def test_every_known_text_is_found_in_a_comment_and_nothing_in_prose(spark):
 
 
 def test_every_place_of_a_base_phrase_counts(spark, tmp_path):
-    texts = ["CC-BY cc by, cc cc by 4.0", "all rights", "reserved. ALL\nrights_reserved", "écc by general public licence", None]
+    texts = ["CC-BY cc by, cc cc by 4.0", "all rights", "reserved. ALL\nrights_reserved"]
+    texts += ["écc by general public licence", None]
     assert rows_of(license_findings(spark, write_corpus(tmp_path, texts))) == [
         (0, 9, 3, 0, 5, "cc-by", "cc-by,cc-by-4.0", 1.0),
         (1, 2, 0, None, None, "", "", 0.0),

@@ -58,7 +58,7 @@ def test_the_classifier_adds_other_kinds_and_leaves_look_alikes(spark, learns_fr
         "lives at 12 Invented Road now": "lives at [ADDRESS] now",
         "write to jo.doe [at] example [dot] org": "write to [EMAIL]",
     }
-    harmless = ["order 000-12-3456", "serial 202 555 0143", "the General Public License", "Was Was Was", "4111111111111112"]
+    harmless = ["order 000-12-3456", "serial 202 555 0143", "General Public License", "Was Was", "4111111111111112"]
     documents = documents_frame(spark, [*redactions, *harmless] * 20)
     model = learn_personal_data(documents if learns_from == "the_same_texts" else documents.limit(0))
     assert by_id(find_personal_data(documents, model), "redacted_text") == [*redactions.values(), *harmless] * 20

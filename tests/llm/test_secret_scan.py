@@ -67,8 +67,10 @@ def test_a_team_can_teach_the_forest_that_a_path_is_harmless(spark):
     paths = {"deploy/prod.env": True, "tests/fixtures.env": False}
     rows = [(drawn(ALPHANUMERIC, 32, seed), "key=", None, *label) for seed in range(50) for label in paths.items()]
     findings = spark.createDataFrame([*rows, (None, "", "", "", True), ("x", "", "", "", None)], FINDING_SCHEMA)
-    documents = documents_frame(spark, [{"text": f"key={drawn(ALPHANUMERIC, 32, 99)}", "source": path} for path in paths])
-    assert list(map(len, by_id(scan_secrets(documents, learn_secret_filter(findings, frozenset())), "secrets"))) == [1, 0]
+    text = f"key={drawn(ALPHANUMERIC, 32, 99)}"
+    documents = documents_frame(spark, [{"text": text, "source": path} for path in paths])
+    scanned = scan_secrets(documents, learn_secret_filter(findings, frozenset()))
+    assert list(map(len, by_id(scanned, "secrets"))) == [1, 0]
     with pytest.raises(ValueError, match="true and false"):
         learn_secret_filter(findings.where("is_secret"), frozenset())
 
