@@ -48,6 +48,7 @@ def required(*names: str, **settings: Any) -> Argument:
 
 OUTPUT = required("--output", help="folder of the Parquet table to write")
 BROKERS = required("--brokers", help=f"Kafka brokers, or {FOLDER_PREFIX}PATH for topics kept as subfolders of PATH")
+ALERT_TOPIC = required("--alert-topic", help="topic to publish alerts to")
 BAND = required("-D", "--band", type=int, help="width in minutes of the band that begins 30 minutes off schedule")
 RULE = (BAND, required("-N", "--threshold", type=int, help="arrivals in the band that raise an alert"))
 DATABASE = (
@@ -69,6 +70,7 @@ AIRPORTS = (
 FLIGHT_FILES = (
     option("folder", help="folder of flight CSV files; subfolders are not read"),
     option("--header-length", type=int, default=1, help="lines to drop from each file (default: %(default)s)"),
+    option("--report", help="new folder for the report on every file (default: one in spark.checkpoint.dir)"),
 )
 
 

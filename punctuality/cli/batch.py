@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from punctuality.cli import arguments as shared
 from punctuality.cli.arguments import Command, Job, database_of, option, required, topic_at
 from punctuality.jobs import incremental
-from punctuality.jobs.publish import publish_files
-from punctuality.jobs.serve import StatsOutput, backfill, verdict_table
+from punctuality.jobs.publish import publish_files, publish_past_alerts
+from punctuality.jobs.serve import StatsOutput, backfill, reject_table
 from punctuality.operators.alert_history import learn_thresholds
 from punctuality.operators.serving_rows import REPORT_ROWS, latest_report
 from punctuality.plans.catalogue import ready_made_queries
-from punctuality.settings import WriteMode
+from punctuality.settings import AlertRule, WriteMode
 from punctuality.sinks.console import show
 from punctuality.sinks.serving import ServingTable
 from punctuality.sources.airport_file import read_airport_file
@@ -30,7 +30,18 @@ _LOAD = (_EVENTS, required("--load", help="name of this load; a name that the ta
 def publish(given: Namespace) -> Job:
     """Bulk-load a folder of flight CSV files into a topic, one keyed message per line."""
     topic = topic_at(given.brokers, given.topic)
-    return lambda spark: publish_files(FlightFiles(spark, given.folder, given.header_length), topic)
+    return lambda spark: publish_files(FlightFiles(spark, given.folder, given.header_length), topic, given.report)
+
+
+def backfill_alerts(given: Namespace) -> Job:
+    """Publish the alerts of past events to a topic, so that a new consumer has their history."""
+    topic, rule = topic_at(given.brokers, given.alert_topic), AlertRule(given.band, given.threshold)
+
+    def job(spark: SparkSession) -> None:
+        airports = read_airport_file(spark, given.airports, given.airports_header)
+        publish_past_alerts(_events(spark, given), airports, rule, topic)
+
+    return job
 
 
 def report(given: Namespace) -> Job:
@@ -49,10 +60,10 @@ def backfill_serving_table(given: Namespace) -> Job:
     database = database_of(given)
 
     def job(spark: SparkSession) -> None:
-        serving, rejects = ServingTable(spark, database, given.table), verdict_table(spark, given.rejects)
+        serving, rejects = ServingTable(spark, database, given.table), reject_table(spark, given.rejects)
         airports = read_airport_file(spark, given.airports, given.airports_header)
         files = FlightFiles(spark, given.folder, given.header_length)
-        backfill(files, airports, StatsOutput(serving, rejects, WriteMode(given.write_mode)), given.load)
+        backfill(files, airports, StatsOutput(serving, rejects, WriteMode(given.write_mode)), given.load, given.report)
 
     return job
 
@@ -120,6 +131,7 @@ _BACKFILL = (
     required("--rejects", help="folder for the rows that the serving table cannot hold"),
     required("--load", help="name of this backfill; a repeat under the same name records no reject twice"),
 )
+_BACKFILL_ALERTS = (_EVENTS, *shared.AIRPORTS, *shared.RULE, shared.BROKERS, shared.ALERT_TOPIC)
 _QUERY = (
     option("name", choices=sorted(ready_made_queries()), metavar="NAME", help="one of: %(choices)s"),
     option("archive", help="folder of the archive's Parquet tables"),
@@ -130,6 +142,7 @@ COMMANDS = (
     Command("publish", publish, (*shared.FLIGHT_FILES, shared.BROKERS, _TOPIC)),
     Command("report", report, (*shared.DATABASE, _REPORT_ROWS)),
     Command("backfill", backfill_serving_table, _BACKFILL),
+    Command("backfill-alerts", backfill_alerts, _BACKFILL_ALERTS),
     Command("restate-stats", restate_stats, (*_LOAD, *shared.AIRPORTS)),
     Command("merge-flights", merge_flights, _LOAD),
     Command("learn-thresholds", store_thresholds, (*_LOAD, shared.BAND)),

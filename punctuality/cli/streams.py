@@ -15,6 +15,7 @@ from punctuality.sources.archive import TABLES
 from punctuality.sources.topics import AIRPORTS_TOPIC, FLIGHTS_TOPIC, Topic, parquet_stream
 from punctuality.streaming import alerts, daily_stats, directory, flights, ingestion, traffic
 from punctuality.streaming.application import Application
+from punctuality.streaming.lanes import LANES
 from punctuality.streaming.runner import Runner
 from punctuality.streaming.waits import ALERT_WAIT
 from punctuality.workspace import shared_folder
@@ -33,7 +34,7 @@ _TOPICS = (
 _CSV_TOPIC = option("--flights-topic", default=FLIGHTS_TOPIC, help="topic of CSV events (default: %(default)s)")
 _JSON_TOPIC = required("--json-topic", help="topic of JSON events")
 _TYPED_EVENTS = (*_RUNNER, required("--events", help="folder to which typed events are added as Parquet files"))
-_CROWDED = option("--crowded", help="stored result of the query crowded_flight_audit; those flights are spread out")
+_LANES = option("--lanes", type=int, default=LANES, help="a flight is spread over the square of this (%(default)s)")
 
 
 def run_application(given: Namespace) -> Job:
@@ -61,7 +62,7 @@ def json_events(given: Namespace) -> Job:
 
     def start(spark: SparkSession, runner: Runner) -> StreamingQuery:
         if given.output is None:
-            return ingestion.start_json_console(runner, topic.stream(spark))
+            return ingestion.start_json_console(runner, topic.stream(spark), given.preview)
         return ingestion.start_json_events(runner, topic.stream(spark), ingestion.json_event_table(spark, given.output))
 
     return _stream_job(given, start)
@@ -185,8 +186,7 @@ def _table_job(given: Namespace, source: Callable, start: Callable, table: Calla
 
 def _join_job(given: Namespace, start_join: Callable, table: Callable) -> Job:
     def start(spark: SparkSession, runner: Runner) -> StreamingQuery:
-        crowded = spark.read.parquet(given.crowded) if given.crowded else None
-        return start_join(runner, _typed_events(given)(spark), table(spark, given.output), crowded)
+        return start_join(runner, _typed_events(given)(spark), table(spark, given.output), given.lanes)
 
     return _stream_job(given, start)
 
@@ -194,7 +194,7 @@ def _join_job(given: Namespace, start_join: Callable, table: Callable) -> Job:
 _APPLICATION = (
     *shared.RULE,
     required("--mode", choices=[mode.value for mode in DeliveryMode], help="A delivers changed groups, C all groups"),
-    required("--alert-topic", help="topic to publish alerts to"),
+    shared.ALERT_TOPIC,
     *shared.DATABASE,
     *shared.AIRPORTS,
     *_TOPICS,
@@ -204,13 +204,17 @@ _APPLICATION = (
     option("--alert-wait", type=int, default=ALERT_WAIT, help="seconds to wait for late arrivals (%(default)s)"),
     option("--console", action="store_true", help="also print ten airports and the changing statistics"),
 )
+_TABLE_OR_CONSOLE = (
+    option("--output", help="folder of the table"),
+    option("--preview", type=int, metavar="ROWS", help="print only so many events of each batch"),
+)
 _AIRPORT_TOPIC = option("--airports-topic", default=AIRPORTS_TOPIC, help="topic of airports (default: %(default)s)")
 _DIRECTORY = required("--directory", help="the output of airport-directory")
 _THRESHOLDS = required("--thresholds", help="the output of learn-thresholds")
 
 COMMANDS = (
     Command("run", run_application, _APPLICATION),
-    Command("json-events", json_events, (*_TOPICS, _JSON_TOPIC, option("--output", help="folder of the table"))),
+    Command("json-events", json_events, (*_TOPICS, _JSON_TOPIC, *_TABLE_OR_CONSOLE)),
     Command("event-counts", event_counts, (*_TOPICS, _JSON_TOPIC, shared.OUTPUT)),
     Command("airport-directory", airport_directory, (*_TOPICS, _AIRPORT_TOPIC, shared.OUTPUT)),
     Command("origin-lookup", origin_lookup, (*_TOPICS, _JSON_TOPIC, _DIRECTORY, shared.OUTPUT)),
@@ -218,8 +222,8 @@ COMMANDS = (
     Command("drop-replays", drop_replays, (*_TOPICS, _CSV_TOPIC, shared.OUTPUT)),
     Command("unify-feeds", unify_feeds, (*_TOPICS, _CSV_TOPIC, _JSON_TOPIC, shared.OUTPUT)),
     Command("adaptive-alerts", adaptive_alerts, (*shared.RULE, *_TOPICS, _CSV_TOPIC, _THRESHOLDS, shared.OUTPUT)),
-    Command("flight-pairing", flight_pairing, (*_TYPED_EVENTS, _CROWDED, shared.OUTPUT)),
-    Command("overdue-flights", overdue_flights, (*_TYPED_EVENTS, _CROWDED, shared.OUTPUT)),
+    Command("flight-pairing", flight_pairing, (*_TYPED_EVENTS, _LANES, shared.OUTPUT)),
+    Command("overdue-flights", overdue_flights, (*_TYPED_EVENTS, _LANES, shared.OUTPUT)),
     Command("aircraft-status", aircraft_status, (*_TYPED_EVENTS, shared.OUTPUT)),
     Command("disruption-sessions", disruption_sessions, (*_TYPED_EVENTS, shared.OUTPUT)),
     Command("destination-traffic", destination_traffic, (*_TYPED_EVENTS, *shared.AIRPORTS, shared.OUTPUT)),

@@ -1,9 +1,10 @@
-"""Text files in a folder on any file system that Spark can reach."""
+"""Files in a folder on any file system that Spark can reach."""
 
-from collections.abc import Iterable, Sequence
-from pathlib import Path
+import uuid
+from collections.abc import Iterable
 
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,26 +19,18 @@ class Folder:
         self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def create(self) -> None:
-        """Make the folder unless it exists."""
-        self._files.mkdirs(self._path)
+    def for_tasks(self) -> tuple[FileSystem, str]:
+        """The folder as a file system of PyArrow and a path in it, which Python tasks can use."""
+        url = self._files.makeQualified(self._path).toUri().toASCIIString()
+        return FileSystem.from_uri(url.replace("s3a://", "s3://", 1))
 
-    def url_path(self) -> str:
-        """The path part of the folder's URL, escaped as in the ``_metadata`` of the files that Spark reads."""
-        return self._url().getRawPath()
+    def has(self, name: str) -> bool:
+        """Whether a file or folder of this name exists, which takes no listing."""
+        return self._files.exists(self._child(name))
 
-    def mount_point(self) -> str | None:
-        """The folder's path for the operating system, or None if it is on a file system like HDFS or S3."""
-        return self._url().getPath() if self._url().getScheme() == "file" else None
-
-    def names(self, ending: str = "") -> list[str]:
-        """The sorted names in the folder that have this ending, without those that Spark hides."""
-        return [entry.getPath().getName() for entry in self._entries(ending)]
-
-    def last_name(self) -> str | None:
-        """The last of ``names()``, without fetching the others from the JVM."""
-        entries = self._entries("")
-        return entries[-1].getPath().getName() if entries else None
+    def names(self) -> list[str]:
+        """The sorted names in the folder, without those that Spark hides."""
+        return [entry.getPath().getName() for entry in self._files.globStatus(self._child(f"{_VISIBLE}*"))]
 
     def read_lines(self, name: str) -> list[str]:
         """The lines of a file."""
@@ -49,43 +42,40 @@ class Folder:
 
     def write_lines(self, name: str, lines: Iterable[str]) -> None:
         """Create a file that readers see either whole or not at all."""
-        draft = self._child(f"_{name}")
-        stream = self._files.create(draft, False)
+        draft = f"_{uuid.uuid4().hex}"
+        stream = self._files.create(self._child(draft), False)
         try:
             stream.write("".join(f"{line}\n" for line in lines).encode())
         finally:
             stream.close()
-        if not self._files.rename(draft, self._child(name)):
-            raise OSError(f"could not create {name} in {self._path.toString()}")
+        self.move(draft, name)
 
-    def _entries(self, ending: str) -> Sequence[JavaObject]:
-        """Hadoop returns the matches of a pattern sorted by name."""
-        return self._files.globStatus(self._child(f"{_VISIBLE}*{ending}"))
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or subfolder a name that nothing has yet."""
+        target = self._child(new_name)
+        self._files.mkdirs(target.getParent())
+        if not self._files.rename(self._child(name), target):
+            raise OSError(f"could not create {new_name} in {self._path.toString()}")
 
-    def _url(self) -> JavaObject:
-        return self._files.makeQualified(self._path).toUri()
+    def remove(self, name: str) -> None:
+        """Remove a file or subfolder that the caller has made."""
+        self._files.delete(self._child(name), True)
 
     def _child(self, name: str) -> JavaObject:
         return self._path.suffix(f"/{name}")
 
 
 def write_as_files(files: DataFrame, path: str) -> None:
-    """Write each ``file_text`` as a file with the same lines, in a new folder that all executors can reach.
-
-    No file is named by its ``file_path``, which could lead outside the folder. On a mounted file system the tasks
-    write the files themselves, since Hadoop would start two helper processes for each.
-    """
-    folder = Folder(files.sparkSession, path)
-    mounted = folder.mount_point()
-    if mounted is None:
-        texts = files.where(F.col("file_text") != "").select(F.regexp_replace("file_text", r"\n\z", ""))
-        texts.write.option("maxRecordsPerFile", 1).text(path)
-        return
+    """Have the tasks write each ``content`` as the file ``name`` in a new folder that all executors can reach."""
+    file_system, folder = Folder(files.sparkSession, path).for_tasks()
 
     # Nested so that it travels to the executors by value; they need not have this package installed.
     def write(rows: Iterable[Row]) -> None:
         for name, content in rows:
-            Path(mounted, name).write_bytes(content)
+            if "/" in name:
+                raise ValueError(f"{name!r} is a path and not the name of a file")
+            with file_system.open_output_stream(f"{folder}/{name}", compression=None) as file:
+                file.write(content)
 
-    folder.create()
-    files.select(F.sha2("file_path", 256), F.col("file_text").cast("binary")).foreachPartition(write)
+    file_system.create_dir(folder)
+    files.select("name", F.col("content").cast("binary")).foreachPartition(write)

@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from punctuality.functions.events import has, in_band, is_kind, off_schedule
+from punctuality.functions.events import LATE_AFTER, departure_delay, has, in_band, is_kind, off_schedule
+from punctuality.functions.times import HOUR, floor_time, shift_time
 from punctuality.operators.alerts import (
+    ALERT_STEP,
     ALERT_WINDOW,
     IN_BAND_COUNT,
     alert_window,
@@ -15,9 +17,12 @@ from punctuality.operators.alerts import (
 )
 from punctuality.operators.endpoints import with_pair_count
 from punctuality.operators.percentiles import exact_percentiles
-from punctuality.schemas import ARRIVAL
+from punctuality.schemas import ARRIVAL, DEPARTURE
 from punctuality.settings import AlertRule
 
+# An alert is issued one step after its window, and warns of the departures scheduled up to this long after that.
+WARNING_REACH = HOUR
+
 
 def threshold_sweep(
     events: DataFrame, airports: DataFrame, bands: Sequence[int], thresholds: Sequence[int]
@@ -92,3 +97,34 @@ def learn_thresholds(events: DataFrame, band_minutes: int, percentile: int = 90)
 
 def _in_band_arrivals(events: DataFrame, band_minutes: int) -> DataFrame:
     return events.where(is_kind(ARRIVAL) & has("flight_number") & in_band(band_minutes))
+
+
+def hit_rates(events: DataFrame, airports: DataFrame, rule: AlertRule) -> DataFrame:
+    """Per airport, the share of warned departures that were late (``hit_rate``) and of late ones warned (``coverage``).
+
+    Departures are totalled by tick of their schedule, and each alert lists the few ticks that it warns of, so no
+    departure is ever compared with an alert.
+    """
+    issued = _tick(shift_time("window_end", ALERT_STEP))
+    reach = F.explode(F.sequence(issued, issued + 2 * WARNING_REACH // ALERT_STEP)).alias("tick")
+    warnings = alerting_windows(events, airports, rule).select(F.col("dest_airport").alias("start_airport"), reach)
+    ticks = (
+        events.where(is_kind(DEPARTURE) & has("start_airport", "scheduled_departure_time", "departure_time"))
+        .groupBy("start_airport", _tick(F.col("scheduled_departure_time")).alias("tick"))
+        .agg(F.count("*").alias("flights"), F.count_if(departure_delay() > LATE_AFTER).alias("late_flights"))
+        .join(warnings.distinct().withColumn("is_warned", F.lit(1)), ["start_airport", "tick"], "left")
+    )
+    totals = ticks.groupBy("start_airport").agg(
+        F.sum("flights").alias("departures"),
+        F.sum(F.col("flights") * F.zeroifnull("is_warned")).alias("warned"),
+        F.sum("late_flights").alias("late"),
+        F.sum(F.col("late_flights") * F.zeroifnull("is_warned")).alias("warned_late"),
+    )
+    shares = {"hit_rate": F.try_divide("warned_late", "warned"), "coverage": F.try_divide("warned_late", "late")}
+    return totals.withColumns(shares)
+
+
+def _tick(time: Column) -> Column:
+    """An even number for the instant at which a step begins, and the odd one after it for the rest of that step."""
+    step_start = floor_time(time, ALERT_STEP)
+    return (2 * F.unix_seconds(step_start) / ALERT_STEP).cast("bigint") + (time > step_start).cast("int")

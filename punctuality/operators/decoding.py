@@ -24,6 +24,7 @@ CSV_EVENT: Layout = {
 CSV_EVENT_IN_FULL: Layout = {**EVENT, "flight_number": "int"}
 
 _POSITIONS = {column: position for position, column in enumerate(EVENT)}
+_END_KEY = "_end"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -71,12 +72,17 @@ def label_event_days(messages: DataFrame) -> DataFrame:
 
 
 def _decode_json(messages: DataFrame, layout: Layout) -> DataFrame:
-    """Spark stops reading after a first value, so the payload is parsed as a list, which must hold just one."""
+    """Spark stops reading after a first value, so the payload is parsed in a list, followed only by an end mark.
+
+    The mark holds a hash of the payload, so a payload that closes the list early cannot supply it.
+    """
     wire = {json_key(column): "string" if kind == "timestamp" else kind for column, kind in layout.items()}
-    as_list = F.concat(F.lit("["), _payload_text(), F.lit("]"))
-    records = F.from_json(as_list, f"array<struct<{ddl(wire)}>>", _STRICT_JSON)
+    mark = F.xxhash64("payload")
+    as_list = F.concat(F.lit("["), _payload_text(), F.lit(f',{{"{_END_KEY}":'), mark, F.lit("}]"))
+    records = F.from_json(as_list, f"array<struct<{ddl({**wire, _END_KEY: 'bigint'})}>>", _STRICT_JSON)
     listed = messages.select("*", _once(records).alias("_all"))
-    parsed = listed.select(*messages.columns, F.when(F.size("_all") == 1, F.get("_all", 0)).alias("_record"))
+    is_whole = F.get("_all", 1)[_END_KEY] == mark
+    parsed = listed.select(*messages.columns, F.when(is_whole, F.get("_all", 0)).alias("_record"))
     fields = (_json_field(json_key(column), kind).alias(column) for column, kind in layout.items())
     return parsed.select(*messages.columns, *fields)
 
@@ -92,9 +98,9 @@ def _json_field(key: str, kind: str) -> Column:
     if kind != "string":
         return value
     is_doubtful = value.isin("true", "false") | value.startswith("{") | value.startswith("[")
-    sent_as = F.schema_of_variant(F.variant_get(F.try_parse_json(_payload_text()), f"$.{key}", "variant"))
+    sent_as = F.schema_of_variant(F.from_json(_payload_text(), ddl({key: "variant"}))[key])
     # As one joint condition, Spark would share the second parse among the fields and run it for every row.
-    return F.when(is_doubtful, F.when(sent_as != "STRING", None).otherwise(value)).otherwise(value)
+    return F.when(is_doubtful, F.when(sent_as == "STRING", value)).otherwise(value)
 
 
 def _payload_text() -> Column:

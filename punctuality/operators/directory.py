@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from punctuality.functions.events import has, is_kind
 from punctuality.operators.ordered import OrderedGroups
 from punctuality.schemas import AIRPORT, DEPARTURE, EVENT_TIME, Layout
+from punctuality.workspace import materialize
 
 DIRECTORY_ENTRY: Layout = {**AIRPORT, "msg_time": "timestamp", "msg_offset": "bigint"}
 DESCRIPTION = ("name", "city", "state")
@@ -37,9 +38,8 @@ def airport_history(records: DataFrame) -> DataFrame:
         .with_running_total("version", (~description.eqNullSafe(F.col("before"))).cast("int"))
         .rows
     )
-    versions = numbered.groupBy("iata", "version", *DESCRIPTION).agg(
-        F.min("msg_time").alias("valid_from"), F.count("*").alias("message_count")
-    )
+    spans = (F.min("msg_time").alias("valid_from"), F.count("*").alias("message_count"))
+    versions = materialize(numbered.groupBy("iata", "version", *DESCRIPTION).agg(*spans), "versions")
     ends = versions.select("iata", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
     return versions.join(ends, ["iata", "version"], "left").select(
         "iata", "version", *DESCRIPTION, "valid_from", "valid_to", "message_count"

@@ -75,12 +75,15 @@ def field_profile(messages: DataFrame) -> DataFrame:
 def audit_files(files: DataFrame, header_length: int) -> DataFrame:
     """What publishing would make of each ``(file_path, file_text)``, and the span of event time that it covers.
 
-    ``lost_events`` counts the lines that are dropped as the header although they have an event time.
+    ``lost_events`` counts the lines that are dropped as the header although they have an event time. A file in a
+    subfolder is ``skipped``: nothing of it is published or counted.
     """
-    lines = files.select("file_path", F.posexplode_outer(split_lines("file_text")).alias("position", "payload"))
+    is_skipped = F.col("file_path").contains("/")
+    read = F.when(~is_skipped, split_lines("file_text"))
+    lines = files.select("file_path", F.posexplode_outer(read).alias("position", "payload"))
     is_sent = F.col("position") >= header_length
     sent_time = F.when(is_sent, F.col(EVENT_TIME))
-    per_file = decode_csv_events(lines, {EVENT_TIME: "timestamp"}).groupBy("file_path")
+    per_file = decode_csv_events(lines, {EVENT_TIME: "timestamp"}).groupBy("file_path", is_skipped.alias("skipped"))
     return per_file.agg(
         F.count_if(is_sent).alias("messages"),
         F.count(sent_time).alias("timed_events"),

@@ -21,10 +21,14 @@ _SLICE = "_slice"
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows in a fixed order within their groups. Each method adds a column, which later ones may use."""
+    """Rows in a fixed order within their groups. Each method adds a column, which later ones may use.
+
+    A method reads its input twice, so the rows are stored before the next one; else each would double the plan.
+    """
 
     rows: DataFrame
     keys: tuple[str, ...]
+    is_stored: bool = True
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
@@ -64,15 +68,16 @@ class OrderedGroups:
     ) -> "OrderedGroups":
         """Add ``combine(fold of the slice's earlier rows, fold of the summaries of the group's earlier slices)``."""
         place = [_SLICE, *self.keys]
+        stored = self.rows if self.is_stored else materialize(self.rows, "ordered")
         carried = (
-            self.rows.groupBy(*place)
+            stored.groupBy(*place)
             .agg(summary.alias("_summary"))
             .select(*place, fold(F.col("_summary")).over(_earlier(self.keys, _SLICE)).alias("_carried"))
             .where(F.col("_carried").isNotNull())
         )
-        rows = self.rows.withColumn("_within", fold(value).over(_earlier(place, _POSITION)))
+        rows = stored.withColumn("_within", fold(value).over(_earlier(place, _POSITION)))
         rows = rows.join(carried, place, "left").withColumn(name, combine(F.col("_within"), F.col("_carried")))
-        return replace(self, rows=rows.drop("_within", "_carried"))
+        return replace(self, rows=rows.drop("_within", "_carried"), is_stored=False)
 
 
 def _earlier(keys: Sequence[str], order: str) -> WindowSpec:

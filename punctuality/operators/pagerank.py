@@ -1,47 +1,40 @@
-"""Weighted PageRank by block iteration.
-
-The nodes are hashed into as many blocks as it takes to bound their size. In each pass a join totals what flows into
-every node from other blocks, all nodes get an even share of the rank that took no edge, and each block then settles
-its own edges, which saves a shuffle for every step taken within it. The error shrinks by at least the damping factor
-per pass, and much faster on a well-connected graph.
-"""
+"""Weighted PageRank by power iteration: a join and an aggregate per step, whatever the size of the graph."""
 
 import itertools
-import math
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from punctuality.session import slice_rows
 from punctuality.workspace import materialize
 
+_STEPS_PER_PASS = 5
+
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """``(node, score)`` for edges ``(source, target, weight)`` between text nodes, with positive weights.
 
-    Scores add up to 1, and together they are about ``tolerance`` away from their limit.
+    Scores add up to 1, and together they are about ``tolerance`` away from their limit. After every few steps the ranks
+    are stored in the shared folder, which cuts their lineage, and the rank that takes no edge is totalled anew.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be at least 0 and below 1, and the tolerance above 0")
     links = materialize(_links(edges, damping), "links")
-    blocks = max(1, math.ceil(links.count() / slice_rows(edges.sparkSession)))
-    is_inner = _block("source", blocks) == _block("node", blocks)
 
     # ``spread`` is the part of a node's rank that takes no edge: all of it at a dead end.
     ends = links.select("source", F.lit(1 - damping)).union(links.select("node", F.lit(1.0))).toDF("node", "spread")
-    nodes = ends.groupBy("node").agg(F.min("spread").alias("spread"), F.lit(0.0).alias("rank"))
-    nodes = nodes.withColumn("inflow", F.lit(1.0))
+    start = {"rank": F.lit(1.0), "before": F.lit(0.0)}
+    ranks = materialize(ends.groupBy("node").agg(F.min("spread").alias("spread")).withColumns(start), "ranks")
+    shrinkage = damping**_STEPS_PER_PASS
     for passes in itertools.count():
-        ranks = materialize(_settle_blocks(nodes, links.where(is_inner), blocks), "ranks")
-        even_share = F.avg(F.col("rank") * F.col("spread"))
-        total, change, teleport = ranks.agg(F.sum("rank"), F.sum("change"), even_share).first()
-        if blocks == 1 or min(change / total, damping**passes) <= tolerance * (1 - damping):
+        change, even_share = F.sum(F.abs(F.col("rank") - F.col("before"))), F.avg(F.col("rank") * F.col("spread"))
+        total, moved, teleport = ranks.agg(F.sum("rank"), change, even_share).first()
+        if total is None or passes and moved / total * shrinkage <= tolerance * (1 - shrinkage):
             return ranks.select("node", (F.col("rank") / total).alias("score"))
-        crossing = links.where(~is_inner).join(ranks.select(F.col("node").alias("source"), "rank"), "source")
-        flows = crossing.groupBy("node").agg(F.sum(F.col("share") * F.col("rank")).alias("inflow"))
-        nodes = ranks.drop("change").join(flows, "node", "left").withColumn("inflow", F.zeroifnull("inflow") + teleport)
+        stepped = ranks
+        for _ in range(_STEPS_PER_PASS):
+            stepped = _step(stepped, links, ranks.select("node", F.lit(teleport)))
+        before = ranks.select("node", "spread", F.col("rank").alias("before"))
+        ranks = materialize(stepped.join(before, "node"), "ranks")
 
 
 def _links(edges: DataFrame, damping: float) -> DataFrame:
@@ -51,24 +44,7 @@ def _links(edges: DataFrame, damping: float) -> DataFrame:
     return edges.join(outflow, "source").select("source", F.col("target").alias("node"), share.alias("share"))
 
 
-def _settle_blocks(nodes: DataFrame, inner_links: DataFrame, blocks: int) -> DataFrame:
-    """The nodes with the ``rank`` that follows from their fixed ``inflow``, and its ``change`` since the last pass.
-
-    A block is settled to the last digit: any rank left out would show as a change in every pass.
-    """
-
-    # Nested so that it travels to the executors by value; they need not have this package installed.
-    def settle(block: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-        source, target = (pd.Index(block["node"]).get_indexer(links[end]) for end in ("source", "node"))
-        inflow, share = block["inflow"].to_numpy(), links["share"].to_numpy(float)
-        before, rank = 0.0, inflow
-        while rank.sum() > before:
-            before, rank = rank.sum(), inflow + np.bincount(target, share * rank[source], len(block))
-        return block[["node", "spread"]].assign(rank=rank, change=np.abs(rank - block["rank"]))
-
-    by_block = nodes.groupBy(_block("node", blocks)).cogroup(inner_links.groupBy(_block("node", blocks)))
-    return by_block.applyInPandas(settle, "node string, spread double, rank double, change double")
-
-
-def _block(node: str, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(node), F.lit(blocks))
+def _step(ranks: DataFrame, links: DataFrame, even_shares: DataFrame) -> DataFrame:
+    passed = links.join(ranks.select(F.col("node").alias("source"), "rank"), "source")
+    flows = passed.select("node", (F.col("share") * F.col("rank")).alias("flow")).union(even_shares)
+    return flows.groupBy("node").agg(F.sum("flow").alias("rank"))

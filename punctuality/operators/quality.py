@@ -38,23 +38,26 @@ def late_events(events: DataFrame, alert_wait: int, stats_wait: int) -> DataFram
 
     ``day_closed`` says whether their day had ended at least ``stats_wait`` seconds before the front.
     """
-    day_closed = (_front_past_end_of(DAY) >= stats_wait).alias("day_closed")
-    audited = _with_front(events).select("event_id", EVENT_TIME, "front_time", "lag_seconds", day_closed)
-    return audited.where(F.col("lag_seconds") > alert_wait)
+    day_closed = (_past_end_of(DAY, "front_time") >= stats_wait).alias("day_closed")
+    audited = _with_front(events).rows.where(_lag() > alert_wait)
+    return audited.select("event_id", EVENT_TIME, "front_time", _lag().alias("lag_seconds"), day_closed)
 
 
 def wait_sweep(events: DataFrame, waits: Sequence[int]) -> DataFrame:
     """For each wait in seconds, the events that came later than it, and what a stream with it could have lost.
 
     ``lost_arrivals`` came after the first of their two alert windows had closed, ``lost_day_events`` after their day
-    had. These are the worst case, in which every event is a batch of its own.
+    had. Only arrivals move the clock of the alerts. These are the worst case, in which each event meets the clock that
+    all events before it have set.
     """
     wait, each_wait = F.col("wait_seconds"), F.explode(F.lit(sorted(set(waits)))).alias("wait_seconds")
-    behind = _with_front(events, "info_type").where(F.col("lag_seconds") > min(waits))
+    landed = F.when(is_kind(ARRIVAL), F.col(EVENT_TIME))
+    fronts = _with_front(events, "info_type").with_earlier_max("alert_front", landed)
+    behind = fronts.rows.where(_lag() > min(waits))
     losses = behind.select("*", each_wait).groupBy(wait).agg(
-        F.count_if(F.col("lag_seconds") > wait).alias("late_events"),
-        F.count_if(is_kind(ARRIVAL) & (_front_past_end_of(ALERT_STEP) >= wait)).alias("lost_arrivals"),
-        F.count_if(_front_past_end_of(DAY) >= wait).alias("lost_day_events"),
+        F.count_if(_lag() > wait).alias("late_events"),
+        F.count_if(is_kind(ARRIVAL) & (_past_end_of(ALERT_STEP, "alert_front") >= wait)).alias("lost_arrivals"),
+        F.count_if(_past_end_of(DAY, "front_time") >= wait).alias("lost_day_events"),
     )
     return events.sparkSession.range(1).select(each_wait).join(losses, "wait_seconds", "left").fillna(0)
 
@@ -76,6 +79,27 @@ def audit_airport_codes(events: DataFrame, airports: DataFrame) -> DataFrame:
     return judged.where(has("problem"))
 
 
+def edition_changes(old: DataFrame, new: DataFrame, events: DataFrame) -> DataFrame:
+    """The codes that a new airport list has ``added`` or ``removed``, or whose ``states`` or ``labels`` differ.
+
+    The lists differ if a code has another number of rows with some state, or with some name, city and state.
+    ``event_count`` is the number of events that have the code at either end.
+    """
+    labels = ("iata", "state", "name", "city")
+    editions = old.select(*labels, F.lit(1), F.lit(0)).union(new.select(*labels, F.lit(0), F.lit(1)))
+    counts = [F.sum(rows).alias(rows) for rows in ("old_rows", "new_rows")]
+    differs = F.bool_or(F.col("old_rows") != F.col("new_rows"))
+    by_label = editions.toDF(*labels, "old_rows", "new_rows").where(has("iata")).groupBy(*labels).agg(*counts)
+    by_state = by_label.groupBy("iata", "state").agg(differs.alias("relabelled"), *counts)
+    by_code = by_state.groupBy("iata").agg(differs.alias("moved"), F.bool_or("relabelled").alias("changed"), *counts)
+    change = F.when(F.col("old_rows") == 0, "added").when(F.col("new_rows") == 0, "removed")
+    change = change.when(F.col("moved"), "states").otherwise("labels")
+
+    usage = events.select(F.explode(F.array_distinct(F.array(*ROUTE))).alias("iata")).groupBy("iata").count()
+    changed = by_code.where("changed").withColumn("change", change).join(usage, "iata", "left")
+    return changed.select("iata", "change", "old_rows", "new_rows", F.zeroifnull("count").alias("event_count"))
+
+
 def check_route_distances(events: DataFrame, airports: DataFrame) -> DataFrame:
     """Per route between located airports, its great-circle length and how many departures report another distance."""
     located = airports.where(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
@@ -96,15 +120,16 @@ def check_route_distances(events: DataFrame, airports: DataFrame) -> DataFrame:
     )
 
 
-def _with_front(events: DataFrame, *columns: str) -> DataFrame:
-    """The timed events with the latest event time received before each, and the seconds by which they trail it."""
-    in_arrival_order = OrderedGroups.of(
-        events.where(has(EVENT_TIME)).select("event_id", EVENT_TIME, *columns), keys=[], order=["event_id"]
-    )
-    rows = in_arrival_order.with_earlier_max("front_time", F.col(EVENT_TIME)).rows
-    return rows.withColumn("lag_seconds", seconds_after("front_time", EVENT_TIME))
+def _with_front(events: DataFrame, *columns: str) -> OrderedGroups:
+    """The timed events in the order of their receipt, with the latest event time received before each."""
+    timed = events.where(has(EVENT_TIME)).select("event_id", EVENT_TIME, *columns)
+    return OrderedGroups.of(timed, keys=[], order=["event_id"]).with_earlier_max("front_time", F.col(EVENT_TIME))
+
+
+def _lag() -> Column:
+    return seconds_after("front_time", EVENT_TIME)
 
 
-def _front_past_end_of(period: int) -> Column:
-    """The seconds by which the front had passed the end of the event's period of this length."""
-    return seconds_after("front_time", floor_time(EVENT_TIME, period)) - period
+def _past_end_of(period: int, front: str) -> Column:
+    """The seconds by which a front had passed the end of the event's period of this length."""
+    return seconds_after(front, floor_time(EVENT_TIME, period)) - period

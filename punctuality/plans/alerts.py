@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from punctuality.jobs.publish import publish_past_alerts
 from punctuality.operators import alert_history, alerts
 from punctuality.operators.decoding import decode_csv_events
 from punctuality.operators.traffic import inbound_alerts
@@ -42,10 +43,13 @@ AIRPORT_ANOMALIES_SQL = f"""
 """
 
 
-def backfill_alert_topic(spark: SparkSession, data_dir: str, rule: AlertRule = STANDARD_RULE) -> DataFrame:
-    """Publish the archive's alerts as the stream would have, so that a new consumer has their history."""
-    topic = FolderTopic(Replay(spark, data_dir).path("alerts"))
-    topic.publish(alerts.encode_alerts(airport_anomalies(spark, data_dir, rule)))
+def backfill_alert_topic(
+    spark: SparkSession, data_dir: str, rule: AlertRule = STANDARD_RULE, topic: FolderTopic | None = None
+) -> DataFrame:
+    """Publish the archive's alerts to a topic, by default a new one, and return what a consumer then finds there."""
+    replay = Replay(spark, data_dir)
+    topic = topic or FolderTopic(replay.path("alerts"))
+    publish_past_alerts(replay.events(), replay.airports(), rule, topic)
     return topic.published(spark)
 
 
@@ -109,6 +113,29 @@ ALERT_CONTRIBUTING_ARRIVALS_SQL = f"""
 """
 
 
+def alert_hit_rate(spark: SparkSession, data_dir: str, rule: AlertRule = STANDARD_RULE) -> DataFrame:
+    """How often late departures follow an airport's alert within the hour, and how many come unannounced."""
+    archive = Archive(spark, data_dir)
+    return alert_history.hit_rates(archive.events(), archive.airports(), rule)
+
+
+ALERT_HIT_RATE_SQL = f"""
+    WITH alerts AS MATERIALIZED (
+        SELECT dest_airport AS airport, window_end + INTERVAL 5 MINUTE AS issued
+        FROM {_WINDOW_COUNTS} WHERE filtered_incoming_flights_count >= 2),
+    judged AS (
+        SELECT start_airport, {sql.DEPARTURE_DELAY} > 1800 AS is_late,
+               EXISTS (FROM alerts WHERE airport = start_airport
+                       AND scheduled_departure_time BETWEEN issued AND issued + INTERVAL 60 MINUTE) AS is_warned
+        FROM flight_events
+        WHERE info_type = 'D' AND {sql.filled("start_airport, scheduled_departure_time, departure_time")})
+    SELECT start_airport, count(*) AS departures, count(*) FILTER (is_warned) AS warned,
+           count(*) FILTER (is_late) AS late, count(*) FILTER (is_warned AND is_late) AS warned_late,
+           warned_late / nullif(warned, 0) AS hit_rate, warned_late / nullif(late, 0) AS coverage
+    FROM judged GROUP BY start_airport
+"""
+
+
 def inbound_flight_alerts(spark: SparkSession, data_dir: str, rule: AlertRule = STANDARD_RULE) -> DataFrame:
     """The look-ahead alert: the moments at which enough flights under way are due at an airport soon."""
     return inbound_alerts(Archive(spark, data_dir).events(), rule)

@@ -82,12 +82,12 @@ def flight_file_audit(spark: SparkSession, data_dir: str, header_length: int = 1
 
 _NUMBERED_LINES = f"""(
     SELECT file_path, unnest(lines) AS payload, generate_subscripts(lines, 1) AS line_no
-    FROM (SELECT file_path, {sql.LINES_OF_FILE} AS lines FROM flight_files))"""
+    FROM (SELECT file_path, {sql.LINES_OF_FILE} AS lines FROM flight_files WHERE NOT contains(file_path, '/')))"""
 FLIGHT_FILE_AUDIT_SQL = f"""
-    SELECT file_path, count(*) FILTER (line_no > 1) AS messages,
+    SELECT file_path, contains(file_path, '/') AS skipped, count(*) FILTER (line_no > 1) AS messages,
            count(order_column) FILTER (line_no > 1) AS timed_events,
            count(order_column) FILTER (line_no = 1) AS lost_events,
            min(order_column) FILTER (line_no > 1) AS first_event_time,
            max(order_column) FILTER (line_no > 1) AS last_event_time
-    FROM {sql.csv_events(_NUMBERED_LINES)} GROUP BY file_path
+    FROM flight_files LEFT JOIN {sql.csv_events(_NUMBERED_LINES)} USING (file_path) GROUP BY file_path
 """

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from punctuality.jobs.incremental import add_to_flights, flight_table
-from punctuality.operators import flights, rotations
+from punctuality.operators import connections, flights, rotations
 from punctuality.plans import shared_sql as sql
 from punctuality.plans.replay import Replay
 from punctuality.sources.archive import Archive
 from punctuality.streaming import flights as live_flights
 from punctuality.streaming.lanes import crowded_flights
-from punctuality.workspace import materialize
 
 _LEGS = f"""(
     SELECT *, {sql.ARRIVAL_DELAY} AS delay,
@@ -132,7 +131,7 @@ KNOCK_ON_DELAY_CHAINS_SQL = f"""
 
 
 def crowded_flight_audit(spark: SparkSession, data_dir: str, more_than: int = 2) -> DataFrame:
-    """The flights with more than their two events, and the lanes over which a streaming join should spread them."""
+    """The flights with more than their two events, to choose the lanes of the streaming joins by."""
     return crowded_flights(Archive(spark, data_dir).events(), more_than)
 
 
@@ -147,17 +146,31 @@ CROWDED_FLIGHT_AUDIT_SQL = f"""
 """
 
 
-def _crowded(archive: Archive) -> DataFrame | None:
-    """The archive's flights that a streaming join has to spread out, if it has any."""
-    crowded = materialize(crowded_flights(archive.events()), "crowded-flights")
-    return None if crowded.isEmpty() else crowded
+def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scheduled connections at each airport that delays broke, and the arrivals that were left without any."""
+    return connections.missed_connections(Archive(spark, data_dir).events())
+
+
+MISSED_CONNECTIONS_SQL = f"""
+    WITH arrivals AS (
+        SELECT a.event_id, a.dest_airport, date_trunc('day', a.scheduled_arrival_time)::TIMESTAMP AS day,
+               count(*) AS offered, count(*) FILTER (d.departure_time < a.arrival_time + INTERVAL 30 MINUTE) AS lost
+        FROM {sql.current_events("A")} a JOIN {sql.current_events("D")} d
+          ON d.airline = a.airline AND d.start_airport = a.dest_airport
+         AND d.scheduled_departure_time BETWEEN a.scheduled_arrival_time + INTERVAL 30 MINUTE
+                                            AND a.scheduled_arrival_time + INTERVAL 180 MINUTE
+        WHERE {sql.filled("a.arrival_time, d.departure_time")} GROUP BY ALL)
+    SELECT dest_airport, day, count(*) AS connecting_arrivals, sum(offered)::BIGINT AS connections,
+           sum(lost)::BIGINT AS missed, count(*) FILTER (lost = offered) AS stranded_arrivals
+    FROM arrivals GROUP BY ALL
+"""
 
 
 def stream_flight_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures matched with their arrivals in the stream, with the time gained or lost on the way."""
     replay = Replay(spark, data_dir)
     pairs = live_flights.pair_table(spark, replay.path("pairs"))
-    replay.run(live_flights.start_flight_pairing, replay.stream("flight_events"), pairs, _crowded(replay))
+    replay.run(live_flights.start_flight_pairing, replay.stream("flight_events"), pairs)
     return pairs.read()
 
 
@@ -173,7 +186,7 @@ def stream_overdue_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notices that the stream raises for departures that no arrival follows within twelve hours."""
     replay = Replay(spark, data_dir)
     notices = live_flights.overdue_table(spark, replay.path("notices"))
-    replay.run(live_flights.start_overdue_notices, replay.stream("flight_events"), notices, _crowded(replay))
+    replay.run(live_flights.start_overdue_notices, replay.stream("flight_events"), notices)
     return notices.read()
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from punctuality.functions.times import DAY, HOUR, MINUTE
 from punctuality.operators import quality
 from punctuality.plans import shared_sql as sql
+from punctuality.plans.replay import Replay
 from punctuality.sources.archive import Archive
 from punctuality.streaming.waits import ALERT_WAIT, STATS_WAIT
 
@@ -14,7 +15,9 @@ _USUAL_WAITS = (0, MINUTE, 5 * MINUTE, 15 * MINUTE, HOUR, 6 * HOUR, DAY, 2 * DAY
 
 _WITH_FRONT = f"""(
     SELECT *, {sql.seconds("front_time", "order_column")} AS lag_seconds
-    FROM (SELECT event_id, order_column, info_type, max(order_column) OVER earlier AS front_time FROM flight_events
+    FROM (SELECT event_id, order_column, info_type, max(order_column) OVER earlier AS front_time,
+                 max(order_column) FILTER (info_type = 'A') OVER earlier AS alert_front
+          FROM flight_events
           WINDOW earlier AS (ORDER BY event_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)))"""
 
 
@@ -40,7 +43,7 @@ def late_wait_sweep(spark: SparkSession, data_dir: str, waits: Sequence[int] = _
 LATE_WAIT_SWEEP_SQL = f"""
     SELECT wait_seconds, count(*) FILTER (lag_seconds > wait_seconds) AS late_events,
            count(*) FILTER (info_type = 'A' AND time_bucket(INTERVAL 5 MINUTE, order_column)
-                            + to_seconds(300 + wait_seconds) <= front_time) AS lost_arrivals,
+                            + to_seconds(300 + wait_seconds) <= alert_front) AS lost_arrivals,
            count(*) FILTER ({sql.EVENT_DAY} + to_seconds(86400 + wait_seconds) <= front_time) AS lost_day_events
     FROM (SELECT unnest({list(_USUAL_WAITS)}) AS wait_seconds) LEFT JOIN {_WITH_FRONT} ON lag_seconds >= wait_seconds
     GROUP BY wait_seconds
@@ -68,6 +71,32 @@ AIRPORT_CODE_AUDIT_SQL = """
 """
 
 
+def airport_edition_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the live airport file changes against the archive's airports, and how much traffic each such code has."""
+    replay = Replay(spark, data_dir)
+    return quality.edition_changes(replay.airports(), replay.live_airports(), replay.events())
+
+
+def _listings_sql(airports: str) -> str:
+    return f"""(
+        SELECT iata, count(*) AS listings, list_sort(list(state)) AS states,
+               list_sort(list([name, city, state])) AS labels
+        FROM {airports} WHERE iata IS NOT NULL GROUP BY iata)"""
+
+
+AIRPORT_EDITION_CHANGES_SQL = f"""
+    WITH codes AS (
+        SELECT iata,
+               CASE WHEN o.iata IS NULL THEN 'added' WHEN n.iata IS NULL THEN 'removed'
+                    WHEN o.states IS DISTINCT FROM n.states THEN 'states'
+                    WHEN o.labels IS DISTINCT FROM n.labels THEN 'labels' END AS change,
+               coalesce(o.listings, 0) AS old_rows, coalesce(n.listings, 0) AS new_rows
+        FROM {_listings_sql("airports")} o FULL JOIN {_listings_sql(sql.LIVE_AIRPORTS)} n USING (iata))
+    SELECT *, (SELECT count(*) FROM flight_events WHERE iata IN (start_airport, dest_airport)) AS event_count
+    FROM codes WHERE change IS NOT NULL
+"""
+
+
 def route_distance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reported distances against the airports' coordinates, to expose wrong units and misplaced airports."""
     archive = Archive(spark, data_dir)

@@ -87,8 +87,12 @@ class Replay(Archive):
         return read_airport_file(self.spark, self.restore_airport_file())
 
     def restore_flight_files(self, header_length: int) -> FlightFiles:
-        """Write the archived flight files out again. Those that lay in subfolders go to one subfolder."""
+        """Write the archived flight files out again. Those that lay in subfolders go to one subfolder.
+
+        A file is named by a digest of its path, since the archive holds texts unpacked and its paths may be anything.
+        """
         folder, files = self.path("flight-files"), self.table("flight_files")
+        files = files.withColumns({"name": F.sha2("file_path", 256), "content": F.col("file_text")})
         nested = F.col("file_path").contains("/")
         write_as_files(files.where(~nested), folder)
         write_as_files(files.where(nested), f"{folder}/nested")

@@ -1,18 +1,19 @@
 """The Parquet tables that jobs write.
 
 A stream that only adds rows uses Spark's own file sink, as a ``StreamTable``. Plain Parquet offers nothing like it to
-batch jobs and upserts, so ``AppendTable`` and ``KeyedTable`` change by named loads: a load writes a folder of its own
-and then a small receipt, and readers follow only receipts. A load thus shows all at once, is applied once however
-often it is sent, and overwrites nothing. A table has one writer at a time.
+batch jobs and upserts, so ``AppendTable`` and ``KeyedTable`` change by named loads. A load shows all at once, is
+applied once however often it is sent, and costs no more as the table ages. A table has one writer at a time.
 """
 
-import functools
-import operator
 import re
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+import zlib
+from collections import deque
+from collections.abc import Callable, Collection, Iterable, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from punctuality.folders import Folder
@@ -20,6 +21,11 @@ from punctuality.schemas import Layout, ddl
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+# A part of a keyed table is rewritten once it consists of more folders than this.
+MAX_FOLDERS_PER_PART = 8
+# A reader has the time of so many loads to finish before folders that it uses may go.
+VERSIONS_KEPT = 20
+
 
 def conform(rows: DataFrame, layout: Layout) -> DataFrame:
     """The layout's columns, in its order and types."""
@@ -46,51 +52,46 @@ class StreamTable:
 
 
 class _LoadedTable:
-    """Receipts and load folders are named ``<sequence>-<attempt>@<load>``, so they sort in the order applied."""
+    """An applied load has an entry under its own name, so it is recognised without listing anything."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.layout = layout
-        self._receipts = Folder(spark, f"{self.path}/_receipts")
+        self._folder = Folder(spark, self.path)
 
-    def has_load(self, load: str) -> bool:
-        """Whether a load of this name has been applied."""
+    @staticmethod
+    def _entry(load: str) -> str:
+        """Entries are spread over subfolders, since file systems limit the size of one."""
         if not re.fullmatch(r"[\w.-]+", load, re.ASCII):
             raise ValueError(f"a load name may hold letters, digits, '_', '.' and '-', got {load!r}")
-        return bool(self._receipts.names(ending=f"@{load}"))
-
-    def _next_version(self, load: str) -> str:
-        last = self._receipts.last_name()
-        sequence = int(last.partition("-")[0]) + 1 if last else 0
-        return f"{sequence:010d}-{uuid.uuid4().hex[:8]}@{load}"
-
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return self.spark.read.schema(ddl(self.layout)).parquet(*paths)
+        return f"loads/{zlib.crc32(load.encode()) % 256:02x}/load-{load}"
 
 
 class AppendTable(_LoadedTable):
-    """A table to which loads only add rows."""
+    """A table to which loads only add rows. A load is written as a draft and then renamed, as checkpoints are."""
 
     def read(self) -> DataFrame:
         """The rows of all applied loads."""
-        return self._scan(self._receipts.names())
+        paths = [f"{self.path}/loads"] if self._folder.has("loads") else []
+        return self.spark.read.schema(ddl(self.layout)).option("recursiveFileLookup", True).parquet(*paths)
 
     def append(self, rows: DataFrame, load: str) -> bool:
         """Add the rows. Returns False, without computing them, if the load was applied before."""
-        if self.has_load(load):
+        if self._folder.has(self._entry(load)):
             return False
-        version = self._next_version(load)
-        conform(rows, self.layout).write.parquet(f"{self.path}/{version}")
-        self._receipts.write_lines(version, [])
+        draft = f"_drafts/{uuid.uuid4().hex}"
+        conform(rows, self.layout).write.parquet(f"{self.path}/{draft}")
+        self._folder.move(draft, self._entry(load))
         return True
 
 
 class KeyedTable(_LoadedTable):
-    """A table with one row per key. A load rewrites only the stored parts that it touches.
+    """A table with one row per key. A load touches only the parts that its rows belong to.
 
-    ``part`` derives a row's part from its key, such as its date. Without it the table is a single part.
+    ``part`` derives a row's part from its key, such as its date. Without it the table is a single part. Each load
+    writes new folders and then a receipt that lists all folders in use; readers follow the last receipt. A writer
+    removes the superseded folders that it has written itself, and never those of an earlier run.
     """
 
     def __init__(
@@ -99,50 +100,86 @@ class KeyedTable(_LoadedTable):
         super().__init__(spark, path, layout)
         self.key = key
         self._part = part
+        self._receipts = Folder(spark, f"{self.path}/_receipts")
+        self._own_receipts: deque[str] = deque()
+        self._own_folders: set[str] = set()
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._scan(self.current_parts().values())
+        return self._current_rows(self.current_parts().values())
 
     def upsert(self, changes: DataFrame, load: str) -> bool:
-        """Insert the changes, which hold one row per key, in place of any stored rows with those keys."""
-        return self.merge(changes, load, self._replace_by_key)
+        """Insert the changes, which hold one row per key, in place of any stored rows with those keys.
 
-    def merge(self, changes: DataFrame, load: str, combine: Combine) -> bool:
+        Only the changes are written, and now and then a part that has gathered many. Returns False for a repeated load.
+        """
+        return self.merge(changes, load, None)
+
+    def merge(self, changes: DataFrame, load: str, combine: Combine | None) -> bool:
         """Store the changes, which hold one row per key. Parts that exist become ``combine(stored rows, changes)``.
 
         Returns False, without computing the changes, if the load was applied before.
         """
-        if self.has_load(load):
+        receipts = self._receipts.names()
+        if self._folder.has(self._entry(load)) or any(receipt.endswith(f"@{load}") for receipt in receipts):
             return False
-        version = self._next_version(load)
-        stored = self.current_parts()
-        new = self._write_parts(changes, f"{version}/changes")
-        if shared := stored.keys() & new.keys():
-            merged = combine(self._scan(stored[part] for part in shared), self._scan(new[part] for part in shared))
-            new |= self._write_parts(merged, f"{version}/merged")
-        self._receipts.write_lines(version, sorted((stored | new).values()))
+        version = int(receipts[-1].partition("@")[0]) + 1 if receipts else 0
+        stored, new = self.current_parts(), self._write_parts(changes, version)
+        parts = stored | {part: stored.get(part, []) + folders for part, folders in new.items()}
+        if combine and (shared := stored.keys() & new.keys()):
+            sides = (self._current_rows([side[part] for part in shared]) for side in (stored, new))
+            parts |= self._write_parts(combine(*sides), version)
+        elif scattered := [folders for folders in parts.values() if len(folders) > MAX_FOLDERS_PER_PART]:
+            parts |= self._write_parts(self._current_rows(scattered), version)
+
+        receipt = f"{version:010d}@{load}"
+        self._receipts.write_lines(receipt, chain(*parts.values()))
+        self._own_receipts.append(receipt)
+        if len(self._own_receipts) > VERSIONS_KEPT:
+            self._retire(self._own_receipts.popleft())
         return True
 
-    def current_parts(self) -> dict[str, str]:
-        """The folder, relative to the table, that now holds each part. A retention policy may expire all others."""
-        last = self._receipts.last_name()
-        return _by_part(self._receipts.read_lines(last)) if last else {}
+    def current_parts(self) -> dict[str, list[str]]:
+        """The folders, relative to the table, that now hold each part."""
+        receipts = self._receipts.names()
+        return _by_part(self._receipts.read_lines(receipts[-1]) if receipts else [])
+
+    def _current_rows(self, parts: Collection[list[str]]) -> DataFrame:
+        """A part in one folder is read as it is; in the others, the latest version of each key wins."""
+        rows = self._scan(folders[0] for folders in parts if len(folders) == 1).drop("_version")
+        if layered := [folder for folders in parts if len(folders) > 1 for folder in folders]:
+            latest = F.max_by(F.struct(*self.layout), "_version").alias("latest")
+            rows = rows.union(self._scan(layered).groupBy(*self.key).agg(latest).select("latest.*"))
+        return rows
 
-    def _write_parts(self, rows: DataFrame, folder: str) -> dict[str, str]:
-        rows = conform(rows, self.layout)
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return self.spark.read.schema(ddl({**self.layout, "_version": "int"})).parquet(*paths)
+
+    def _write_parts(self, rows: DataFrame, version: int) -> dict[str, list[str]]:
+        rows = conform(rows, self.layout).withColumn("_version", F.lit(version))
         if self._part is None:
             divided = rows.selectExpr("*", "'all' AS part")
         else:
             # Rebalancing gives a small part one file, and spreads a large one over many tasks.
             divided = rows.withColumn("part", self._part).hint("rebalance", "part")
+        folder = f"{version:010d}-{uuid.uuid4().hex}"
         divided.write.partitionBy("part").parquet(f"{self.path}/{folder}")
+        self._own_folders.add(folder)
         return _by_part(f"{folder}/{name}" for name in Folder(self.spark, f"{self.path}/{folder}").names())
 
-    def _replace_by_key(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        same_key = functools.reduce(operator.and_, (stored[name].eqNullSafe(changes[name]) for name in self.key))
-        return stored.join(changes, same_key, "left_anti").unionByName(changes)
-
-
-def _by_part(folders: Iterable[str]) -> dict[str, str]:
-    return {folder.rpartition("=")[2]: folder for folder in folders}
+    def _retire(self, receipt: str) -> None:
+        """File a receipt away, and remove this writer's folders up to its version that the next one does not use."""
+        version, _, load = receipt.partition("@")
+        self._folder.move(f"_receipts/{receipt}", self._entry(load))
+        in_use = {folder.partition("/")[0] for folder in self._receipts.read_lines(self._own_receipts[0])}
+        for folder in [folder for folder in self._own_folders - in_use if folder.partition("-")[0] <= version]:
+            self._folder.remove(folder)
+            self._own_folders.remove(folder)
+
+
+def _by_part(folders: Iterable[str]) -> dict[str, list[str]]:
+    parts: dict[str, list[str]] = {}
+    for folder in folders:
+        parts.setdefault(folder.rpartition("=")[2], []).append(folder)
+    return parts

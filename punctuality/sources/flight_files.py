@@ -1,93 +1,122 @@
 """A folder of flight CSV files, read line by line.
 
-Subfolders are not read, and neither are the names that Spark hides, which start with ``_`` or ``.``. Lines end at
-LF, CRLF or CR; blank lines are kept, and a final line end adds no line.
+Every file directly in the folder is read, whatever its name. Lines end at LF, CRLF or CR; blank lines are kept, and a
+final line end adds no line. Spark's own file sources hide the names that start with ``_`` or ``.``, and either fail the
+job or keep quiet when a file breaks off, so the tasks open the files through PyArrow instead.
 """
 
+import io
+import itertools
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow.fs import FileSelector
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctuality.folders import Folder
-from punctuality.functions.parsing import split_lines
+from punctuality.functions.events import has
+from punctuality.schemas import Layout
+from punctuality.workspace import materialize
 
-# The endings by which Spark's text source knows a compressed file.
-_PACKED_NAME = r"\.(?:gz|bz2|deflate|lz4|snappy|zst)$"
-_PARENT_OF_URL = r"^[^/]*(?://[^/]*)?(.*)/"
+PUBLISHED, UNREADABLE = "published", "unreadable"
+FILE_REPORT: Layout = {
+    "file_path": "string",
+    "status": "string",
+    "message_count": "bigint",
+    "value_bytes": "bigint",
+    "error": "string",
+}
+
+_CODECS = {"gz": "gzip", "bz2": "bz2", "lz4": "lz4", "zst": "zstd"}
+_TASK_BYTES = 128 << 20
+_BATCH_CHARACTERS = 1 << 20
 
 
 @dataclass(frozen=True)
 class FlightFiles:
     """The files directly in ``folder``, each starting with ``header_length`` lines that hold no event.
 
-    A plain file of up to ``whole_file_bytes`` is read in one piece, which finds its header without a shuffle. Others
-    are read by line, split among tasks where their format allows, and only their first split is ranked. The folder is
-    listed at first use, so files that come later are neither checked nor read.
+    Tasks read pieces of ``piece_bytes``; a packed file is one piece, and a header lies in its file's first piece. Each
+    piece yields its lines and then a verdict, and a file counts only if all its pieces were read to their end as UTF-8.
+    The folder is read once, at first use, so lines and report agree even if files change later.
     """
 
     spark: SparkSession
     folder: str
     header_length: int = 1
-    whole_file_bytes: int = 16 * 1024 * 1024
+    piece_bytes: int = _TASK_BYTES
 
     def __post_init__(self) -> None:
         if self.header_length < 0:
             raise ValueError(f"the header length cannot be negative, got {self.header_length}")
 
     def lines(self) -> DataFrame:
-        """``(file_path, line)`` for every line after the headers."""
-        return self._lines_of_whole_files().unionByName(self._lines_of_other_files())
-
-    def unreadable(self) -> DataFrame:
-        """``(file_path, problem)`` for the files that cannot be opened or unpacked, or that are not UTF-8."""
-        listed = self._files.where(F.col("file_size") > 0).select("file_path")
-        pieces = self._whole_files().unionByName(self._other_files.select("file_path", "value"))
-        checked = pieces.select("file_path", F.is_valid_utf8("value").alias("is_text"))
-        files = checked.unionByName(listed, allowMissingColumns=True).groupBy("file_path")
-        is_text = F.bool_and("is_text")
-        problem = F.when(is_text.isNull(), "cannot_open").when(~is_text, "not_utf8")
-        return files.agg(problem.alias("problem")).where(F.col("problem").isNotNull())
-
-    def _lines_of_whole_files(self) -> DataFrame:
-        files = self._whole_files().select("file_path", split_lines("value").alias("lines"))
-        lines = files.select("file_path", F.posexplode_outer("lines").alias("position", "line"))
-        return lines.where(F.col("position") >= self.header_length).drop("position")
-
-    def _lines_of_other_files(self) -> DataFrame:
-        lines = self._other_files.withColumnRenamed("value", "line")
-        first_split = lines.where(F.col("split_start") == 0).withColumn("position", F.monotonically_increasing_id())
-        line_number = F.row_number().over(Window.partitionBy("file_path").orderBy("position"))
-        after_header = first_split.withColumn("number", line_number).where(F.col("number") > self.header_length)
-        other_splits = lines.where(F.col("split_start") > 0)
-        return after_header.select("file_path", "line").unionByName(other_splits.select("file_path", "line"))
-
-    def _whole_files(self) -> DataFrame:
-        """The binary source opens a file for much less than the text source, which counts when they are small."""
-        whole = self._files.where(self._is_read_whole())
-        return whole.select("file_path", F.col("content").cast("string").alias("value"))
-
-    @cached_property
-    def _files(self) -> DataFrame:
-        return self._scan("binaryFile")
+        """``(file_path, line)`` for every line after the headers of the files that can be read."""
+        failed = self._scan.where(has("error")).select("file_path")
+        return self._scan.where(has("line")).select("file_path", "line").join(failed, "file_path", "left_anti")
+
+    def report(self) -> DataFrame:
+        """A ``FILE_REPORT`` row per file: its name, and its lines and their bytes or else why it cannot be read."""
+        sizes = ("message_count", "value_bytes")
+        verdicts = self._scan.where(~has("line")).groupBy("file_path")
+        files = verdicts.agg(F.min("error").alias("error"), *(F.sum(size).alias(size) for size in sizes))
+        outcome = {size: F.when(has("error"), 0).otherwise(F.col(size)) for size in sizes}
+        status = F.when(has("error"), UNREADABLE).otherwise(PUBLISHED)
+        return files.withColumns({**outcome, "status": status}).select(*FILE_REPORT)
 
     @cached_property
-    def _other_files(self) -> DataFrame:
-        return self._scan("text").where(~self._is_read_whole())
-
-    def _is_read_whole(self) -> Column:
-        return (F.col("file_size") <= self.whole_file_bytes) & ~F.col("file_name").rlike(_PACKED_NAME)
-
-    def _scan(self, source: str) -> DataFrame:
-        """Conditions on a file's path and size are applied to the listing, so other files are not opened.
-
-        Subfolders are left out by such a condition. Left to itself, Spark would take one named like ``day=1`` for a
-        partition, and read it instead of the files beside it.
-        """
-        options = dict.fromkeys(("recursiveFileLookup", "ignoreCorruptFiles", "ignoreMissingFiles"), True)
-        about = {name: F.col("_metadata")[name] for name in ("file_path", "file_name", "file_size")}
-        files = self.spark.read.format(source).options(**options).load(self.folder)
-        files = files.withColumns({**about, "split_start": F.col("_metadata.file_block_start")})
-        parent = F.regexp_extract("file_path", _PARENT_OF_URL, 1)
-        return files.where(parent == Folder(self.spark, self.folder).url_path().rstrip("/"))
+    def _scan(self) -> DataFrame:
+        files, folder = Folder(self.spark, self.folder).for_tasks()
+        header_length = self.header_length
+        counts = {"message_count": pa.int64(), "value_bytes": pa.int64()}
+        schema = pa.schema({"file_path": pa.string(), "line": pa.string(), **counts, "error": pa.string()})
+
+        # Nested so that they travel to the executors by value; they need not have this package installed.
+        def next_line_start(file: pa.NativeFile, offset: int) -> int:
+            """Neighbouring pieces both move their border here, to the end of the line that it falls in."""
+            rest = io.TextIOWrapper(file.get_stream(offset, file.size() - offset), "latin-1", newline="")
+            return offset and offset + len(rest.readline())
+
+        def lines_of(name: str, codec: str | None, start: int, end: int) -> Iterator[pa.Array]:
+            with files.open_input_file(f"{folder}/{name}") as file:
+                first, last = next_line_start(file, start), next_line_start(file, end)
+                text = io.TextIOWrapper(pa.input_stream(file.get_stream(first, last - first), codec), "utf-8")
+                list(itertools.islice(text, 0 if start else header_length))
+                while lines := text.readlines(_BATCH_CHARACTERS):
+                    yield pc.utf8_rtrim(pa.array(lines), "\n")
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for pieces in batches:
+                verdicts = []
+                for piece in pieces.to_pylist():
+                    verdicts.append(verdict := {"file_path": piece["name"], **dict.fromkeys(counts, 0)})
+                    try:
+                        for lines in lines_of(**piece):
+                            verdict["message_count"] += len(lines)
+                            verdict["value_bytes"] += pc.sum(pc.binary_length(lines)).as_py()
+                            blanks = [pa.nulls(len(lines), kind) for kind in schema.types[2:]]
+                            yield pa.record_batch([pa.repeat(piece["name"], len(lines)), lines, *blanks], schema)
+                    except (OSError, ValueError) as error:
+                        verdict["error"] = f"{type(error).__name__}: {error}"
+                yield pa.RecordBatch.from_pylist(verdicts, schema)
+
+        columns = "file_path string, line string, message_count long, value_bytes long, error string"
+        return materialize(self._pieces().mapInArrow(read, columns), "flight-files")
+
+    def _pieces(self) -> DataFrame:
+        """``(name, codec, start, end)``, dealt evenly to tasks."""
+        files, folder = Folder(self.spark, self.folder).for_tasks()
+        sizes = {file.base_name: file.size for file in files.get_file_info(FileSelector(folder)) if file.is_file}
+        listing = pa.table({"name": pa.array(sizes, pa.string()), "size": pa.array(sizes.values(), pa.int64())})
+        codec = F.coalesce(*(F.when(F.col("name").endswith(f".{ending}"), name) for ending, name in _CODECS.items()))
+        size = F.greatest("size", F.lit(1))
+        step = F.when(codec.isNull(), self.piece_bytes).otherwise(size)
+        start, end = F.explode(F.sequence(F.lit(0), size - 1, step)), F.least(F.col("start") + step, "size")
+        pieces = self.spark.createDataFrame(listing).withColumn("start", start)
+        pieces = pieces.select("name", codec.alias("codec"), "start", end.alias("end"))
+        tasks = sum(sizes.values()) // _TASK_BYTES + self.spark.sparkContext.defaultParallelism
+        return pieces.repartition(tasks, "name", "start")

@@ -18,7 +18,7 @@ from punctuality.settings import AlertRule
 from punctuality.sinks.tables import KeyedTable, StreamTable
 from punctuality.sources.topics import Topic
 from punctuality.streaming.runner import Runner
-from punctuality.streaming.waits import ALERT_WAIT, wait_for_late
+from punctuality.streaming.waits import ALERT_WAIT, in_real_time, wait_for_late
 
 CALM_ENDS_SESSION = "30 minutes"
 
@@ -30,7 +30,7 @@ def start_alerts(
     runner: Runner, events: DataFrame, airports: DataFrame, rule: AlertRule, topic: Topic, wait: int = ALERT_WAIT
 ) -> StreamingQuery:
     """Publish a keyed JSON message for each alert, at least once."""
-    anomalies = airport_anomalies(_arrivals(events, wait), airports, rule)
+    anomalies = in_real_time(airport_anomalies(_arrivals(events, wait), airports, rule))
     return runner.start("alerts", topic.writer(encode_alerts(anomalies)))
 
 
@@ -44,7 +44,8 @@ def start_alert_log(
     runner: Runner, events: DataFrame, airports: DataFrame, rule: AlertRule, table: StreamTable
 ) -> StreamingQuery:
     """Record each alert in a table, exactly once."""
-    return runner.start("alert-log", table.writer(alerting_windows(_arrivals(events, ALERT_WAIT), airports, rule)))
+    windows = in_real_time(alerting_windows(_arrivals(events, ALERT_WAIT), airports, rule))
+    return runner.start("alert-log", table.writer(windows))
 
 
 def threshold_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -62,7 +63,7 @@ def start_adaptive_alerts(
     runner: Runner, events: DataFrame, thresholds: KeyedTable, rule: AlertRule, table: StreamTable
 ) -> StreamingQuery:
     """Record the windows that reach the thresholds stored when the stream starts."""
-    alerts = adaptive_alerts(_arrivals(events, ALERT_WAIT), thresholds.read(), rule)
+    alerts = in_real_time(adaptive_alerts(_arrivals(events, ALERT_WAIT), thresholds.read(), rule))
     return runner.start("adaptive-alerts", table.writer(alerts))
 
 
@@ -86,7 +87,7 @@ def start_disruption_sessions(runner: Runner, events: DataFrame, table: StreamTa
         )
         .withColumns({"session_start": F.col("session_window.start"), "session_end": F.col("session_window.end")})
     )
-    return runner.start("disruption-sessions", table.writer(spells), settings=_MERGE_BEFORE_SHUFFLE)
+    return runner.start("disruption-sessions", table.writer(in_real_time(spells)), settings=_MERGE_BEFORE_SHUFFLE)
 
 
 def _arrivals(events: DataFrame, wait: int) -> DataFrame:

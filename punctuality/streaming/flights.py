@@ -1,7 +1,7 @@
 """Following flights and aircraft live, from a stream of typed events with an ``event_id``.
 
-The two joins take ``crowded``, a stored result of ``crowded_flights``, and spread those flights over many tasks. It
-changes no result unless events come over a day late, but has to stay the same for the life of a checkpoint.
+The two joins spread every flight over a square of ``lanes``, so they need not know which flights will turn hot. The
+number changes no result, but has to stay the same for the life of a checkpoint.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,15 +13,18 @@ from punctuality.functions.times import MINUTE, seconds_after, shift_time
 from punctuality.schemas import ARRIVAL, DEPARTURE, EVENT_TIME, FLIGHT_KEY, ROUTE
 from punctuality.sinks.tables import KeyedTable, StreamTable
 from punctuality.streaming.lanes import (
+    ARRIVAL_LANE,
+    DEPARTURE_LANE,
     LANE_KEY,
+    LANES,
     LONGEST_FLIGHT,
-    in_own_lane,
+    in_departure_periods,
+    in_lanes,
+    in_own_period,
     outermost_arrivals,
-    to_arrival_lanes,
-    to_departure_lanes,
 )
 from punctuality.streaming.runner import LARGE_STATE, Runner
-from punctuality.streaming.waits import STATS_WAIT, wait_for_late
+from punctuality.streaming.waits import STATS_WAIT, in_real_time, wait_for_late
 
 
 def pair_table(spark: SparkSession, path: str) -> StreamTable:
@@ -31,17 +34,14 @@ def pair_table(spark: SparkSession, path: str) -> StreamTable:
     return StreamTable(spark, path, {**ids, **dict.fromkeys(ROUTE, "string"), **durations})
 
 
-def start_flight_pairing(
-    runner: Runner, events: DataFrame, table: StreamTable, crowded: DataFrame | None = None
-) -> StreamingQuery:
+def start_flight_pairing(runner: Runner, events: DataFrame, table: StreamTable, lanes: int = LANES) -> StreamingQuery:
     """Record each departure and arrival that belong together, whichever comes first, with the time lost on the way.
 
     An event is released once the other side's events are a day past the last moment at which it could pair.
     """
-    departures, arrivals = _side(events, DEPARTURE, "scheduled_flight_time"), _side(events, ARRIVAL, "dest_airport")
-    if crowded is not None:
-        departures = to_arrival_lanes(in_own_lane(departures, DEPARTURE, crowded))
-        arrivals = to_departure_lanes(in_own_lane(arrivals, ARRIVAL, crowded))
+    # Each takes one lane of its own side and all of the other, so a departure meets an arrival in exactly one cell.
+    departures = in_lanes(_side(events, DEPARTURE, "scheduled_flight_time"), lanes, DEPARTURE_LANE)
+    arrivals = in_lanes(_side(events, ARRIVAL, "dest_airport"), lanes, ARRIVAL_LANE)
     elapsed = seconds_after(f"arrival.{EVENT_TIME}", f"departure.{EVENT_TIME}")
     pairs = _match(departures, arrivals, "inner").select(
         F.col("departure.event_id").alias("departure_event_id"),
@@ -60,22 +60,18 @@ def overdue_table(spark: SparkSession, path: str) -> StreamTable:
     return StreamTable(spark, path, {"event_id": "bigint", **flight, "deadline": "timestamp"})
 
 
-def start_overdue_notices(
-    runner: Runner, events: DataFrame, table: StreamTable, crowded: DataFrame | None = None
-) -> StreamingQuery:
+def start_overdue_notices(runner: Runner, events: DataFrame, table: StreamTable, lanes: int = LANES) -> StreamingQuery:
     """Record each departure without an arrival, once, when both kinds of events are a day past its deadline.
 
     Spark stores only the earlier of the two clocks, so after a restart it moves on once both kinds have come again.
+    That clock counts whole milliseconds, so a wait that is over by less than one ends when it next moves.
     """
-    departures, arrivals = _side(events, DEPARTURE, "dest_airport"), _side(events, ARRIVAL)
-    if crowded is not None:
-        # A departure must see all arrivals to know that none follows, so the few that matter share one lane.
-        placed = in_own_lane(arrivals, ARRIVAL, crowded).drop("event_id", "arrival_lane")
-        arrivals = to_departure_lanes(outermost_arrivals(placed))
-        departures = in_own_lane(departures, DEPARTURE, crowded)
+    # A departure must see all arrivals to know that none follows, so the few that matter go to every cell.
+    departures = in_lanes(_side(events, DEPARTURE, "dest_airport"), lanes, DEPARTURE_LANE, ARRIVAL_LANE)
+    arrivals = in_lanes(outermost_arrivals(_side(events, ARRIVAL)), lanes)
     unmatched = _match(departures, arrivals, "left").where(~has(f"arrival.{EVENT_TIME}"))
     notices = unmatched.select("departure.*", shift_time(f"departure.{EVENT_TIME}", LONGEST_FLIGHT).alias("deadline"))
-    return runner.start("overdue-flights", table.writer(notices), settings=LARGE_STATE)
+    return runner.start("overdue-flights", table.writer(in_real_time(notices)), settings=LARGE_STATE)
 
 
 def aircraft_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -110,9 +106,9 @@ def _side(events: DataFrame, kind: str, *columns: str) -> DataFrame:
 
 
 def _match(departures: DataFrame, arrivals: DataFrame, how: str) -> DataFrame:
-    """Join the two sides, under the aliases ``departure`` and ``arrival``, by flight, lane if any, and time."""
-    key = [*FLIGHT_KEY, *(column for column in LANE_KEY if column in departures.columns)]
-    same_key = [F.col(f"departure.{column}") == F.col(f"arrival.{column}") for column in key]
+    """Join the two sides, under the aliases ``departure`` and ``arrival``, by flight, lane and time."""
+    departures, arrivals = in_own_period(departures), in_departure_periods(arrivals)
+    same_key = [F.col(f"departure.{column}") == F.col(f"arrival.{column}") for column in (*FLIGHT_KEY, *LANE_KEY)]
     left, landed = F.col(f"departure.{EVENT_TIME}"), F.col(f"arrival.{EVENT_TIME}")
     in_time = landed.between(left, left + F.expr(f"INTERVAL {LONGEST_FLIGHT} SECONDS"))
     waiting = wait_for_late(departures, STATS_WAIT).alias("departure")

@@ -12,8 +12,8 @@ from punctuality.functions.events import has
 from punctuality.operators.decoding import decode_json_events, unify_feeds
 from punctuality.operators.quality import with_quarantine_reason
 from punctuality.schemas import EVENT, EVENT_TIME, MESSAGE, Layout
-from punctuality.sinks.console import show
-from punctuality.sinks.tables import AppendTable, StreamTable
+from punctuality.sinks.console import print_all, show
+from punctuality.sinks.tables import StreamTable
 from punctuality.streaming.runner import LARGE_STATE, Runner
 
 # The outputs of the quarantine stream and of the unified feed.
@@ -22,7 +22,8 @@ EVENTS, UNDATED = "events", "undated"
 
 UNIFIED_EVENT: Layout = {"feed": "string", "msg_offset": "bigint", "event_date": "date", **EVENT}
 
-_EVENTS_SHOWN = 20
+# The copies of one payload are first thinned out in so many places, and only one from each goes on to a single task.
+_REPLAY_LANES = 64
 
 
 def read_output(table: StreamTable, output: str) -> DataFrame:
@@ -40,11 +41,14 @@ def start_json_events(runner: Runner, messages: DataFrame, table: StreamTable) -
     return runner.start("json-events", table.writer(decode_json_events(messages)))
 
 
-def start_json_console(runner: Runner, messages: DataFrame) -> StreamingQuery:
-    """Print the first decoded events of each batch of the JSON flight topic, to see that the feed is sound."""
+def start_json_console(runner: Runner, messages: DataFrame, preview: int | None = None) -> StreamingQuery:
+    """Print every decoded event of the JSON flight topic, or on request only a ``preview`` of so many per batch."""
 
     def print_events(events: DataFrame, load: str) -> None:
-        show(events, f"Events, batch {load}", _EVENTS_SHOWN)
+        if preview is None:
+            print_all(events, f"Events, batch {load}")
+        else:
+            show(events, f"Events, batch {load}", preview)
 
     return runner.start_loads("json-console", decode_json_events(messages).select(*EVENT), print_events)
 
@@ -80,21 +84,19 @@ def start_unified_feed(
     return runner.start("unified-feed", table.writer(sorted_out))
 
 
-def message_table(spark: SparkSession, path: str) -> AppendTable:
+def message_table(spark: SparkSession, path: str) -> StreamTable:
     """Raw messages."""
-    return AppendTable(spark, path, MESSAGE)
+    return StreamTable(spark, path, MESSAGE)
 
 
-def start_replay_filter(runner: Runner, messages: DataFrame, table: AppendTable) -> StreamingQuery:
-    """Pass on each non-null payload once, when it is first seen, however far apart its copies come.
+def start_replay_filter(runner: Runner, messages: DataFrame, table: StreamTable) -> StreamingQuery:
+    """Pass on each non-null payload once, in the batch in which it is first seen, however far apart its copies come.
 
-    ``dropDuplicates`` would send every copy of a payload to one task. An aggregate collapses them before the shuffle;
-    it also emits a payload again with each later copy, which is told from a first sighting by the batch times.
+    The state holds only SHA-256 digests. Which of the copies in that batch is passed on is open.
     """
-    seen = messages.where(has("payload")).withColumn("batch_time", F.current_timestamp())
-    sightings = seen.groupBy("payload").agg(
-        F.min("msg_offset").alias("msg_offset"),
-        F.min_by("msg_time", F.zeroifnull("msg_offset")).alias("msg_time"),
-        (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-    )
-    return runner.start_loads("replay-filter", sightings.where("is_new"), table.append, "update", settings=LARGE_STATE)
+    marks = {
+        "digest": F.unhex(F.sha2("payload", 256)),
+        "lane": F.pmod(F.xxhash64("msg_offset", "msg_time"), F.lit(_REPLAY_LANES)),
+    }
+    thinned = messages.where(has("payload")).withColumns(marks).dropDuplicates(["digest", "lane"])
+    return runner.start("replay-filter", table.writer(thinned.dropDuplicates(["digest"])), settings=LARGE_STATE)

@@ -1,9 +1,8 @@
-"""Spreading a crowded flight over many tasks of a stream-stream join.
+"""Spreading every flight over several tasks of a stream-stream join.
 
-A flight normally has one departure and one arrival. A stuck sender or a placeholder key can give one flight any share
-of all events, and a streaming join, which has no adaptive execution, would compare them all in one task. So the join
-key of a crowded flight is extended by a period of time and a lane for each side. An event takes one lane of its own
-side and is copied to all lanes of the other, so that each departure meets each arrival exactly once.
+A flight normally has one departure and one arrival. At any time, a stuck sender or a placeholder key can give one
+flight any share of all events, and a streaming join, which has no adaptive execution, would compare them all in one
+task. So the join key of every flight is extended by a period of time and a cell in a square of lanes.
 """
 
 from collections.abc import Iterator
@@ -19,13 +18,16 @@ from punctuality.schemas import ARRIVAL, DEPARTURE, EVENT_TIME, FLIGHT_KEY
 # An arrival belongs to a departure of its flight if it follows within this many seconds.
 LONGEST_FLIGHT = 12 * HOUR
 
-LANE_KEY = ("period", "departure_lane", "arrival_lane")
+# The lanes of each side. A flight's work in one period is divided by their square, and the state is multiplied by them.
+LANES = 2
+DEPARTURE_LANE, ARRIVAL_LANE = "departure_lane", "arrival_lane"
+LANE_KEY = ("period", DEPARTURE_LANE, ARRIVAL_LANE)
 
 _SIDES = {DEPARTURE: "departure", ARRIVAL: "arrival"}
 
 
-def crowded_flights(events: DataFrame, more_than: int = 100, events_per_lane: int = 10_000) -> DataFrame:
-    """The flights with very many ``events``, with enough ``departure_lanes`` and ``arrival_lanes`` for them."""
+def crowded_flights(events: DataFrame, more_than: int, events_per_lane: int = 10_000) -> DataFrame:
+    """The flights with many ``events``, and the ``departure_lanes`` and ``arrival_lanes`` that they would call for."""
     counts = [F.count_if(is_kind(kind)).alias(side) for kind, side in _SIDES.items()]
     lanes = [(F.floor(F.max(side) / events_per_lane) + 1).alias(f"{side}_lanes") for side in _SIDES.values()]
     return (
@@ -38,54 +40,47 @@ def crowded_flights(events: DataFrame, more_than: int = 100, events_per_lane: in
     )
 
 
-def in_own_lane(events: DataFrame, kind: str, crowded: DataFrame) -> DataFrame:
-    """Give events of one kind the lane of their side, and their period. Both are 0 for a flight that is not crowded."""
-    side = _SIDES[kind]
-    lanes = F.col(f"{side}_lanes")
-    place = {
-        "period": F.when(lanes.isNotNull(), _period()).otherwise(0),
-        f"{side}_lane": F.zeroifnull(F.pmod(F.xxhash64("event_id"), lanes)),
-    }
-    return events.join(crowded.drop("events"), list(FLIGHT_KEY), "left").withColumns(place)
+def in_lanes(events: DataFrame, lanes: int, *own: str) -> DataFrame:
+    """Give each event one lane, by its id, on the sides named in ``own``, and copy it to all lanes of the others."""
+    if lanes < 1:
+        raise ValueError(f"there has to be at least one lane, got {lanes}")
+    for side in (DEPARTURE_LANE, ARRIVAL_LANE):
+        drawn = F.pmod(F.xxhash64(F.lit(side), "event_id"), F.lit(lanes)).cast("int")
+        events = events.withColumn(side, drawn if side in own else F.explode(F.lit(list(range(lanes)))))
+    return events
 
 
-def to_arrival_lanes(departures: DataFrame) -> DataFrame:
-    """Copy each departure to all the lanes in which arrivals of its flight wait."""
-    return departures.withColumn("arrival_lane", _each_of("arrival_lanes"))
+def in_own_period(events: DataFrame) -> DataFrame:
+    """Add the ``period`` in which each event took place."""
+    return events.withColumn("period", _period())
 
 
-def to_departure_lanes(arrivals: DataFrame) -> DataFrame:
-    """Copy each arrival to all the lanes, and to both periods, in which its departures may wait."""
-    period = F.col("period")
-    periods = F.when(has("departure_lanes"), F.array(period - 1, period)).otherwise(F.array(period))
-    return arrivals.withColumn("departure_lane", _each_of("departure_lanes")).withColumn("period", F.explode(periods))
+def in_departure_periods(arrivals: DataFrame) -> DataFrame:
+    """Copy each arrival to both periods in which its departures may wait."""
+    return arrivals.withColumn("period", F.explode(F.array(_period() - 1, _period())))
 
 
 def outermost_arrivals(arrivals: DataFrame) -> DataFrame:
-    """Of a crowded flight's arrivals in one period and one batch, only the first and the last.
+    """Of a flight's arrivals in one period and one batch, only the key and time of the first and the last.
 
     A departure that any arrival follows in time is followed by the last of its own period or the first of the next,
     so these two answer for all. A streaming aggregate would hold them back until the period has closed.
     """
-    group = [column for column in arrivals.columns if column != EVENT_TIME]
+    group = [*FLIGHT_KEY, "period"]
 
     # Nested so that they travel to the executors by value; they need not have this package installed.
     def ends(rows: pa.Table) -> pa.Table:
         spans = rows.group_by(group).aggregate([(EVENT_TIME, "min"), (EVENT_TIME, "max")])
         sides = (spans.select([*group, f"{EVENT_TIME}_{end}"]) for end in ("min", "max"))
-        return pa.concat_tables(side.rename_columns([*group, EVENT_TIME]).cast(rows.schema) for side in sides)
+        both = pa.concat_tables(side.rename_columns(rows.column_names) for side in sides)
+        return both.group_by(rows.column_names).aggregate([]).cast(rows.schema)
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if thinned := [ends(pa.table(batch)) for batch in batches]:
             yield from ends(pa.concat_tables(thinned)).to_batches()
 
-    crowd = arrivals.where(has("arrival_lanes")).select(*group, EVENT_TIME)
-    outermost = crowd.mapInArrow(thin_out, crowd.schema).repartition(*group).mapInArrow(thin_out, crowd.schema)
-    return arrivals.where(~has("arrival_lanes")).unionByName(outermost)
-
-
-def _each_of(lanes: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.coalesce(lanes, F.lit(1)) - 1))
+    times = in_own_period(arrivals).select(*group, EVENT_TIME)
+    return times.mapInArrow(thin_out, times.schema).repartition(*group).mapInArrow(thin_out, times.schema)
 
 
 def _period() -> Column:

@@ -1,6 +1,8 @@
 """Starting streams under a checkpoint, and waiting for them."""
 
 import hashlib
+import logging
+import time
 from collections.abc import Callable, Mapping
 from concurrent.futures import Future
 from dataclasses import dataclass, field
@@ -36,6 +38,9 @@ LOCAL_DISK: Settings = {
 }
 
 _POLL_SECONDS = 0.2
+_REPORT_SECONDS = 10
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -89,14 +94,28 @@ class Runner:
         """Block until the job is over, stop what still runs, and raise the first failure.
 
         A job that runs on is over when any of its queries ends; one that works off a backlog, when all have or when
-        one fails.
+        one fails. Meanwhile each batch that drops rows as too late is logged.
         """
+        reported, reported_at = dict.fromkeys(queries, -1), time.monotonic()
         try:
             running = list(queries)
             while running:
-                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+                before, running = running, [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+                if running != before or time.monotonic() > reported_at + _REPORT_SECONDS:
+                    reported |= {query: _log_late_rows(query, reported[query]) for query in before}
+                    reported_at = time.monotonic()
                 if len(running) < len(queries) and not self.backlog_only:
                     return
         finally:
             for query in queries:
                 query.stop()
+
+
+def _log_late_rows(query: StreamingQuery, reported_batch: int) -> int:
+    """Log the batches after this one that dropped rows, and return the last. An aggregate counts partial totals."""
+    batches = [progress for progress in query.recentProgress if progress.batchId > reported_batch]
+    for progress in batches:
+        if dropped := sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
+            logger.warning("%s dropped %d late rows in batch %d", query.name, dropped, progress.batchId)
+    # An idle stream reports under the number of the batch that it is waiting for.
+    return max((progress.batchId for progress in batches if progress.numInputRows), default=reported_batch)

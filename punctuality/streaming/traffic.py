@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from punctuality.operators.traffic import traffic_per_minute
 from punctuality.sinks.tables import KeyedTable
 from punctuality.streaming.runner import LARGE_STATE, Runner
-from punctuality.streaming.waits import STATS_WAIT, wait_for_late
+from punctuality.streaming.waits import STATS_WAIT, in_real_time, wait_for_late
 
 
 def minute_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -24,5 +24,5 @@ def start_destination_traffic(
     runner: Runner, events: DataFrame, airports: DataFrame, table: KeyedTable, wait: int = STATS_WAIT
 ) -> StreamingQuery:
     """Keep the minute counts current, the newest minutes included."""
-    minutes = traffic_per_minute(wait_for_late(events, wait), airports)
+    minutes = in_real_time(traffic_per_minute(wait_for_late(events, wait), airports))
     return runner.start_loads("destination-traffic", minutes, table.upsert, "update", settings=LARGE_STATE)

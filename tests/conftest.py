@@ -2,20 +2,20 @@
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from punctuality.jobs.serve import StatsOutput, verdict_table
+from punctuality.jobs.serve import StatsOutput, reject_table
 from punctuality.schemas import MESSAGE
 from punctuality.session import SLICE_ROWS_SETTING, overridden
 from punctuality.sinks.database import embedded_database
 from punctuality.sinks.serving import ServingTable
 from punctuality.streaming.runner import LOCAL_DISK, Runner
 from punctuality.workspace import SHARED_FOLDER_SETTING
-from tests.support.inputs import Feed, write_archive
+from tests.support.inputs import AIRPORTS, Feed, numbered, write_archive
 from tests.support.odd_archive import odd_tables
 
 
@@ -38,13 +38,20 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def sample_archive() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def sample_folder() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_archive() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def sample_archive(sample_folder: str) -> str:
+    return os.path.join(sample_folder, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_archive(sample_folder: str) -> str:
+    return os.path.join(sample_folder, "sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -60,6 +67,17 @@ def archive(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def answer(spark: SparkSession, tmp_path: Path) -> Callable[..., DataFrame]:
+    """Runs a ready-made query on an archive of these events, the usual airports, and any other tables given."""
+
+    def run(query: Callable[..., DataFrame], events: Iterable[dict] = (), **tables: list[dict]) -> DataFrame:
+        usual = {"flight_events": numbered(events), "airports": AIRPORTS}
+        return query(spark, write_archive(tmp_path, usual | tables))
+
+    return run
+
+
 @pytest.fixture
 def runner(spark: SparkSession, tmp_path: Path) -> Runner:
     """Runs streams until their backlog is worked off; starting one again resumes it."""
@@ -87,7 +105,7 @@ def serving(spark: SparkSession) -> ServingTable:
 
 @pytest.fixture
 def output(spark: SparkSession, tmp_path: Path, serving: ServingTable) -> StatsOutput:
-    return StatsOutput(serving, verdict_table(spark, str(tmp_path / "rejects")))
+    return StatsOutput(serving, reject_table(spark, str(tmp_path / "rejects")))
 
 
 @pytest.fixture

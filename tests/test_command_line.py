@@ -137,6 +137,13 @@ def test_a_backfill_fills_a_new_serving_table(spark, command, login, serving):
     assert ServingTable(spark, Database(serving.database.url), f"{serving.name}_new").read().count() == 3
 
 
+def test_past_alerts_reach_the_topic_that_is_named(spark, tmp_path, command):
+    topic = "--brokers folder:~ --alert-topic past"
+    command(f"backfill-alerts --events ~/events --airports ~/airports.csv -D 60 -N 2 {topic}")
+    alerts = decode_alerts(FolderTopic(str(tmp_path / "past")).published(spark))
+    assert rows_of(alerts, "window_end", "iata") == [(at(1, "12:05"), "CCC"), (at(1, "12:10"), "CCC")]
+
+
 STREAM = "--checkpoints ~/checkpoints --backlog-only"
 TOPICS = f"{STREAM} --brokers folder:~/topics"
 

@@ -104,9 +104,10 @@ def test_a_wrong_json_type_spoils_only_its_field(spark):
     assert event == {**dict.fromkeys(EVENT), "flight_number": "12", "cancelled": True, "order_column": at(19, "06:15")}
 
 
-def test_a_json_text_field_takes_only_text_and_numbers(spark):
+@pytest.mark.parametrize("extra", ["", ', "x": 1, "x": 2'], ids=["plain", "repeated_key"])
+def test_a_json_text_field_takes_only_text_and_numbers(spark, extra):
     values = {"true": None, '"true"': "true", '{"a": 1}': None, '"{a}"': "{a}", "[1]": None, '"[1]"': "[1]", "-7": "-7"}
-    payloads = [f' {{"airline": {value}, "taxiOut": 7}}\n' for value in values]
+    payloads = [f' {{"airline": {value}, "taxiOut": 7{extra}}}\n' for value in values]
     events = decode_json_events(messages_frame(spark, payloads))
     assert rows_of(events, "msg_offset", "airline", "taxi_out") == [(*row, 7) for row in enumerate(values.values())]
 
@@ -114,7 +115,7 @@ def test_a_json_text_field_takes_only_text_and_numbers(spark):
 @pytest.mark.usefixtures("either_mode")
 def test_what_is_no_json_object_gives_nulls(spark):
     cut_off = ['{"airline": "XA", ' + rest for rest in ('"taxiOut": 7', '"taxiOut": "7", "tailNum', '"x": {')]
-    too_long = ['{"airline": "XA"}' + rest for rest in (" and more", "{}", ",{}", "}")]
+    too_long = ['{"airline": "XA"}' + rest for rest in (" and more", "{}", ",{}", "}", "] junk", ',{"_end": 0}] junk')]
     payloads = [*cut_off, *too_long, '[{"airline": "XA"}]', "{'airline': 'XA'}", "XA,1,N1", "7", "null", "", None]
     events = records_of(decode_json_events(messages_frame(spark, payloads)).select(*EVENT))
     assert events == [dict.fromkeys(EVENT)] * len(payloads)

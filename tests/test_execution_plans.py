@@ -4,10 +4,12 @@ import re
 
 import pytest
 
+from punctuality.operators import directory, ordered
 from punctuality.operators.decoding import decode_csv_events, decode_json_events
-from punctuality.plans import alerts, flights, quality, reports, serving, statistics, traffic
+from punctuality.plans import airports, alerts, flights, quality, reports, serving, statistics, traffic
 from punctuality.session import overridden
 from punctuality.sources.archive import Archive
+from punctuality.workspace import materialize
 
 QUERIES = [
     statistics.daily_state_stats,
@@ -18,7 +20,9 @@ QUERIES = [
     alerts.alert_threshold_sweep,
     alerts.alert_contributing_arrivals,
     alerts.inbound_flight_alerts,
+    alerts.alert_hit_rate,
     flights.airline_scorecard,
+    flights.missed_connections,
     flights.knock_on_delay_chains,
     quality.route_distance_check,
     reports.airport_local_hour_stats,
@@ -43,6 +47,20 @@ def test_no_nested_loop_no_python_and_no_broadcast_of_unchecked_size(spark, odd_
     assert not re.search("NestedLoop|Cartesian|Python|Pandas|Broadcast", plan)
 
 
+@pytest.mark.parametrize("query", [airports.airport_history, flights.knock_on_delay_chains, quality.late_wait_sweep])
+def test_no_pass_over_ordered_groups_reads_its_input_more_than_twice(spark, odd_archive, plan_of, monkeypatch, query):
+    plans = []
+
+    def watched(rows, label):
+        plans.append(plan_of(rows))
+        return materialize(rows, label)
+
+    for module in (ordered, directory):
+        monkeypatch.setattr(module, "materialize", watched)
+    plans.append(plan_of(query(spark, odd_archive)))
+    assert max(len(re.findall(r"^\(\d+\) Scan parquet", plan, re.MULTILINE)) for plan in plans) == 2
+
+
 def test_alerts_read_only_arrivals_and_the_six_columns_that_they_need(spark, sample_archive, plan_of):
     plan = plan_of(alerts.airport_anomalies(spark, sample_archive))
     assert "EqualTo(info_type,A)" in plan

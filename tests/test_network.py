@@ -12,7 +12,6 @@ from punctuality.operators.components import connected_components
 from punctuality.operators.network import earliest_arrivals
 from punctuality.operators.pagerank import pagerank
 from punctuality.plans import network
-from punctuality.session import SLICE_ROWS_SETTING, overridden
 from punctuality.workspace import materialize
 from tests.support import brute_force
 from tests.support.inputs import arrival, at, events_frame, frame_of_rows
@@ -30,8 +29,7 @@ def test_airport_ranks_solve_the_pagerank_equations(spark, request, tables):
     assert dict(rows_of(network.airport_pagerank(spark, archive))) == pytest.approx(expected, abs=1e-9)
 
 
-@pytest.mark.parametrize("slice_rows", ["32", "100"], ids=["four_blocks", "two_blocks"])
-def test_pagerank_over_several_blocks_settles_in_few_passes(spark, monkeypatch, slice_rows):
+def test_pagerank_with_dead_ends_settles_in_few_passes(spark, monkeypatch):
     stored = Mock(wraps=materialize)
     monkeypatch.setattr("punctuality.operators.pagerank.materialize", stored)
     chance = random.Random(5)
@@ -39,8 +37,7 @@ def test_pagerank_over_several_blocks_settles_in_few_passes(spark, monkeypatch,
     edges = Counter((chance.choice(nodes[:20]), chance.choice([*nodes, *["hub"] * 8])) for _ in range(150))
     edges["never reached", "hub"] = 1
     weighted = frame_of_rows(spark, EDGES, ((*edge, weight) for edge, weight in edges.items()))
-    with overridden(spark, {SLICE_ROWS_SETTING: slice_rows}):
-        scores = pagerank(weighted, tolerance=1e-7)
+    scores = pagerank(weighted, tolerance=1e-7)
     assert dict(rows_of(scores)) == pytest.approx(brute_force.pagerank(edges), abs=1e-7)
     assert 3 < stored.call_count < 30
 

@@ -4,14 +4,13 @@ import gzip
 import logging
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from punctuality.folders import Folder, write_as_files
+from punctuality.folders import write_as_files
 from punctuality.jobs.publish import publish_files
 from punctuality.schemas import AIRPORT
-from punctuality.session import overridden
 from punctuality.sources.airport_file import preview_airports, read_airport_file
-from punctuality.sources.archive import TABLES
 from punctuality.sources.flight_files import FlightFiles
 from punctuality.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
 from tests.support.brute_force import java_string_hash
@@ -33,10 +32,12 @@ FILES = {
     "empty.csv": b"",
     "packed.csv.gz": gzip.compress(b"head\nd1\nd2\n"),
     "long.csv": "\n".join(["head", *(f"e{number}" for number in range(500))]).encode(),
+    "_a.csv": b"head\nf1\n",
+    ".a.csv": b"head\ng1\n",
     "old/nested.csv": b"head\nnested\n",
     "day=1/looks partitioned.csv": b"head\nnested\n",
 }
-LINES = [["a1", "", "a1"], ["b1", "é𝄞"], ["c1"], [], ["d1", "d2"], [f"e{number}" for number in range(500)]]
+LINES = [["a1", "", "a1"], ["b1", "é𝄞"], ["c1"], [], ["d1", "d2"], [f"e{n}" for n in range(500)], ["f1"], ["g1"]]
 
 
 def write_files(folder, files: dict[str, bytes]) -> str:
@@ -63,37 +64,51 @@ def test_the_preview_shows_ten_airports(spark, capsys):
     assert capsys.readouterr().out.count("an airport") == 10
 
 
-@pytest.mark.parametrize("whole_file_bytes", [1 << 20, 10], ids=["whole", "split"])
-@pytest.mark.parametrize("header_length", [0, 1, 3])
-def test_each_file_loses_its_header(spark, tmp_path, header_length, whole_file_bytes):
-    files = FlightFiles(spark, write_files(tmp_path / "März 100%", FILES), header_length, whole_file_bytes)
-    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        found = [line for (line,) in rows_of(files.lines(), "line")]
+@pytest.mark.parametrize(("header_length", "piece_bytes"), [(1, 1 << 20), (3, 700), (1, 5), (0, 1)])
+def test_each_file_loses_its_header_whatever_its_name_and_pieces(spark, tmp_path, header_length, piece_bytes):
+    files = FlightFiles(spark, write_files(tmp_path / "März 100%", FILES), header_length, piece_bytes)
+    found = [line for (line,) in rows_of(files.lines(), "line")]
     assert found == sorted(line for lines in LINES for line in ["head", *lines][header_length:])
 
 
-@pytest.mark.parametrize("whole_file_bytes", [1 << 20, 10], ids=["whole", "split"])
-def test_unreadable_files_are_skipped_and_reported(spark, tmp_path, caplog, whole_file_bytes):
-    damaged = {"latin.csv": "head\nfine\ncafé\n".encode("latin-1"), "not-packed.csv.gz": b"head\nplain text\n"}
-    folder = write_files(tmp_path / "files", {"good.csv": b"head\nline\n\n", "empty.csv": b"", **damaged})
+@pytest.mark.parametrize("piece_bytes", [1 << 24, 1 << 18], ids=["whole", "split"])
+def test_a_file_that_breaks_off_publishes_nothing_and_is_reported(spark, tmp_path, caplog, piece_bytes):
+    many_lines = "".join(f"event number {number}\n" for number in range(200_000)).encode()
+    packed = gzip.compress(many_lines)
+    damaged = {
+        "half.csv.gz": packed[: len(packed) // 2],
+        "latin.csv": many_lines + "café\n".encode("latin-1"),
+        "no-trailer.csv.gz": packed[:-4],
+        "not-packed.csv.gz": b"head\nplain text\n",
+    }
+    folder = write_files(tmp_path / "files", {"good.csv": "head\nliné\n\n".encode(), "empty.csv": b"", **damaged})
     topic = FolderTopic(str(tmp_path / "topic"))
     with caplog.at_level(logging.WARNING):
-        skipped = publish_files(FlightFiles(spark, folder, 1, whole_file_bytes), topic)
-
-    assert rows_of(topic.published(spark)) == [("0", ""), (str(java_string_hash("line")), "line")]
-    problems = [(path.rpartition("/")[2], problem) for path, problem in rows_of(skipped)]
-    assert problems == [("latin.csv", "not_utf8"), ("not-packed.csv.gz", "cannot_open")]
-    assert "latin.csv" in caplog.text
-
-
-@pytest.mark.parametrize("is_mounted", [True, False], ids=["mounted", "hadoop"])
-def test_texts_written_as_files_keep_their_lines_and_stay_in_the_folder(spark, tmp_path, monkeypatch, is_mounted):
-    if not is_mounted:
-        monkeypatch.setattr(Folder, "mount_point", lambda folder: None)
-    texts = {"../outside": "head\na\n\n", "_hidden": "head\r\né\r\n", "cr": "head\rc\r", "blank": "\n", "empty": ""}
-    folder = str(tmp_path / "files")
-    write_as_files(frame_of_rows(spark, TABLES["flight_files"], texts.items()), folder)
-    assert rows_of(FlightFiles(spark, folder).lines(), "line") == [("",), ("a",), ("c",), ("é",)]
+        report = publish_files(FlightFiles(spark, folder, 1, piece_bytes), topic)
+
+    assert rows_of(topic.published(spark)) == [("0", ""), (str(java_string_hash("liné")), "liné")]
+    assert rows_of(report.withColumn("error", F.isnotnull("error"))) == [
+        ("empty.csv", "published", 0, 0, False),
+        ("good.csv", "published", 2, 5, False),
+        *((name, "unreadable", 0, 0, True) for name in damaged),
+    ]
+    assert "Skipping 4 unreadable files" in caplog.text
+
+
+def test_the_written_report_names_every_bad_file(spark, tmp_path):
+    damaged = {f"bad-{number:02d}.csv": b"head\n\xff\n" for number in range(25)}
+    files, path = FlightFiles(spark, write_files(tmp_path / "files", damaged)), str(tmp_path / "report")
+    publish_files(files, FolderTopic(str(tmp_path / "topic")), path)
+    assert rows_of(spark.read.parquet(path), "file_path", "status") == [(name, "unreadable") for name in damaged]
+
+
+def test_contents_are_written_as_they_are_and_stay_in_the_folder(spark, tmp_path):
+    layout, folder = {"name": "string", "content": "binary"}, tmp_path / "files"
+    contents = {"_hidden": "head\r\né\r\n".encode(), "raw.gz": b"\xff", "empty": b""}
+    write_as_files(frame_of_rows(spark, layout, contents.items()), str(folder))
+    assert {file.name: file.read_bytes() for file in folder.iterdir()} == contents
+    with pytest.raises(Py4JJavaError, match="is a path"):
+        write_as_files(frame_of_rows(spark, layout, [("../outside", b"")]), str(folder))
     assert [entry.name for entry in tmp_path.iterdir()] == ["files"]
 
 

@@ -1,11 +1,12 @@
 """Every ready-made query whose result SQL can state gives what DuckDB computes from that statement."""
 
 import inspect
+from datetime import datetime, timedelta
 
 import pytest
 
 from punctuality.plans.catalogue import ready_made_queries
-from tests.support.inputs import write_archive
+from tests.support.inputs import AIRPORTS, arrival, csv_line, departure, messages_of, numbered, write_archive
 from tests.support.results import assert_same_result, run_sql
 
 QUERIES = ready_made_queries()
@@ -18,6 +19,30 @@ def test_query_agrees_with_its_sql(spark, archive, name):
     assert_same_result(QUERIES[name](spark, archive), run_sql(archive, STATEMENTS[name]))
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "resume_daily_stats",
+        "stream_airport_alerts",
+        "stream_adaptive_alerts",
+        "stream_destination_traffic",
+        "stream_disruption_sessions",
+        "stream_flight_pairing",
+        "stream_overdue_flights",
+    ],
+)
+def test_a_stream_with_a_watermark_counts_events_from_before_1970(spark, tmp_path, name):
+    left, later = datetime(1969, 7, 16, 13, 32), datetime(1969, 7, 24)
+    landed = arrival(left + timedelta(hours=2), late=45, scheduled_departure_time=left)
+    events = [departure(left), landed, departure(left, flight_number="2"), departure(later), arrival(later, late=45)]
+    messages = messages_of(map(csv_line, [*events, landed]))
+    tables = {"flight_events": numbered(events), "flight_messages": messages, "airports": AIRPORTS}
+    archive = write_archive(tmp_path, tables)
+    expected = run_sql(archive, STATEMENTS[name])
+    assert expected.num_rows
+    assert_same_result(QUERIES[name](spark, archive), expected)
+
+
 @pytest.mark.parametrize("name", [*WITHOUT_SQL, "publish_flight_files", "files_to_report", "late_event_audit"])
 def test_an_empty_archive_gives_no_rows(spark, tmp_path, name):
     """These queries loop, learn or write before they return, so they could trip over having nothing to work on."""

@@ -3,7 +3,9 @@
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from punctuality.session import overridden
 from punctuality.streaming import flights
 from punctuality.streaming.lanes import crowded_flights
 from tests.support.inputs import arrival, at, departure, events_frame, minutes
@@ -66,14 +68,29 @@ def belong_together(left: dict, landed: dict) -> bool:
     return in_time and same_flight and (left["info_type"], landed["info_type"]) == ("D", "A")
 
 
-def test_spreading_a_crowded_flight_changes_no_pair_and_no_notice(spark, tmp_path, runner, feed, crowd):
+def test_the_audit_says_how_many_lanes_a_crowded_flight_calls_for(spark, crowd):
     crowded = crowded_flights(events_frame(spark, crowd), more_than=10, events_per_lane=4)
     assert rows_of(crowded, "flight_number", "departure_lanes", "arrival_lanes") == [("1", 15 // 4 + 1, 12 // 4 + 1)]
+
+
+def test_a_flight_that_turns_hot_in_a_later_batch_is_paired_by_several_tasks(spark, tmp_path, runner, feed):
+    pairs = flights.pair_table(spark, str(tmp_path / "pairs"))
+    feed.add(leaves("1", at(1)), leaves("2", at(1)))
+    feed.add(*[leaves("1", at(1))] * 199, *[lands("1", at(1, "01:00"))] * 200)
+    with overridden(spark, {"spark.sql.shuffle.partitions": "8"}):
+        run(runner, flights.start_flight_pairing, feed.stream(files_per_batch=1), pairs, 3)
+    assert pairs.read().distinct().count() == pairs.read().count() == 200 * 200
+    per_task = [count for _, count in rows_of(pairs.read().groupBy(F.input_file_name()).count())]
+    assert len(per_task) >= 4 and max(per_task) < 200 * 200 / 2
+
+
+@pytest.mark.parametrize("lanes", [1, 3])
+def test_spreading_a_crowded_flight_changes_no_pair_and_no_notice(spark, tmp_path, runner, feed, crowd, lanes):
     pairs = flights.pair_table(spark, str(tmp_path / "pairs"))
     notices = flights.overdue_table(spark, str(tmp_path / "notices"))
     feed.add(*crowd)
-    run(runner, flights.start_flight_pairing, feed.stream(), pairs, crowded)
-    run(runner, flights.start_overdue_notices, feed.stream(), notices, crowded)
+    run(runner, flights.start_flight_pairing, feed.stream(), pairs, lanes)
+    run(runner, flights.start_overdue_notices, feed.stream(), notices, lanes)
 
     events = dict(enumerate(crowd, 1))
     expected = [(one, other) for one in events for other in events if belong_together(events[one], events[other])]
@@ -88,8 +105,7 @@ def test_the_work_for_a_notice_does_not_grow_with_the_pairs_of_a_crowded_flight(
     crowd += [leaves("1", at(1, "11:00")), leaves("3", at(9)), lands("4", at(9))]
     notices = flights.overdue_table(spark, str(tmp_path / "notices"))
     feed.add(*crowd)
-    crowded = crowded_flights(events_frame(spark, crowd))
-    query = run(runner, flights.start_overdue_notices, feed.stream(), notices, crowded)
+    query = run(runner, flights.start_overdue_notices, feed.stream(), notices)
     assert rows_of(notices.read(), "deadline") == [(at(1, "23:00"),)]
     assert query.recentProgress[0]["stateOperators"][0]["numRowsUpdated"] < 20_100
 

@@ -1,5 +1,7 @@
 """Every message reaches its output once, across restarts and crashes. The damaged messages are made up."""
 
+import pytest
+
 from punctuality.plans.ingestion import stream_drop_replays
 from punctuality.schemas import MESSAGE
 from punctuality.streaming import directory, ingestion
@@ -45,7 +47,8 @@ def test_a_payload_is_passed_on_once_across_a_crash_and_a_restart(spark, tmp_pat
     crash_before_last_commit(runner)
     topic.send("a", "A", "a ", "")
     run(runner, ingestion.start_replay_filter, topic.stream(), passed)
-    assert rows_of(passed.read(), "payload", "msg_offset") == [("", 2), ("A", 5), ("a", 0), ("a ", 6)]
+    either_copy = [[("", 2), ("A", 5), ("a", offset), ("a ", 6)] for offset in (0, 1)]
+    assert rows_of(passed.read(), "payload", "msg_offset") in either_copy
 
 
 def test_the_replay_filter_passes_one_real_message_per_payload(spark, archive):
@@ -55,10 +58,11 @@ def test_the_replay_filter_passes_one_real_message_per_payload(spark, archive):
     assert set(passed) <= set(messages)
 
 
-def test_the_json_console_prints_decoded_events(runner, topic, capsys):
-    topic.send(json_payload(arrival(at(1, "08:15"), airline="Printed Air")))
-    run(runner, ingestion.start_json_console, topic.stream())
-    assert "|Printed Air|" in capsys.readouterr().out
+@pytest.mark.parametrize(("preview", "printed"), [(None, 50), (5, 5)])
+def test_the_json_console_prints_every_event_unless_asked_for_a_preview(runner, topic, capsys, preview, printed):
+    topic.send(*[json_payload(arrival(at(1, "08:15"), airline="Printed Air"))] * 50)
+    run(runner, ingestion.start_json_console, topic.stream(), preview)
+    assert capsys.readouterr().out.count("|Printed Air|") == printed
 
 
 def test_later_flights_see_the_latest_whole_airport_record(spark, tmp_path, runner, topic):

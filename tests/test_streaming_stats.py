@@ -1,5 +1,7 @@
 """Daily statistics and counts over several batches and restarts."""
 
+from datetime import datetime
+
 from punctuality.settings import DeliveryMode
 from punctuality.streaming import daily_stats, traffic
 from tests.support.inputs import airports_frame, arrival, at, departure, json_payload
@@ -11,7 +13,7 @@ def departures_per_day(stats) -> dict[int, int]:
     return {day.day: count for day, count in rows_of(stats, "day", "departure_count")}
 
 
-def test_changes_wait_a_day_for_late_events_and_then_release_it(spark, runner, feed, output):
+def test_changes_wait_a_day_for_late_events_and_then_release_it(spark, runner, feed, output, caplog):
     def deliver(*events: dict):
         feed.add(*events)
         airports = airports_frame(spark)
@@ -25,6 +27,7 @@ def test_changes_wait_a_day_for_late_events_and_then_release_it(spark, runner, f
     assert departures_per_day(output.serving.read()) == {1: 2, 2: 2, 3: 1}
     assert sum(batch["numInputRows"] for batch in last_run.recentProgress) == 2
     assert state_rows(last_run) == 2
+    assert [message.split()[1:3] for message in caplog.messages if "late rows" in message] == [["dropped", "1"]]
 
 
 def test_snapshots_count_events_however_late_and_leave_no_stale_row(spark, runner, feed, output):
@@ -55,7 +58,7 @@ def test_a_batch_that_is_replayed_after_a_crash_changes_nothing(spark, tmp_path,
     run_both()
     assert rows_of(output.serving.read(), "state", "departure_count") == [("CA", 2)]
     assert rows_of(totals.read(), "state", "departure_count") == [(None, 1), ("CA", 2)]
-    assert output.rejects.read().count() == 2
+    assert rows_of(output.rejects.read(), "state", "departure_count") == [(None, 1)]
 
 
 def test_the_console_prints_only_what_changed_and_cuts_nothing_short(spark, runner, feed, capsys):
@@ -78,6 +81,21 @@ def test_event_counts_carry_on_from_batch_to_batch(spark, tmp_path, runner, topi
     assert rows_of(counts.read()) == [(at(1), 2), (at(2), 1)]
 
 
+def test_event_counts_drop_nothing_as_late(spark, tmp_path, runner, topic):
+    counts, long_ago = daily_stats.event_count_table(spark, str(tmp_path / "counts")), datetime(1969, 7, 20)
+    for when in (long_ago, at(9), at(9), at(5), long_ago):
+        topic.send(json_payload(departure(when)))
+    run(runner, daily_stats.start_event_counts, topic.stream(files_per_batch=1), counts)
+    assert rows_of(counts.read()) == [(long_ago, 2), (at(5), 1), (at(9), 2)]
+
+
+def test_the_console_prints_every_changed_group(spark, runner, feed, capsys):
+    airports = spark.range(100_050).selectExpr("'CCC' AS iata", "concat('State ', id) AS state")
+    feed.add(departure(at(1)))
+    run(runner, daily_stats.start_console, feed.stream(), airports)
+    assert capsys.readouterr().out.count("|State ") == 100_050
+
+
 def test_traffic_counts_carry_on_from_batch_to_batch(spark, tmp_path, runner, feed):
     minutes = traffic.minute_table(spark, str(tmp_path / "minutes"))
     feed.add(departure(at(1, "10:00:59")), departure(at(1, "10:01"), dest_airport=None))

@@ -8,6 +8,7 @@ from punctuality.jobs import incremental
 from punctuality.operators.daily_stats import daily_state_stats
 from punctuality.operators.flights import flight_records, flight_states
 from punctuality.schemas import DAILY_STATS
+from punctuality.sinks import tables
 from punctuality.sinks.tables import AppendTable, KeyedTable
 from punctuality.sources.archive import Archive
 from tests.support.inputs import airports_frame, arrival, at, departure, events_frame, frame_of_rows
@@ -42,6 +43,30 @@ def test_an_upsert_replaces_by_key_and_rewrites_only_its_parts(spark, tmp_path):
     assert [part for part, folder in before.items() if reopened.current_parts()[part] == folder] == ["2025-03-01"]
 
 
+def test_an_old_table_keeps_as_few_receipts_and_folders_as_a_young_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "VERSIONS_KEPT", 3)
+    KeyedTable(spark, str(tmp_path), LAYOUT, ["state"]).upsert(rows(spark, (at(1), "old", 0)), "earlier-run")
+    (not_its_own,) = tmp_path.glob("0*")
+    table, most_folders = KeyedTable(spark, str(tmp_path), LAYOUT, ["state"]), 0
+    for load in range(40):
+        table.upsert(rows(spark, (at(1), f"S{load % 4}", load)), f"batch-{load}")
+        most_folders = max(most_folders, len(list(tmp_path.glob("0*"))))
+
+    assert rows_of(table.read(), "state", "total") == [("S0", 36), ("S1", 37), ("S2", 38), ("S3", 39), ("old", 0)]
+    assert most_folders <= tables.MAX_FOLDERS_PER_PART + tables.VERSIONS_KEPT + 2
+    assert len(list(tmp_path.glob("_receipts/0*"))) == tables.VERSIONS_KEPT + 1
+    assert not_its_own.exists()
+    assert not table.upsert(rows(spark, (at(1), "S0", 0)), "batch-0")
+
+
+def test_an_upsert_writes_only_its_changes(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), LAYOUT, ["state"])
+    table.upsert(rows(spark, *((at(1), f"S{number}", 1) for number in range(100))), "first")
+    table.upsert(rows(spark, (at(1), "S7", 2)), "second")
+    assert spark.read.parquet(*map(str, tmp_path.rglob("*.parquet"))).count() == 101
+    assert rows_of(table.read().groupBy("total").count()) == [(1, 99), (2, 1)]
+
+
 def test_a_load_that_fails_half_way_leaves_no_trace_and_can_be_repeated(spark, tmp_path):
     def failing(stored, changes):
         return changes.withColumn("total", F.raise_error("a lost executor").cast("bigint"))
