@@ -73,7 +73,7 @@ def test_events_meet_the_airports_without_a_shuffle(spark, sample_archive, plan_
     assert not re.search(r"hashpartitioning\((start|dest)_airport|hashpartitioning\(_code", plan)
 
 
-@pytest.mark.parametrize(("decode", "parser"), [(decode_csv_events, "split("), (decode_json_events, "from_json(")])
+@pytest.mark.parametrize(("decode", "parser"), [(decode_csv_events, "split("), (decode_json_events, "from_json(Array")])
 def test_a_filter_on_a_decoded_field_does_not_parse_the_message_again(spark, odd_archive, plan_of, decode, parser):
     events = decode(Archive(spark, odd_archive).table("flight_messages"))
     assert plan_of(events.where("info_type = 'A' AND order_column IS NOT NULL")).count(parser) == 1
