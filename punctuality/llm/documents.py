@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 KEY = ["id", "tag"]
@@ -24,6 +24,7 @@ CHUNK_BYTES = 4 << 20
 
 _FIRST_STAND_IN = 7 << 60
 _SHARD_BYTES = 8 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_of(column: str = "text") -> Column:
@@ -71,20 +72,28 @@ def in_chunks(
         for chunk in chunks(batches, chunk_bytes):
             yield function(*chunk.flatten())
 
+    _send_small_batches(SparkSession.active())
     arguments = F.struct(*(column.alias(f"argument_{place}") for place, column in enumerate(columns)))
     # Spark would run a deterministic function a second time for a filter on its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()(arguments)
 
 
+def map_batches(rows: DataFrame, function: Callable[..., Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """``mapInArrow`` for rows that hold texts."""
+    _send_small_batches(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
 def chunks(batches: Iterable, chunk_bytes: int = CHUNK_BYTES) -> Iterator:
-    """Cut Arrow batches or arrays into slices of about ``chunk_bytes`` at most. A larger row is a slice of its own."""
+    """Arrow batches or arrays, joined or cut into chunks of about ``chunk_bytes``. A larger row stands alone."""
+    waiting = []
     for batch in batches:
-        pieces = min(len(batch), round(batch.nbytes / chunk_bytes))
-        if pieces > 1:
-            rows = math.ceil(len(batch) / pieces)
-            yield from chunks((batch.slice(start, rows) for start in range(0, len(batch), rows)), chunk_bytes)
-        elif len(batch):
-            yield batch
+        waiting.append(batch)
+        if sum(part.nbytes for part in waiting) > chunk_bytes * 3 / 4:
+            yield from _cut(waiting, chunk_bytes)
+            waiting = []
+    if waiting:
+        yield from _cut(waiting, chunk_bytes)
 
 
 def shard_count(documents: DataFrame) -> int:
@@ -93,5 +102,23 @@ def shard_count(documents: DataFrame) -> int:
     return max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / _SHARD_BYTES))
 
 
+def _cut(parts: list, chunk_bytes: int) -> Iterator:
+    join = pa.concat_arrays if isinstance(parts[0], pa.Array) else pa.concat_batches
+    batch = join(parts) if len(parts) > 1 else parts[0]
+    pieces = min(len(batch), round(batch.nbytes / chunk_bytes))
+    if pieces > 1:
+        rows = math.ceil(len(batch) / pieces)
+        for start in range(0, len(batch), rows):
+            yield from _cut([batch.slice(start, rows)], chunk_bytes)
+    elif len(batch):
+        yield batch
+
+
+def _send_small_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size. By default a task holds several copies of 64 MiB outside the heap."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, CHUNK_BYTES)
+
+
 def _unused_name() -> str:
     return f"_{uuid.uuid4().hex}"

@@ -33,7 +33,7 @@ from punctuality.llm.arrays import (
     run_bounds,
     sort_hashes,
 )
-from punctuality.llm.documents import KEY, KEY_SCHEMA, attach, chunks, key_columns, shard_count, text_of
+from punctuality.llm.documents import KEY, KEY_SCHEMA, attach, chunks, key_columns, map_batches, shard_count, text_of
 from punctuality.llm.ngram_tables import (
     COUNT_PARCEL,
     Entries,
@@ -197,7 +197,8 @@ def _encode(documents: DataFrame, learn: Column, numbered: np.ndarray, shards: i
             yield pa.record_batch({"texts": as_lists(texts, np.array([0, len(texts)])), "codes": codes})
 
     schema = "texts array<struct<id: long, tag: int, learn: boolean, tokens: long>>, codes binary"
-    blocks = documents.select(*key_columns(), learn.alias("learn"), text_of().alias("text")).mapInArrow(encode, schema)
+    flagged = documents.select(*key_columns(), learn.alias("learn"), text_of().alias("text"))
+    blocks = map_batches(flagged, encode, schema)
     return store_bucketed(blocks.select(F.monotonically_increasing_id().alias("block"), "*"), "tokens", "block", shards)
 
 

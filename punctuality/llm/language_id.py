@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punctuality.llm.arrays import as_lists, as_structs, bounds_of, in_step, owners
-from punctuality.llm.documents import chunks, in_chunks, text_of, with_fields
+from punctuality.llm.documents import chunks, in_chunks, map_batches, text_of, with_fields
 from punctuality.llm.words import LETTERS, Words, code_points
 
 UNDETERMINED = "und"
@@ -77,7 +77,7 @@ def learn_languages(labelled: DataFrame) -> LanguageProfiles:
     examples = labelled.select(F.col("lang").cast("string"), text_of().alias("text")).dropna()
     if examples.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
-    partial_counts = examples.mapInArrow(_count_features, "lang string, feature long, count double")
+    partial_counts = map_batches(examples, _count_features, "lang string, feature long, count double")
     totals = partial_counts.groupBy("lang", "feature").agg(F.sum("count").alias("count")).toArrow()
 
     languages = sorted(pc.unique(totals["lang"]).to_pylist())

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punctuality.llm.arrays import as_structs
-from punctuality.llm.documents import chunks, in_chunks, text_of, with_fields
+from punctuality.llm.documents import chunks, in_chunks, map_batches, text_of, with_fields
 from punctuality.llm.label_model import LabelModel, fit_label_model
 from punctuality.llm.personal_labelers import KINDS, LABELERS, Candidate, find_candidates, is_certain
 from punctuality.llm.spans import replace_spans
@@ -48,7 +48,7 @@ def learn_personal_data(documents: DataFrame) -> PersonalDataModel:
     an empty or a very clean corpus still follows the labelers.
     """
     schema = "kind long, votes array<long>, features array<long>, candidates long"
-    described = documents.select(text_of().alias("text")).mapInArrow(_describe_candidates, schema)
+    described = map_batches(documents.select(text_of().alias("text")), _describe_candidates, schema)
     counted = described.groupBy("kind", "votes", "features").agg(F.sum("candidates").alias("candidates"))
     examples = store(counted, "candidates")
 

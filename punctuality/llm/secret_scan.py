@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punctuality.llm.arrays import as_structs
-from punctuality.llm.documents import chunks, in_chunks, text_of, with_fields
+from punctuality.llm.documents import chunks, in_chunks, map_batches, text_of, with_fields
 from punctuality.llm.forest import Forest, export_forest
 from punctuality.llm.secret_examples import CODE_WORDS
 from punctuality.llm.secret_features import MAX_WORD, MIN_WORD, describe
@@ -51,7 +51,7 @@ class SecretFilter:
 
 def corpus_dictionary(documents: DataFrame, size: int = 20_000) -> frozenset[str]:
     """The ``size`` commonest short ASCII words of all texts, in lower case, and some words of program code."""
-    counts = documents.select(text_of().alias("text")).mapInArrow(_count_words, "word string, uses long")
+    counts = map_batches(documents.select(text_of().alias("text")), _count_words, "word string, uses long")
     commonest = counts.groupBy("word").agg(F.sum("uses").alias("uses")).orderBy(F.desc("uses"), "word").limit(size)
     return frozenset(commonest.toArrow()["word"].to_pylist()).union(CODE_WORDS)
 
