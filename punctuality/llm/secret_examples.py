@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punctuality.llm.documents import text_of
+from punctuality.llm.secret_features import ALPHANUMERIC, TOKEN_FORMATS
 
 FINDING_SCHEMA = "candidate string, before string, after string, path string, is_secret boolean"
 
@@ -25,18 +26,7 @@ CODE_WORDS = (
     "sample secret server service set string test token user value with your"
 ).split()
 
-_ALPHANUMERIC = string.ascii_letters + string.digits
 _HEX = string.digits + "abcdef"
-# The published prefix, alphabet and length of the rest of some common access tokens.
-_TOKEN_FORMATS = (
-    ("AKIA", string.ascii_uppercase + "234567", 16),
-    ("AIza", _ALPHANUMERIC + "-_", 35),
-    ("ghp_", _ALPHANUMERIC, 36),
-    ("glpat-", _ALPHANUMERIC + "-_", 20),
-    ("sk-", _ALPHANUMERIC, 48),
-    ("sk_live_", _ALPHANUMERIC, 24),
-    ("xoxb-", _ALPHANUMERIC + "-", 50),
-)
 _SECRET_NAMES = "access_key api_key apiKey auth_token client_secret password private_key secret token".split()
 _HARMLESS_NAMES = "build_id checksum commit digest etag hash integrity md5 request_id revision sha256 uuid".split()
 _ASSIGNMENTS = (('{} = "', '"'), ("{}=", ""), ("{}: ", ""), ('"{}": "', '",'), ("{}='", "'"), ("{} ", ""))
@@ -77,16 +67,17 @@ def _findings(chance: random.Random, passage: str, path: str) -> Iterator[dict]:
 
 def _secret(chance: random.Random) -> tuple[str, str, str]:
     named = _assignment(chance, _SECRET_NAMES)
-    prefix, alphabet, length = chance.choice(_TOKEN_FORMATS)
+    prefix, alphabet, length = chance.choice(TOKEN_FORMATS)
     return chance.choice(
         [
             (prefix + _draw(chance, alphabet, length), "", ""),
             (prefix + _draw(chance, alphabet, length), *named),
             (_digest(chance), *named),
-            (_draw(chance, _ALPHANUMERIC, chance.randint(20, 64)), *chance.choice([named, ("", "")])),
-            (_draw(chance, _ALPHANUMERIC + "!#$%&*", chance.randint(8, 20)), *named),
+            (_draw(chance, chance.choice([_HEX, ALPHANUMERIC.lower()]), chance.randint(10, 30)), *named),
+            (_draw(chance, ALPHANUMERIC, chance.randint(20, 64)), *chance.choice([named, ("", "")])),
+            (_draw(chance, ALPHANUMERIC + "!#$%&*", chance.randint(8, 20)), *named),
             (base64.b64encode(chance.randbytes(chance.choice([24, 30, 32, 64, 300]))).decode(), *named),
-            (_draw(chance, _ALPHANUMERIC, chance.randint(8, 24)), "postgres://app:", "@db.example.com/app"),
+            (_draw(chance, ALPHANUMERIC, chance.randint(8, 24)), "postgres://app:", "@db.example.com/app"),
         ]
     )
 

@@ -7,6 +7,18 @@ from collections import Counter
 from itertools import pairwise, product
 
 MIN_WORD, MAX_WORD = 3, 12
+ALPHANUMERIC = string.ascii_letters + string.digits
+
+# The published prefix, alphabet and length of the rest of some common access tokens.
+TOKEN_FORMATS = (
+    ("AKIA", string.ascii_uppercase + "234567", 16),
+    ("AIza", ALPHANUMERIC + "-_", 35),
+    ("ghp_", ALPHANUMERIC, 36),
+    ("glpat-", ALPHANUMERIC + "-_", 20),
+    ("sk-", ALPHANUMERIC, 48),
+    ("sk_live_", ALPHANUMERIC, 24),
+    ("xoxb-", ALPHANUMERIC + "-", 50),
+)
 
 # Words that stand near credentials, and words that stand near harmless identifiers.
 SECRET_CUES = frozenset(
@@ -22,13 +34,13 @@ SETTINGS_PATHS = frozenset("conf config credentials deploy env prod production p
 SAMPLE_PATHS = frozenset("changelog doc docs example examples fixtures lock readme sample test tests vendor".split())
 
 _CLASSES = "aA0-"
-_CLASS_OF = str.maketrans(string.ascii_letters + string.digits, "a" * 26 + "A" * 26 + "0" * 10)
+_CLASS_OF = str.maketrans(ALPHANUMERIC, "a" * 26 + "A" * 26 + "0" * 10)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _NEIGHBOURS = 4
 
 
 def describe(candidate: str, before: str, after: str, path: str, dictionary: frozenset[str]) -> list[float]:
-    """Length, character transitions, dictionary coverage, path and neighbouring words of a candidate."""
+    """Length, format, character transitions, dictionary coverage, path and neighbouring words of a candidate."""
     size = len(candidate)
     classes = re.sub("[^aA0]", "-", candidate.translate(_CLASS_OF))
     transitions = Counter(pairwise(classes))
@@ -37,6 +49,7 @@ def describe(candidate: str, before: str, after: str, path: str, dictionary: fro
     return [
         size,
         entropy,
+        any(candidate.startswith(prefix) and size == len(prefix) + rest for prefix, _, rest in TOKEN_FORMATS),
         *(transitions[pair] / size for pair in product(_CLASSES, repeat=2)),
         sum(abs(ord(a) - ord(b)) <= 1 for a, b in pairwise(candidate)) / size,
         dictionary_coverage(candidate, dictionary),
