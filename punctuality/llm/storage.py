@@ -18,6 +18,8 @@ _WRITE_SETTINGS = {
 }
 # Starting a task costs as much as working off a small shard, and several shards together even out their sizes.
 _SHARDS_PER_BUCKET = 4
+# Spark refuses more. Beyond it, each task works off more shards, one after the other.
+_MAX_BUCKETS = 100_000
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
@@ -28,7 +30,7 @@ def store(rows: DataFrame, label: str) -> DataFrame:
 
 def bucket_count(shards: int) -> int:
     """The buckets of a table with about so many rows, each of which is a task's worth of memory."""
-    return math.ceil(shards / _SHARDS_PER_BUCKET)
+    return min(math.ceil(shards / _SHARDS_PER_BUCKET), _MAX_BUCKETS)
 
 
 def store_bucketed(rows: DataFrame, label: str, key: str, shards: int) -> DataFrame:
