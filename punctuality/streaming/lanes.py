@@ -61,23 +61,21 @@ def in_departure_periods(arrivals: DataFrame) -> DataFrame:
 
 
 def outermost_arrivals(arrivals: DataFrame) -> DataFrame:
-    """Of a flight's arrivals in one period and one batch, only the key and time of the first and the last.
+    """Of a flight's arrivals in one period, little more than the key and time of the first and the last.
 
     A departure that any arrival follows in time is followed by the last of its own period or the first of the next,
-    so these two answer for all. A streaming aggregate would hold them back until the period has closed.
+    so these two answer for all. A streaming aggregate would hold them back until the period has closed. Instead each
+    slice of rows is thinned out, once as it is read and once more after a flight's survivors have come together.
     """
     group = [*FLIGHT_KEY, "period"]
 
-    # Nested so that they travel to the executors by value; they need not have this package installed.
-    def ends(rows: pa.Table) -> pa.Table:
-        spans = rows.group_by(group).aggregate([(EVENT_TIME, "min"), (EVENT_TIME, "max")])
-        sides = (spans.select([*group, f"{EVENT_TIME}_{end}"]) for end in ("min", "max"))
-        both = pa.concat_tables(side.rename_columns(rows.column_names) for side in sides)
-        return both.group_by(rows.column_names).aggregate([]).cast(rows.schema)
-
+    # Nested so that it travels to the executors by value; they need not have this package installed.
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if thinned := [ends(pa.table(batch)) for batch in batches]:
-            yield from ends(pa.concat_tables(thinned)).to_batches()
+        for rows in map(pa.table, batches):
+            spans = rows.group_by(group).aggregate([(EVENT_TIME, "min"), (EVENT_TIME, "max")])
+            sides = (spans.select([*group, f"{EVENT_TIME}_{end}"]) for end in ("min", "max"))
+            both = pa.concat_tables(side.rename_columns(rows.column_names) for side in sides)
+            yield from both.group_by(rows.column_names).aggregate([]).cast(rows.schema).to_batches()
 
     times = in_own_period(arrivals).select(*group, EVENT_TIME)
     return times.mapInArrow(thin_out, times.schema).repartition(*group).mapInArrow(thin_out, times.schema)
