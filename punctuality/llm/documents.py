@@ -1,7 +1,7 @@
 """How the operators read documents and hand back results.
 
 Documents have a ``text`` and, where the corpus is looked at as a whole, an integer ``doc_id``. Every operator returns
-one row for each row given, and follows these rules:
+one row for each row given, so none for an empty table, and follows these rules:
 
 - A null text counts as empty, and bytes that are not UTF-8 as U+FFFD. Texts are processed whole, however long.
 - A document is an id with a text. Rows that repeat both get the same result; other texts under the same id are other

@@ -97,7 +97,8 @@ def identify_languages(documents: DataFrame, profiles: LanguageProfiles, switch_
     writes count for none. ``switch_penalty`` is in nats.
 
     A null text, one without a letter, and any text if no language was learned, is ``und`` with score 0 and no span.
-    Rows are judged on their text alone. Other columns pass through, unless a result has their name.
+    Each row is judged on its text alone, repeated ones alike.
+    Long texts, empty tables and other columns follow the rules of ``punctuality.llm.documents``.
     """
     schema = "lang_pred string, score double, lang_spans array<struct<start: long, end: long, lang: string>>"
     chunk_bytes = _TRELLIS_BUDGET // (len(profiles.languages) + 4)

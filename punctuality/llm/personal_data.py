@@ -75,7 +75,7 @@ def find_personal_data(documents: DataFrame, model: PersonalDataModel, min_score
     score; all others need ``min_score``. Redaction puts the kind in brackets, once for spans that overlap.
 
     A null or empty text has no spans and stays as it is. Each row is judged on its text alone, repeated ones alike.
-    Other columns pass through, unless a result has their name.
+    Long texts, empty tables and other columns follow the rules of ``punctuality.llm.documents``.
     """
     spans = "array<struct<kind: string, start: long, end: long, score: double, certain: boolean>>"
     schema = f"personal_data {spans}, redacted_text string"

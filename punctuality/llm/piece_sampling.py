@@ -84,8 +84,8 @@ def sample_pieces(
 
     The draw depends only on the text, the ``key`` column and the ``seed``, so repeated rows, other partitionings and
     retried tasks agree; pass another seed for each epoch. A null key is a key like any other. As in SentencePiece, a
-    space is put before the text; nothing is normalised. An empty text has no pieces and a null text gives null. Other
-    columns pass through, except one named ``piece_ids``.
+    space is put before the text; nothing is normalised. An empty text has no pieces and a null text gives null.
+    Long texts, empty tables and other columns follow the rules of ``punctuality.llm.documents``.
     """
     row_seed = F.xxhash64(F.lit(seed), F.col(key))
     encode = partial(_encode, vocabulary, alpha)

@@ -87,7 +87,7 @@ def scan_secrets(documents: DataFrame, model: SecretFilter, path: str = "source"
     The secrets are the candidates that the forest gives ``min_score`` or more, in order of position; overlapping ones
     are redacted as one. ``path`` names the column that says where a document came from, and null there counts as empty.
     A null or empty text has no candidates and stays as it is. Each row is judged on its own, repeated ones alike.
-    Other columns pass through, unless a result has their name.
+    Long texts, empty tables and other columns follow the rules of ``punctuality.llm.documents``.
     """
     findings = "array<struct<start: long, end: long, kind: string, score: double>>"
     schema = f"secrets {findings}, n_candidates long, redacted_text string"
