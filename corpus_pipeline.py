@@ -1,7 +1,8 @@
 """From raw documents to token ids: the stages that prepare a training corpus, in order.
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder. All but the last
-return the columns that they were given.
+return the columns that they were given, whatever their names. Every stage reads whole texts, however long, passes nulls
+in other columns through, and turns an empty table into an empty one. Only the second removes repeated rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
