@@ -9,6 +9,7 @@ drawn by reservoir sampling, again shared, so they spread over the whole of a te
 
 from collections.abc import Mapping
 from functools import partial
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from punctuality.llm.alignment import within_edits
-from punctuality.llm.arrays import as_binaries, as_structs, mix, owners
+from punctuality.llm.arrays import as_binaries, as_structs, bounds_of, in_step, mix, owners
 from punctuality.llm.documents import KEY, attach, chunks, in_chunks, text_of, with_fields
 from punctuality.llm.linking import BLOCK_BYTES, Matcher, link_texts, text_identity
 from punctuality.llm.storage import store
@@ -27,11 +28,15 @@ _DIGITS_PER_WALK = 60
 _DIGITS_PER_BAND = 12
 DIGITS = _WALKS * _DIGITS_PER_WALK
 
-# Characters are folded into the symbols below this one, which follows each text and holds a walk for good.
-_END = 255
-_STRETCH = 256
+# Characters are folded into the symbols below this one, which pads a text and takes no step.
+_PADDING = 255
+# The coins repeat after so many steps, which keeps their table in the processor's cache.
+_PERIOD = 512
+# A walk notes where it stands after each leg of so many characters, and is replayed from there to a sampled step.
+_LEG = 16
 # Texts are walked side by side, and the more of them share a step the cheaper it is.
 _WALKING_BYTES = 32 << 20
+_SAMPLING_BYTES = 1 << 20
 _PAIRS_AT_ONCE = 1 << 12
 
 
@@ -83,58 +88,82 @@ def edit_classes(
 
 
 def _fingerprint(names: list[str], *columns: pa.Array) -> pa.StructArray:
-    symbols = np.concatenate([_symbols(texts) for texts in chunks(columns)])
-    samples = _sample_walks(symbols)
-    salted = samples + (np.arange(1, DIGITS + 1) << 8)
-    digits = np.frombuffer(b"0123456789abcdef", np.uint8)[mix(np.arange((DIGITS + 1) << 8)) & 15][salted]
+    parts = [_legs(texts) for texts in chunks(columns, _SAMPLING_BYTES)]
+    moves, reservoirs = _moves(), np.split(_reservoir_steps(), _WALKS)
+    phases = _phases_after(*map(np.concatenate, zip(*parts)), moves)
+    samples = [
+        np.hstack([_sample(legs, counts, moves, walk, own_phases[walk], reservoirs[walk]) for walk in range(_WALKS)])
+        for (legs, counts), own_phases in zip(parts, np.hsplit(phases, np.cumsum([len(legs) for legs, _ in parts])))
+    ]
+    digit_of = np.frombuffer(b"0123456789abcdef", np.uint8)[mix(np.arange(256, (DIGITS + 1) << 8)) & 15]
+    digits = np.vstack([digit_of.take(symbols + (np.arange(DIGITS) << 8)) for symbols in samples])
     fingerprints = as_binaries(digits, np.arange(len(digits) + 1) * DIGITS).view(pa.string())
     rows = len(columns[0])
     return as_structs(**{name: fingerprints.slice(place * rows, rows) for place, name in enumerate(names)})
 
 
-def _symbols(texts: pa.Array) -> np.ndarray:
+def _legs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of all texts in rows of one leg, and each text's number of rows, which is at least one."""
     points, bounds = code_points(texts)
-    return np.insert((points % _END).astype(np.uint8), bounds[1:], _END)
-
-
-def _sample_walks(symbols: np.ndarray) -> np.ndarray:
-    """For each text and digit, the symbol emitted at the last step of its walk that the digit's reservoir takes."""
-    ends = np.flatnonzero(symbols == _END)
-    starts = np.append(0, ends[:-1] + 1)
-    longest_first = np.argsort(starts - ends)
-    positions = np.repeat(starts[longest_first], _WALKS)
-    walk_offsets = np.tile(np.arange(_WALKS) << 8, len(ends))
-    samples = np.full((DIGITS, len(ends)), _END, np.uint8)
-
-    first_step = 0
-    while len(walking := np.flatnonzero(symbols[positions] != _END)):
-        texts = walking[-1] // _WALKS + 1
-        positions, walk_offsets = positions[: texts * _WALKS], walk_offsets[: texts * _WALKS]
-        emitted = []
-        for coins in _coins(first_step):
-            emitted.append(symbols.take(positions))
-            positions += coins.take(emitted[-1] + walk_offsets)
-        for step, digit in _reservoir_draws(first_step):
-            seen = emitted[step][digit // _DIGITS_PER_WALK :: _WALKS]
-            np.copyto(samples[digit, :texts], seen, where=seen != _END)
-        first_step += _STRETCH
-    return samples.T[np.argsort(longest_first)]
-
-
-def _coins(first_step: int) -> np.ndarray:
-    """For each step of a stretch, and in it for each walk and symbol, 1 to move on or 0 to stay."""
-    words_per_step = _WALKS * 256 // 64
-    random = mix(np.arange(first_step * words_per_step, (first_step + _STRETCH) * words_per_step) + (1 << 62))
-    coins = np.unpackbits(random.view(np.uint8)).reshape(_STRETCH, -1)
-    coins[:, _END::256] = 0
-    return coins
-
-
-def _reservoir_draws(first_step: int) -> list[tuple[int, int]]:
-    """The steps of a stretch and the digits that take them: each takes step ``n`` with a chance of 1 / (n + 1)."""
-    random = mix(np.arange(first_step * DIGITS // 2, (first_step + _STRETCH) * DIGITS // 2) + 1).view(np.uint32)
-    limits = (0xFFFFFFFF // np.arange(first_step + 1, first_step + _STRETCH + 1)).astype(np.uint32)
-    return [divmod(cell, DIGITS) for cell in np.flatnonzero(random.reshape(_STRETCH, -1) <= limits[:, None]).tolist()]
+    counts, filled = np.divmod(np.diff(bounds), _LEG)
+    symbols = np.insert((points % _PADDING).astype(np.uint8), np.repeat(bounds[1:], _LEG - filled), _PADDING)
+    return symbols.reshape(-1, _LEG), counts + 1
+
+
+def _moves() -> np.ndarray:
+    """At a state plus a symbol, the state in which the walk moves on from that symbol.
+
+    A state is ``(walk * _PERIOD + phase) * 256``, where the phase is the number of steps taken, within the period.
+    """
+    coins = mix(np.arange(1, _WALKS * _PERIOD * 256 + 1)).reshape(_WALKS, _PERIOD, 256) & 1
+    steps = np.arange(2 * _PERIOD)[:, None]
+    heads = np.where(np.tile(coins, (2, 1)), steps, 2 * _PERIOD)
+    phases = (np.minimum.accumulate(heads[:, ::-1], axis=1)[:, ::-1][:, :_PERIOD] + 1) % _PERIOD
+    phases[..., _PADDING] = np.arange(_PERIOD)
+    return ((np.arange(_WALKS)[:, None, None] * _PERIOD + phases) << 8).ravel()
+
+
+def _phases_after(legs: np.ndarray, counts: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """The phase of each walk at the end of each leg. All texts are walked side by side."""
+    order, places = in_step(bounds_of(counts))
+    phases = np.empty((_WALKS, len(legs)), np.int16)
+    states = np.repeat((np.arange(_WALKS)[:, None] * _PERIOD) << 8, places[1], axis=1)
+    for start, end in pairwise(places.tolist()):
+        rows, states = order[start:end], states[:, : end - start]
+        for symbols in legs.take(rows, axis=0).T.astype(np.intp, order="C"):
+            states = moves.take(states + symbols)
+        phases[:, rows] = _phase(states)
+    return phases
+
+
+def _reservoir_steps() -> np.ndarray:
+    """For each digit, the steps that its reservoir takes: step ``n`` with a chance of 1 / (n + 1), up to any length."""
+    draws = (mix(np.arange(DIGITS * 100) + (1 << 62)).reshape(-1, DIGITS) + 1.0) / 2.0**64
+    return np.array(list(accumulate(draws, lambda step, draw: (step + 1) // draw, initial=np.zeros(DIGITS)))).T
+
+
+def _sample(
+    legs: np.ndarray, counts: np.ndarray, moves: np.ndarray, walk: int, phases: np.ndarray, reservoirs: np.ndarray
+) -> np.ndarray:
+    """For each text and reservoir, the symbol that one walk emits at the last step which the reservoir takes."""
+    bounds, phases_before = bounds_of(counts), np.roll(phases, 1).astype(np.intp)
+    phases_before[bounds[:-1]] = 0
+    clock = bounds_of((phases - phases_before) & (_PERIOD - 1))
+    lengths = np.diff(clock[bounds]).clip(1)
+    own_steps = np.column_stack([taken[np.searchsorted(taken, lengths) - 1] for taken in reservoirs])
+    targets = clock[bounds[:-1], None] + own_steps.astype(np.int64)
+    rows = (np.minimum(np.searchsorted(clock, targets, "right"), bounds[1:, None]) - 1).ravel()
+
+    start = states = (phases_before[rows] + walk * _PERIOD) << 8
+    to_go, passed = targets.ravel() - clock[rows], np.zeros(len(rows), np.uint8)
+    for symbols in legs.take(rows, axis=0).T[:-1]:
+        states = moves.take(states + symbols)
+        passed += _phase(states - start) <= to_go
+    return legs[rows, passed].reshape(targets.shape)
+
+
+def _phase(states: np.ndarray) -> np.ndarray:
+    return (states >> 8) & (_PERIOD - 1)
 
 
 def _any_pair(sketches: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

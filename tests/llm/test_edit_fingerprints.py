@@ -2,8 +2,12 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from punctuality.llm import edit_fingerprints
+from punctuality.llm.arrays import mix
 from punctuality.llm.edit_fingerprints import DIGITS, fingerprint_columns, likeness, link_edited_copies
 from tests.llm.corpus import by_id, documents_frame, prose
 
@@ -22,6 +26,26 @@ def compare(spark, pairs: list[tuple[str | None, str]]) -> list[dict]:
     return by_id(taken.select("doc_id", F.struct("first", "second", "near").alias("pair")), "pair")
 
 
+def test_a_fingerprint_samples_what_walks_emit_step_by_step():
+    chance = random.Random(0)
+    texts = ["", "a", "x" * 16, "", prose(chance, 300, "fr"), prose(chance, 9, "ru"), ""]
+    coins = (mix(np.arange(1, 4 * 512 * 256 + 1)) & 1).reshape(4, 512, 256).tolist()
+    expected = []
+    for text in texts:
+        walks = [[] for _ in coins]
+        for emitted, own_coins in zip(walks, coins):
+            place = 0
+            while place < len(text):
+                emitted.append(ord(text[place]) % 255)
+                place += own_coins[(len(emitted) - 1) % 512][emitted[-1]]
+        samples = []
+        for digit, steps in enumerate(edit_fingerprints._reservoir_steps()):
+            emitted = walks[digit * len(walks) // DIGITS] or [255]
+            samples.append((digit + 1) * 256 + emitted[int(steps[steps < len(emitted)].max())])
+        expected.append("".join(f"{bits & 15:x}" for bits in mix(np.array(samples))))
+    assert edit_fingerprints._fingerprint(["own"], pa.array(texts)).field("own").to_pylist() == expected
+
+
 def test_a_fingerprint_depends_on_its_text_alone(spark):
     chance = random.Random(1)
     text = prose(chance, 200, "ru")
