@@ -14,7 +14,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from punctuality.llm.arrays import as_binaries, as_structs, bounds_of, from_binaries, mix, owners, ranges, run_bounds
+from punctuality.llm.arrays import (
+    as_binaries,
+    as_structs,
+    bounds_of,
+    from_binaries,
+    mix,
+    owners,
+    ranges,
+    run_bounds,
+    run_starts,
+    sort_hashes,
+)
 from punctuality.llm.documents import (
     KEY,
     KEY_SCHEMA,
@@ -22,6 +33,7 @@ from punctuality.llm.documents import (
     chunks,
     in_chunks,
     keyed,
+    map_batches,
     shard_count,
     text_of,
     with_fields,
@@ -56,7 +68,9 @@ def removal_intervals(documents: DataFrame, window: int = 20) -> DataFrame:
     """The maximal runs of words to remove: the document's key, ``start`` (from 0) and ``end`` (exclusive)."""
     if window < 1:
         raise ValueError("a window has at least one word")
-    parcels = keyed(documents).mapInArrow(partial(_deal_windows, window, shard_count(documents)), _PARCEL)
+    # In a fixed order, a task that is run again cuts the same chunks and so sends each shard the same parcels.
+    in_key_order = keyed(documents).sortWithinPartitions(KEY)
+    parcels = map_batches(in_key_order, partial(_deal_windows, window, shard_count(documents)), _PARCEL)
     repeats = parcels.groupBy("shard").applyInArrow(_find_repeats, f"{KEY_SCHEMA}, start long, windows long")
 
     in_order = Window.partitionBy(KEY).orderBy("start")
@@ -115,9 +129,9 @@ def _find_repeats(shard: pa.Table) -> pa.Table:
 
 def _repeated(hashes: np.ndarray, documents: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Whether an earlier one of these windows has the same hash. The same window of a repeated row is not earlier."""
-    order = np.argsort(hashes)
-    counts = np.diff(run_bounds(hashes[order]))
-    rivals = order[np.repeat(counts > 1, counts)]
+    ordered, order = sort_hashes(hashes)
+    is_first = run_starts(ordered)
+    rivals = order[~(is_first & np.roll(is_first, -1))]
     places = (starts, documents["tag"], documents["id"])
     rivals = rivals[np.lexsort([column[rivals] for column in (*places, hashes)])]
     groups = run_bounds(hashes[rivals])
