@@ -90,18 +90,27 @@ def fit_latent_space(corpus: DataFrame, queries: DataFrame, rank: int, seed: int
     tasks = max(corpus.sparkSession.sparkContext.defaultParallelism, math.ceil(tiles.sum() / _TILES_PER_TASK))
     multiply = partial(_multiply, idf, max(tiles[0] / tiles[1], 1.0), width, seed)
     products = texts.coalesce(tasks).mapInArrow(multiply, "part long, values binary")
-    summed = products.groupBy("part").applyInArrow(_add_parts, products.schema).toArrow().sort_by("part")
-    sketch = from_binaries(summed["values"], np.float32)[0].reshape(TERMS, width)
-    basis, singular_values = _leading_directions(sketch.astype(np.float64), _probes(width, seed)[:TERMS])
-    return LatentSpace(idf, basis[:, :rank].astype(np.float32), singular_values[:rank])
+    sketch = np.empty((_SKETCH_PARTS, TERMS // _SKETCH_PARTS, width), np.float32)
+    for part, values in products.groupBy("part").applyInArrow(_add_parts, products.schema).collect():
+        sketch[part].flat = np.frombuffer(values, np.float32)
+    mixture, singular_values = _leading_directions(sketch, _probes(width, seed)[:TERMS].reshape(sketch.shape))
+    basis = sketch @ mixture[:, :rank].astype(np.float32)
+    return LatentSpace(idf, basis.reshape(TERMS, -1), singular_values[:rank])
 
 
 def _leading_directions(sketch: np.ndarray, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """AᵀA is about Y(ΩᵀY)⁺Yᵀ for the sketch Y, so the SVD of Y(ΩᵀY)^-½ gives the vectors and values of A."""
-    values, vectors = np.linalg.eigh(probes.T @ sketch)
+    """The mixtures of the sketch's columns that are the right singular vectors of A, and the singular values.
+
+    AᵀA is about Y(ΩᵀY)⁺Yᵀ for the sketch Y, so they are those of Y(ΩᵀY)^-½, which follow from two small products.
+    """
+
+    def times_sketch(matrix: np.ndarray) -> np.ndarray:
+        return sum(rows.T @ part.astype(np.float64) for rows, part in zip(matrix, sketch))
+
+    values, vectors = np.linalg.eigh(times_sketch(probes))
     firm = values > values.max() * 1e-6
-    root = sketch @ (vectors[:, firm] / np.sqrt(values[firm]))
-    squares, rotation = np.linalg.eigh(root.T @ root)
+    root = vectors[:, firm] / np.sqrt(values[firm])
+    squares, rotation = np.linalg.eigh(root.T @ times_sketch(sketch) @ root)
     singular_values = np.sqrt(squares[::-1])
     return root @ (rotation[:, ::-1] / singular_values), singular_values
 
