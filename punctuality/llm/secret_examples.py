@@ -38,14 +38,15 @@ _PASSAGE = 400
 def starter_findings(documents: DataFrame, path: str = "source", passages: int = 3000, seed: int = 0) -> DataFrame:
     """One secret and one look-alike for each of ``passages`` passages, drawn from the documents by hash.
 
-    A corpus with fewer texts lends each several times, and one without any text gets findings without surroundings.
+    If fewer are drawn, each serves several times. A corpus without any text gets findings without surroundings.
     """
     text = text_of()
     draw = F.xxhash64(F.lit(seed), text)
     passage = F.substring(text, F.pmod(draw, F.greatest(F.length(text) - _PASSAGE, F.lit(1))).cast("int") + 1, _PASSAGE)
     drawn = documents.select(draw.alias("draw"), passage.alias("passage"), text_of(path).alias("path"))
-    sample = drawn.orderBy(*drawn.columns).limit(passages).collect() or [(0, "", "")]
-    places = sorted(set(map(tuple, sample)))
+    # Thinning first keeps each task from sending a whole sample of its own.
+    thinned = drawn.where(F.pmod(F.xxhash64("draw"), F.lit(documents.count() // passages + 1)) == 0).distinct()
+    places = thinned.orderBy(*drawn.columns).limit(passages).collect() or [(0, "", "")]
     chance = random.Random(seed)
     rows = [row for turn in range(passages) for row in _findings(chance, *places[turn % len(places)][1:])]
     return documents.sparkSession.createDataFrame(pa.Table.from_pylist(rows), FINDING_SCHEMA)
