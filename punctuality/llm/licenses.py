@@ -12,7 +12,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from punctuality.llm.alignment import Pattern
@@ -84,6 +84,11 @@ def license_spans(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
     return verified.select(*KEY, "start", "end", "label", "score")
 
 
+def word_count(text: Column) -> Column:
+    """The number of words in a text that is not null, as the positions of matches count them."""
+    return in_chunks(lambda texts: pa.array(np.diff(_words(texts).bounds)), "long", text)
+
+
 def _words(texts: pa.Array) -> Words:
     return Words.of(pc.ascii_lower(texts), LETTERS_AND_DIGITS)
 

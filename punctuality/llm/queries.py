@@ -12,7 +12,7 @@ from punctuality.llm.jaccard_join import jaccard_join
 from punctuality.llm.katz import train_and_score
 from punctuality.llm.language_id import identify_languages, learn_languages
 from punctuality.llm.license_templates import BASE_PHRASES
-from punctuality.llm.licenses import scan_licenses
+from punctuality.llm.licenses import scan_licenses, word_count
 from punctuality.llm.personal_data import find_personal_data, learn_personal_data
 from punctuality.llm.personal_labelers import STANDARD_KINDS
 from punctuality.llm.piece_sampling import decode_pieces, load_vocabulary, sample_pieces
@@ -76,8 +76,7 @@ def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
 def license_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's licence labels and best score, and apart from them the places of the three base phrases."""
     base = F.filter("licenses", lambda match: match.label.isin([phrase.label for phrase in BASE_PHRASES]))
-    n_words = F.regexp_count(text_of(), F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")).cast("long")
-    return scan_licenses(read_table(spark, folder).withColumn("n_words", n_words)).select(
+    return scan_licenses(read_table(spark, folder).withColumn("n_words", word_count(text_of()))).select(
         "doc_id",
         "n_words",
         F.size(base).cast("long").alias("n_base"),
