@@ -86,12 +86,12 @@ class KatzModel:
     estimates: Estimates
 
 
-def train_katz(documents: DataFrame, order: int = 3, keep_singletons: bool = False) -> KatzModel:
+def train_katz(documents: DataFrame, order: int = 3, keep_singletons: bool = True) -> KatzModel:
     """Count all n-grams of all texts up to ``order``, and derive discounts and backoff weights.
 
-    As Katz advises, an n-gram of three or more tokens that occurs once is discounted to nothing: it counts towards the
-    discounts and its context's total, and leaves its share to backoff. ``keep_singletons`` stores these too, in a table
-    several times as large. A context none of whose n-grams is discounted gets one spare count for the unseen ones.
+    Every n-gram is stored and used. Without ``keep_singletons``, one of three or more tokens that occurs once is
+    discounted to nothing: it counts towards the discounts and its context's total, and leaves its share to backoff.
+    A context none of whose n-grams is discounted gets one spare count for the unseen ones.
     A null text is empty, and so adds one end token; repeated rows count each time.
     """
     return _train(documents.select(F.lit(0).alias("doc_id"), "text"), F.lit(True), order, keep_singletons)[0]
@@ -107,7 +107,7 @@ def score_texts(documents: DataFrame, model: KatzModel) -> DataFrame:
 
 
 def train_and_score(
-    documents: DataFrame, learn: Column, order: int = 3, keep_singletons: bool = False
+    documents: DataFrame, learn: Column, order: int = 3, keep_singletons: bool = True
 ) -> tuple[KatzModel, DataFrame]:
     """``train_katz`` on the documents for which ``learn`` is true and ``score_texts`` on all, encoding them once."""
     model, blocks = _train(documents, learn.eqNullSafe(True), order, keep_singletons)

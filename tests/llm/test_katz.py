@@ -11,7 +11,7 @@ import pytest
 from punctuality.llm import katz
 from punctuality.llm.katz import good_turing_discounts, score_texts, train_katz
 from punctuality.llm.queries import language_model_scores, read_table
-from tests.llm.corpus import by_id, documents_frame, prose
+from tests.llm.corpus import by_id, documents_frame, prose, write_corpus
 from tests.support.results import records_of
 
 END = ""
@@ -96,3 +96,13 @@ def test_the_sample_has_its_unigram_scores_and_the_model_beats_them_on_held_out_
         expected = sum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in own)
         assert row["base_score"] == pytest.approx(expected, rel=1e-12)
     assert sum(row["score"] - row["base_score"] for row in rows if row["held_out"]) > 0
+
+
+def test_the_query_scores_with_the_trigrams_that_were_seen_once(spark, tmp_path):
+    chance = random.Random(5)
+    texts = [prose(chance, 40) for _ in range(60)]
+    result = language_model_scores(spark, write_corpus(tmp_path, texts))
+    training = [text for text, is_held in zip(texts, by_id(result, "held_out")) if not is_held]
+    probability, _ = plain_model(training, 3, keep_singletons=True)
+    expected = [sum(math.log10(probability(gram)) for gram in grams_of(text, 3)) for text in texts]
+    assert by_id(result, "score") == pytest.approx(expected, rel=1e-6)
