@@ -2,6 +2,18 @@
 
 from collections.abc import Hashable, Iterable, Sequence
 
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+
+from punctuality.llm.arrays import run_bounds
+from punctuality.llm.words import code_points
+
+_DIAGONALS_AT_ONCE = 1 << 17
+_CHARACTERS_AT_ONCE = 1 << 19
+_LONGEST_STEP = 1 << 10
+_UNREACHED = -(1 << 40)
+
 
 class Pattern:
     """A sequence that is prepared for finding its longest common subsequence with many others."""
@@ -22,30 +34,57 @@ class Pattern:
 
 
 def within_edits(first: str, second: str, edits: int) -> bool:
-    """Whether the Levenshtein distance is at most ``edits``, found by sliding along diagonals (Ukkonen, 1985)."""
-    goal = len(second) - len(first)
-    reached = {0: -1}
-    for spent in range(edits + 1):
-        before, reached = reached, {}
-        spare = edits - spent
-        for diagonal in range(max(-spent, goal - spare, -len(first)), min(spent, goal + spare, len(second)) + 1):
-            row = max(before.get(diagonal, -2) + 1, before.get(diagonal + 1, -2) + 1, before.get(diagonal - 1, -1))
-            row = min(row, len(first), len(second) - diagonal)
-            reached[diagonal] = _slide(first, second, row, diagonal)
-        if reached.get(goal) == len(first):
-            return True
-    return False
-
-
-def _slide(first: str, second: str, row: int, diagonal: int) -> int:
-    """The first row from ``row`` on where the texts differ or end, by steps that double and halve."""
-    end = min(len(first), len(second) - diagonal)
-    step = 1
-    while step and row < end:
-        step = min(step, end - row)
-        if second.startswith(first[row : row + step], row + diagonal):
-            row += step
-            step *= 2
-        else:
-            step //= 2
-    return row
+    """Whether the Levenshtein distance of two texts is at most ``edits``."""
+    return bool(pairs_within_edits(*code_points(pa.array([first, second])), *np.array([[0], [1], [edits]]))[0])
+
+
+def pairs_within_edits(
+    points: np.ndarray, bounds: np.ndarray, left: np.ndarray, right: np.ndarray, edits: np.ndarray
+) -> np.ndarray:
+    """``within_edits`` for many pairs of the texts that have these ``code_points``, each with its own ``edits``."""
+    narrow = points.astype(np.min_scalar_type(points.max(initial=0)))
+    windows = sliding_window_view(np.pad(narrow, (0, _LONGEST_STEP)), _LONGEST_STEP)
+    lengths = np.diff(bounds)
+    cuts = run_bounds(np.cumsum(2 * edits + 1) // _DIAGONALS_AT_ONCE)[1:-1]
+    parts = zip(*(np.split(column, cuts) for column in (left, right, edits)))
+    tables = (np.stack([bounds[a], bounds[b], lengths[a], lengths[b], budgets]) for a, b, budgets in parts)
+    return np.concatenate([_reach_ends(windows, pairs) for pairs in tables])
+
+
+def _reach_ends(windows: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Spend one edit after the other, and note the farthest row that each diagonal reaches (Ukkonen, 1985)."""
+    close = np.zeros(pairs.shape[1], bool)
+    undecided, reached, spent = np.arange(len(close)), np.full((len(close), 1), 0), 0
+    while len(undecided):
+        first, second, height, width, edits = pairs[:, undecided, None]
+        diagonals = np.arange(-spent, spent + 1)
+        ends = np.minimum(height, width - diagonals)
+        rows = np.minimum(reached, ends)
+        detours = np.abs(width - height - diagonals)
+        rows[(rows < 0) | (rows + diagonals < 0) | (detours > edits - spent)] = _UNREACHED
+        moving = (rows >= 0) & (rows < ends)
+        here, there = (first + rows)[moving], (second + rows + diagonals)[moving]
+        rows[moving] += _slide(windows, here, there, (ends - rows)[moving])
+        arrived = ((detours == 0) & (rows == height)).any(axis=1)
+        close[undecided[arrived]] = True
+
+        going_on = ~arrived & (edits[:, 0] > spent)
+        undecided, spent = undecided[going_on], spent + 1
+        before = np.full((len(undecided), 2 * spent + 3), _UNREACHED)
+        before[:, 2:-2] = rows[going_on]
+        reached = np.maximum(np.maximum(before[:, 1:-1], before[:, 2:]) + 1, before[:, :-2])
+    return close
+
+
+def _slide(windows: np.ndarray, here: np.ndarray, there: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """How many characters agree from each two places on, up to ``room``, by steps that grow."""
+    agreed = (windows[here, 0] == windows[there, 0]).astype(np.int64)
+    sliding, step = np.flatnonzero(agreed), 2
+    while len(sliding):
+        step = min(4 * step, _LONGEST_STEP, _CHARACTERS_AT_ONCE // len(sliding) + 1)
+        done = agreed[sliding]
+        differ = windows[here[sliding] + done, :step] != windows[there[sliding] + done, :step]
+        stopped = differ.any(axis=1)
+        agreed[sliding] += np.where(stopped, differ.argmax(axis=1), step)
+        sliding = sliding[~stopped & (done + step < room[sliding])]
+    return np.minimum(agreed, room)

@@ -5,6 +5,8 @@ the step and on that character decides whether it moves on. All texts share the
 out of step soon fall back into it: edit distance becomes the Hamming distance of what they emit (Chakraborty,
 Goldenberg and Koucký, 2016). A fingerprint samples four bits at each of some steps of several walks. The steps are
 drawn by reservoir sampling, again shared, so they spread over the whole of a text of any length.
+
+Many edits keep two walks out of step for most of a long text, so linking also uses the bands of ``landmarks``.
 """
 
 from collections.abc import Mapping
@@ -16,16 +18,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from punctuality.llm.alignment import within_edits
+from punctuality.llm.alignment import pairs_within_edits
 from punctuality.llm.arrays import as_binaries, as_structs, bounds_of, in_step, mix, owners
 from punctuality.llm.documents import KEY, attach, chunks, in_chunks, text_of, with_fields
+from punctuality.llm.landmarks import BAND_BYTES, BANDS, landmark_bands
 from punctuality.llm.linking import BLOCK_BYTES, Matcher, link_texts, text_identity
 from punctuality.llm.storage import store
 from punctuality.llm.words import code_points
 
 _WALKS = 4
 _DIGITS_PER_WALK = 60
-_DIGITS_PER_BAND = 12
+_DIGITS_PER_BAND = 2 * BAND_BYTES
 DIGITS = _WALKS * _DIGITS_PER_WALK
 
 # Characters are folded into the symbols below this one, which pads a text and takes no step.
@@ -60,31 +63,40 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     return 1 - unequal / DIGITS
 
 
-def link_edited_copies(documents: DataFrame, max_edits: int = 8, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Link the documents whose fingerprints share a band and whose texts are at most ``max_edits`` edits apart.
+def link_edited_copies(
+    documents: DataFrame, max_edits: int = 8, block_bytes: int = BLOCK_BYTES, edit_share: float = 0.05
+) -> DataFrame:
+    """Link the documents that share a band and whose texts are within their budget of character edits.
+
+    The budget is ``edit_share`` of the longer text, or ``max_edits`` if that is more.
 
     Adds the ``fingerprint``, ``n_links`` (the other rows that a row is linked to), ``class_id`` (the smallest id that
     a chain of links reaches) and whether the row ``leads`` its class. Equal texts are always linked and no link is
-    false; the chance to find a link falls as the square of its edits nears the length of its texts.
+    false; the chance to find a link falls as its edits are spread over more places per character.
 
     Null and empty texts are equal, and repeated rows are linked to each other. Missing ids, shared ids and other
     columns follow the rules of ``punctuality.llm.documents``.
     """
-    taken = fingerprint_columns(documents, {"text": "fingerprint"})
-    fingerprints = store(taken.select(*text_identity(), "fingerprint"), "fingerprints")
-    classes = edit_classes(documents, fingerprints, max_edits, block_bytes)
+    taken = fingerprint_columns(documents, {"text": "fingerprint"}).withColumn("landmarks", landmark_bands(text_of()))
+    fingerprints = store(taken.select(*text_identity(), "fingerprint", "landmarks"), "fingerprints")
+    classes = edit_classes(documents, fingerprints, max_edits, block_bytes, edit_share)
     return attach(documents, fingerprints.select(*KEY, "fingerprint").distinct().join(classes, KEY))
 
 
 def edit_classes(
-    documents: DataFrame, fingerprints: DataFrame, max_edits: int = 8, block_bytes: int = BLOCK_BYTES
+    documents: DataFrame,
+    fingerprints: DataFrame,
+    max_edits: int = 8,
+    block_bytes: int = BLOCK_BYTES,
+    edit_share: float = 0.05,
 ) -> DataFrame:
-    """Band and verify a stored table with the ``text_identity`` and the ``fingerprint`` of each row of ``documents``.
+    """Band and verify a stored table with the ``text_identity``, ``fingerprint`` and ``landmarks`` of each document.
 
     Returns ``class_id``, ``leads`` and ``n_links`` per document key.
     """
-    matcher = Matcher(DIGITS // _DIGITS_PER_BAND, _any_pair, partial(_verify, max_edits))
-    return link_texts(documents, fingerprints.withColumn("sketch", F.unhex("fingerprint")), matcher, block_bytes)
+    matcher = Matcher(DIGITS // _DIGITS_PER_BAND + BANDS, _any_pair, partial(_verify, max_edits, edit_share))
+    sketches = fingerprints.withColumn("sketch", F.concat(F.unhex("fingerprint"), "landmarks"))
+    return link_texts(documents, sketches, matcher, block_bytes)
 
 
 def _fingerprint(names: list[str], *columns: pa.Array) -> pa.StructArray:
@@ -171,14 +183,15 @@ def _any_pair(sketches: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.n
     return np.ones(len(left), bool)
 
 
-def _verify(max_edits: int, texts: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def _verify(max_edits: int, edit_share: float, texts: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Exact distances, for the pairs that their character counts do not already rule out."""
     points, bounds = code_points(texts)
     counts = np.bincount(owners(bounds) * 64 + points % 64, minlength=len(texts) * 64).reshape(-1, 64).astype(np.int32)
     parts = np.array_split(np.stack([left, right]), len(left) // _PAIRS_AT_ONCE + 1, axis=1)
     surplus = np.concatenate([np.abs(counts[a] - counts[b]).sum(axis=1) for a, b in parts])
     lengths = np.diff(bounds)
-    close = surplus + np.abs(lengths[left] - lengths[right]) <= 2 * max_edits
-    strings = texts.to_pylist()
-    close[close] = [within_edits(strings[a], strings[b], max_edits) for a, b in zip(left[close], right[close])]
+    budgets = np.maximum(np.maximum(lengths[left], lengths[right]) * edit_share, max_edits).astype(np.int64)
+    close = surplus + np.abs(lengths[left] - lengths[right]) <= 2 * budgets
+    if close.any():
+        close[close] = pairs_within_edits(points, bounds, left[close], right[close], budgets[close])
     return close

@@ -7,9 +7,11 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from punctuality.llm import edit_fingerprints
+from punctuality.llm.alignment import pairs_within_edits
 from punctuality.llm.arrays import mix
 from punctuality.llm.edit_fingerprints import DIGITS, fingerprint_columns, likeness, link_edited_copies
-from tests.llm.corpus import by_id, documents_frame, prose
+from punctuality.llm.words import code_points
+from tests.llm.corpus import by_id, documents_frame, prose, reworded
 
 
 def edited(chance: random.Random, text: str, edits: int) -> str:
@@ -78,8 +80,39 @@ def test_close_copies_are_linked_and_distant_ones_are_not(spark):
     chance = random.Random(4)
     texts = [prose(chance, 300) for _ in range(50)]
     close = [edited(chance, text, 1 + row % 8) for row, text in enumerate(texts)]
-    just_too_far = [text + "#" * 17 for text in texts]
+    just_too_far = [text + "%" * (len(text) // 19 + 10) for text in texts]
     classes = by_id(link_edited_copies(documents_frame(spark, texts + close + just_too_far + texts)), "class_id")
     assert classes[:50] == classes[150:] == list(range(50))
     assert classes[100:150] == list(range(100, 150))
     assert sum(found == row for row, found in enumerate(classes[50:100])) >= 45
+
+
+def test_the_budget_grows_with_the_text_and_copies_with_changed_words_are_linked(spark):
+    # The texts and their damaged copies are made up for the test.
+    chance = random.Random(5)
+    texts = [prose(chance, size) for size in (300, 1000, 5000) for _ in range(20)]
+    copies = [reworded(chance, text, len(text.split()) * 3 // 100) for text in texts]
+    first, second = (prose(chance, 500)[:1900] for _ in range(2))
+    at_the_budget = [first, first + "#" * 100, second, second + "#" * 101]
+    classes = by_id(link_edited_copies(documents_frame(spark, texts + copies + at_the_budget)), "class_id")
+    assert classes[:60] == list(range(60))
+    for start in (0, 20, 40):
+        assert sum(classes[60 + row] == row for row in range(start, start + 20)) >= 18
+    assert classes[120:] == [120, 120, 122, 123]
+
+
+def test_pairs_that_are_verified_together_each_get_their_exact_distance():
+    def distance(first: str, second: str) -> int:
+        row = list(range(len(second) + 1))
+        for ours in first:
+            above, row = row, [row[0] + 1]
+            for place, theirs in enumerate(second):
+                row.append(min(above[place] + (ours != theirs), above[place + 1] + 1, row[-1] + 1))
+        return row[-1]
+
+    chance = random.Random(6)
+    texts = ["", *("".join(chance.choices("aaab𝄞", k=chance.randint(1, 30))) for _ in range(30))]
+    left, right = np.indices((len(texts), len(texts))).reshape(2, -1)
+    distances = np.array([distance(texts[a], texts[b]) for a, b in zip(left, right)])
+    assert pairs_within_edits(*code_points(pa.array(texts)), left, right, distances).all()
+    assert not pairs_within_edits(*code_points(pa.array(texts)), left, right, distances - 1).any()
