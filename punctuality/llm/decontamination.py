@@ -3,6 +3,8 @@
 Passages of the corpus and of the benchmark are embedded in one latent semantic space, and every corpus passage is
 compared with every benchmark passage by cosine, a bounded block of the benchmark at a time. A close passage is only a
 candidate: its surroundings must share a long common subsequence with the item, or a fair one and the item's answer.
+The words around a short or reworded item dilute its cosine, so a passage is also a candidate whenever its surroundings
+hold enough of the item's words. No leak fails that count, whatever the size of the item or of the benchmark.
 """
 
 import functools
@@ -17,10 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from punctuality.llm.alignment import Pattern
-from punctuality.llm.arrays import as_binaries, from_binaries
+from punctuality.llm.arrays import as_binaries, from_binaries, ranges
 from punctuality.llm.documents import KEY, KEY_SCHEMA, attach, chunks, in_chunks, key_columns, text_of
 from punctuality.llm.latent_space import TILE, LatentSpace, embed_passages, fit_latent_space
 from punctuality.llm.storage import store
+from punctuality.llm.word_sieve import WordSieve, concordance
 from punctuality.llm.words import LETTERS_AND_DIGITS, Words
 
 _CLOSING_WORDS = 5
@@ -36,6 +39,7 @@ class LeakRule:
     The overlap is the longest common subsequence of the item and a stretch of the document half as long again, as a
     share of the item's words. A leak has ``overlap``, or ``answered_overlap`` and the answer nearby. It must also have
     ``least_words`` in common, or all words of a shorter item, which keeps out coincidences of common words.
+    Reaching the ``cosine`` makes a passage a candidate, but a leak is found without it too.
     """
 
     rank: int = 128
@@ -91,27 +95,68 @@ class _Item:
 
     def __init__(self, words: bytes, answer: bytes, rule: LeakRule) -> None:
         self._pattern = Pattern(np.frombuffer(words, np.uint32).tolist())
-        self._answer = answer or words[-4 * _CLOSING_WORDS :]
+        self.answer = answer or words[-4 * _CLOSING_WORDS :]
         length = self._pattern.length
-        floor = min(rule.least_words, length)
-        self._needed = {False: max(rule.overlap * length, floor), True: max(rule.answered_overlap * length, floor)}
+        self.stretch = length + length // 2
+        # The surroundings of a passage run from one stretch before its first word to so many words after it.
+        self.reach = 2 * TILE + self.stretch + len(self.answer) // 4
+        floor = max(min(rule.least_words, length), 1)
+        shares = {False: rule.overlap, True: rule.answered_overlap}
+        self.needed = {answered: max(math.ceil(share * length), floor) for answered, share in shares.items()}
 
     def leak_near(self, text: np.ndarray, passage: int) -> dict | None:
         """The ``start``, ``overlap`` and ``answered`` of the leak around the passage that starts at this word."""
-        length = self._pattern.length
-        stretch = length + length // 2
-        first = max(passage - stretch, 0)
-        nearby = text[first : passage + 2 * TILE + stretch + len(self._answer) // 4]
-        answered = self._answer in nearby.tobytes()
+        first = max(passage - self.stretch, 0)
+        nearby = text[first : passage + self.reach]
+        answered = self.answer in nearby.tobytes()
         words = nearby.tolist()
-        if self._pattern.common_length(words) < self._needed[answered]:
-            return None
-        starts = range(0, len(words), length // 8 + 1)
-        common = [self._pattern.common_length(words[start : start + stretch]) for start in starts]
-        if max(common) < self._needed[answered]:
-            return None
-        tightest = max(zip(common, starts))[1]
-        return {"start": first + tightest, "overlap": max(common) / length, "answered": answered}
+        common = {}
+        for goal in range(self._pattern.common_length(words), self.needed[answered] - 1, -1):
+            start = len(words) - goal
+            while start >= 0:
+                if start not in common:
+                    common[start] = self._pattern.common_length(words[start : start + self.stretch])
+                if common[start] >= goal:
+                    return {"start": first + start, "overlap": goal / self._pattern.length, "answered": answered}
+                # Moving a stretch by one word gains one common word at most.
+                start -= goal - common[start]
+        return None
+
+
+class _Sieves:
+    """Finds the passages whose surroundings have enough words of an item for ``leak_near`` to accept them."""
+
+    def __init__(self, words: pa.Array, items: list[_Item], idf: np.ndarray) -> None:
+        sizes = [(item.stretch, item.reach, item.needed[False], item.needed[True]) for item in items]
+        self._stretches, self._reaches, needed, needed_if_answered = np.array(sizes).T
+        answer_lengths = np.array([len(item.answer) // 4 for item in items])
+        self._answers = WordSieve(pa.array([item.answer for item in items]), answer_lengths, answer_lengths, idf)
+        self._strict = WordSieve(words, needed, self._stretches, idf)
+        self._loose = WordSieve(words, needed_if_answered, self._stretches, idf)
+
+    def pairs(self, words: np.ndarray, bounds: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Each passage and item, given where in ``words`` the texts and the passages start."""
+        index = concordance(words)
+        surrounding = functools.partial(self._surrounding, bounds, starts)
+        has_answer = np.zeros(len(self._stretches), bool)
+        for item, _, _ in self._answers.clusters(*index):
+            has_answer[item] = True
+        found = [surrounding(*clusters) for clusters in self._strict.clusters(*index)]
+        for clusters in self._loose.clusters(*index, has_answer):
+            loose = surrounding(*clusters)
+            wanted = np.bincount(clusters[0], minlength=len(has_answer)) > 0
+            found += [np.intersect1d(loose, surrounding(*held)) for held in self._answers.clusters(*index, wanted)]
+        return (divmod(pair, len(has_answer)) for pair in np.concatenate(found).tolist())
+
+    def _surrounding(
+        self, bounds: np.ndarray, starts: np.ndarray, item: np.ndarray, first: np.ndarray, last: np.ndarray
+    ) -> np.ndarray:
+        """``passage * items + item`` for the passages whose surroundings hold one of these clusters."""
+        text = np.searchsorted(bounds, first, "right") - 1
+        low = np.searchsorted(starts, np.maximum(last - self._reaches[item] + 1, bounds[text]))
+        high = np.searchsorted(starts, np.minimum(first + self._stretches[item] + 1, bounds[text + 1]))
+        counts = (high - low).clip(0) * (last < bounds[text + 1])
+        return np.unique(ranges(low, counts) * len(self._stretches) + np.repeat(item, counts))
 
 
 def _word_hashes(texts: Column) -> Column:
@@ -126,29 +171,34 @@ def _hash_words(texts: pa.Array) -> pa.Array:
 def _search(
     space: LatentSpace, queries: pa.Table, rule: LeakRule, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    if not len(queries):
+        return
     term_vectors = space.term_vectors()
     query_vectors, item_of, _ = embed_passages(queries["words"], term_vectors)
     items = [_Item(row["words"], row["answer"], rule) for row in queries.to_pylist()]
+    item_vectors = np.split(query_vectors, np.flatnonzero(np.diff(item_of)) + 1)
+    sieves = _Sieves(queries["words"], items, space.idf)
     for chunk in chunks(batches, _SEARCH_BYTES):
         words, bounds = from_binaries(chunk["words"], np.uint32)
         vectors, text_of_passage, starts = embed_passages(chunk["words"], term_vectors)
+        close = {(passage, int(item_of[query])) for passage, query in _close_pairs(vectors, query_vectors, rule.cosine)}
         rows, leaked, measures = [], [], []
-        for passage, query, cosine in _close_pairs(vectors, query_vectors, rule.cosine):
-            row, item = text_of_passage[passage], item_of[query]
+        for passage, item in close.union(sieves.pairs(words, bounds, bounds[text_of_passage] + starts)):
+            row = text_of_passage[passage]
             if leak := items[item].leak_near(words[bounds[row] : bounds[row + 1]], int(starts[passage])):
                 rows.append(row)
                 leaked.append(item)
-                measures.append({**leak, "cosine": cosine})
+                measures.append({**leak, "cosine": float((item_vectors[item] @ vectors[passage]).max())})
         if rows:
             item_ids = queries["item_id"].take(leaked).combine_chunks()
             columns = [*chunk.select(KEY).take(rows), item_ids, *pa.RecordBatch.from_pylist(measures, _MEASURES)]
             yield pa.record_batch(columns, [*KEY, "item_id", *_MEASURES.names])
 
 
-def _close_pairs(passages: np.ndarray, queries: np.ndarray, least: float) -> Iterator[tuple[int, int, float]]:
-    """Every passage and query whose cosine reaches ``least``, with that cosine."""
+def _close_pairs(passages: np.ndarray, queries: np.ndarray, least: float) -> Iterator[tuple[int, int]]:
+    """Every passage and query whose cosine reaches ``least``."""
     strip = _COSINES_AT_ONCE // (len(queries) + 1) + 1
     for start in range(0, len(passages), strip):
         cosines = (passages[start : start + strip] @ queries.T).ravel()
         for cell in np.flatnonzero(cosines >= least).tolist():
-            yield start + cell // len(queries), cell % len(queries), float(cosines[cell])
+            yield start + cell // len(queries), cell % len(queries)

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from punctuality.llm.decontamination import drop_contaminated, find_leaks
+from punctuality.llm.decontamination import LeakRule, drop_contaminated, find_leaks
 from punctuality.llm.latent_space import TILE, fit_latent_space
 from punctuality.llm.queries import benchmark_leaks, read_table
 from tests.llm.corpus import by_id, documents_frame, prose, reworded
@@ -35,6 +35,34 @@ def test_copies_and_paraphrases_are_found_and_clean_texts_are_not(spark, block_w
     assert not any(found[80:])
 
 
+def test_short_and_reworded_items_are_all_found_among_thousands(spark):
+    # The items and their rewordings are made up for the test.
+    chance = random.Random(4)
+    sizes = [chance.choice([6, 8, 12, 16, 40]) for _ in range(3000)]
+    items = [prose(chance, size) for size in sizes]
+    planted = [reworded(chance, item, size // 4 if size > 8 else 0) for item, size in zip(items[:400], sizes)]
+    texts = [f"{prose(chance, chance.randint(0, 100))} {item} {prose(chance, 60)}" for item in planted]
+    found = leaked_items(find_leaks(documents_frame(spark, texts), benchmark_frame(spark, items)))
+    assert found == [[item] for item in range(400)]
+
+
+def test_the_leaks_are_those_of_checking_every_passage_against_every_item(spark):
+    chance = random.Random(5)
+    items, texts = (
+        [" ".join(chance.choices("abcdefghijkl", k=chance.randint(1, longest))) for _ in range(40)]
+        for longest in (40, 300)
+    )
+    rows = [(number, item, chance.choice([None, "a", "b c", "d e f"])) for number, item in enumerate(items)]
+    benchmark = spark.createDataFrame(rows, "item_id long, text string, answer string")
+    documents = documents_frame(spark, [None, *texts, ""])
+    counted, exhaustive = (
+        [[{**leak, "cosine": round(leak["cosine"], 2)} for leak in leaks] for leaks in by_id(result, "leaks")]
+        for result in (find_leaks(documents, benchmark, LeakRule(cosine=cosine)) for cosine in (2, -2))
+    )
+    assert any(exhaustive)
+    assert counted == exhaustive
+
+
 def test_the_sample_corpus_loses_every_document_that_holds_an_item(spark, sample_archive):
     texts = by_id(read_table(spark, sample_archive), "text")
     items = read_table(spark, sample_archive, "benchmark").collect()
