@@ -8,6 +8,7 @@ is verified by aligning its words with the template. Only hits are shuffled, nev
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,6 @@ from punctuality.llm.words import LETTERS_AND_DIGITS, Words, span_hashes
 MAX_TEMPLATE_WORDS = 1_000_000
 
 _GRAM = 3
-_MAX_DRIFT = 12
 # A hit brings along so many words, from which the span is put together again; a longer gap counts as unmatched.
 _WORDS_PER_HIT = 16
 _NO_GRAM = 0
@@ -78,10 +78,10 @@ def license_spans(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
     )
 
     template_words = [part.tolist() for part in np.split(words.hashes().astype(np.int32), words.bounds[1:-1])]
-    align = partial(_align, [template.label for template in templates], template_words)
-    aligned = in_chunks(align, "start long, end long, label string, score double", F.col("hits"), F.col("template"))
-    verified = with_fields(candidates, aligned).where(F.col("score") >= F.col("least_score"))
-    return verified.select(*KEY, "start", "end", "label", "score")
+    align = partial(_align, [template.label for template in templates], template_words, least_scores)
+    schema = "array<struct<start: long, end: long, label: string, score: double>>"
+    aligned = candidates.withColumn("spans", in_chunks(align, schema, F.col("hits"), F.col("template")))
+    return aligned.select(*KEY, F.inline("spans"))
 
 
 def word_count(text: Column) -> Column:
@@ -99,13 +99,14 @@ def _index(spark: SparkSession, words: Words, least_scores: np.ndarray) -> DataF
     widths = np.minimum(lengths, _GRAM)
     counts = lengths - widths + 1
     edits = np.ceil(lengths * (1 - least_scores)).astype(np.int64)
+    insertions = np.ceil(lengths * (1 / least_scores.clip(1e-9) - 1)).astype(np.int64)
     starts = ranges(words.bounds[:-1], counts)
     template = np.repeat(np.arange(len(lengths)), counts)
     columns = {
         "gram": span_hashes(words.hashes(), starts, starts + widths[template]).view(np.int64),
         "template": template,
         "offset": ranges(0, counts),
-        "drift": np.minimum(edits, _MAX_DRIFT)[template],
+        "drift": insertions[template],
         "least_votes": np.maximum(counts - (2 * widths - 1) * edits, 1)[template],
         "least_score": least_scores[template],
     }
@@ -126,13 +127,43 @@ def _hash_grams(widths: np.ndarray, texts: pa.Array) -> pa.StructArray:
     )
 
 
-def _align(labels: list[str], template_words: list[list[int]], bands: pa.Array, templates: pa.Array) -> pa.Array:
-    spans = []
+def _align(
+    labels: list[str], template_words: list[list[int]], least_scores: np.ndarray, bands: pa.Array, templates: pa.Array
+) -> pa.Array:
+    matches = []
     for hits, template in zip(bands.to_pylist(), templates.to_pylist()):
-        pattern = Pattern(template_words[template])
+        spans = _best_spans(Pattern(template_words[template]), hits, least_scores[template])
+        matches.append([(start, end, labels[template], score) for score, start, end in spans])
+    match = pa.struct({"start": pa.int64(), "end": pa.int64(), "label": pa.string(), "score": pa.float64()})
+    return pa.array(matches, pa.list_(match))
+
+
+def _best_spans(pattern: Pattern, band: list[dict], least_score: float) -> list[tuple[float, int, int]]:
+    """The score, start and end of the matches in a band.
+
+    A band may have taken in stray hits or a second copy, so it is also tried in parts, cut at its widest gaps. Of
+    spans that mostly cover each other the best counts.
+    """
+    passed, waiting = [], [sorted(band, key=_diagonal)]
+    while waiting:
+        hits = waiting.pop()
         word_at = {place: word for hit in hits for place, word in enumerate(hit["words"], hit["position"])}
         start = min(word_at)
         end = max(hit["position"] for hit in hits) + min(pattern.length, _GRAM)
-        score = pattern.common_length(map(word_at.get, range(start, end))) / max(pattern.length, end - start)
-        spans.append({"start": start, "end": end, "label": labels[template], "score": score})
-    return pa.array(spans)
+        common = pattern.common_length(map(word_at.get, range(start, end)))
+        score = common / max(pattern.length, end - start)
+        if score >= least_score:
+            passed.append((score, start, end))
+        gaps = np.diff([_diagonal(hit) for hit in hits])
+        if end - start > pattern.length and common / pattern.length >= least_score and gaps.any():
+            cuts = [0, *(np.flatnonzero(gaps == gaps.max()) + 1), len(hits)]
+            waiting += [hits[first:last] for first, last in pairwise(cuts)]
+    best = []
+    for score, start, end in sorted(passed, reverse=True):
+        if all(2 * (min(end, last) - max(start, first)) < end - start for _, first, last in best):
+            best.append((score, start, end))
+    return best
+
+
+def _diagonal(hit: dict) -> int:
+    return hit["position"] - hit["offset"]

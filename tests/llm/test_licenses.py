@@ -39,6 +39,20 @@ def test_neighbouring_diagonals_merge_and_spans_are_verified(spark):
     ]
 
 
+def test_an_insertion_may_be_as_long_as_the_score_allows(spark):
+    terms = [f"term{number}" for number in range(200)]
+    texts = [" ".join([*terms[:100], *["filler"] * inserted, *terms[100:]]) for inserted in (13, 50, 51)]
+    found = matches(spark, texts, [Template("terms", " ".join(terms))])
+    assert found == [[(0, 213, "terms", 200 / 213)], [(0, 250, "terms", 0.8)], []]
+
+
+def test_a_recurring_phrase_neither_joins_two_copies_nor_stretches_one(spark):
+    terms = [f"term{number % 40 if number % 40 < 3 else number}" for number in range(200)]
+    texts = [" ".join([*terms, *terms]), " ".join([*terms[:3], *["filler"] * 30, *terms])]
+    found = matches(spark, texts, [Template("terms", " ".join(terms))])
+    assert found == [[(0, 200, "terms", 1.0), (200, 400, "terms", 1.0)], [(33, 233, "terms", 1.0)]]
+
+
 def test_every_known_text_is_found_in_a_comment_and_nothing_in_prose(spark):
     chance = random.Random(1)
     texts = [f"{prose(chance, 50)}\n/* {template.text.upper()} */" for template in TEXTS] + [prose(chance, 2000)]
