@@ -1,18 +1,20 @@
 """Exact comparisons of two sequences, with which the operators verify their candidates."""
 
-from collections.abc import Hashable, Iterable, Sequence
+from collections.abc import Hashable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 
-from punctuality.llm.arrays import run_bounds
+from punctuality.llm.edit_distance import distance_of_one, distance_of_short, distances_of_many
 from punctuality.llm.words import code_points
 
-_DIAGONALS_AT_ONCE = 1 << 17
-_CHARACTERS_AT_ONCE = 1 << 19
-_LONGEST_STEP = 1 << 10
-_UNREACHED = -(1 << 40)
+_PAIRS_AT_ONCE = 1 << 13
+_DIAGONALS_AT_ONCE = 1 << 22
+# A pivot costs one alignment for each text of its group, so it pays only above so many undecided pairs for each.
+_PAIRS_PER_TEXT = 16
+# Two texts count as back in step where so many characters agree.
+_ANCHOR = 12
+_SHORT = 256
 
 
 class Pattern:
@@ -41,50 +43,106 @@ def within_edits(first: str, second: str, edits: int) -> bool:
 def pairs_within_edits(
     points: np.ndarray, bounds: np.ndarray, left: np.ndarray, right: np.ndarray, edits: np.ndarray
 ) -> np.ndarray:
-    """``within_edits`` for many pairs of the texts that have these ``code_points``, each with its own ``edits``."""
-    narrow = points.astype(np.min_scalar_type(points.max(initial=0)))
-    windows = sliding_window_view(np.pad(narrow, (0, _LONGEST_STEP)), _LONGEST_STEP)
+    """``within_edits`` for many pairs of the texts that have these ``code_points``, each with its own ``edits``.
+
+    The distances of a group of near copies to one of them, a pivot, bound those of all its pairs from both sides by the
+    triangle inequality. Only the pairs that no pivot decides are aligned.
+    """
+    present = np.bincount(points, minlength=1) > 0
+    symbols = (np.cumsum(present) - 1).astype(np.min_scalar_type(present.sum())).take(points)
     lengths = np.diff(bounds)
-    cuts = run_bounds(np.cumsum(2 * edits + 1) // _DIAGONALS_AT_ONCE)[1:-1]
-    parts = zip(*(np.split(column, cuts) for column in (left, right, edits)))
-    tables = (np.stack([bounds[a], bounds[b], lengths[a], lengths[b], budgets]) for a, b, budgets in parts)
-    return np.concatenate([_reach_ends(windows, pairs) for pairs in tables])
-
-
-def _reach_ends(windows: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """Spend one edit after the other, and note the farthest row that each diagonal reaches (Ukkonen, 1985)."""
-    close = np.zeros(pairs.shape[1], bool)
-    undecided, reached, spent = np.arange(len(close)), np.full((len(close), 1), 0), 0
-    while len(undecided):
-        first, second, height, width, edits = pairs[:, undecided, None]
-        diagonals = np.arange(-spent, spent + 1)
-        ends = np.minimum(height, width - diagonals)
-        rows = np.minimum(reached, ends)
-        detours = np.abs(width - height - diagonals)
-        rows[(rows < 0) | (rows + diagonals < 0) | (detours > edits - spent)] = _UNREACHED
-        moving = (rows >= 0) & (rows < ends)
-        here, there = (first + rows)[moving], (second + rows + diagonals)[moving]
-        rows[moving] += _slide(windows, here, there, (ends - rows)[moving])
-        arrived = ((detours == 0) & (rows == height)).any(axis=1)
-        close[undecided[arrived]] = True
-
-        going_on = ~arrived & (edits[:, 0] > spent)
-        undecided, spent = undecided[going_on], spent + 1
-        before = np.full((len(undecided), 2 * spent + 3), _UNREACHED)
-        before[:, 2:-2] = rows[going_on]
-        reached = np.maximum(np.maximum(before[:, 1:-1], before[:, 2:]) + 1, before[:, :-2])
-    return close
-
-
-def _slide(windows: np.ndarray, here: np.ndarray, there: np.ndarray, room: np.ndarray) -> np.ndarray:
-    """How many characters agree from each two places on, up to ``room``, by steps that grow."""
-    agreed = (windows[here, 0] == windows[there, 0]).astype(np.int64)
-    sliding, step = np.flatnonzero(agreed), 2
-    while len(sliding):
-        step = min(4 * step, _LONGEST_STEP, _CHARACTERS_AT_ONCE // len(sliding) + 1)
-        done = agreed[sliding]
-        differ = windows[here[sliding] + done, :step] != windows[there[sliding] + done, :step]
-        stopped = differ.any(axis=1)
-        agreed[sliding] += np.where(stopped, differ.argmax(axis=1), step)
-        sliding = sliding[~stopped & (done + step < room[sliding])]
-    return np.minimum(agreed, room)
+    least, most = np.abs(lengths[left] - lengths[right]), np.maximum(lengths[left], lengths[right])
+
+    def measure(pivot: int, texts: np.ndarray, limit: int) -> np.ndarray:
+        found = _distances(symbols, bounds, np.full_like(texts, pivot), texts, np.full_like(texts, limit), True)
+        return np.minimum(found, limit + 1)
+
+    for pivot, pairs in _dense_groups(left, right, np.flatnonzero(least <= edits)):
+        while True:
+            a, b, limit = left[pairs], right[pairs], 2 * edits[pairs].max(initial=0)
+            group = np.flatnonzero(np.bincount(np.append(a, b)))
+            if len(pairs) <= _PAIRS_PER_TEXT * len(group):
+                break
+            distances = np.zeros(len(lengths), np.int64)
+            distances[group] = measure(pivot, group, limit)
+            least[pairs], most[pairs] = np.abs(distances[a] - distances[b]), distances[a] + distances[b]
+            pairs = pairs[(least[pairs] <= edits[pairs]) & (edits[pairs] < most[pairs])]
+            # What lies nearest to a copy is mostly its original, which gives the tightest bounds. A few texts tell.
+            others = group[group != pivot]
+            pivot, trial = others[distances[others].argmin()], others[:_PAIRS_PER_TEXT]
+            if measure(pivot, trial, limit).sum() >= distances[trial].sum():
+                break
+    pairs = np.flatnonzero((least <= edits) & (edits < most))
+    most[pairs] = _distances(symbols, bounds, left[pairs], right[pairs], edits[pairs], False)
+    return most <= edits
+
+
+def _dense_groups(left: np.ndarray, right: np.ndarray, pairs: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The text with the most partners and all pairs of those partners, again and again while they are many."""
+    while len(pairs):
+        a, b = left[pairs], right[pairs]
+        pivot = np.bincount(np.append(a, b)).argmax()
+        partners = np.append(a[b == pivot], b[a == pivot])
+        if len(partners) <= 2 * _PAIRS_PER_TEXT:
+            return
+        inside = np.isin(a, partners) | np.isin(b, partners)
+        yield pivot, pairs[inside]
+        pairs = pairs[~inside]
+
+
+def _distances(
+    symbols: np.ndarray, bounds: np.ndarray, left: np.ndarray, right: np.ndarray, limits: np.ndarray, exact: bool
+) -> np.ndarray:
+    """A number that is within its limit exactly if the pair's distance is, and if ``exact`` then equals it."""
+    distances = np.empty(len(left), np.int64)
+    sizes = np.log2(limits + 32).astype(int)
+    for size in np.unique(sizes):
+        pairs = np.flatnonzero(sizes == size)
+        widest = int(limits[pairs].max()) + 64
+        # Side by side, a step costs as much for one pair as for dozens, and there are more steps the wider the band.
+        if len(pairs) > widest:
+            at_once = min(_PAIRS_AT_ONCE, max(_DIAGONALS_AT_ONCE // widest, 256))
+            for part in np.array_split(pairs, len(pairs) // at_once + 1):
+                distances[part] = distances_of_many(symbols, bounds, left[part], right[part], limits[part])
+            continue
+        for pair, limit in zip(pairs, limits[pairs].tolist()):
+            first, second = _differing(*(symbols[bounds[row] : bounds[row + 1]] for row in (left[pair], right[pair])))
+            found = _greedy_edits(_as_text(first), _as_text(second), limit)
+            distances[pair] = distance_of_one(first, second, min(found, limit)) if exact or found > limit else found
+    return distances
+
+
+def _differing(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Without the start and the end that they share, which leaves their distance as it is."""
+    for _ in range(2):
+        same = np.append(first[: len(second)] != second[: len(first)], True).argmax()
+        first, second = first[same:][::-1], second[same:][::-1]
+    return first, second
+
+
+def _as_text(symbols: np.ndarray) -> str:
+    return symbols.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
+
+
+def _greedy_edits(first: str, second: str, limit: int) -> int:
+    """At least the distance, or more than ``limit``: the edits of an alignment that gets back into step at once."""
+    here = there = spent = 0
+    while spent <= limit:
+        for step in (256, 32, 4, 1):
+            while (piece := first[here : here + step]) and second.startswith(piece, there):
+                here, there = here + len(piece), there + len(piece)
+        room = limit - spent
+        for anchor in range(here, min(len(first) - _ANCHOR, here + room + _SHORT), 3):
+            found = second.find(first[anchor : anchor + _ANCHOR], there, there + 4 * (anchor - here) + 3 * _ANCHOR)
+            if found >= 0:
+                break
+        else:
+            return spent + _gap_edits(first[here:], second[there:])
+        spent += _gap_edits(first[here:anchor], second[there:found])
+        here, there = anchor + _ANCHOR, found + _ANCHOR
+    return spent
+
+
+def _gap_edits(first: str, second: str) -> int:
+    longer = max(len(first), len(second))
+    return distance_of_short(first, second) if longer <= _SHORT else longer

@@ -24,6 +24,7 @@ CHUNK_BYTES = 4 << 20
 
 _FIRST_STAND_IN = 7 << 60
 _SHARD_BYTES = 8 << 20
+_SIEVE_WORDS = 1 << 18
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -47,6 +48,16 @@ def keyed(documents: DataFrame) -> DataFrame:
     return documents.select(*key_columns(), text_of().alias("text"))
 
 
+def with_texts(wanted: DataFrame, documents: DataFrame) -> DataFrame:
+    """Join the ``text`` to some ``KEY``s. A bitmap of them, of bounded size, keeps most other texts from a shuffle."""
+    slot = F.xxhash64(*KEY)
+    word, bit = F.pmod(F.shiftright(slot, 6), F.lit(_SIEVE_WORDS)), F.pmod(slot, F.lit(64)).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+    is_marked = (word == F.col("word")) & (F.getbit("bits", bit) == 1)
+    return keyed(documents).join(F.broadcast(bitmap), is_marked, "semi").join(wanted, KEY)
+
+
 def attach(documents: DataFrame, results: DataFrame) -> DataFrame:
     """Add the columns of ``results``, which have at most one row per ``KEY``; they are null where there is none."""
     key = [_unused_name() for _ in KEY]

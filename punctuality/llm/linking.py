@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from punctuality.llm.arrays import as_binaries, from_binaries
-from punctuality.llm.documents import KEY, key_columns, keyed, text_of
+from punctuality.llm.documents import KEY, key_columns, text_of, with_texts
 from punctuality.llm.storage import store
 from punctuality.operators.components import connected_components
 
@@ -62,7 +62,7 @@ def link_texts(documents: DataFrame, sketches: DataFrame, matcher: Matcher, bloc
     placed = store(_place(nodes, matcher.bands, block_bytes), "blocks")
     shortlist = store(_shortlist(placed, matcher), "shortlist")
     wanted = placed.drop("buckets").join(shortlist, "node", "semi")
-    texts = store(keyed(documents).join(wanted, KEY), "shortlisted-texts").dropDuplicates(["node"])
+    texts = store(with_texts(wanted, documents), "shortlisted-texts").dropDuplicates(["node"])
     members = F.collect_list(F.struct("node", "block", "sketch", "copies", "text"))
     tiles = shortlist.join(texts, "node").repartition(*_TILE).groupBy(_TILE).agg(members.alias("members"))
     links = store(tiles.mapInArrow(partial(_verify_tiles, matcher), "node long, root long, links long"), "links")

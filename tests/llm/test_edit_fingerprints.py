@@ -1,14 +1,18 @@
 """Edit fingerprints, and the links that their bands lead to."""
 
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from punctuality.llm import edit_fingerprints
-from punctuality.llm.alignment import pairs_within_edits
+from punctuality.llm import alignment, edit_fingerprints
+from punctuality.llm.alignment import pairs_within_edits, within_edits
 from punctuality.llm.arrays import mix
+from punctuality.llm.documents import KEY, keyed, with_texts
+from punctuality.llm.edit_distance import distance_of_one, distances_of_many
 from punctuality.llm.edit_fingerprints import DIGITS, fingerprint_columns, likeness, link_edited_copies
 from punctuality.llm.words import code_points
 from tests.llm.corpus import by_id, documents_frame, prose, reworded
@@ -116,3 +120,58 @@ def test_pairs_that_are_verified_together_each_get_their_exact_distance():
     distances = np.array([distance(texts[a], texts[b]) for a, b in zip(left, right)])
     assert pairs_within_edits(*code_points(pa.array(texts)), left, right, distances).all()
     assert not pairs_within_edits(*code_points(pa.array(texts)), left, right, distances - 1).any()
+
+
+def plain_distance(first: str, second: str) -> int:
+    theirs = np.array([ord(character) for character in second], int)
+    row = steps = np.arange(len(second) + 1)
+    for ours in first:
+        row = np.append(row[0] + 1, np.minimum(row[:-1] + (theirs != ord(ours)), row[1:] + 1))
+        row = np.minimum.accumulate(row - steps) + steps
+    return int(row[-1])
+
+
+@pytest.mark.parametrize("size", [1, 64, 129, 600])
+def test_distances_near_the_diagonal_are_those_of_the_whole_table(size):
+    # The texts and their damaged copies are made up for the test.
+    chance = random.Random(size)
+    text = "".join(chance.choices("abc", k=size))
+    texts = ["", text, text[size // 2 :], text[9:] + text[:9], *(edited(chance, text, size // n) for n in (3, 9, 40))]
+    points, bounds = code_points(pa.array(texts))
+    own = np.split(points, bounds[1:-1])
+    left, right = np.indices((len(texts), len(texts))).reshape(2, -1)
+    distances = np.array([plain_distance(texts[a], texts[b]) for a, b in zip(left, right)])
+    for limits in (distances, (distances - 1).clip(0), distances // 2, distances + 70):
+        one_by_one = [distance_of_one(own[a], own[b], limit) for a, b, limit in zip(left, right, limits.tolist())]
+        for found in (one_by_one, distances_of_many(points, bounds, left, right, limits)):
+            assert (np.minimum(found, limits + 1) == np.minimum(distances, limits + 1)).all()
+        assert (pairs_within_edits(points, bounds, left, right, limits) == (distances <= limits)).all()
+
+
+@pytest.mark.parametrize("across_two_blocks", [False, True])
+def test_most_pairs_of_a_group_of_near_copies_are_decided_without_aligning_them(monkeypatch, across_two_blocks):
+    # The text and its damaged copies are made up for the test.
+    chance = random.Random(7)
+    text = prose(chance, 15)
+    texts = [edited(chance, text, row % 9) for row in range(78)] + [prose(chance, 15), ""]
+    left, right = np.mgrid[:40, 40:80].reshape(2, -1) if across_two_blocks else np.triu_indices(80, 1)
+    aligned, align = [], alignment._distances
+    monkeypatch.setattr(alignment, "_distances", lambda *given: aligned.append(len(given[2])) or align(*given))
+    close = pairs_within_edits(*code_points(pa.array(texts)), left, right, np.full(len(left), 10))
+    assert close.tolist() == [plain_distance(texts[a], texts[b]) <= 10 for a, b in zip(left, right)]
+    assert sum(aligned) < len(left) / 2
+
+
+def test_the_work_for_a_long_copy_does_not_grow_with_the_square_of_its_edits():
+    # The text and its damaged copy are made up for the test.
+    text = prose(random.Random(8), 100_000)
+    copy = "".join(f"{text[start : start + 100]}#####" for start in range(0, len(text), 100))
+    began = time.process_time()
+    assert within_edits(text, copy, len(copy) // 20)
+    assert time.process_time() - began < 3
+
+
+def test_only_the_wanted_texts_are_fetched(spark):
+    documents = documents_frame(spark, [*map(str, range(500)), None, {"doc_id": None, "text": "7"}])
+    wanted = keyed(documents).where(F.col("text").isin("", "7", "499")).select(KEY)
+    assert sorted(row.text for row in with_texts(wanted, documents).collect()) == ["", "499", "7", "7"]
