@@ -34,7 +34,7 @@ _TOPICS = (
 _CSV_TOPIC = option("--flights-topic", default=FLIGHTS_TOPIC, help="topic of CSV events (default: %(default)s)")
 _JSON_TOPIC = required("--json-topic", help="topic of JSON events")
 _TYPED_EVENTS = (*_RUNNER, required("--events", help="folder to which typed events are added as Parquet files"))
-_LANES = option("--lanes", type=int, default=LANES, help="a flight is spread over the square of this (%(default)s)")
+_LANES = option("--lanes", type=int, default=LANES, help="tasks per flight, squared for pairing (%(default)s)")
 
 
 def run_application(given: Namespace) -> Job:

@@ -1,7 +1,7 @@
 """Following flights and aircraft live, from a stream of typed events with an ``event_id``.
 
-The two joins spread every flight over a square of ``lanes``, so they need not know which flights will turn hot. The
-number changes no result, but has to stay the same for the life of a checkpoint.
+The two joins spread every flight over ``lanes``, so they need not know which flights will turn hot. The number
+changes no result, but has to stay the same for the life of a checkpoint.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +18,11 @@ from punctuality.streaming.lanes import (
     LANE_KEY,
     LANES,
     LONGEST_FLIGHT,
+    STRETCH_KEY,
     in_departure_periods,
     in_lanes,
     in_own_period,
+    in_stretches,
     outermost_arrivals,
 )
 from punctuality.streaming.runner import LARGE_STATE, Runner
@@ -43,7 +45,8 @@ def start_flight_pairing(runner: Runner, events: DataFrame, table: StreamTable,
     departures = in_lanes(_side(events, DEPARTURE, "scheduled_flight_time"), lanes, DEPARTURE_LANE)
     arrivals = in_lanes(_side(events, ARRIVAL, "dest_airport"), lanes, ARRIVAL_LANE)
     elapsed = seconds_after(f"arrival.{EVENT_TIME}", f"departure.{EVENT_TIME}")
-    pairs = _match(departures, arrivals, "inner").select(
+    matched = _match(in_own_period(departures), in_departure_periods(arrivals), [*FLIGHT_KEY, *LANE_KEY], "inner")
+    pairs = matched.select(
         F.col("departure.event_id").alias("departure_event_id"),
         F.col("arrival.event_id").alias("arrival_event_id"),
         "arrival.start_airport",
@@ -66,10 +69,13 @@ def start_overdue_notices(runner: Runner, events: DataFrame, table: StreamTable,
     Spark stores only the earlier of the two clocks, so after a restart it moves on once both kinds have come again.
     That clock counts whole milliseconds, so a wait that is over by less than one ends when it next moves.
     """
-    # A departure must see all arrivals to know that none follows, so the few that matter go to every cell.
-    departures = in_lanes(_side(events, DEPARTURE, "dest_airport"), lanes, DEPARTURE_LANE, ARRIVAL_LANE)
-    arrivals = in_lanes(outermost_arrivals(_side(events, ARRIVAL)), lanes)
-    unmatched = _match(departures, arrivals, "left").where(~has(f"arrival.{EVENT_TIME}"))
+    # A departure must see all arrivals to know that none follows, so the few that matter go to every departure lane.
+    # There are no pairs to divide, and lanes of their own would only multiply them in the state.
+    sides = [DEPARTURE_LANE]
+    departures = in_lanes(in_stretches(_side(events, DEPARTURE, "dest_airport")), lanes, DEPARTURE_LANE, sides=sides)
+    arrivals = in_lanes(in_stretches(outermost_arrivals(_side(events, ARRIVAL)), looking_back=1), lanes, sides=sides)
+    # The state is sorted by its key, so with the time in front, events that come together lie together.
+    unmatched = _match(departures, arrivals, [*STRETCH_KEY, *FLIGHT_KEY], "left").where(~has(f"arrival.{EVENT_TIME}"))
     notices = unmatched.select("departure.*", shift_time(f"departure.{EVENT_TIME}", LONGEST_FLIGHT).alias("deadline"))
     return runner.start("overdue-flights", table.writer(in_real_time(notices)), settings=LARGE_STATE)
 
@@ -105,10 +111,9 @@ def _side(events: DataFrame, kind: str, *columns: str) -> DataFrame:
     return usable.select("event_id", *FLIGHT_KEY, EVENT_TIME, *columns)
 
 
-def _match(departures: DataFrame, arrivals: DataFrame, how: str) -> DataFrame:
+def _match(departures: DataFrame, arrivals: DataFrame, key: list[str], how: str) -> DataFrame:
     """Join the two sides, under the aliases ``departure`` and ``arrival``, by flight, lane and time."""
-    departures, arrivals = in_own_period(departures), in_departure_periods(arrivals)
-    same_key = [F.col(f"departure.{column}") == F.col(f"arrival.{column}") for column in (*FLIGHT_KEY, *LANE_KEY)]
+    same_key = [F.col(f"departure.{column}") == F.col(f"arrival.{column}") for column in key]
     left, landed = F.col(f"departure.{EVENT_TIME}"), F.col(f"arrival.{EVENT_TIME}")
     in_time = landed.between(left, left + F.expr(f"INTERVAL {LONGEST_FLIGHT} SECONDS"))
     waiting = wait_for_late(departures, STATS_WAIT).alias("departure")

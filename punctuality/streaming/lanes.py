@@ -2,10 +2,10 @@
 
 A flight normally has one departure and one arrival. At any time, a stuck sender or a placeholder key can give one
 flight any share of all events, and a streaming join, which has no adaptive execution, would compare them all in one
-task. So the join key of every flight is extended by a period of time and a cell in a square of lanes.
+task. So the join key of every flight is extended by a period of time and by lanes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,11 +18,13 @@ from punctuality.schemas import ARRIVAL, DEPARTURE, EVENT_TIME, FLIGHT_KEY
 # An arrival belongs to a departure of its flight if it follows within this many seconds.
 LONGEST_FLIGHT = 12 * HOUR
 
-# The lanes of each side. A flight's work in one period is divided by their square, and the state is multiplied by them.
+# The lanes of each side. A flight's pairs in one period are divided by their square; the state is multiplied by them.
 LANES = 2
 DEPARTURE_LANE, ARRIVAL_LANE = "departure_lane", "arrival_lane"
 LANE_KEY = ("period", DEPARTURE_LANE, ARRIVAL_LANE)
+STRETCH_KEY = ("stretch", DEPARTURE_LANE)
 
+_PERIODS_PER_STRETCH = 4
 _SIDES = {DEPARTURE: "departure", ARRIVAL: "arrival"}
 
 
@@ -40,11 +42,13 @@ def crowded_flights(events: DataFrame, more_than: int, events_per_lane: int = 10
     )
 
 
-def in_lanes(events: DataFrame, lanes: int, *own: str) -> DataFrame:
-    """Give each event one lane, by its id, on the sides named in ``own``, and copy it to all lanes of the others."""
+def in_lanes(
+    events: DataFrame, lanes: int, *own: str, sides: Sequence[str] = (DEPARTURE_LANE, ARRIVAL_LANE)
+) -> DataFrame:
+    """Give each event one lane, by its id, on the ``sides`` named in ``own``, and copy it to all lanes of the rest."""
     if lanes < 1:
         raise ValueError(f"there has to be at least one lane, got {lanes}")
-    for side in (DEPARTURE_LANE, ARRIVAL_LANE):
+    for side in sides:
         drawn = F.pmod(F.xxhash64(F.lit(side), "event_id"), F.lit(lanes)).cast("int")
         events = events.withColumn(side, drawn if side in own else F.explode(F.lit(list(range(lanes)))))
     return events
@@ -60,6 +64,15 @@ def in_departure_periods(arrivals: DataFrame) -> DataFrame:
     return arrivals.withColumn("period", F.explode(F.array(_period() - 1, _period())))
 
 
+def in_stretches(events: DataFrame, looking_back: int = 0) -> DataFrame:
+    """Copy each event to the ``stretch`` of its own period and to that of the period so many before, if it is another.
+
+    A stretch is a few periods long, so most arrivals need no copy. That suits ``outermost_arrivals``, which are few.
+    """
+    stretches = [F.floor((_period() - back) / _PERIODS_PER_STRETCH) for back in (0, looking_back)]
+    return events.withColumn("stretch", F.explode(F.array_distinct(F.array(*stretches))))
+
+
 def outermost_arrivals(arrivals: DataFrame) -> DataFrame:
     """Of a flight's arrivals in one period, little more than the key and time of the first and the last.
 

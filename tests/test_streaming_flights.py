@@ -110,6 +110,17 @@ def test_the_work_for_a_notice_does_not_grow_with_the_pairs_of_a_crowded_flight(
     assert query.recentProgress[0]["stateOperators"][0]["numRowsUpdated"] < 20_100
 
 
+def test_an_ordinary_flight_takes_few_rows_of_state_and_its_arrival_counts_at_any_hour(spark, tmp_path, runner, feed):
+    times = {str(step): at(1) + minutes(30 * step) for step in range(192)}
+    events = [leaves(number, when) for number, when in times.items()]
+    events += [lands(number, when + TWELVE_HOURS + SECOND * (number[-1] == "7")) for number, when in times.items()]
+    notices = flights.overdue_table(spark, str(tmp_path / "notices"))
+    feed.add(*events, leaves("a", at(9)), lands("b", at(9)))
+    query = run(runner, flights.start_overdue_notices, feed.stream(), notices)
+    assert rows_of(notices.read(), "flight_number") == sorted((number,) for number in times if number[-1] == "7")
+    assert query.recentProgress[0]["stateOperators"][0]["numRowsUpdated"] < 4 * len(times)
+
+
 def test_a_late_event_is_counted_but_does_not_move_the_aircraft(spark, tmp_path, runner, feed):
     aircraft = flights.aircraft_table(spark, str(tmp_path / "aircraft"))
     feed.add(arrival(at(5)), arrival(at(5), tail_number="N2"), arrival(at(5), tail_number="N3"))
