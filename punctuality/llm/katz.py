@@ -13,7 +13,7 @@ context of a text's first word.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -36,11 +36,14 @@ from punctuality.llm.arrays import (
 from punctuality.llm.documents import KEY, KEY_SCHEMA, attach, chunks, key_columns, map_batches, shard_count, text_of
 from punctuality.llm.ngram_tables import (
     COUNT_PARCEL,
+    NOTES,
+    WAVES,
     Entries,
     Question,
     consult,
     count_grams,
     deal,
+    group_grams,
     keys_of,
     read_grams,
     spectrum,
@@ -66,14 +69,16 @@ class Estimates:
     discounts: dict[int, np.ndarray]
 
     def discounted(self, order: int, counts: np.ndarray) -> np.ndarray:
-        """What is left of each count of an n-gram of this order."""
-        return counts * self.discounts[order].take(counts, mode="clip")
+        """What each count of an n-gram of this order is worth: one more for a word, and otherwise what is left."""
+        return counts + 1.0 if order == 1 else counts * self.discounts[order].take(counts, mode="clip")
 
     def direct(self, order: int, counts: np.ndarray, totals: np.ndarray | None = None) -> np.ndarray:
         """The probabilities of n-grams that need no backoff, from their counts and the totals of their contexts."""
-        if order == 1:
-            return (counts + 1) / (self.tokens + self.words + 1)
-        return self.discounted(order, counts) / totals
+        return self.share(self.discounted(order, counts), totals)
+
+    def share(self, masses: np.ndarray, totals: np.ndarray | None = None) -> np.ndarray:
+        """Discounted counts as probabilities. Without ``totals`` they are those of words, which have no context."""
+        return masses / (self.tokens + self.words + 1 if totals is None else totals)
 
 
 @dataclass(frozen=True)
@@ -103,7 +108,8 @@ def score_texts(documents: DataFrame, model: KatzModel) -> DataFrame:
     Null and empty texts are one end token. A model that saw nothing gives every text the score 0. Repeated rows get
     the same scores. Missing ids, shared ids and other columns follow the rules of ``punctuality.llm.documents``.
     """
-    return _score(documents, _encode(documents, F.lit(False), model.numbered, shard_count(documents)), model)
+    blocks = _encode(documents, F.lit(False), model.numbered, shard_count(documents))
+    return _score(documents, blocks, model, counted=False)
 
 
 def train_and_score(
@@ -111,7 +117,7 @@ def train_and_score(
 ) -> tuple[KatzModel, DataFrame]:
     """``train_katz`` on the documents for which ``learn`` is true and ``score_texts`` on all, encoding them once."""
     model, blocks = _train(documents, learn.eqNullSafe(True), order, keep_singletons)
-    return model, _score(documents, blocks, model)
+    return model, _score(documents, blocks, model, counted=True)
 
 
 def good_turing_discounts(grams_with_count: dict[int, int]) -> np.ndarray:
@@ -137,14 +143,14 @@ def _train(documents: DataFrame, learn: Column, order: int, keep_singletons: boo
 
     def count(length: int, rows: DataFrame, deal_rows: partial) -> DataFrame:
         least_count = 1 if keep_singletons or length < 3 else 2
-        return count_grams(rows.mapInArrow(deal_rows, COUNT_PARCEL), length, shards, least_count)
+        return count_grams(rows.mapInArrow(deal_rows, COUNT_PARCEL), length, shards, least_count, length < order)
 
     hashed_words = count(1, documents.where(learn).select(text_of().alias("text")), partial(_deal_words, shards))
     word_spectrum = spectrum(hashed_words)
     numbered = _commonest(hashed_words, word_spectrum)
     blocks = _encode(documents, learn, numbered, shards)
-    counts = [count(1, hashed_words, partial(_deal_numbered, numbered, shards))]
-    counts += [count(length, blocks, partial(_deal_grams, length, shards)) for length in range(2, order + 1)]
+    # The longest n-grams have the largest shuffle, so they go first, while little else is on disk.
+    counts = [count(length, blocks, partial(_deal_grams, length, shards)) for length in range(order, 0, -1)][::-1]
 
     discounts = {length: good_turing_discounts(spectrum(counts[length - 1])) for length in range(2, order + 1)}
     estimates = Estimates(sum(c * words for c, words in word_spectrum.items()), sum(word_spectrum.values()), discounts)
@@ -161,7 +167,7 @@ def _commonest(hashed_words: DataFrame, words_with_count: dict[int, int]) -> np.
     counts = sorted(words_with_count, reverse=True)
     fitting = np.searchsorted(np.cumsum([words_with_count[count] for count in counts]), _NUMBERED_WORDS, "right")
     pick = partial(_pick_words, max([1, *counts[fitting:]]))
-    words = hashed_words.mapInArrow(pick, "word long, count long").toArrow()
+    words = hashed_words.select("grams", "counts").mapInArrow(pick, "word long, count long").toArrow()
     return words.sort_by([("count", "descending"), ("word", "ascending")])["word"].to_numpy()
 
 
@@ -198,8 +204,8 @@ def _encode(documents: DataFrame, learn: Column, numbered: np.ndarray, shards: i
 
     schema = "texts array<struct<id: long, tag: int, learn: boolean, tokens: long>>, codes binary"
     flagged = documents.select(*key_columns(), learn.alias("learn"), text_of().alias("text"))
-    blocks = map_batches(flagged, encode, schema)
-    return store_bucketed(blocks.select(F.monotonically_increasing_id().alias("block"), "*"), "tokens", "block", shards)
+    blocks = map_batches(flagged, encode, schema).select(F.monotonically_increasing_id().alias("block"), "*")
+    return store_bucketed([blocks], "tokens", "block", shards)
 
 
 def _block_grams(order: int, block: pa.Table) -> np.ndarray:
@@ -213,53 +219,70 @@ def _deal_words(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         yield deal(words[:, None], shards, counts=counts)
 
 
-def _deal_numbered(numbered: np.ndarray, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    index = pd.Index(numbered)
-    for shard in chunks(batches):
-        words = _number(unpack_varints(shard["grams"]), index)
-        yield deal(words[:, None], shards, counts=unpack_varints(shard["counts"]))
-
-
 def _deal_grams(order: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Parcels of counts from the texts to learn from. With an end token inside it, an n-gram would span two texts."""
+    """Parcels of all n-grams, counted in the texts to learn from. One with an end token inside spans two texts."""
     for block in chunks(batches, chunk_bytes=1):
         texts, grams = block["texts"][0].values, _block_grams(order, block)
         counted = np.repeat(texts.field("learn").to_numpy(zero_copy_only=False), texts.field("tokens"))
         for codes in grams.T[1:-1]:
             counted &= codes != _END
-        yield deal(grams, shards, counts=counted)
+        yield deal(grams, shards, counted, block["block"][0].as_py())
 
 
 def _backoff_weights(
     counts: list[DataFrame], tables: list[DataFrame], length: int, shards: int, estimates: Estimates
 ) -> DataFrame:
     """``spares`` and ``backoffs`` for the n-grams of this length as contexts, in the order of their table."""
-    questions = [Question(tables[length - 1], slice(1, None))]
-    if length > 1:
-        questions.append(Question(tables[length - 2], slice(1, -1)))
-    weigh, schema = partial(_deal_masses, estimates, shards), "shard int, grams binary, kept binary, lower binary"
-    masses = consult(counts[length], partial(read_grams, length + 1), questions, shards, weigh, schema)
-    met = counts[length - 1].groupBy("shard").cogroup(masses.groupBy("shard"))
-    schema = "shard int, spares binary, backoffs binary"
-    weights = met.applyInArrow(lambda contexts, sent: _normalise(length, contexts, sent), schema)
-    return store_bucketed(weights, f"backoffs-{length}", "shard", shards)
-
-
-def _deal_masses(estimates: Estimates, shards: int, shard: pa.Table, grams: np.ndarray, *lower: Entries) -> pa.Table:
-    """Per context, the discounted counts of its n-grams, and the probability of the same words one order lower."""
-    order, (suffixes, *middles) = grams.shape[1], lower
-    totals = [(middle.counts + middle.spares).take(middle.places) for middle in middles]
-    probabilities = estimates.direct(order - 1, suffixes.counts.take(suffixes.places), *totals)
-    kept = estimates.discounted(order, unpack_varints(shard["counts"]))
-    return pa.table(deal(grams[:, :-1], shards, kept=kept, lower=probabilities))
-
-
-def _normalise(length: int, contexts: pa.Table, masses: pa.Table) -> pa.Table:
+    contexts, grams = (table.drop(*NOTES) for table in counts[length - 1 : length + 1])
+    weigh = consult(grams, partial(read_grams, length + 1), [Question(tables[length - 1], slice(1, None))], shards)
+    shorter = [Question(table.withColumn("backoffs", F.lit(b"")), slice(1, None)) for table in tables[: length - 1]]
+
+    def weights(wave: int | None) -> DataFrame:
+        schema = "asker int, grams binary, counts binary, suffixes binary, kept binary, lower binary"
+        masses = weigh(partial(_deal_masses, estimates, shards, wave=wave), schema)
+        normalise = consult(contexts, partial(read_grams, length), shorter[-1:], shards, wave)
+        return normalise(partial(_normalise, estimates), "shard int, spares binary, backoffs binary", masses)
+
+    # Only the longest n-grams have masses enough to be worth reading them once for each wave.
+    waves = WAVES if length == len(counts) - 1 else [None]
+    return store_bucketed(map(weights, waves), f"backoffs-{length}", "shard", shards)
+
+
+def _deal_masses(
+    estimates: Estimates, shards: int, shard: pa.Table, grams: np.ndarray, suffixes: Entries, wave: int | None = None
+) -> pa.Table:
+    """Per context, the discounted counts of its n-grams, and those of the same words one order lower.
+
+    Most contexts have one n-gram in a shard. They send its two plain counts, which are far shorter than two sums.
+    """
+    parcels, bounds, rows, groups = group_grams(grams[:, :-1], shards, wave)
+    alone = np.diff(groups) == 1
+    several = np.flatnonzero(~alone)
+    plain, sums = [], []
+    for shorter, counts in enumerate([unpack_varints(shard["counts"]), suffixes.counts.take(suffixes.places)]):
+        counts = counts.take(rows)
+        masses = np.add.reduceat(estimates.discounted(grams.shape[1] - shorter, counts), groups[:-1])
+        plain.append(pack_varints(counts.take(groups[:-1]) * alone, bounds))
+        sums.append(as_binaries(masses.take(several), np.searchsorted(several, bounds)))
+    return pa.table([*parcels.values(), *plain, *sums], ["asker", "grams", "counts", "suffixes", "kept", "lower"])
+
+
+def _read_masses(estimates: Estimates, order: int, plain: pa.ChunkedArray, sums: pa.ChunkedArray) -> np.ndarray:
+    counts = unpack_varints(plain)
+    masses = estimates.discounted(order, counts)
+    masses[counts == 0] = from_binaries(sums, float)[0]
+    return masses
+
+
+def _normalise(estimates: Estimates, contexts: pa.Table, grams: np.ndarray, *received: Entries | pa.Table) -> pa.Table:
+    (*shorter, masses), length = received, grams.shape[1]
     totals = unpack_varints(contexts["counts"])
     keys, order = sort_hashes(keys_of(read_grams(length, masses)))
     firsts = run_bounds(keys)[:-1]
-    kept, lower = (np.add.reduceat(from_binaries(masses[name], float)[0][order], firsts) for name in ("kept", "lower"))
-    places = np.searchsorted(keys_of(read_grams(length, contexts)), keys[firsts])
+    places = np.searchsorted(keys_of(grams), keys[firsts])
+    kept = np.add.reduceat(_read_masses(estimates, length + 1, masses["counts"], masses["kept"])[order], firsts)
+    lower = np.add.reduceat(_read_masses(estimates, length, masses["suffixes"], masses["lower"])[order], firsts)
+    lower = estimates.share(lower, *((own.counts + own.spares).take(own.places.take(places)) for own in shorter))
 
     spares, backoffs = np.zeros(len(totals), np.uint8), np.zeros(len(totals), np.float32)
     spares[places] = kept >= totals[places]
@@ -270,13 +293,14 @@ def _normalise(length: int, contexts: pa.Table, masses: pa.Table) -> pa.Table:
     )
 
 
-def _score(documents: DataFrame, blocks: DataFrame, model: KatzModel) -> DataFrame:
+def _score(documents: DataFrame, blocks: DataFrame, model: KatzModel, counted: bool) -> DataFrame:
     order = len(model.tables)
-    questions = [Question(table, slice(skipped, None)) for skipped, table in enumerate(reversed(model.tables))]
+    questions = [Question(table, slice(skipped, None), counted) for skipped, table in enumerate(model.tables[::-1])]
     schema = f"{KEY_SCHEMA}, n_tokens long, n_known long, unigram_score double, score double"
     add_up = partial(_score_block, model.estimates)
-    scores = consult(blocks, partial(_block_grams, order), questions, model.shards, add_up, schema)
-    return attach(documents, store(scores.dropDuplicates(KEY), "scores"))
+    waves = (consult(blocks, partial(_block_grams, order), questions, model.shards, wave) for wave in WAVES)
+    scores = reduce(DataFrame.union, (store(score(add_up, schema), "scores") for score in waves))
+    return attach(documents, scores.dropDuplicates(KEY))
 
 
 def _log_probabilities(estimates: Estimates, entries: Sequence[Entries]) -> np.ndarray:

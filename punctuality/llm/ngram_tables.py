@@ -3,6 +3,7 @@
 An n-gram is a row of token codes, and its key is a 64-bit hash of that row. A table has one row per shard, which holds
 the shard's n-grams in key order, and is bucketed by shard, so that consulting it shuffles only the questions. Whoever
 counts or asks does so once for each different n-gram of a block, so a very frequent one does not swell its shard.
+A shard also notes which n-grams each block sent it, so the blocks that were counted get their entries without asking.
 """
 
 import functools
@@ -27,12 +28,15 @@ from punctuality.llm.arrays import (
     run_starts,
     sort_hashes,
 )
-from punctuality.llm.parcels import pack_varints, shard_bounds, unpack_varints
+from punctuality.llm.parcels import pack_varints, shard_bounds, shard_of, unpack_varints
 from punctuality.llm.storage import bucket_count, store, store_bucketed
 
-COUNT_PARCEL = "shard int, grams binary, counts binary"
+COUNT_PARCEL = "shard int, grams binary, counts binary, asker long"
+NOTES = ["askers", "sizes", "found"]
+# The largest shuffles go to half of their receivers at a time, so that only half is on disk.
+WAVES = (0, 1)
 
-_ENTRIES = "counts binary, spares binary, backoffs binary"
+_REPLY = "asker long, shard int, counts binary, spares binary, backoffs binary"
 
 
 class Entries(NamedTuple):
@@ -49,10 +53,11 @@ class Entries(NamedTuple):
 
 
 class Question(NamedTuple):
-    """A table, and which ``columns`` of a block's n-grams to look up in it."""
+    """A table, which ``columns`` of a block's n-grams to look up in it, and whether it was ``counted`` from those."""
 
     table: DataFrame
     columns: slice
+    counted: bool = False
 
 
 def keys_of(grams: np.ndarray) -> np.ndarray:
@@ -69,26 +74,41 @@ def read_grams(order: int, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return unpack_varints(rows["grams"]).reshape(-1, order)
 
 
-def deal(grams: np.ndarray, shards: int, **measures: np.ndarray) -> pa.RecordBatch:
-    """One parcel per shard, with its different n-grams and the sum of each measure, unless the first sum is zero."""
-    keys, order = sort_hashes(keys_of(grams))
+def group_grams(
+    grams: np.ndarray, shards: int, wave: int | None = None
+) -> tuple[dict, np.ndarray, np.ndarray, np.ndarray]:
+    """A parcel per shard with its different n-grams, their bounds, and the order and bounds that group equal ones."""
+    keys = keys_of(grams)
+    if wave is None:
+        keys, order = sort_hashes(keys)
+    else:
+        rows = np.flatnonzero(_in_wave(np.arange(shards), wave).take(shard_of(keys, shards)))
+        keys, order = sort_hashes(keys.take(rows))
+        order = rows.take(order)
     groups = run_bounds(keys)
-    sums = {name: _sum_groups(values.take(order), groups) for name, values in measures.items()}
-    kept = np.flatnonzero(next(iter(sums.values())) != 0)
-    firsts = groups.take(kept)
-    shard, bounds = shard_bounds(keys.take(firsts), shards)
-    columns = {"shard": shard, "grams": _pack_grams(grams, order.take(firsts), bounds)}
-    for name, values in sums.items():
-        columns[name] = (as_binaries if values.dtype.kind == "f" else pack_varints)(values.take(kept), bounds)
-    return pa.record_batch(columns)
-
-
-def count_grams(parcels: DataFrame, order: int, shards: int, least_count: int) -> DataFrame:
-    """Add up parcels of counts, and store the n-grams that reach ``least_count`` with the ``spectrum`` of all."""
-    schema = f"{COUNT_PARCEL}, spectrum array<struct<count: long, grams: long>>"
+    shard, bounds = shard_bounds(keys.take(groups[:-1]), shards)
+    return {"shard": shard, "grams": _pack_grams(grams, order.take(groups[:-1]), bounds)}, bounds, order, groups
+
+
+def deal(grams: np.ndarray, shards: int, counts: np.ndarray, asker: int = 0) -> pa.RecordBatch:
+    """One parcel per shard, with its different n-grams and the sum of their counts, which may be zero."""
+    parcels, bounds, order, groups = group_grams(grams, shards)
+    sums = pack_varints(_sum_groups(counts.take(order), groups), bounds)
+    return pa.record_batch({**parcels, "counts": sums, "asker": np.full(len(sums), asker)})
+
+
+def count_grams(parcels: DataFrame, order: int, shards: int, least_count: int, as_contexts: bool) -> DataFrame:
+    """Add up parcels of counts, and store the n-grams that reach ``least_count`` with the ``spectrum`` of all.
+
+    The ``NOTES`` hold the count of each n-gram sent, or its place if the table is to get weights ``as_contexts``.
+    """
+    schema = (
+        "shard int, grams binary, counts binary, spectrum array<struct<count: long, grams: long>>, "
+        "askers binary, sizes binary, found binary"
+    )
     by_shard = parcels.repartition(bucket_count(shards), "shard").groupBy("shard")
-    counted = by_shard.applyInArrow(lambda rows: _add_counts(order, least_count, rows), schema)
-    return store_bucketed(counted, f"counts-{order}", "shard", shards)
+    counted = by_shard.applyInArrow(lambda rows: _add_counts(order, least_count, as_contexts, rows), schema)
+    return store_bucketed([counted], f"counts-{order}", "shard", shards)
 
 
 def spectrum(counts: DataFrame) -> dict[int, int]:
@@ -101,34 +121,51 @@ def consult(
     grams_of: Callable[[pa.Table], np.ndarray],
     questions: Sequence[Question],
     shards: int,
-    finish: Callable[..., pa.Table],
-    schema: str,
-) -> DataFrame:
-    """For each row of a bucketed table, ``finish(row, grams, entries, ...)`` with the ``Entries`` of each question.
+    wave: int | None = None,
+) -> Callable[..., DataFrame]:
+    """Ask questions for the rows of a bucketed table, which its first column numbers, or for one ``wave`` of them.
 
-    The first column numbers the rows. Questions are answered one after the other, so only one's keys are on disk.
+    Questions are answered one after the other, so only one's keys are on disk. The function returned takes ``finish``
+    and its schema, and gives ``finish(row, grams, entries, ...)`` for each row, with the ``Entries`` of each question.
+    If it is also given ``mail``, the rows of that which name a number as their ``asker`` are the last argument.
     """
     name, kind = blocks.dtypes[0]
+    if wave is not None:
+        blocks = blocks.where(F.bit_count(name) % len(WAVES) == wave)
     answers = []
-    for number, (table, columns) in enumerate(questions):
+    for table, columns, counted in questions:
+        if counted:
+            answers.append(table.drop("grams").mapInArrow(functools.partial(_answer_from_notes, wave), _REPLY))
+            continue
         ask = functools.partial(_ask, grams_of, columns, shards)
-        asked = blocks.mapInArrow(ask, f"asker {kind}, shard int, keys binary")
-        met = table.groupBy("shard").cogroup(asked.groupBy("shard"))
-        answered = store(met.applyInArrow(_answer, f"asker {kind}, shard int, {_ENTRIES}"), "answers")
-        answers.append(answered.withColumn("question", F.lit(number)))
+        asked = blocks.mapInArrow(ask, "asker long, shard int, keys binary")
+        met = table.drop(*NOTES).groupBy("shard").cogroup(asked.groupBy("shard"))
+        answers.append(store(met.applyInArrow(_answer, _REPLY), "answers"))
     asked_columns = [question.columns for question in questions]
 
-    def conclude(block: pa.Table, replies: pa.Table) -> pa.Table:
-        grams = grams_of(block)
-        own = (replies.filter(pc.equal(replies["question"], number)) for number in range(len(asked_columns)))
-        return finish(block, grams, *(_entries(grams[:, part], reply) for part, reply in zip(asked_columns, own)))
+    def apply(finish: Callable[..., pa.Table], schema: str, *mail: DataFrame) -> DataFrame:
+        numbers = range(len(answers) + len(mail))
+
+        def conclude(block: pa.Table, replies: pa.Table) -> pa.Table:
+            grams = grams_of(block)
+            own = (replies.filter(pc.equal(replies["question"], number)) for number in numbers)
+            entries = [_entries(grams[:, part], next(own)) for part in asked_columns]
+            return finish(block, grams, *entries, *own)
+
+        numbered = [rows.withColumn("question", F.lit(number)) for number, rows in enumerate([*answers, *mail])]
+        replies = functools.reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), numbered)
+        replies = replies.withColumn("asker", F.col("asker").cast(kind))
+        return blocks.groupBy(name).cogroup(replies.groupBy("asker")).applyInArrow(conclude, schema)
+
+    return apply
+
 
-    replies = functools.reduce(DataFrame.union, answers)
-    return blocks.groupBy(name).cogroup(replies.groupBy("asker")).applyInArrow(conclude, schema)
+def _in_wave(numbers: np.ndarray, wave: int | None) -> np.ndarray:
+    return (np.bitwise_count(numbers) % len(WAVES) == wave) | (wave is None)
 
 
 def _sum_groups(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    return np.add.reduceat(values, bounds[:-1]) if values.dtype.kind == "f" else np.diff(bounds_of(values).take(bounds))
+    return np.diff(bounds_of(values).take(bounds))
 
 
 def _pack_grams(grams: np.ndarray, rows: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -136,20 +173,34 @@ def _pack_grams(grams: np.ndarray, rows: np.ndarray, bounds: np.ndarray) -> pa.A
     return pack_varints(picked.ravel(), bounds * grams.shape[1])
 
 
-def _add_counts(order: int, least_count: int, parcels: pa.Table) -> pa.Table:
+def _add_counts(order: int, least_count: int, as_contexts: bool, parcels: pa.Table) -> pa.Table:
     grams = read_grams(order, parcels)
     keys, rows = sort_hashes(keys_of(grams))
     groups = run_bounds(keys)
     counts = _sum_groups(unpack_varints(parcels["counts"]).take(rows), groups)
     kept = np.flatnonzero(counts >= least_count)
     whole = np.array([0, len(kept)])
-    values, frequencies = np.unique(counts, return_counts=True)
+    values, frequencies = np.unique(counts[counts > 0], return_counts=True)
+
+    packed, bounds = from_binaries(parcels["counts"])
+    sizes, found = _sum_groups(packed < 0x80, bounds), np.empty(len(rows), np.int64)
+    stored = counts >= least_count
+    found[rows] = np.repeat((np.cumsum(stored) if as_contexts else counts) * stored, np.diff(groups))
+    if as_contexts:
+        # Each parcel runs through the table once in key order, so the steps from place to place are small.
+        known = np.flatnonzero(found)
+        steps = np.diff(found.take(known), prepend=0)
+        steps[steps <= 0] += len(kept)
+        found[known] = steps
     return pa.table(
         {
             "shard": parcels["shard"][:1],
             "grams": _pack_grams(grams, rows.take(groups.take(kept)), whole),
             "counts": pack_varints(counts.take(kept), whole),
             "spectrum": as_lists(as_structs(count=values, grams=frequencies), np.array([0, len(values)])),
+            "askers": as_binaries(parcels["asker"].to_numpy(), np.array([0, len(sizes)])),
+            "sizes": pack_varints(sizes, np.array([0, len(sizes)])),
+            "found": pack_varints(found, np.array([0, len(found)])),
         }
     )
 
@@ -161,26 +212,44 @@ def _ask(grams_of: Callable, columns: slice, shards: int, blocks: Iterator[pa.Re
             keys.sort()
             keys = keys.take(run_bounds(keys)[:-1])
             shard, bounds = shard_bounds(keys, shards)
-            asker = pa.repeat(batch[0][row], len(shard))
+            asker = np.full(len(shard), batch[0][row].as_py())
             yield pa.record_batch({"asker": asker, "shard": shard, "keys": as_binaries(keys, bounds)})
 
 
 def _answer(shard: pa.Table, asked: pa.Table) -> pa.Table:
-    """The entry of every key asked. Only tables of contexts have spares and backoff weights."""
+    """The entry of every key asked."""
     counts, codes = unpack_varints(shard["counts"]), unpack_varints(shard["grams"])
     known = keys_of(codes.reshape(len(counts), -1 if len(counts) else 1))
     keys, bounds = from_binaries(asked["keys"], np.uint64)
-    places = _find(known, keys)
-    reply = {
-        "asker": asked["asker"],
-        "shard": asked["shard"],
-        "counts": pack_varints(np.pad(counts, (0, 1)).take(places), bounds),
-    }
+    entries = _pack_entries(shard, counts, _find(known, keys), bounds)
+    return pa.table({"asker": asked["asker"], "shard": asked["shard"], **entries})
+
+
+def _answer_from_notes(wave: int | None, shards: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The entry of every n-gram that was sent to be counted."""
+    for shard in (batch.slice(row, 1) for batch in shards for row in range(len(batch))):
+        askers, _ = from_binaries(shard["askers"], np.int64)
+        notes, sizes = unpack_varints(shard["found"]), unpack_varints(shard["sizes"])
+        served = _in_wave(askers, wave)
+        taken = np.repeat(served, sizes)
+        askers, found, bounds = askers[served], notes[taken], bounds_of(sizes[served])
+        if contexts := len(from_binaries(shard["spares"])[0]):
+            places = np.where(found, (np.cumsum(notes)[taken] - 1) % contexts, contexts)
+            entries = _pack_entries(shard, unpack_varints(shard["counts"]), places, bounds)
+        else:
+            nothing = pa.repeat(b"", len(askers))
+            entries = {"counts": pack_varints(found, bounds), "spares": nothing, "backoffs": nothing}
+        yield pa.record_batch({"asker": askers, "shard": pa.repeat(shard["shard"][0], len(askers)), **entries})
+
+
+def _pack_entries(shard: pa.Table, counts: np.ndarray, places: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
+    """Only tables of contexts have spares and backoff weights."""
+    reply = {"counts": pack_varints(np.pad(counts, (0, 1)).take(places), bounds)}
     for name, dtype in (("spares", np.uint8), ("backoffs", np.float32)):
         values, _ = from_binaries(shard[name], dtype)
         found = np.pad(values, (0, 1)).take(places) if len(values) else values
         reply[name] = as_binaries(found, bounds.clip(max=len(found)))
-    return pa.table(reply)
+    return reply
 
 
 def _find(known: np.ndarray, keys: np.ndarray) -> np.ndarray:

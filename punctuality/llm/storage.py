@@ -2,6 +2,7 @@
 
 import math
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
@@ -33,12 +34,14 @@ def bucket_count(shards: int) -> int:
     return min(math.ceil(shards / _SHARDS_PER_BUCKET), _MAX_BUCKETS)
 
 
-def store_bucketed(rows: DataFrame, label: str, key: str, shards: int) -> DataFrame:
-    """Like ``store``, but later joins and groupings on ``key`` read the table in place instead of shuffling it."""
-    spark = rows.sparkSession
-    name = f"punctuality_{uuid.uuid4().hex}"
-    with overridden(spark, _WRITE_SETTINGS):
-        rows.write.bucketBy(bucket_count(shards), key).saveAsTable(name, "parquet", path=scratch_folder(spark, label))
+def store_bucketed(parts: Iterable[DataFrame], label: str, key: str, shards: int) -> DataFrame:
+    """Like ``store`` for one part after the other; later joins and groupings on ``key`` read the table in place."""
+    name, folder = f"punctuality_{uuid.uuid4().hex}", None
+    for rows in parts:
+        spark = rows.sparkSession
+        folder = folder or scratch_folder(spark, label)
+        with overridden(spark, _WRITE_SETTINGS):
+            rows.write.bucketBy(bucket_count(shards), key).saveAsTable(name, "parquet", "append", path=folder)
     table = spark.table(name)
     # The table is external: this forgets its name, and leaves its files to the DataFrame.
     spark.sql(f"DROP TABLE {name}")

@@ -6,10 +6,13 @@ import zlib
 from collections import Counter
 from functools import cache
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from punctuality.llm import katz
+from punctuality.llm import katz, ngram_tables
 from punctuality.llm.katz import good_turing_discounts, score_texts, train_katz
+from punctuality.llm.parcels import pack_varints
 from punctuality.llm.queries import language_model_scores, read_table
 from tests.llm.corpus import by_id, documents_frame, prose, write_corpus
 from tests.support.results import records_of
@@ -106,3 +109,20 @@ def test_the_query_scores_with_the_trigrams_that_were_seen_once(spark, tmp_path)
     probability, _ = plain_model(training, 3, keep_singletons=True)
     expected = [sum(math.log10(probability(gram)) for gram in grams_of(text, 3)) for text in texts]
     assert by_id(result, "score") == pytest.approx(expected, rel=1e-6)
+
+
+def test_texts_that_were_counted_are_scored_without_sending_their_n_grams_again(spark, tmp_path, monkeypatch):
+    asked, store = [], ngram_tables.store
+    monkeypatch.setattr(ngram_tables, "store", lambda rows, name: asked.extend(rows.inputFiles()) or store(rows, name))
+    result = language_model_scores(spark, write_corpus(tmp_path, ["a b c", "a b d", None]))
+    assert by_id(result, "n_tokens") == [4, 4, 1]
+    assert asked
+    assert not [file for file in asked if "/tokens-" in file]
+
+
+def test_a_context_with_one_n_gram_sends_its_masses_in_a_few_bytes():
+    grams, ones = np.column_stack([*np.divmod(np.arange(1000), 100), np.full(1000, 7)]), np.ones(1000, np.int64)
+    estimates = katz.Estimates(1000, 100, dict.fromkeys((2, 3), np.array([1, 0.3, 1])))
+    shard = pa.table({"counts": pack_varints(ones, np.array([0, 1000]))})
+    suffixes = ngram_tables.Entries(ones, ones[:0], ones[:0], np.arange(1000))
+    assert katz._deal_masses(estimates, 4, shard, grams, suffixes).nbytes < 5 * len(grams)
