@@ -38,12 +38,12 @@ from punctuality.llm.documents import (
     text_of,
     with_fields,
 )
-from punctuality.llm.parcels import pack_varints, shard_of, unpack_varints
+from punctuality.llm.parcels import VARINT_BITS, pack_varints, shard_of, unpack_varints
 from punctuality.llm.storage import store
 from punctuality.llm.words import Words, window_hashes
 
 _DOCUMENT = np.dtype([("id", np.int64), ("tag", np.int32)])
-_PARCEL = "shard int, hashes binary, documents binary, starts binary, settled binary"
+_PARCEL = "shard int, hashes binary, steps binary, ids binary, high_ids binary, tags binary, settled binary"
 
 
 def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
@@ -59,7 +59,8 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
     """
     intervals = removal_intervals(documents, window)
     listed = intervals.groupBy(KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
-    marked = attach(documents, listed).withColumn("removed", F.coalesce("removed", F.array()))
+    # The intervals grow with the corpus and take many times their stored size in memory, so they are never broadcast.
+    marked = attach(documents, listed.hint("merge")).withColumn("removed", F.coalesce("removed", F.array()))
     cut = in_chunks(_cut, "n_words long, n_removed long, kept_text string", text_of(), F.col("removed"))
     return with_fields(marked, cut)
 
@@ -91,7 +92,7 @@ def _deal_windows(window: int, shards: int, batches: Iterator[pa.RecordBatch]) -
         words = Words.of(chunk["text"])
         hashes, bounds = window_hashes(words.hashes(), words.bounds, window)
         keys = np.rec.fromarrays([chunk["id"], chunk["tag"]], _DOCUMENT).view(np.ndarray)
-        documents = np.repeat(keys, np.diff(bounds))
+        documents, rows = np.repeat(keys, np.diff(bounds)), owners(bounds)
         starts = ranges(0, np.diff(bounds))
 
         repeated = _repeated(hashes, documents, starts)
@@ -109,17 +110,52 @@ def _deal_windows(window: int, shards: int, batches: Iterator[pa.RecordBatch]) -
             {
                 "shard": shard[order[parcels[:-1]]],
                 "hashes": as_binaries(hashes[sent], parcels),
-                "documents": as_binaries(documents.take(sent), parcels),
-                "starts": pack_varints(starts[sent], parcels),
+                **_pack_places(keys, rows.take(sent), starts[sent], parcels),
                 "settled": pack_varints(settled[order], parcels),
             }
         )
 
 
+def _pack_places(keys: np.ndarray, rows: np.ndarray, starts: np.ndarray, parcels: np.ndarray) -> dict[str, pa.Array]:
+    """A parcel names each of its documents once, and gives ids and starts as steps from those before them.
+
+    The lowest bit of a start's step says that the next document begins.
+    """
+    opens = run_starts(rows)
+    opens[parcels[:-1]] = True
+    firsts = np.flatnonzero(opens)
+    steps = 2 * np.diff(starts, prepend=0)
+    steps[firsts] = 2 * starts[firsts] + 1
+    named, bounds = keys.take(rows[firsts]), np.searchsorted(firsts, parcels)
+    ids = np.diff(named["id"], prepend=0)
+    ids[bounds[:-1]] = named["id"][bounds[:-1]]
+    return {
+        "steps": pack_varints(steps, parcels),
+        "ids": pack_varints(ids & ((1 << VARINT_BITS) - 1), bounds),
+        "high_ids": as_binaries((ids >> VARINT_BITS).astype(np.int8), bounds),
+        "tags": as_binaries(named["tag"], bounds),
+    }
+
+
+def _unpack_places(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The document and the start of each window."""
+    tags, bounds = from_binaries(parcels["tags"], np.int32)
+    high_ids = from_binaries(parcels["high_ids"], np.int8)[0].astype(np.int64) << VARINT_BITS
+    ids, steps = _add_up(unpack_varints(parcels["ids"]) | high_ids, bounds), unpack_varints(parcels["steps"])
+    runs = np.flatnonzero(np.append(steps & 1, 1))
+    keys = np.rec.fromarrays([ids, tags], _DOCUMENT).view(np.ndarray)
+    return np.repeat(keys, np.diff(runs)), _add_up(steps >> 1, runs)
+
+
+def _add_up(steps: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Running sums that start anew in each segment."""
+    sums = bounds_of(steps)
+    return sums[1:] - np.repeat(sums[bounds[:-1]], np.diff(bounds))
+
+
 def _find_repeats(shard: pa.Table) -> pa.Table:
     hashes, _ = from_binaries(shard["hashes"], np.uint64)
-    documents, _ = from_binaries(shard["documents"], _DOCUMENT)
-    starts, windows = unpack_varints(shard["starts"]), unpack_varints(shard["settled"])
+    (documents, starts), windows = _unpack_places(shard), unpack_varints(shard["settled"])
     unsettled = np.flatnonzero(windows == 0)
     windows[unsettled] = _repeated(hashes[unsettled], documents.take(unsettled), starts[unsettled])
     found = np.flatnonzero(windows)

@@ -2,8 +2,10 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
+from punctuality.llm import substring_dedup
 from punctuality.llm.substring_dedup import remove_repeats
 from tests.llm.corpus import by_id, documents_frame, prose
 
@@ -50,3 +52,22 @@ def test_repeated_rows_are_one_document_and_a_row_without_an_id_comes_last(spark
     rows = [{"doc_id": 5, "text": "a b c"}] * 2 + [{"doc_id": 5, "text": "d e f"}, {"doc_id": None, "text": "a b c g"}]
     result = remove_repeats(documents_frame(spark, rows), window=3)
     assert by_id(result, "kept_text") == ["a b c", "a b c", "d e f", "g"]
+
+
+def test_a_window_travels_in_little_more_than_its_hash():
+    chance = random.Random(2)
+    texts = [prose(chance, 419) for _ in range(100)]
+    chunk = pa.record_batch({"id": range(100), "tag": pa.array(range(100), pa.int32()), "text": texts})
+    assert sum(parcels.nbytes for parcels in substring_dedup._deal_windows(20, 50, [chunk])) < 12 * 400 * len(texts)
+
+
+def test_ids_of_any_size_keep_their_order(spark):
+    ids = [-(1 << 63), -5, 0, 1 << 56, (1 << 63) - 1]
+    rows = [{"doc_id": doc_id, "text": f"{row} {row + 1} {row + 2}"} for row, doc_id in enumerate(ids)]
+    result = remove_repeats(documents_frame(spark, rows, 2), window=2)
+    assert by_id(result, "kept_text") == ["0 1 2", "3", "4", "5", "6"]
+
+
+def test_the_intervals_are_not_broadcast_however_few_they_are(spark, capsys):
+    remove_repeats(documents_frame(spark, ["a b c", "a b c"]), window=3).explain()
+    assert "Broadcast" not in capsys.readouterr().out
