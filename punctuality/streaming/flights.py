@@ -21,8 +21,8 @@ from punctuality.streaming.lanes import (
     STRETCH_KEY,
     in_departure_periods,
     in_lanes,
-    in_own_period,
     in_stretches,
+    in_waiting_period,
     outermost_arrivals,
 )
 from punctuality.streaming.runner import LARGE_STATE, Runner
@@ -45,7 +45,9 @@ def start_flight_pairing(runner: Runner, events: DataFrame, table: StreamTable,
     departures = in_lanes(_side(events, DEPARTURE, "scheduled_flight_time"), lanes, DEPARTURE_LANE)
     arrivals = in_lanes(_side(events, ARRIVAL, "dest_airport"), lanes, ARRIVAL_LANE)
     elapsed = seconds_after(f"arrival.{EVENT_TIME}", f"departure.{EVENT_TIME}")
-    matched = _match(in_own_period(departures), in_departure_periods(arrivals), [*FLIGHT_KEY, *LANE_KEY], "inner")
+    # The state is sorted by its key, so with the time in front, events that come together lie together.
+    key = [*reversed(FLIGHT_KEY), *LANE_KEY]
+    matched = _match(in_waiting_period(departures), in_departure_periods(arrivals), key, "inner")
     pairs = matched.select(
         F.col("departure.event_id").alias("departure_event_id"),
         F.col("arrival.event_id").alias("arrival_event_id"),

@@ -3,6 +3,9 @@
 A flight normally has one departure and one arrival. At any time, a stuck sender or a placeholder key can give one
 flight any share of all events, and a streaming join, which has no adaptive execution, would compare them all in one
 task. So the join key of every flight is extended by a period of time and by lanes.
+
+Every copy of an event is a row of state, and writing and releasing those is nearly all of a join's work. A flight's
+periods are therefore counted from its own schedule, so that no boundary comes between the events of an ordinary one.
 """
 
 from collections.abc import Iterator, Sequence
@@ -12,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from punctuality.functions.events import has, is_kind
-from punctuality.functions.times import HOUR
+from punctuality.functions.times import HOUR, seconds_after
 from punctuality.schemas import ARRIVAL, DEPARTURE, EVENT_TIME, FLIGHT_KEY
 
 # An arrival belongs to a departure of its flight if it follows within this many seconds.
@@ -55,13 +58,19 @@ def in_lanes(
 
 
 def in_own_period(events: DataFrame) -> DataFrame:
-    """Add the ``period`` in which each event took place."""
-    return events.withColumn("period", _period())
+    """Add the ``period`` in which each event took place. Period 0 begins at the flight's scheduled departure."""
+    return events.withColumn("period", _flight_period())
+
+
+def in_waiting_period(departures: DataFrame) -> DataFrame:
+    """Add the one ``period`` in which each departure waits for its arrivals."""
+    return in_own_period(departures).withColumn("period", _waits_in(F.col("period")))
 
 
 def in_departure_periods(arrivals: DataFrame) -> DataFrame:
-    """Copy each arrival to both periods in which its departures may wait."""
-    return arrivals.withColumn("period", F.explode(F.array(_period() - 1, _period())))
+    """Copy each arrival to the periods in which its departures may wait: one if it came in period 0, or else two."""
+    periods = [_waits_in(_flight_period() - back) for back in (1, 0)]
+    return arrivals.withColumn("period", F.explode(F.array_distinct(F.array(*periods))))
 
 
 def in_stretches(events: DataFrame, looking_back: int = 0) -> DataFrame:
@@ -96,3 +105,12 @@ def outermost_arrivals(arrivals: DataFrame) -> DataFrame:
 
 def _period() -> Column:
     return F.floor(F.unix_seconds(EVENT_TIME) / LONGEST_FLIGHT)
+
+
+def _flight_period() -> Column:
+    return F.floor(seconds_after(EVENT_TIME, "scheduled_departure_time") / LONGEST_FLIGHT)
+
+
+def _waits_in(period: Column) -> Column:
+    """A departure waits in its own period, but a slightly early one in period 0, whose arrivals need not look back."""
+    return F.when(period == -1, 0).otherwise(period)
