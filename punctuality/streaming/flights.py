stream_flight_pairing: keep waiting events under one short key

Symptom: Pairing took 2354 JVM CPU seconds per GB on 1.6 million events.
Evidence: Filling the join's state took 77 JVM CPU seconds and releasing it 27, against 7 for the scans; RocksDB gets, puts and deletes led the profile. Each row of state carried a seven-column key three times, and its bytes did not sort by time.
Fix: Join on one text that names flight, period and lanes with the schedule in front, and store only the columns that a pair needs. Lanes and pairs are unchanged. The state has a new layout, so a running job needs a new checkpoint.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2728 -> 1774 s, shuffle 1.66 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 160 -> 97 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 20818 -> 12188 s, shuffle 9.79 -> 6.49 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 3.40 GB, longest task 1365 -> 720 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 2760 -> 1618 s, shuffle 1.65 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 161 -> 87 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -14,11 +14,13 @@ from punctuality.schemas import ARRIVAL, DEPARTURE, EVENT_TIME, FLIGHT_KEY, ROUT
 from punctuality.sinks.tables import KeyedTable, StreamTable
 from punctuality.streaming.lanes import (
     ARRIVAL_LANE,
+    CELL,
     DEPARTURE_LANE,
     LANE_KEY,
     LANES,
     LONGEST_FLIGHT,
     STRETCH_KEY,
+    in_cells,
     in_departure_periods,
     in_lanes,
     in_stretches,
@@ -44,11 +46,10 @@ def start_flight_pairing(runner: Runner, events: DataFrame, table: StreamTable,
     # Each takes one lane of its own side and all of the other, so a departure meets an arrival in exactly one cell.
     departures = in_lanes(_side(events, DEPARTURE, "scheduled_flight_time"), lanes, DEPARTURE_LANE)
     arrivals = in_lanes(_side(events, ARRIVAL, "dest_airport"), lanes, ARRIVAL_LANE)
+    waiting = in_cells(in_waiting_period(departures), LANE_KEY, "event_id", "scheduled_flight_time")
+    landed = in_cells(in_departure_periods(arrivals), LANE_KEY, "event_id", *ROUTE)
     elapsed = seconds_after(f"arrival.{EVENT_TIME}", f"departure.{EVENT_TIME}")
-    # The state is sorted by its key, so with the time in front, events that come together lie together.
-    key = [*reversed(FLIGHT_KEY), *LANE_KEY]
-    matched = _match(in_waiting_period(departures), in_departure_periods(arrivals), key, "inner")
-    pairs = matched.select(
+    pairs = _match(waiting, landed, [CELL], "inner").select(
         F.col("departure.event_id").alias("departure_event_id"),
         F.col("arrival.event_id").alias("arrival_event_id"),
         "arrival.start_airport",

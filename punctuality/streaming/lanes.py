@@ -26,6 +26,7 @@ LANES = 2
 DEPARTURE_LANE, ARRIVAL_LANE = "departure_lane", "arrival_lane"
 LANE_KEY = ("period", DEPARTURE_LANE, ARRIVAL_LANE)
 STRETCH_KEY = ("stretch", DEPARTURE_LANE)
+CELL = "cell"
 
 _PERIODS_PER_STRETCH = 4
 _SIDES = {DEPARTURE: "departure", ARRIVAL: "arrival"}
@@ -57,6 +58,19 @@ def in_lanes(
     return events
 
 
+def in_cells(events: DataFrame, key: Sequence[str], *columns: str) -> DataFrame:
+    """Each event's time, ``columns`` and ``cell``: one text for its flight and the numbers in ``key``, none null.
+
+    A join stores its key three times for every row of state, and sorts the state by the key's bytes. One text is
+    shorter than its parts, and with the schedule in front, events that come together lie together. A timestamp, which
+    is stored with its lowest byte first, would scatter them.
+    """
+    names = ["airline", "flight_number", "start_airport"]
+    # The lengths keep flights apart even if their names hold the separator.
+    cell = F.concat_ws(" ", F.unix_micros("scheduled_departure_time"), *key, *map(F.octet_length, names[:-1]), *names)
+    return events.select(cell.alias(CELL), EVENT_TIME, *columns)
+
+
 def in_own_period(events: DataFrame) -> DataFrame:
     """Add the ``period`` in which each event took place. Period 0 begins at the flight's scheduled departure."""
     return events.withColumn("period", _flight_period())

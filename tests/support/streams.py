@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from pathlib import Path
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from punctuality.streaming.runner import Runner
@@ -26,3 +27,8 @@ def crash_before_last_commit(runner: Runner) -> None:
 def state_rows(query: StreamingQuery) -> int:
     """How many rows the query remembered after its last batch."""
     return sum(operator["numRowsTotal"] for operator in query.lastProgress["stateOperators"])
+
+
+def join_state(runner: Runner, name: str, side: str) -> DataFrame:
+    """The ``key`` and ``value`` of the rows that the ``left`` or ``right`` side of a stream's join still holds."""
+    return runner.spark.read.format("statestore").option("joinSide", side).load(f"{runner.checkpoint_root}/{name}")

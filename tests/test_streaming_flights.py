@@ -5,12 +5,13 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from punctuality.schemas import FLIGHT_KEY
 from punctuality.session import overridden
 from punctuality.streaming import flights
-from punctuality.streaming.lanes import crowded_flights
+from punctuality.streaming.lanes import LANES, crowded_flights
 from tests.support.inputs import arrival, at, departure, events_frame, minutes
 from tests.support.results import rows_of
-from tests.support.streams import run
+from tests.support.streams import join_state, run
 
 SECOND = timedelta(seconds=1)
 TWELVE_HOURS = timedelta(hours=12)
@@ -100,6 +101,35 @@ def test_spreading_a_crowded_flight_changes_no_pair_and_no_notice(spark, tmp_pat
     assert rows_of(notices.read(), "event_id") == [(event_id,) for event_id in sorted(unpaired)]
 
 
+def test_waiting_events_are_stored_under_one_key_in_the_order_of_their_schedule(spark, tmp_path, runner, feed):
+    feed.add(*(departure(at(1) + minutes(7 * step), flight_number=str(30 - step)) for step in range(20)))
+    run(runner, flights.start_flight_pairing, feed.stream(), flights.pair_table(spark, str(tmp_path / "pairs")))
+    state = join_state(runner, "flight-pairing", "left")
+    assert len(state.select("key.*").columns) == 1
+    assert state.select("value.*").columns == ["cell", "order_column", "event_id", "scheduled_flight_time"]
+    assert [row.value.event_id for row in state.orderBy("key").collect()] == sorted([*range(1, 21)] * LANES)
+
+
+@pytest.fixture
+def lookalikes() -> list[dict]:
+    """The keys of different flights, made up for the test so that they would be equal if merely strung together."""
+    names = [("X", "A 1", "Z"), ("X A", "1", "Z"), ("X", "A", "1 Z"), ("XA", "1", "Z"), ("X", "A1", "Z")]
+    names += [("", "", " "), ("", " ", ""), (" ", "", ""), ("", "", ""), ("é", "1", "Z"), ("É", "1", "Z")]
+    keys = [(*name, at(1)) for name in names] + [(*names[0], at(1) + SECOND / 1_000_000)]
+    return [dict(zip(FLIGHT_KEY, key, strict=True)) for key in [*keys, (*names[0], datetime(1969, 12, 31))]]
+
+
+def test_only_equal_and_complete_keys_pair_and_each_repeat_does(spark, tmp_path, runner, feed, lookalikes):
+    left, landed = leaves("1", at(1)), lands("1", at(1, "01:00"))
+    fields = [*lookalikes, *({column: None} for column in (*FLIGHT_KEY, "order_column"))]
+    events = [{**event, **own, "event_id": number} for number, own in enumerate(fields) for event in (left, landed)]
+    pairs = flights.pair_table(spark, str(tmp_path / "pairs"))
+    feed.add(*events, events[0])
+    run(runner, flights.start_flight_pairing, feed.stream(), pairs)
+    expected = [(number, number) for number in (0, *range(len(lookalikes)))]
+    assert rows_of(pairs.read(), "departure_event_id", "arrival_event_id") == expected
+
+
 def test_the_work_for_a_notice_does_not_grow_with_the_pairs_of_a_crowded_flight(spark, tmp_path, runner, feed):
     crowd = [event("1", at(1) + SECOND * step) for step in range(20_000) for event in (leaves, lands)]
     crowd += [leaves("1", at(1, "11:00")), leaves("3", at(9)), lands("4", at(9))]
