missed_connections: stop rereading events, ranges and small blocks

Symptom: Counting the connections of 1.6 million events read 31.2 million rows in 26 stages.
Evidence: The events were scanned once per kind and the stored schedule four times, since the arrivals' ranges were worked out twice. Every departure was copied to blocks of every size, so 7.1 million block rows were sorted, stored and read twice.
Fix: Take both kinds in one pass and store the ranges once. Sort only the blocks of 128 or more departures that a range holds whole, and count the short ends of a range in a join of bounded size. The counts are unchanged.
Effect: at 1 GB of input CPU 1762 -> 903 s, shuffle 6.64 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 1.81 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 671 -> 470 MB; at 6 GB of input CPU 8806 -> 5636 s, shuffle 44.49 -> 26.43 GB, spill 0.51 -> 0.00 GB, read 24.71 -> 14.58 GB, longest task 33 -> 21 s, peak JVM execution memory of a task 919 -> 872 MB; with hot keys, at 1 GB of input CPU 1502 -> 888 s, shuffle 6.46 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 2.06 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 671 -> 579 MB.

@@ -1,15 +1,16 @@
-"""The connections between flights that delays broke, counted without listing them.
+"""The connections between flights that delays broke, counted without listing them all.
 
 At a hub, the pairs of an arrival and an onward flight grow with the square of the traffic. But with an airline's
 departures from an airport numbered by schedule, an arrival's connections are a range of numbers, and that range is the
 union of a few aligned blocks whose sizes are powers of two. Within each block a running total, in the order of the
-actual times, says how many of its flights had already left.
+actual times, says how many of its flights had already left. Only the two ends of a range, which are shorter than the
+smallest block, are compared flight by flight.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from punctuality.functions.events import has
+from punctuality.functions.events import has, is_kind
 from punctuality.functions.times import DAY, MINUTE, floor_time, shift_time
 from punctuality.operators.flights import current_events
 from punctuality.operators.ordered import OrderedGroups
@@ -20,6 +21,11 @@ SHORTEST_CHANGE = 30 * MINUTE
 LONGEST_CHANGE = 180 * MINUTE
 
 _PLACE = ["airline", "airport"]
+_ARRIVAL = ["airport", "day", "event_id"]
+
+# Each level of blocks sorts the departures once more, which costs more than comparing an arrival with this many.
+_LOWEST_LEVEL = 7
+_SMALLEST_BLOCK = 1 << _LOWEST_LEVEL
 
 
 def missed_connections(events: DataFrame) -> DataFrame:
@@ -28,21 +34,14 @@ def missed_connections(events: DataFrame) -> DataFrame:
     A connection is a departure of the same airline that is scheduled 30 to 180 minutes after an arrival. It is missed
     if it left less than 30 minutes after that flight had landed.
     """
-    numbered = materialize(_number_by_schedule(events), "schedule")
-    arrivals = numbered.where(F.col("departs") == 0).groupBy(*_PLACE, "event_id", "day", "time")
-    ranges = arrivals.agg(F.min("ahead").alias("low"), F.max("ahead").alias("high")).where("low < high")
-    levels = range((ranges.agg(F.max(F.col("high") - F.col("low"))).first()[0] or 1).bit_length())
-
-    own_blocks = F.array(*(_block(level, F.shiftright(F.col("ahead") - 1, level)) for level in levels))
-    onward = numbered.where(F.col("departs") == 1).select(*_PLACE, "event_id", "time", "departs", F.inline(own_blocks))
-    covering = F.array_compact(F.array(*(block for level in levels for block in _odd_ends(level))))
-    waiting = ranges.select(*_PLACE, "event_id", "day", "time", F.lit(0).alias("departs"), F.inline(covering))
-    both = onward.unionByName(waiting, allowMissingColumns=True)
-    in_blocks = OrderedGroups.of(both, [*_PLACE, "size", "block"], ["time", "departs", "event_id"])
-
-    counted = in_blocks.with_running_total("gone", F.col("departs")).rows.where(F.col("departs") == 0)
-    per_arrival = counted.groupBy("airport", "day", "event_id").agg(
-        F.sum("size").alias("offered"), F.sum("gone").alias("lost")
+    schedule = materialize(_as_ranges(_number_by_schedule(events)), "schedule")
+    departures = schedule.where(has("number")).select(*_PLACE, "event_id", "time", "number")
+    arrivals = schedule.where(F.col("offered") > 0).drop("number")
+
+    lost = _lost_at_ends(arrivals, departures).unionByName(_lost_in_blocks(arrivals, departures))
+    counts = arrivals.select(*_ARRIVAL, "offered").unionByName(lost, allowMissingColumns=True)
+    per_arrival = counts.groupBy(*_ARRIVAL).agg(
+        F.sum("offered").alias("offered"), F.zeroifnull(F.sum("lost")).alias("lost")
     )
     return per_arrival.groupBy(F.col("airport").alias("dest_airport"), "day").agg(
         F.count("*").alias("connecting_arrivals"),
@@ -57,30 +56,72 @@ def _number_by_schedule(events: DataFrame) -> DataFrame:
 
     ``time`` is when a departure left, or the earliest that an arrival's passengers could.
     """
-    departures = current_events(events, DEPARTURE, ["departure_time"]).select(
+    departs = is_kind(DEPARTURE)
+    fields = {
+        "destination": F.when(~departs, F.col("dest_airport")),
+        "due": F.when(~departs, F.col("scheduled_arrival_time")),
+        "time": F.when(departs, F.col("departure_time")).otherwise(F.col("arrival_time")),
+    }
+    span = F.array(shift_time("due", SHORTEST_CHANGE), shift_time("due", LONGEST_CHANGE, micros=1))
+    movements = current_events(events.withColumns(fields), [DEPARTURE, ARRIVAL], list(fields)).select(
         "airline",
-        F.col("start_airport").alias("airport"),
+        F.when(departs, F.col("start_airport")).otherwise(F.col("destination")).alias("airport"),
         "event_id",
-        F.col("scheduled_departure_time").alias("scheduled"),
-        F.col("departure_time").alias("time"),
-        F.lit(1).alias("departs"),
+        F.explode(F.when(departs, F.array("scheduled_departure_time")).otherwise(span)).alias("scheduled"),
+        F.when(departs, F.col("time")).otherwise(shift_time("time", SHORTEST_CHANGE)).alias("time"),
+        departs.cast("int").alias("departs"),
+        floor_time("due", DAY).alias("day"),
     )
-    due = F.col("scheduled_arrival_time")
-    span = F.array(shift_time(due, SHORTEST_CHANGE), shift_time(due, LONGEST_CHANGE, micros=1))
-    arrivals = current_events(events, ARRIVAL, ["dest_airport", "scheduled_arrival_time", "arrival_time"]).select(
-        "airline",
-        F.col("dest_airport").alias("airport"),
-        "event_id",
-        F.explode(span).alias("scheduled"),
-        shift_time("arrival_time", SHORTEST_CHANGE).alias("time"),
-        F.lit(0).alias("departs"),
-        floor_time(due, DAY).alias("day"),
-    )
-    timeline = departures.unionByName(arrivals, allowMissingColumns=True).where(has("airport", "scheduled", "time"))
+    timeline = movements.where(has("airport", "scheduled", "time"))
     in_order = OrderedGroups.of(timeline, _PLACE, ["scheduled", "departs", "event_id"])
     return in_order.with_running_total("ahead", F.col("departs")).rows.select(*timeline.columns, "ahead")
 
 
+def _as_ranges(timeline: DataFrame) -> DataFrame:
+    """Each departure with its ``number``, and each arrival that is ``offered`` any: from ``low`` to before ``high``."""
+    number = F.when(F.col("departs") == 1, F.col("ahead") - 1).alias("number")
+    # Two rows at most make one, which is not worth a hash table beside the sort that the running total holds.
+    return (
+        timeline.repartition("event_id", "time")
+        .groupBy(*_PLACE, "event_id", "day", "time", number)
+        .agg(F.min("ahead").alias("low"), F.max("ahead").alias("high"))
+        .withColumn("offered", F.col("high") - F.col("low"))
+        .where(has("number") | (F.col("offered") > 0))
+    )
+
+
+def _lost_at_ends(arrivals: DataFrame, departures: DataFrame) -> DataFrame:
+    """The connections ``lost`` in the smallest blocks that an arrival's range covers only in part: two at most."""
+    low, high, number = F.col("low"), F.col("high"), F.col("number")
+    outer_blocks = F.array_distinct(F.array(F.shiftright(low, _LOWEST_LEVEL), F.shiftright(high - 1, _LOWEST_LEVEL)))
+    start = F.col("block") * _SMALLEST_BLOCK
+    ends = arrivals.withColumn("block", F.explode(outer_blocks)).where((start < low) | (high < start + _SMALLEST_BLOCK))
+    block = F.shiftright(number, _LOWEST_LEVEL).alias("block")
+    onward = departures.select(*_PLACE, block, number, F.col("time").alias("left_at"))
+    is_missed = (low <= number) & (number < high) & (F.col("left_at") < F.col("time"))
+    return ends.join(onward, [*_PLACE, "block"]).where(is_missed).select(*_ARRIVAL, F.lit(1).alias("lost"))
+
+
+def _lost_in_blocks(arrivals: DataFrame, departures: DataFrame) -> DataFrame:
+    """The connections ``lost`` in each whole block of an arrival's range. Blocks in no range are not sorted."""
+    long_ranges = arrivals.where(F.col("offered") >= _SMALLEST_BLOCK)
+    longest = long_ranges.agg(F.max("offered")).first()[0]
+    # They are read several times below. If there are none, saying so lets Spark leave out those scans.
+    ranges = materialize(long_ranges, "long-ranges") if longest else long_ranges.limit(0)
+    levels = range(_LOWEST_LEVEL, (longest or _SMALLEST_BLOCK).bit_length())
+    key = [*_PLACE, "size", "block"]
+
+    covering = F.array_compact(F.array(*(block for level in levels for block in _odd_ends(level))))
+    waiting = ranges.select(*_PLACE, "event_id", "day", "time", F.lit(0).alias("departs"), F.inline(covering))
+    own_blocks = F.array(*(_block(level, F.shiftright("number", level)) for level in levels))
+    onward = departures.select(*_PLACE, "event_id", "time", F.lit(1).alias("departs"), F.inline(own_blocks))
+    both = onward.join(waiting.select(*key).distinct(), key, "semi").unionByName(waiting, allowMissingColumns=True)
+    in_blocks = OrderedGroups.of(both, key, ["time", "departs", "event_id"])
+
+    counted = in_blocks.with_running_total("lost", F.col("departs")).rows
+    return counted.where(F.col("departs") == 0).select(*_ARRIVAL, "lost")
+
+
 def _odd_ends(level: int) -> tuple[Column, Column]:
     """The blocks of this level that lie between ``low`` and ``high`` while their parents do not, or nulls."""
     first, end = F.shiftright(F.col("low") + (1 << level) - 1, level), F.shiftright("high", level)

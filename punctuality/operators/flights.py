@@ -28,10 +28,14 @@ FLIGHT_STATE: Layout = {
 }
 
 
-def current_events(events: DataFrame, kind: str, columns: Sequence[str]) -> DataFrame:
-    """Per flight, its key and the ``event_id`` and ``columns`` of its last event of one kind."""
+def current_events(events: DataFrame, kind: str | Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per flight, its key and the ``event_id`` and ``columns`` of its last event of one kind.
+
+    Several kinds take one pass over the events, and give a row each, with its ``info_type``.
+    """
+    kinds, apart = ([kind], []) if isinstance(kind, str) else (kind, ["info_type"])
     latest = (F.max_by(column, "event_id").alias(column) for column in columns)
-    return _by_flight(events.where(is_kind(kind))).agg(F.max("event_id").alias("event_id"), *latest)
+    return _by_flight(events.where(is_kind(*kinds)), *apart).agg(F.max("event_id").alias("event_id"), *latest)
 
 
 def without_replays(events: DataFrame) -> DataFrame:
@@ -138,6 +142,6 @@ def _keep_last(rows: DataFrame, fields: Fields) -> DataFrame:
     return _by_flight(rows).agg(*latest)
 
 
-def _by_flight(rows: DataFrame) -> GroupedData:
+def _by_flight(rows: DataFrame, *columns: str) -> GroupedData:
     """The time leads the key: aggregates of text sort their input, and it settles most comparisons at once."""
-    return rows.where(has(*FLIGHT_KEY)).groupBy(*reversed(FLIGHT_KEY))
+    return rows.where(has(*FLIGHT_KEY)).groupBy(*reversed(FLIGHT_KEY), *columns)
