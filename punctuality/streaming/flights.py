@@ -49,7 +49,7 @@ def start_flight_pairing(runner: Runner, events: DataFrame, table: StreamTable,
     waiting = in_cells(in_waiting_period(departures), LANE_KEY, "event_id", "scheduled_flight_time")
     landed = in_cells(in_departure_periods(arrivals), LANE_KEY, "event_id", *ROUTE)
     elapsed = seconds_after(f"arrival.{EVENT_TIME}", f"departure.{EVENT_TIME}")
-    pairs = _match(waiting, landed, [CELL], "inner").select(
+    pairs = _match(waiting, landed).select(
         F.col("departure.event_id").alias("departure_event_id"),
         F.col("arrival.event_id").alias("arrival_event_id"),
         "arrival.start_airport",
@@ -77,8 +77,8 @@ def start_overdue_notices(runner: Runner, events: DataFrame, table: StreamTable,
     sides = [DEPARTURE_LANE]
     departures = in_lanes(in_stretches(_side(events, DEPARTURE, "dest_airport")), lanes, DEPARTURE_LANE, sides=sides)
     arrivals = in_lanes(in_stretches(outermost_arrivals(_side(events, ARRIVAL)), looking_back=1), lanes, sides=sides)
-    # The state is sorted by its key, so with the time in front, events that come together lie together.
-    unmatched = _match(departures, arrivals, [*STRETCH_KEY, *FLIGHT_KEY], "left").where(~has(f"arrival.{EVENT_TIME}"))
+    waiting = in_cells(departures, STRETCH_KEY, "event_id", "airline", "flight_number", *ROUTE)
+    unmatched = _match(waiting, in_cells(arrivals, STRETCH_KEY), keep_unpaired=True).where(~has(f"arrival.{CELL}"))
     notices = unmatched.select("departure.*", shift_time(f"departure.{EVENT_TIME}", LONGEST_FLIGHT).alias("deadline"))
     return runner.start("overdue-flights", table.writer(in_real_time(notices)), settings=LARGE_STATE)
 
@@ -114,10 +114,15 @@ def _side(events: DataFrame, kind: str, *columns: str) -> DataFrame:
     return usable.select("event_id", *FLIGHT_KEY, EVENT_TIME, *columns)
 
 
-def _match(departures: DataFrame, arrivals: DataFrame, key: list[str], how: str) -> DataFrame:
-    """Join the two sides, under the aliases ``departure`` and ``arrival``, by flight, lane and time."""
-    same_key = [F.col(f"departure.{column}") == F.col(f"arrival.{column}") for column in key]
+def _match(departures: DataFrame, arrivals: DataFrame, keep_unpaired: bool = False) -> DataFrame:
+    """Join the sides, as ``departure`` and ``arrival``, by cell and time. Departures without a match may be kept."""
+    same_cell = F.col(f"departure.{CELL}") == F.col(f"arrival.{CELL}")
     left, landed = F.col(f"departure.{EVENT_TIME}"), F.col(f"arrival.{EVENT_TIME}")
     in_time = landed.between(left, left + F.expr(f"INTERVAL {LONGEST_FLIGHT} SECONDS"))
     waiting = wait_for_late(departures, STATS_WAIT).alias("departure")
-    return waiting.join(wait_for_late(arrivals, STATS_WAIT).alias("arrival"), [*same_key, in_time], how)
+    arrived = wait_for_late(arrivals, STATS_WAIT).alias("arrival")
+    if not keep_unpaired:
+        return waiting.join(arrived, [same_cell, in_time])
+    # Spark takes in a batch's left side first. So a departure whose arrival is in the same batch is stored as matched
+    # at once, rather than stored and then written again.
+    return arrived.join(waiting, [same_cell, in_time], "right")

@@ -38,7 +38,7 @@ def crowded_flights(events: DataFrame, more_than: int, events_per_lane: int = 10
     lanes = [(F.floor(F.max(side) / events_per_lane) + 1).alias(f"{side}_lanes") for side in _SIDES.values()]
     return (
         events.where(is_kind(*_SIDES) & has(*FLIGHT_KEY, EVENT_TIME))
-        .groupBy(*FLIGHT_KEY, _period())
+        .groupBy(*FLIGHT_KEY, _period(F.unix_seconds(EVENT_TIME)))
         .agg(*counts)
         .groupBy(*FLIGHT_KEY)
         .agg(*lanes, F.sum(F.col("departure") + F.col("arrival")).alias("events"))
@@ -90,9 +90,11 @@ def in_departure_periods(arrivals: DataFrame) -> DataFrame:
 def in_stretches(events: DataFrame, looking_back: int = 0) -> DataFrame:
     """Copy each event to the ``stretch`` of its own period and to that of the period so many before, if it is another.
 
-    A stretch is a few periods long, so most arrivals need no copy. That suits ``outermost_arrivals``, which are few.
+    A stretch is a few periods long, which suits ``outermost_arrivals``, as they are few. The flight's schedule is the
+    middle of stretch 0, so an ordinary arrival needs no copy.
     """
-    stretches = [F.floor((_period() - back) / _PERIODS_PER_STRETCH) for back in (0, looking_back)]
+    period = _flight_period() + _PERIODS_PER_STRETCH // 2
+    stretches = [F.floor((period - back) / _PERIODS_PER_STRETCH) for back in (0, looking_back)]
     return events.withColumn("stretch", F.explode(F.array_distinct(F.array(*stretches))))
 
 
@@ -117,12 +119,12 @@ def outermost_arrivals(arrivals: DataFrame) -> DataFrame:
     return times.mapInArrow(thin_out, times.schema).repartition(*group).mapInArrow(thin_out, times.schema)
 
 
-def _period() -> Column:
-    return F.floor(F.unix_seconds(EVENT_TIME) / LONGEST_FLIGHT)
+def _period(seconds: Column) -> Column:
+    return F.floor(seconds / LONGEST_FLIGHT)
 
 
 def _flight_period() -> Column:
-    return F.floor(seconds_after(EVENT_TIME, "scheduled_departure_time") / LONGEST_FLIGHT)
+    return _period(seconds_after(EVENT_TIME, "scheduled_departure_time"))
 
 
 def _waits_in(period: Column) -> Column:

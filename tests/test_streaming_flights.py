@@ -151,6 +151,27 @@ def test_an_ordinary_flight_takes_few_rows_of_state_and_its_arrival_counts_at_an
     assert query.recentProgress[0]["stateOperators"][0]["numRowsUpdated"] < 4 * len(times)
 
 
+def test_an_ordinary_arrival_is_stored_once_per_lane_with_only_its_cell_and_time(spark, tmp_path, runner, feed):
+    times = [at(1) + minutes(30 * step) for step in range(96)]
+    notices = flights.overdue_table(spark, str(tmp_path / "notices"))
+    feed.add(*(departure(when, late=-5) for when in times), *(arrival(when + minutes(60), late=-5) for when in times))
+    query = run(runner, flights.start_overdue_notices, feed.stream(), notices)
+    assert rows_of(notices.read()) == []
+    assert query.recentProgress[0]["stateOperators"][0]["numRowsUpdated"] == (1 + LANES) * len(times)
+    assert join_state(runner, "overdue-flights", "left").select("value.*").columns == ["cell", "order_column"]
+
+
+def test_only_its_own_arrival_spares_a_departure_and_each_repeat_is_noticed(spark, tmp_path, runner, feed, lookalikes):
+    fields = [*lookalikes, *({column: None} for column in (*FLIGHT_KEY, "order_column"))]
+    left = [{**leaves("1", at(1), dest_airport=None), **own, "event_id": number} for number, own in enumerate(fields)]
+    landed = [{**lands("1", at(1, "01:00")), **own} for own in lookalikes[::3]]
+    notices = flights.overdue_table(spark, str(tmp_path / "notices"))
+    feed.add(*left, left[1], *landed, leaves("3", at(9)), lands("4", at(9)))
+    run(runner, flights.start_overdue_notices, feed.stream(), notices)
+    expected = [(number, None) for number in (1, *range(len(lookalikes))) if number % 3]
+    assert rows_of(notices.read(), "event_id", "dest_airport") == expected
+
+
 def test_a_late_event_is_counted_but_does_not_move_the_aircraft(spark, tmp_path, runner, feed):
     aircraft = flights.aircraft_table(spark, str(tmp_path / "aircraft"))
     feed.add(arrival(at(5)), arrival(at(5), tail_number="N2"), arrival(at(5), tail_number="N3"))
